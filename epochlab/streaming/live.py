@@ -1,0 +1,234 @@
+"""Each function starts a query on a stream and keeps one table current below ``out_dir``.
+
+Starting it again with the same ``out_dir`` resumes where it stopped.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from epochlab import study
+from epochlab.functions import names, paths, signals
+from epochlab.functions.numbers import whole_div
+from epochlab.operators import annotations, decisions, labels, telemetry
+from epochlab.operators.groups import block_of, stack_by_name
+from epochlab.operators.spans import pack_frames, to_frames
+from epochlab.sinks.tables import DEFAULT_BUCKETS, BatchTable, KeyedTable
+from epochlab.study import FOLDERS, Folders
+
+HEALTH_WINDOW_SECONDS = 20
+
+
+@dataclass(frozen=True)
+class Target:
+    """Where and how a stream is stored.
+
+    With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it works off
+    what has arrived and stops.
+    """
+
+    out_dir: str
+    buckets: int = DEFAULT_BUCKETS
+    interval: str | None = None
+
+    def keyed_table(self, name: str, like: DataFrame, locate: list) -> KeyedTable:
+        folder = f"{self.out_dir}/{name}"
+        return KeyedTable(like.sparkSession, folder, like.schema, locate, self.buckets)
+
+    def batch_table(self, name: str, like: DataFrame) -> BatchTable:
+        return BatchTable(like.sparkSession, f"{self.out_dir}/{name}", like.schema)
+
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        checkpointed = writer.option("checkpointLocation", f"{self.out_dir}/checkpoint")
+        return checkpointed.trigger(**trigger).start()
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A running query, and a way to ``read`` the result as of its last finished batch."""
+
+    query: StreamingQuery
+    read: Callable[[], DataFrame]
+
+    def final(self) -> DataFrame:
+        self.query.awaitTermination()
+        return self.read()
+
+
+def _merge_into(
+    table: KeyedTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], target: Target
+) -> StreamingQuery:
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, combine, batch_id)
+
+    return target.start(rows.writeStream.foreachBatch(merge))
+
+
+def annotation_summary(docs: DataFrame, target: Target) -> LiveTable:
+    """Keep the table ``summary``, with one row per dataset and clip."""
+    parts = annotations.summary_parts(annotations.export_spans(docs))
+    summary = target.keyed_table("summary", parts, ["dataset", "clip_id"])
+    return LiveTable(_merge_into(summary, parts, annotations.combine_summaries, target), summary.read)
+
+
+def telemetry_clips(
+    lines: DataFrame, epochs: DataFrame, target: Target, length: int = study.EPOCH_FRAMES
+) -> LiveTable:
+    """Append the epochs' frames to the table ``frames``, and tell how complete each clip is."""
+    clips = telemetry.cut_clips(lines, epochs, length)
+    path = f"{target.out_dir}/frames"
+
+    def progress() -> DataFrame:
+        frames = lines.sparkSession.read.schema(clips.schema).parquet(path)
+        counts = frames.groupBy("file").agg(*telemetry.frame_counts().values())
+        return counts.withColumn("complete", F.col("frames") == length)
+
+    return LiveTable(target.start(clips.writeStream.format("parquet").option("path", path)), progress)
+
+
+def pass_disputes(old: DataFrame, new: DataFrame, target: Target) -> LiveTable:
+    """Append each differing pair of labels on a frame to the table ``queue``, once.
+
+    The table ``seen`` remembers in which batch each pass first gave a frame each label. A dispute
+    belongs to the batch that brought the later of its two labels.
+    """
+    passes = {"old": labels.labelled_frames(old), "new": labels.labelled_frames(new)}
+    rows = stack_by_name("source", passes)
+    key = ["file", "frame", "label"]
+
+    def sightings(batch: DataFrame, batch_id: int) -> DataFrame:
+        when = F.lit(batch_id).cast("bigint")
+        return batch.select(*key, *(F.when(F.col("source") == s, when).alias(s) for s in passes))
+
+    def first_sightings(seen_rows: DataFrame) -> DataFrame:
+        return seen_rows.groupBy(key).agg(*(F.min(source).alias(source) for source in passes))
+
+    def disputes_of(batch_id: int, seen_rows: DataFrame) -> DataFrame:
+        old_labels, new_labels = (
+            seen_rows.select("file", "frame", source, F.col("label").alias(f"{source}_label")).dropna()
+            for source in passes
+        )
+        return (
+            old_labels.join(new_labels, decisions.FRAME_KEY)
+            .where(F.col("old_label") != F.col("new_label"))
+            .where(F.greatest(*passes) == batch_id)
+            .drop(*passes)
+        )
+
+    seen = target.keyed_table("seen", sightings(rows, 0), ["file", block_of("frame")])
+    queue = target.batch_table("queue", disputes_of(0, seen.read()))
+
+    def raise_disputes(batch: DataFrame, batch_id: int) -> None:
+        seen.merge(sightings(batch, batch_id), first_sightings, batch_id)
+        queue.append(disputes_of(batch_id, seen.read_last_rewritten()), batch_id)
+
+    return LiveTable(target.start(rows.writeStream.foreachBatch(raise_disputes)), queue.read)
+
+
+def final_labels(saves: DataFrame, first_pass: DataFrame, target: Target) -> LiveTable:
+    """Keep the table ``labels``, which starts as the first pass and takes in each verdict."""
+    base = to_frames(pack_frames(["file"], base_label=labels.by_epoch(first_pass)))
+    verdicts = saves.where(decisions.names_a_frame()).select("file", "frame", "mediated_label", "saved_at")
+
+    def label_rows(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(
+            {
+                "label": F.coalesce("mediated_label", "base_label"),
+                "decided": F.col("mediated_label").isNotNull(),
+            }
+        )
+
+    def apply_verdicts(rows: DataFrame) -> DataFrame:
+        frames = rows.where(F.col("decided").isNotNull()).select(base.columns)
+        saved = rows.where(F.col("saved_at").isNotNull()).select(verdicts.columns)
+        return label_rows(frames.join(decisions.current_decisions(saved), decisions.FRAME_KEY, "left"))
+
+    unsaved = {"mediated_label": F.lit(None).cast("string"), "saved_at": F.lit(None).cast("timestamp")}
+    undecided = label_rows(base.withColumns(unsaved))
+    table = target.keyed_table("labels", undecided, ["file", block_of("frame")])
+    if not table.exists():
+        table.replace_all(undecided)
+    return LiveTable(
+        _merge_into(table, verdicts, apply_verdicts, target),
+        lambda: table.read().select("file", "frame", "label", "decided"),
+    )
+
+
+def epoch_readiness(listing: DataFrame, target: Target, folders: Folders = FOLDERS) -> LiveTable:
+    """Keep the table ``readiness``, with the time at which each epoch reached each review folder."""
+    holds = {name: paths.directly_in(folder) for name, folder in folders.review_sources.items()}
+    times = [f"{name}_at" for name in holds]
+    arrivals = listing.where(paths.has_extension("csv") & F.greatest(*holds.values())).select(
+        F.when(holds["can"], F.col("file")).otherwise(names.labelled_epoch()).alias("file"),
+        *(F.when(held, F.col("modified_at")).alias(f"{name}_at") for name, held in holds.items()),
+    )
+    table = target.keyed_table("readiness", arrivals, ["file"])
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("file").agg(*(F.min(time).alias(time) for time in times))
+
+    def readiness() -> DataFrame:
+        sources = F.array_size(F.array_compact(F.array(*times)))
+        return table.read().select(
+            "file",
+            sources.alias("sources"),
+            F.least(*times).alias("first_seen"),
+            F.when(sources == len(times), F.greatest(*times)).alias("ready_at"),
+        )
+
+    return LiveTable(_merge_into(table, arrivals, earliest, target), readiness)
+
+
+def telemetry_health(lines: DataFrame, target: Target) -> LiveTable:
+    """Keep the table ``windows``, with the rows, readings and incomplete rows of every 20 seconds.
+
+    A late row may repeat an earlier reading, so the table ``readings`` has one row per distinct
+    time, from which touched windows are counted again. Rows without a usable time go to ``untimed``.
+    """
+    trip, counts = "trip_label_share", ["n_rows", "readings", "incomplete"]
+    seconds = whole_div(F.col("ts_micro").cast("bigint"), 1_000_000)
+    window = (seconds - seconds % HEALTH_WINDOW_SECONDS).alias("window_start_s")
+    whole = F.least(~signals.code_missing(), *map(signals.has_reading, study.SIGNALS))
+
+    def as_readings(rows: DataFrame) -> DataFrame:
+        return rows.where(signals.usable_time()).select(
+            trip,
+            "ts_micro",
+            F.lit(1).cast("bigint").alias("n_rows"),
+            (~whole).cast("bigint").alias("incomplete"),
+        )
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("n_rows", "incomplete"))
+        return rows.groupBy(trip, "ts_micro").agg(*sums)
+
+    def count_windows(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in counts)
+        return rows.withColumn("readings", F.lit(1)).groupBy(trip, window).agg(*sums)
+
+    def latest_counts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(trip, "window_start_s").agg(*(F.max(name).alias(name) for name in counts))
+
+    readings = target.keyed_table("readings", as_readings(lines), [trip, block_of(seconds)])
+    windows = target.keyed_table(
+        "windows", count_windows(readings.read()), [trip, block_of("window_start_s")]
+    )
+    untimed = target.batch_table("untimed", lines)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        untimed.append(batch.where(~signals.usable_time()), batch_id)
+        readings.merge(as_readings(batch), add_up, batch_id)
+        windows.merge(count_windows(readings.read_last_rewritten()), latest_counts, batch_id)
+
+    return LiveTable(target.start(lines.writeStream.foreachBatch(update)), windows.read)
+
+
+def drive_sessions(lines: DataFrame, target: Target) -> LiveTable:
+    """Keep the table ``drives``, in which a late row may join two drives into one."""
+    parts = telemetry.single_frame_drives(telemetry.number_trip_frames(lines))
+    drives = target.keyed_table("drives", parts, ["trip_label_share"])
+    return LiveTable(_merge_into(drives, parts, telemetry.merge_drives, target), drives.read)
