@@ -6,8 +6,6 @@ function gives null for a name that does not fit. Patterns end in ``\z`` because
 match before a final line break.
 """
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,10 +63,8 @@ def leading_number(name: Column | str) -> Column:
 
 
 def trailing_number(name: Column | str, max_digits: int | None = None) -> Column:
-    """The number that ends the name. This runs once per frame, hence without a pattern."""
-    digits = F.length(name) - F.length(F.rtrim(name, F.lit(string.digits)))
-    number = F.right(name, digits).try_cast("bigint")
-    return number if max_digits is None else F.when(digits <= max_digits, number)
+    """The number that ends the name. This runs once per frame, so only the last part is searched."""
+    return _number(F.substring_index(name, "_", -1), rf"(?<!\d)(\d{{1,{max_digits or ''}}}+)\z")
 
 
 def trip_label(epoch: Column | str) -> Column:
@@ -87,18 +83,13 @@ def epoch_name(label: Column | str, clip: Column | str) -> Column:
 
 
 def replace_first(name: Column | str, old: str, new: str) -> Column:
-    """Replace only the first occurrence of the text ``old``."""
-    return F.array_join(F.split(name, rf"\Q{old}\E", 2), new)
-
+    """Replace only the first occurrence of the text ``old`` by the word ``new``."""
+    return F.regexp_replace(name, rf"(?s)\Q{old}\E(.*)", f"{new}$1")
 
-def labelled_epoch(name: str = "file", suffix: str = LABEL_SUFFIX) -> Column:
-    """The epoch that a label file belongs to: its name less the first ``suffix``.
 
-    This runs once per frame, hence without a regular expression.
-    """
-    found_at = F.instr(name, suffix)
-    shortened = F.overlay(name, F.lit(""), found_at, len(suffix))
-    return F.when(found_at > 0, shortened).otherwise(F.col(name))
+def labelled_epoch(name: Column | str = "file", suffix: str = LABEL_SUFFIX) -> Column:
+    """The epoch that a label file belongs to: its name less the first ``suffix``."""
+    return replace_first(name, suffix, "")
 
 
 def asset_epoch(name: Column | str) -> Column:

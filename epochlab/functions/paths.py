@@ -36,16 +36,3 @@ def path_in(folder: Column | str, stem: Column | str, extension: str) -> Column:
 def unescape(path: Column | str) -> Column:
     """Undo percent escapes, leaving plus signs alone."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-
-
-def escape(path: Column | str, reveal_hidden: bool = True) -> Column:
-    """Percent-escape what would make a path from the data unsafe or unreadable as a real one.
-
-    Hadoop cannot open names with a colon, ``..`` would leave the target folder, and Spark skips
-    names that start with a dot or an underscore unless ``reveal_hidden`` escapes those too.
-    """
-    safe = F.replace(F.replace(path, F.lit("%"), F.lit("%25")), F.lit(":"), F.lit("%3A"))
-    if reveal_hidden:
-        safe = F.regexp_replace(safe, r"(?<![^/])_", "%5F")
-        return F.regexp_replace(safe, r"(?<![^/])\.", "%2E")
-    return F.regexp_replace(safe, r"(?<![^/])\.\.(?![^/])", ".%2E")

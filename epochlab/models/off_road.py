@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from epochlab import storage, study
 from epochlab.functions.signals import plausible_speed
-from epochlab.operators.spans import cell_of
+from epochlab.operators.masks import cell_of
 
 TERMS = ("intercept", "level_l1", "level_l2", "speed_10mph")
 

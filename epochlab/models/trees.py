@@ -6,16 +6,16 @@ predictions return to the rows by a broadcast join on the same features.
 """
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epochlab import storage, study
+from epochlab.concurrency import run_together
 from epochlab.functions.numbers import whole_div
 from epochlab.operators.groups import stack
 
@@ -100,8 +100,7 @@ def cross_fit(rows: DataFrame, features: Sequence[str], classes: int, folds: int
         )
         return learner.fit(_with_vector(stack([known, prior]), features).withMetadata("target", nominal))
 
-    with ThreadPoolExecutor(folds + 1) as pool:
-        *trees, tree = pool.map(inheritable_thread_target(spark)(fit_without), range(folds + 1))
+    *trees, tree = run_together(spark, *(partial(fit_without, fold) for fold in range(folds + 1)))
     held_out = stack(
         predict(trees[fold], counts.where(F.col("fold") == fold), features) for fold in range(folds)
     )

@@ -8,7 +8,9 @@ from epochlab.functions import names
 from epochlab.functions.aggregates import sum_where
 from epochlab.functions.numbers import floor_div
 from epochlab.operators.catalog import attach_subjects
-from epochlab.operators.groups import block_of, running_sum, with_totals
+from epochlab.operators.groups import block_of, running_sum, stack, with_totals
+from epochlab.operators.labels import label_masks
+from epochlab.operators.masks import expand_masks, frame_masks
 from epochlab.operators.spans import (
     frames_shared_with,
     merge_runs,
@@ -30,10 +32,8 @@ def number_glances(spans: DataFrame, fps: int = study.FPS) -> DataFrame:
     A glance is ``censored`` if no labelled frame adjoins it on one side, so that its true length
     is unknown.
     """
-    glances = merge_runs(spans, ["file"], "label")
-    numbered = running_sum(
-        glances, "glance_no", F.lit(1), ["file"], block_of("first_frame"), ["first_frame"]
-    )
+    glances = merge_runs(spans, ["file"], "label").withColumn("block", block_of("first_frame"))
+    numbered = running_sum(glances, "glance_no", F.lit(1), ["file"], "block", "first_frame")
     return numbered.select(
         "file",
         "glance_no",
@@ -73,7 +73,7 @@ def off_road_metrics(spans: DataFrame, fps: int = study.FPS) -> DataFrame:
 
 
 def count_transitions(
-    frames: DataFrame, trips: DataFrame, step: int = study.CODING_STEP
+    labels: DataFrame, trips: DataFrame, step: int = study.CODING_STEP
 ) -> DataFrame:
     """Per subject, how often each label gives way to another ``step`` frames later.
 
@@ -82,8 +82,9 @@ def count_transitions(
     """
     keys = ["file", "phase"]
     frame = F.col("frame")
-    ticks = frames.withColumns({"phase": F.pmod(frame, step), "frame": floor_div(frame, step)})
-    changes = merge_runs(pack_frames(keys, label=ticks), keys, "label").dropna(subset="before")
+    ticks = labels.withColumns({"phase": F.pmod(frame, step), "frame": floor_div(frame, step)})
+    spans = pack_frames(keys, label=label_masks(ticks, "phase"))
+    changes = merge_runs(spans, keys, "label").dropna(subset="before")
     counts = (
         attach_subjects(changes, trips)
         .groupBy("subject_id", F.col("before").alias("from_label"), F.col("label").alias("to_label"))
@@ -100,12 +101,12 @@ def _level_frames(clips: DataFrame) -> DataFrame:
     )
 
 
-def share_by_level(frames: DataFrame, clips: DataFrame, trips: DataFrame) -> DataFrame:
+def share_by_level(labels: DataFrame, clips: DataFrame, trips: DataFrame) -> DataFrame:
     """Each label's share of an automation level's frames, pooled and as a mean over subjects."""
     level = "automation_level"
-    spans = pack_frames(["file"], label=frames, automation_level=_level_frames(clips)).dropna()
+    spans = pack_frames(["file"], label=label_masks(labels), automation_level=_level_frames(clips))
     counts = (
-        attach_subjects(spans, trips)
+        attach_subjects(spans.dropna(), trips)
         .groupBy(level, "subject_id", "label")
         .agg(F.sum(span_length()).alias("frames"))
     )
@@ -170,15 +171,22 @@ def road_share_around_changes(
 def label_reach(labels: DataFrame) -> DataFrame:
     """Estimated distinct clips and trip frames per label, and for all labels under a null one.
 
-    Only HyperLogLog sketches are shuffled, and the overall figures come from their union.
+    The counts come from HyperLogLog sketches, and the overall ones from the union of those.
     """
-    rows = labels.select("label", "frame", names.coded_clip_id("file").alias("clip")).dropna()
-    trip = F.substring_index("clip", "_", 1)
-    sketches = rows.groupBy("label").agg(
-        F.count("*").alias("n_rows"),
-        F.hll_sketch_agg(F.xxhash64("clip"), _SKETCH_BITS).alias("clips"),
-        F.hll_sketch_agg(F.xxhash64(trip, "frame"), _SKETCH_BITS).alias("frames"),
+    cells = (
+        frame_masks(labels.where(F.col("label").isNotNull()), ["file"])
+        .withColumn("clip", names.coded_clip_id("file"))
+        .where(F.col("clip").isNotNull())
+    )
+    clips = cells.groupBy("label").agg(
+        F.sum("rows").alias("n_rows"), F.hll_sketch_agg("clip", _SKETCH_BITS).alias("clips")
+    )
+    frames = (
+        expand_masks(cells.withColumn("trip", F.xxhash64(F.substring_index("clip", "_", 1))))
+        .groupBy("label")
+        .agg(F.hll_sketch_agg(F.xxhash64("trip", "frame"), _SKETCH_BITS).alias("frames"))
     )
+    sketches = stack([clips, frames])
 
     def estimate(sketch: str) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(f"{sketch}_estimate")

@@ -80,36 +80,23 @@ def first_per_group(
 
 
 def running_sum(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    keys: Sequence[str],
-    block: Column,
-    order: Sequence[Column | str],
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], block: str, order: Column | str
 ) -> DataFrame:
-    """Add the sum of ``value`` over each group's rows up to and including this one.
+    """Add the sum of ``value`` over each group's rows up to this one and those tied with it.
 
-    Rows run by ``block`` and then by ``order``. Every block is summed on its own, and only one
-    total per block meets the rest of its group.
+    Rows run by the column ``block`` and then by ``order``. Every block is summed on its own, and
+    only one total per block meets the rest of its group. Keys and blocks must not be null.
     """
-    blocked = rows.withColumn("_block", block)
-    earlier_blocks = (
-        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_blocks = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        blocked.groupBy(*keys, "_block")
+        rows.groupBy(*keys, block)
         .agg(F.sum(value).alias("_total"))
-        .select(*keys, "_block", F.sum("_total").over(earlier_blocks).alias("_carried"))
+        .select(*keys, block, F.sum("_total").over(earlier_blocks).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    so_far = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     return (
-        blocked.withColumn(name, F.sum(value).over(so_far))
-        .join(carried, [*keys, "_block"], "left")
+        rows.withColumn(name, F.sum(value).over(Window.partitionBy(*keys, block).orderBy(order)))
+        .join(carried, [*keys, block], "left")
         .select(*rows.columns, (F.col(name) + F.coalesce("_carried", F.lit(0))).alias(name))
     )
 

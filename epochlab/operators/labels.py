@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epochlab.functions import names
+from epochlab.operators.masks import frame_masks
 from epochlab.operators.spans import pack_frames, to_frames
 
 
@@ -12,9 +13,12 @@ def by_epoch(labels: DataFrame) -> DataFrame:
     return labels.withColumn("file", names.labelled_epoch())
 
 
-def labelled_frames(labels: DataFrame) -> DataFrame:
-    """``by_epoch``, less the rows without a frame or a label."""
-    return by_epoch(labels.where(F.col("frame").isNotNull() & F.col("label").isNotNull()))
+def label_masks(labels: DataFrame, *keys: str) -> DataFrame:
+    """Masks of the rows that have a frame and a label, by epoch and any further ``keys``.
+
+    Files are renamed after the grouping, when there are far fewer rows to rename.
+    """
+    return by_epoch(frame_masks(labels.where(F.col("label").isNotNull()), ["file", *keys]))
 
 
 def label_spans(**tables: DataFrame) -> DataFrame:
@@ -22,7 +26,7 @@ def label_spans(**tables: DataFrame) -> DataFrame:
 
     A frame that a table labels several times keeps its smallest label.
     """
-    return pack_frames(["file"], **{name: labelled_frames(rows) for name, rows in tables.items()})
+    return pack_frames(["file"], **{name: label_masks(rows) for name, rows in tables.items()})
 
 
 def paired_spans(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def describe_overlaps(epochs: DataFrame, length: int = EPOCH_FRAMES) -> DataFram
         )
         .where(F.col("block") == block_of(start))
     )
-    numbered = running_sum(counted, "stretch", F.col("opens"), [_TRIP], F.col("block"), [start])
+    numbered = running_sum(counted, "stretch", F.col("opens"), [_TRIP], "block", start)
     stretch = {
         "stretch_start": F.min(start),
         "stretch_end": F.max(start) + reach,

@@ -8,7 +8,9 @@ from epochlab.functions import names, signals
 from epochlab.functions.aggregates import sum_where
 from epochlab.operators.annotations import covers_frames
 from epochlab.operators.groups import block_of, stack, stack_by_name, with_totals
-from epochlab.operators.spans import cell_of, frame_bit, pack_frames
+from epochlab.operators.labels import by_epoch, label_masks
+from epochlab.operators.masks import counted_masks, expand_masks, frame_masks
+from epochlab.operators.spans import pack_frames
 
 # A step of more than one and a half frames per line means that readings were lost.
 GAP_US_PER_LINE = 50_000
@@ -17,24 +19,27 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def missing_ranges(
-    epochs: DataFrame, length: int = study.EPOCH_FRAMES, **sources: DataFrame
+    clips: DataFrame, label_sets: dict[str, DataFrame], length: int = study.EPOCH_FRAMES
 ) -> DataFrame:
-    """The runs of frames that each source lacks of the ``length`` that an epoch's name promises.
+    """The runs of frames that each source lacks, of the ``length`` that a clip's name promises.
 
-    ``epochs`` has a ``file``, and each source the ``file`` and ``frame`` of the frames it has.
+    Telemetry lacks a frame without a time, and a label set one without a label. Spans outside an
+    epoch are dropped before the window, which therefore holds no more than ``length`` of them.
     """
     start = names.trailing_number("file", max_digits=18)
-    held = stack_by_name(
-        "source", {name: rows.select("file", "frame") for name, rows in sources.items()}
-    )
+    timed = clips.where(signals.has_reading("ts_micro")).withColumn("label", F.lit("timed"))
+    sources = {"telemetry": frame_masks(timed, ["file"])} | {
+        name: label_masks(labels) for name, labels in label_sets.items()
+    }
+    held = stack_by_name("source", sources).withColumn("label", F.lit(True))
     spans = (
-        pack_frames(["file", "source"], held=held.withColumn("label", F.lit(True)))
+        pack_frames(["file", "source"], held=held)
         .withColumn("start", start)
-        .where((F.col("last_frame") >= F.col("start")) & (F.col("first_frame") < start + length))
+        .where((F.col("last_frame") >= start) & (F.col("first_frame") < start + length))
     )
     # A span just past the epoch closes its last gap, and marks the epoch as one to report on.
     ends = (
-        epochs.select("file")
+        clips.select("file")
         .distinct()
         .select("file", start.alias("start"), F.explode(F.lit(list(sources))).alias("source"))
         .withColumns({"first_frame": F.col("start") + length, "expected": F.lit(True)})
@@ -56,26 +61,22 @@ def missing_ranges(
     )
 
 
-def repeated_frames(labels: DataFrame) -> DataFrame:
-    """The frames that a ``source`` labels more than once, and whether those labels conflict.
+def repeated_frames(label_sets: dict[str, DataFrame]) -> DataFrame:
+    """The frames that a label set labels more than once, and whether those labels conflict.
 
-    A cell holds a repeat if it has more rows than frames. That is known before the shuffle, so
-    only the rows of such cells need to be counted frame by frame.
+    The repeats are found on the masks, so only they are ever expanded into frames.
     """
-    keys = ["source", "file", "cell"]
-    rows = labels.where(F.col("frame").isNotNull()).withColumn("cell", cell_of("frame"))
-    crowded = (
-        rows.groupBy(*keys)
-        .agg((F.count("*") > F.bit_count(F.bit_or(frame_bit(F.col("frame"))))).alias("crowded"))
-        .where("crowded")
-    )
+    entries = {name: counted_masks(labels, ["file"]) for name, labels in label_sets.items()}
+    cell, mask = Window.partitionBy("source", "file", "cell"), F.col("mask")
+    earlier = F.bit_or(mask).over(cell.orderBy(mask).rowsBetween(Window.unboundedPreceding, -1))
     return (
-        rows.join(crowded, keys, "left_semi")
-        .groupBy("source", "file", "frame", "label")
-        .count()
+        by_epoch(stack_by_name("source", entries).where(F.col("cell").isNotNull()))
+        .withColumn("again", F.when(F.col("copies") > 1, mask).otherwise(mask.bitwiseAND(earlier)))
+        .withColumn("mask", mask.bitwiseAND(F.bit_or("again").over(cell)))
+        .where(mask != 0)
+        .transform(expand_masks)
         .groupBy("source", "file", "frame")
-        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_labels"))
-        .where(F.col("n_rows") > 1)
+        .agg(F.sum("copies").alias("n_rows"), F.count_distinct(F.struct("label")).alias("n_labels"))
         .withColumn("conflicting", F.col("n_labels") > 1)
     )
 

@@ -1,10 +1,9 @@
 """Per-frame values in run-length form.
 
 Labels and automation levels change rarely from one frame to the next, so most jobs work on spans:
-rows with a ``first_frame`` and a ``last_frame``, both included. ``pack_frames`` folds up to 64
-frames into one row before anything is shuffled. Its spans never cross a multiple of 64; each lies
-in one ``cell``, which turns a range join into an equi-join with a bounded number of partners and
-splits even the longest file evenly. ``merge_runs`` joins such spans into maximal runs.
+rows with a ``first_frame`` and a ``last_frame``, both included. A packed span lies within one
+``cell`` of 64 frames, which turns a range join into an equi-join with a bounded number of partners
+and splits even the longest file evenly. ``merge_runs`` joins packed spans into maximal runs.
 """
 
 from collections.abc import Sequence
@@ -12,23 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epochlab.operators.groups import BLOCK_BITS, block_of, spread, stack
-
-CELL_BITS = 6
-CELL_FRAMES = 1 << CELL_BITS
-
-
-def cell_of(frame: Column | str) -> Column:
-    return F.shiftright(frame, CELL_BITS)
-
-
-def frame_bit(frame: Column) -> Column:
-    """A 64-bit mask with only the frame's place in its cell set."""
-    return _from_frame(F.lit(1).cast("bigint"), frame)
-
-
-def _from_frame(mask: Column, frame: Column) -> Column:
-    return F.call_function("shiftleft", mask, frame.bitwiseAND(CELL_FRAMES - 1).cast("int"))
+from epochlab.operators import masks
+from epochlab.operators.groups import BLOCK_BITS, block_of, spread, stack_by_name
+from epochlab.operators.masks import CELL_BITS, CELL_FRAMES, cell_of
 
 
 def span_length() -> Column:
@@ -75,76 +60,76 @@ def to_frames(spans: DataFrame) -> DataFrame:
     return short.withColumn("frame", frames).drop("first_frame", "last_frame", "cell")
 
 
-def _as_masks(rows: DataFrame, keys: Sequence[str], source: int) -> DataFrame:
+def as_spans(rows: DataFrame) -> DataFrame:
+    """Spans as they are, and frames as spans of one frame."""
+    if "frame" not in rows.columns:
+        return rows
+    return rows.withColumn("last_frame", F.col("frame")).withColumnRenamed("frame", "first_frame")
+
+
+def split_cells(entries: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """Cut each key's cells wherever one of the masks in ``entries`` begins or ends.
+
+    Returns the packed spans that some mask covers, with the ``payload`` of all masks that do in the
+    list ``covering``.
+    """
+    mask, start = F.col("mask"), F.col("start")
+    cells = entries.groupBy(*keys, "cell").agg(
+        F.collect_list(F.struct(*payload, mask)).alias("entries"),
+        F.bit_or(mask).alias("covered"),
+        masks.places_in(F.bit_or(mask.bitwiseXOR(F.shiftleft(mask, 1)))).alias("starts"),
+    )
+    end = F.coalesce(F.get("starts", F.col("index") + 1), F.lit(CELL_FRAMES))
+    return (
+        cells.select("*", F.posexplode_outer("starts").alias("index", "start"))
+        .where(F.getbit("covered", start) == 1)
+        .select(
+            *keys,
+            "cell",
+            masks.frame_at(start).alias("first_frame"),
+            masks.frame_at(end - 1).alias("last_frame"),
+            F.filter("entries", lambda entry: F.getbit(entry["mask"], start) == 1).alias("covering"),
+        )
+    )
+
+
+def covering_from(source: str) -> Column:
+    """Those of the ``covering`` entries whose ``_source`` is the given one."""
+    return F.filter("covering", lambda entry: entry["_source"] == source)
+
+
+def _as_masks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if "frame" in rows.columns:
-        rows = rows.where(F.col("frame").isNotNull()).withColumn("cell", cell_of("frame"))
-        mask = frame_bit(F.col("frame"))
-    else:
-        rows = cut_into_cells(rows.where(F.col("first_frame").isNotNull()))
-        unused = (CELL_FRAMES - span_length()).cast("int")
-        ones = F.call_function("shiftrightunsigned", F.lit(-1).cast("bigint"), unused)
-        mask = _from_frame(ones, F.col("first_frame"))
-    return rows.select(*keys, "cell", F.lit(source).alias("_source"), "label", mask.alias("mask"))
-
-
-def _winning_masks(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Leave every frame of a source to its smallest label, so at most 64 rows to a cell."""
+        rows = masks.frame_masks(rows, keys)
+    elif "mask" not in rows.columns:
+        mask = masks.range_mask(F.col("first_frame"), F.col("last_frame"))
+        pieces = cut_into_cells(rows.where(F.col("first_frame").isNotNull()))
+        rows = pieces.groupBy(*keys, "cell", "label").agg(F.bit_or(mask).alias("mask"))
+    return rows.select(*keys, "cell", "label", "mask")
+
+
+def pack_frames(keys: Sequence[str], **sources: DataFrame) -> DataFrame:
+    """Lay label sources side by side, as packed spans in which none of them changes.
+
+    Each source has the ``keys`` and a ``label``, for frames, spans or masks. The result has one
+    column per source and covers every frame that any source has exactly once. A source that labels
+    a frame several times counts with its smallest label, and one that does not label it with null.
+    """
     smaller_labels = (
         Window.partitionBy(*keys, "cell", "_source")
         .orderBy(F.asc_nulls_last("label"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     taken = F.coalesce(F.bit_or("mask").over(smaller_labels), F.lit(0))
-    return (
-        masks.groupBy(*keys, "cell", "_source", "label")
-        .agg(F.bit_or("mask").alias("mask"))
+    # Each frame stays with one label, so a source has at most 64 entries to a cell.
+    entries = (
+        stack_by_name("_source", {name: _as_masks(rows, keys) for name, rows in sources.items()})
         .repartition(*keys, "cell")
         .withColumn("mask", F.col("mask").bitwiseAND(F.bitwise_not(taken)))
         .where(F.col("mask") != 0)
     )
-
-
-def pack_frames(keys: Sequence[str], **sources: DataFrame) -> DataFrame:
-    """Lay label sources side by side, as spans in which none of them changes.
-
-    Each source has the ``keys``, a ``label``, and either a ``frame`` or span bounds. The result
-    has the ``keys``, ``cell``, the span bounds and one column per source, and covers every frame
-    that any source has exactly once. A source that labels a frame several times counts with its
-    smallest label, and one that does not label it with null.
-    """
-    masks = stack(_as_masks(rows, keys, source) for source, rows in enumerate(sources.values()))
-    mask = F.col("mask")
-    cells = (
-        _winning_masks(masks, keys)
-        .groupBy(*keys, "cell")
-        .agg(
-            F.collect_list(F.struct("_source", "label", "mask")).alias("entries"),
-            F.bit_or(mask.bitwiseXOR(F.shiftleft(mask, 1))).alias("changes"),
-            F.bit_or(mask).alias("covered"),
-        )
-    )
-    places = F.sequence(F.lit(0), F.lit(CELL_FRAMES - 1))
-    segments = (
-        cells.withColumn("starts", F.filter(places, lambda at: F.getbit("changes", at) == 1))
-        .select("*", F.posexplode_outer("starts").alias("index", "start"))
-        .where(F.getbit("covered", "start") == 1)
-    )
-
-    def label_of(source: int) -> Column:
-        def covers(entry: Column) -> Column:
-            return (entry["_source"] == source) & (F.getbit(entry["mask"], "start") == 1)
-
-        return F.get(F.filter("entries", covers), 0)["label"]
-
-    origin = F.shiftleft("cell", CELL_BITS)
-    end = F.coalesce(F.get("starts", F.col("index") + 1), F.lit(CELL_FRAMES))
-    return segments.select(
-        *keys,
-        "cell",
-        (origin + F.col("start")).alias("first_frame"),
-        (origin + (end - 1)).alias("last_frame"),
-        *(label_of(source).alias(name) for source, name in enumerate(sources)),
-    )
+    labels = {name: F.get(covering_from(name), 0)["label"] for name in sources}
+    return split_cells(entries, keys, ["_source", "label"]).withColumns(labels).drop("covering")
 
 
 def _merge_within_zones(

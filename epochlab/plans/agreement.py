@@ -6,10 +6,9 @@ from epochlab import storage, study
 from epochlab.models import bootstrap, consensus, disputes
 from epochlab.operators import agreement, annotations
 from epochlab.operators.labels import label_spans, paired_spans
-from epochlab.operators.reconcile import LABEL_SETS
 from epochlab.operators.spans import pack_frames
 from epochlab.sinks.tables import write_table
-from epochlab.sources.tables import read_passes, read_table
+from epochlab.sources.tables import read_label_sets, read_passes, read_table
 from epochlab.study import FOLDERS, Folders
 
 
@@ -21,10 +20,6 @@ def _each_pass(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [label_spans(label=labels) for labels in read_passes(spark, data_dir)]
 
 
-def _label_sets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, f"labels_{name}") for name in LABEL_SETS}
-
-
 def label_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which labels the second pass gives where the first gave each label."""
     return agreement.confusion_matrix(_paired(spark, data_dir))
@@ -37,7 +32,7 @@ def kappa_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pass_accuracy_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each pass against the mediation labels, with precision and recall for every label."""
-    spans = label_spans(**_label_sets(spark, data_dir))
+    spans = label_spans(**read_label_sets(spark, data_dir))
     return agreement.accuracy_by_label(spans, ["old", "new"], truth="mediation")
 
 
@@ -78,7 +73,7 @@ def agreement_confidence_interval(
 
 def consensus_labels(spark: SparkSession, data_dir: str, *, iterations: int = 10) -> DataFrame:
     """Suggest a label for each frame, weighing the three label sets by their estimated errors."""
-    return consensus.weigh_votes(list(_label_sets(spark, data_dir).values()), iterations)
+    return consensus.weigh_votes(list(read_label_sets(spark, data_dir).values()), iterations)
 
 
 def predict_disputed_frames(

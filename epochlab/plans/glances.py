@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epochlab import storage, study
 from epochlab.models import clusters, off_road
 from epochlab.operators import glances
-from epochlab.operators.labels import label_spans, labelled_frames
+from epochlab.operators.labels import label_spans
 from epochlab.operators.telemetry import number_clip_frames
 from epochlab.sinks.tables import write_table
 from epochlab.sources.tables import read_table
@@ -32,14 +32,15 @@ def off_road_glance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def glance_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count where each subject looks next from each place, over the whole coded pool."""
-    frames = labelled_frames(read_table(spark, data_dir, "coded_labels"))
-    return glances.count_transitions(frames, read_table(spark, data_dir, "trips"))
+    labels = read_table(spark, data_dir, "coded_labels")
+    return glances.count_transitions(labels, read_table(spark, data_dir, "trips"))
 
 
 def glance_share_by_automation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where subjects look at each automation level, pooled and with all weighted equally."""
-    frames = labelled_frames(read_table(spark, data_dir, "labels_mediation"))
-    return glances.share_by_level(frames, _clips(spark, data_dir), read_table(spark, data_dir, "trips"))
+    labels = read_table(spark, data_dir, "labels_mediation")
+    trips = read_table(spark, data_dir, "trips")
+    return glances.share_by_level(labels, _clips(spark, data_dir), trips)
 
 
 def glances_around_level_changes(

@@ -2,39 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epochlab.functions.signals import has_reading
-from epochlab.operators import labels, quality, telemetry
+from epochlab.operators import quality
 from epochlab.operators.groups import stack_by_name
-from epochlab.operators.reconcile import LABEL_SETS
-from epochlab.sources.tables import read_table
+from epochlab.operators.telemetry import number_clip_frames
+from epochlab.sources.tables import read_label_sets, read_table
 
 
-def _all_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = {"coded": "coded_labels", **{name: f"labels_{name}" for name in LABEL_SETS}}
-    return stack_by_name(
-        "source", {name: read_table(spark, data_dir, table) for name, table in tables.items()}
-    )
+def _label_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {"coded": read_table(spark, data_dir, "coded_labels")} | read_label_sets(spark, data_dir)
 
 
 def missing_frame_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the frame ranges that each source lacks in each epoch, to be cut or annotated again."""
-    clips = read_table(spark, data_dir, "telemetry_clips")
-    label_sets = {
-        name: labels.labelled_frames(read_table(spark, data_dir, f"labels_{name}"))
-        for name in LABEL_SETS
-    }
-    timed = telemetry.number_clip_frames(clips.where(has_reading("ts_micro")))
-    return quality.missing_ranges(clips, telemetry=timed, **label_sets)
+    clips = number_clip_frames(read_table(spark, data_dir, "telemetry_clips"))
+    return quality.missing_ranges(clips, read_label_sets(spark, data_dir))
 
 
 def repeated_frame_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the frames that a label set labels more than once, which multiply aligned rows."""
-    return quality.repeated_frames(labels.by_epoch(_all_labels(spark, data_dir)))
+    return quality.repeated_frames(_label_tables(spark, data_dir))
 
 
 def label_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory the labels in use, and spot spellings that would slip past exact comparisons."""
-    return quality.label_spellings(_all_labels(spark, data_dir))
+    return quality.label_spellings(stack_by_name("source", _label_tables(spark, data_dir)))
 
 
 def export_span_audit(spark: SparkSession, data_dir: str) -> DataFrame:

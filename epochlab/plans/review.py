@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epochlab import storage
+from epochlab.concurrency import run_together
 from epochlab.functions import paths
 from epochlab.operators import catalog, decisions, labels, reconcile, telemetry
 from epochlab.operators.groups import block_of, expand_copies, split_into_batches
 from epochlab.sinks.csv_files import write_csv_table, write_label_files
 from epochlab.sinks.tables import KeyedTable, buckets_for, write_table
-from epochlab.sources.tables import SCHEMAS, read_passes, read_table, table_path
+from epochlab.sources.tables import SCHEMAS, read_label_sets, read_passes, read_table, table_path
 from epochlab.study import FOLDERS, Folders
 
 
@@ -31,15 +32,15 @@ def plan_renames(spark: SparkSession, data_dir: str, *, folders: Folders = FOLDE
     return catalog.plan_renames(read_table(spark, data_dir, "file_listing").where(label_files))
 
 
-def _aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     clips = telemetry.number_clip_frames(read_table(spark, data_dir, "telemetry_clips"))
-    label_sets = (read_table(spark, data_dir, f"labels_{name}") for name in reconcile.LABEL_SETS)
-    return reconcile.align_frames(clips, *map(labels.by_epoch, label_sets))
+    return [clips, *read_label_sets(spark, data_dir).values()]
 
 
 def _mediated(spark: SparkSession, data_dir: str) -> DataFrame:
     in_force = reconcile.decisions_in_force(read_table(spark, data_dir, "decisions"))
-    return reconcile.apply_mediation(_aligned(spark, data_dir), in_force).select(
+    aligned = reconcile.align_spans(*_sources(spark, data_dir))
+    return reconcile.apply_mediation(aligned, in_force).select(
         "file",
         "frame",
         "bad_match",
@@ -53,7 +54,7 @@ def _mediated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up telemetry and the three label sets frame by frame, flagging gaps and disputes."""
-    return expand_copies(_aligned(spark, data_dir))
+    return expand_copies(reconcile.align_frames(*_sources(spark, data_dir)))
 
 
 def compare_annotation_passes(
@@ -76,8 +77,7 @@ def export_disagreement_queue(
     Writes the CSV table ``queue``. It fails rather than write over a queue that may be edited.
     """
     out_dir = storage.output_folder(spark, out_dir, "queue")
-    needed = ["file", "frame", "old_label", "new_label", "source_rank", "bad_match", "copies"]
-    aligned = storage.materialize(_aligned(spark, data_dir).select(needed))
+    aligned = reconcile.align_spans(*_sources(spark, data_dir))
     queue = storage.materialize(reconcile.disagreement_queue(aligned))
     write_csv_table(queue, f"{out_dir}/queue", order=["file", "media_frame"])
     return queue
@@ -103,8 +103,11 @@ def mediate_final_labels(
     out_dir = storage.output_folder(spark, out_dir, "final-labels")
     mediated = storage.materialize(_mediated(spark, data_dir))
     final = expand_copies(mediated).select("file", "frame", F.col("mediated_label").alias("label"))
-    write_label_files(final, f"{out_dir}/csv")
-    write_csv_table(reconcile.agreement_summary(mediated), f"{out_dir}/agreement", order=[])
+    run_together(
+        spark,
+        lambda: write_label_files(final, f"{out_dir}/csv"),
+        lambda: write_csv_table(reconcile.agreement_summary(mediated), f"{out_dir}/agreement"),
+    )
     return final
 
 

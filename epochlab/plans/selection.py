@@ -51,8 +51,14 @@ def select_epoch_sample(
     Writes the table ``sample``.
     """
     out_dir = storage.output_folder(spark, out_dir, "sample")
-    screened = screen_coded_epochs(spark, data_dir, folders=folders, reject=reject)
-    drawn = sampling.sample_per_group(screened.where("eligible"), "subject_id", "in_path", quota, seed)
+    listing = read_table(spark, data_dir, "file_listing")
+    drawn = (
+        sampling.coded_files(listing, folders)
+        .transform(sampling.require_media, listing.where(paths.under(folders.clips)))
+        .transform(sampling.drop_flagged_epochs, read_table(spark, data_dir, "coded_labels"), reject)
+        .transform(catalog.attach_trips, read_table(spark, data_dir, "trips"))
+        .transform(sampling.sample_per_group, "subject_id", "in_path", quota, seed)
+    )
     columns = ["subject_id", "draw", "pool_size", "in_path", "clip_id", "trip_label_share"]
     return write_table(drawn.select(columns), f"{out_dir}/sample")
 

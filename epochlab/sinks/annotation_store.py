@@ -1,8 +1,11 @@
 """A stored table of annotated frames that always reflects each video's latest export."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epochlab.concurrency import run_together
 from epochlab.operators.annotations import export_frames, latest_exports
 from epochlab.sinks.tables import DEFAULT_BUCKETS, KeyedTable
 from epochlab.sources.tables import SCHEMAS
@@ -33,8 +36,14 @@ class AnnotationStore:
     def load(self, docs: DataFrame) -> None:
         """Take in a batch of exports. One that is older than the stored one changes no frames."""
         named = F.col("dataset").isNotNull() & F.col("filename").isNotNull()
-        self.quarantine.merge(docs.where(~named), lambda rows: latest_exports(rows, ["in_path"]))
-        self.exports.merge(docs.where(named).select(_EXPORT), lambda rows: rows.distinct())
+        run_together(
+            docs.sparkSession,
+            lambda: self._store(docs.where(named)),
+            lambda: self.quarantine.merge(docs.where(~named), partial(latest_exports, keys=["in_path"])),
+        )
+
+    def _store(self, docs: DataFrame) -> None:
+        self.exports.merge(docs.select(_EXPORT), lambda rows: rows.distinct())
         latest = latest_exports(self.exports.read_last_rewritten(), _VIDEO)
         winners = latest_exports(docs.join(latest, _EXPORT, "left_semi"), _VIDEO)
         self.frames.replace(winners.select(_VIDEO), export_frames(winners))

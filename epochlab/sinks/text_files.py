@@ -3,10 +3,11 @@
 Tasks write through ``pyarrow.fs``, so the target may be a shared mount, HDFS, S3 or GCS.
 """
 
+import hashlib
 import re
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -22,22 +23,44 @@ from epochlab import storage
 # Tasks receive the functions below with their code, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_MAX_NAME_BYTES = 230
+
+
+def escape_path(path: str, reveal_hidden: bool = True) -> str:
+    """Percent-escape what would make a path from the data unsafe or unreadable as a real one.
+
+    Hadoop cannot open names with a colon, ``..`` would leave the target folder, and Spark skips
+    names that start with a dot or an underscore unless ``reveal_hidden`` escapes those too.
+    """
+    leading = r"[._]" if reveal_hidden else r"\.(?=\.?(?:/|\Z))"
+    return re.sub(rf"[%:\x00-\x1f]|(?<![^/]){leading}", lambda hit: f"%{ord(hit[0]):02X}", path)
+
+
+def escape_name(name: str, ending: str) -> str:
+    """A single file name for any text. One too long for a file system ends in a hash instead."""
+    escaped = escape_path(name).replace("/", "%2F").encode()
+    if len(escaped) > _MAX_NAME_BYTES:
+        return f"{escaped[:128].decode(errors='ignore')}~{hashlib.sha256(escaped).hexdigest()}{ending}"
+    return escaped.decode() + ending
+
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """The joined text of each run of rows that have the same path."""
+    """The joined text of each run of rows that have the same name."""
     for batch in batches:
-        runs = pc.run_end_encode(batch["path"])
+        runs = pc.run_end_encode(batch["name"])
         pieces = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
         texts = pc.binary_join(pieces, pa.scalar("", batch["text"].type))
-        for path, text in zip(runs.values.to_pylist(), texts):
-            yield path, text.as_buffer()
+        for name, text in zip(runs.values.to_pylist(), texts):
+            yield name, text.as_buffer()
 
 
-def _write_files(root_uri: str, header: str, batches: Iterable[pa.RecordBatch]) -> Iterator:
+def _write_files(
+    root_uri: str, path_of: Callable[[str], str], header: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     file_system, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root_uri))
     folders = set()
-    for path, chunks in groupby(_chunks(batches), key=itemgetter(0)):
-        target = f"{root}/{path.lstrip('/')}"
+    for name, chunks in groupby(_chunks(batches), key=itemgetter(0)):
+        target = f"{root}/{path_of(name).lstrip('/')}"
         if file_system.get_file_info(target).size:
             continue
         folder = target.rpartition("/")[0]
@@ -53,14 +76,16 @@ def _write_files(root_uri: str, header: str, batches: Iterable[pa.RecordBatch])
     return iter(())
 
 
-def write_text_files(pieces: DataFrame, root: str, header: str = "") -> None:
-    """Write each row's ``text`` to the file ``path`` below ``root``.
+def write_text_files(
+    pieces: DataFrame, root: str, path_of: Callable[[str], str], header: str = ""
+) -> None:
+    """Write each row's ``text`` to the file ``path_of(name)`` below ``root``.
 
     The rows of one file must follow each other in one partition. A file gets its name only when it
     is whole, and a non-empty file is never touched, so a task or a whole job can safely run again.
     """
     spark = pieces.sparkSession
     storage.make_folder(spark, root)
-    write = partial(_write_files, storage.qualified_uri(spark, root), header)
-    written = pieces.select("path", "text").mapInArrow(write, "path string")
+    write = partial(_write_files, storage.qualified_uri(spark, root), path_of, header)
+    written = pieces.select("name", "text").mapInArrow(write, "name string")
     written.write.format("noop").mode("append").save()

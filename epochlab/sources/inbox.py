@@ -1,13 +1,14 @@
 """Uploads that are kept as table rows, unpacked into a folder tree for the file readers."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epochlab import storage
 from epochlab.functions import paths
-from epochlab.sinks.text_files import write_text_files
+from epochlab.sinks.text_files import escape_path, write_text_files
 
 
 @dataclass(frozen=True)
@@ -32,10 +33,8 @@ def unpack_uploads(uploads: DataFrame, *folders: str, reveal_hidden: bool = True
     """
     spark = uploads.sparkSession
     inbox = UnpackedInbox(storage.scratch_folder(spark))
-    files = uploads.select(
-        paths.escape("in_path", reveal_hidden).alias("path"), F.col("raw_text").alias("text")
-    )
-    write_text_files(files, inbox.root)
+    files = uploads.withColumnsRenamed({"in_path": "name", "raw_text": "text"})
+    write_text_files(files, inbox.root, partial(escape_path, reveal_hidden=reveal_hidden))
     for folder in folders:
         storage.make_folder(spark, inbox.locate(folder))
     return inbox

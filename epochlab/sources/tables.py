@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from epochlab import storage
+from epochlab import storage, study
 
 _LABEL_ROWS = "file string, frame bigint, label string"
 SPANS_TYPE = "array<struct<label: string, span_start: bigint, span_end: bigint>>"
@@ -56,6 +56,10 @@ def read_passes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_table(spark, data_dir, "labels_old"), read_table(spark, data_dir, "labels_new")
 
 
+def read_label_sets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, f"labels_{name}") for name in study.LABEL_SETS}
+
+
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:

@@ -13,7 +13,8 @@ from epochlab.operators.catalog import roster_epochs
 from epochlab.operators.groups import batch_of
 from epochlab.sinks.tables import buckets_for
 from epochlab.sources.tables import read_arrivals, read_table, table_path
-from epochlab.streaming import live
+from epochlab.streaming import labels, telemetry
+from epochlab.streaming.target import Target
 from epochlab.study import FOLDERS, Folders
 
 DEFAULT_BATCHES = 3
@@ -38,9 +39,9 @@ def replay_table(
 
 def _replay(
     spark: SparkSession, data_dir: str, table: str, out_dir: str | None, batches: int
-) -> tuple[DataFrame, live.Target]:
+) -> tuple[DataFrame, Target]:
     out_dir = storage.output_folder(spark, out_dir, f"live-{table}")
-    target = live.Target(out_dir, buckets_for(spark, table_path(data_dir, table)))
+    target = Target(spark, out_dir, buckets_for(spark, table_path(data_dir, table)))
     return replay_table(spark, data_dir, table, out_dir, batches), target
 
 
@@ -49,7 +50,7 @@ def stream_annotation_summary(
 ) -> DataFrame:
     """Keep the summary of each dataset's annotation of each clip current as exports land."""
     docs, target = _replay(spark, data_dir, "annotation_docs", out_dir, batches)
-    return live.annotation_summary(docs, target).final()
+    return labels.annotation_summary(docs, target).final()
 
 
 def stream_telemetry_clips(
@@ -63,7 +64,7 @@ def stream_telemetry_clips(
     """Cut the delivered epochs out of telemetry as it is uploaded, and show which are complete."""
     lines, target = _replay(spark, data_dir, "telemetry", out_dir, batches)
     epochs = storage.materialize(roster_epochs(read_table(spark, data_dir, "file_listing"), folders))
-    return live.telemetry_clips(lines, epochs, target).final()
+    return telemetry.telemetry_clips(lines, epochs, target).final()
 
 
 def stream_pass_disputes(
@@ -72,7 +73,7 @@ def stream_pass_disputes(
     """Raise a dispute as soon as both passes have delivered different labels for a frame."""
     old, target = _replay(spark, data_dir, "labels_old", out_dir, batches)
     new = replay_table(spark, data_dir, "labels_new", target.out_dir, batches)
-    return live.pass_disputes(old, new, target).final()
+    return labels.pass_disputes(old, new, target).final()
 
 
 def stream_final_labels(
@@ -81,8 +82,8 @@ def stream_final_labels(
     """Keep the final labels current while the mediator's decisions arrive."""
     out_dir = storage.output_folder(spark, out_dir, "live-labels")
     saves = replay_table(spark, data_dir, "decisions", out_dir, batches)
-    target = live.Target(out_dir, buckets_for(spark, table_path(data_dir, "labels_old")))
-    return live.final_labels(saves, read_table(spark, data_dir, "labels_old"), target).final()
+    target = Target(spark, out_dir, buckets_for(spark, table_path(data_dir, "labels_old")))
+    return labels.final_labels(saves, read_table(spark, data_dir, "labels_old"), target).final()
 
 
 def stream_epoch_readiness(
@@ -95,7 +96,7 @@ def stream_epoch_readiness(
 ) -> DataFrame:
     """Watch the review folders, and tell when an epoch has all four files needed to compare it."""
     listing, target = _replay(spark, data_dir, "file_listing", out_dir, batches)
-    return live.epoch_readiness(listing, target, folders).final()
+    return labels.epoch_readiness(listing, target, folders).final()
 
 
 def stream_telemetry_health(
@@ -103,7 +104,7 @@ def stream_telemetry_health(
 ) -> DataFrame:
     """Monitor uploaded telemetry in 20-second windows for lost, repeated and incomplete readings."""
     lines, target = _replay(spark, data_dir, "telemetry", out_dir, batches)
-    return live.telemetry_health(lines, target).final()
+    return telemetry.telemetry_health(lines, target).final()
 
 
 def stream_drive_sessions(
@@ -111,4 +112,4 @@ def stream_drive_sessions(
 ) -> DataFrame:
     """Split arriving trip logs into drives wherever the logger paused for over a minute."""
     lines, target = _replay(spark, data_dir, "telemetry", out_dir, batches)
-    return live.drive_sessions(lines, target).final()
+    return telemetry.drive_sessions(lines, target).final()

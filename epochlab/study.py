@@ -20,6 +20,9 @@ REJECTING_LABELS = ("Eyes Closed", "No Eyes Visible", "not_annotatable", "not_an
 # An annotation made of nothing but these labels is uncodable.
 UNCODABLE_LABELS = ("No Eyes Visible", "not_codable")
 
+# The first annotation pass, the second, and the labels published after an earlier mediation.
+LABEL_SETS = ("old", "new", "mediation")
+
 # The places that a subject can look at.
 ROAD_LABEL = "road"
 OFF_ROAD_LABELS = ("left", "right", "mirror", "down", "dashboard")
