@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from epochlab.functions.aggregates import sum_where
 from epochlab.operators.catalog import attach_subjects
 from epochlab.operators.groups import with_totals
+from epochlab.operators.masks import range_mask, smallest_label_wins
 from epochlab.operators.spans import (
     cut_into_cells,
     frames_shared_with,
     merge_runs,
+    pack_frames,
     span_length,
-    to_frames,
     with_cells,
 )
 
@@ -197,32 +198,42 @@ def best_frame_shift(old: DataFrame, new: DataFrame, max_shift: int = 5) -> Data
 def compare_rates(coded: DataFrame, fine: DataFrame) -> DataFrame:
     """Per epoch on both sides, how often a 10 Hz label is the usual one of its three 30 Hz frames.
 
-    If the three frames have no majority, the earliest label counts.
+    ``coded`` holds masks and ``fine`` spans of any length. If the three frames have no majority,
+    the earliest label counts.
     """
-    reaching = with_cells(fine, F.col("first_frame") - 2, F.col("last_frame"))
-    fine_cells = reaching.groupBy("file", "cell").agg(
-        F.collect_list(F.struct("first_frame", "last_frame", "label")).alias("fine")
-    )
 
-    def fine_label(offset: int) -> Column:
-        def covers(span: Column) -> Column:
-            return (F.col("frame") + offset).between(span["first_frame"], span["last_frame"])
+    def frames_ahead(offset: int) -> DataFrame:
+        return fine.withColumns({end: F.col(end) - offset for end in ("first_frame", "last_frame")})
+
+    def add_agreeing(mask: Column, span: Column) -> Column:
+        return F.when(span["usual"] == F.col("label"), mask.bitwiseOR(span["mask"])).otherwise(mask)
 
-        return F.get(F.filter("fine", covers), 0)["label"]
+    def coded_frames_in(mask: Column) -> Column:
+        return F.coalesce(F.sum(F.bit_count(F.col("mask").bitwiseAND(mask))), F.lit(0))
 
-    first, second, third = (fine_label(offset) for offset in range(3))
+    first, second, third = F.col("first"), F.col("second"), F.col("third")
     usual = F.when(second == third, second).otherwise(F.coalesce(first, second, third))
+    fine_cells = (
+        pack_frames(["file"], first=fine, second=frames_ahead(1), third=frames_ahead(2))
+        .withColumn("mask", range_mask(F.col("first_frame"), F.col("last_frame")))
+        .groupBy("file", "cell")
+        .agg(
+            F.collect_list(F.struct(usual.alias("usual"), "mask")).alias("spans"),
+            F.bit_or("mask").alias("labelled"),
+        )
+    )
+    agreeing = F.aggregate("spans", F.lit(0).cast("bigint"), add_agreeing)
     return (
-        to_frames(coded.join(fine_cells, ["file", "cell"], "full"))
-        .withColumn("agrees", usual == F.col("label"))
+        smallest_label_wins(coded, ["file"])
+        .join(fine_cells, ["file", "cell"], "full")
         .groupBy("file")
         .agg(
-            F.count("frame").alias("coded_frames"),
-            F.count("agrees").alias("compared"),
-            F.count_if("agrees").alias("agreeing"),
-            F.count("fine").alias("fine_rows"),
+            coded_frames_in(F.col("mask")).alias("coded_frames"),
+            coded_frames_in(F.col("labelled")).alias("compared"),
+            coded_frames_in(agreeing).alias("agreeing"),
+            F.count("labelled").alias("fine_cells"),
         )
-        .where((F.col("coded_frames") > 0) & (F.col("fine_rows") > 0))
+        .where((F.col("coded_frames") > 0) & (F.col("fine_cells") > 0))
         .withColumn("agreement", F.try_divide("agreeing", "compared"))
-        .drop("fine_rows")
+        .drop("fine_cells")
     )

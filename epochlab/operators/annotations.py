@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from epochlab import study
 from epochlab.functions import names, paths
 from epochlab.operators.catalog import attach_trips, parse_epoch_ids, roster_clip_ids
-from epochlab.operators.groups import first_per_group
-from epochlab.operators.spans import pack_frames, span_length, to_frames
+from epochlab.operators.groups import first_per_group, with_costly_column
+from epochlab.operators.spans import as_spans, pack_frames, span_length, to_frames
 from epochlab.study import FOLDERS, Folders
 
 MEASURES = ("dataset", "filename", "uncodable", "framecount")
@@ -110,16 +110,15 @@ def complete_frames(docs: DataFrame, length: int = study.EPOCH_FRAMES) -> DataFr
     )
 
 
-def summary_parts(labelled: DataFrame) -> DataFrame:
-    """What each span or frame adds to its epoch's summary, in the summary's own columns."""
-    frames = F.lit(1).cast("bigint") if "frame" in labelled.columns else span_length()
-    return labelled.select(
-        _dataset_name().alias("dataset"),
-        _annotated_clip().alias("clip_id"),
-        _annotation_type(_dataset_name()).alias("annotation_type"),
-        F.coalesce(F.col("label").isin(*study.UNCODABLE_LABELS), F.lit(False)).alias("uncodable"),
-        frames.alias("framecount"),
-        "filename",
+def summarize_videos(labelled: DataFrame) -> DataFrame:
+    """The summary of each dataset's spans or frames of each video, for ``combine_summaries``."""
+    uncodable = F.coalesce(F.col("label").isin(*study.UNCODABLE_LABELS), F.lit(False))
+    return (
+        as_spans(labelled)
+        .groupBy("dataset", "filename")
+        .agg(F.bool_and(uncodable).alias("uncodable"), F.sum(span_length()).alias("framecount"))
+        .withColumn("dataset", _dataset_name())
+        .transform(with_costly_column, "clip_id", _annotated_clip())
     )
 
 
@@ -135,7 +134,7 @@ def combine_summaries(parts: DataFrame) -> DataFrame:
 
 def summarize_epochs(labelled: DataFrame) -> DataFrame:
     """Per dataset and clip: the annotation's type, its frames, and whether all are uncodable."""
-    return combine_summaries(summary_parts(labelled))
+    return combine_summaries(summarize_videos(labelled))
 
 
 def pivot_annotation_types(

@@ -8,7 +8,7 @@ from epochlab.functions import names
 from epochlab.functions.aggregates import sum_where
 from epochlab.functions.numbers import floor_div
 from epochlab.operators.catalog import attach_subjects
-from epochlab.operators.groups import block_of, running_sum, stack, with_totals
+from epochlab.operators.groups import block_of, running_sum, with_costly_column, with_totals
 from epochlab.operators.labels import label_masks
 from epochlab.operators.masks import expand_masks, frame_masks
 from epochlab.operators.spans import (
@@ -173,20 +173,19 @@ def label_reach(labels: DataFrame) -> DataFrame:
 
     The counts come from HyperLogLog sketches, and the overall ones from the union of those.
     """
-    cells = (
-        frame_masks(labels.where(F.col("label").isNotNull()), ["file"])
-        .withColumn("clip", names.coded_clip_id("file"))
-        .where(F.col("clip").isNotNull())
-    )
-    clips = cells.groupBy("label").agg(
-        F.sum("rows").alias("n_rows"), F.hll_sketch_agg("clip", _SKETCH_BITS).alias("clips")
-    )
-    frames = (
-        expand_masks(cells.withColumn("trip", F.xxhash64(F.substring_index("clip", "_", 1))))
+    cells = frame_masks(labels.where(F.col("label").isNotNull()), ["file"])
+    named = with_costly_column(cells, "clip", names.coded_clip_id("file")).dropna(subset="clip")
+    keyed = named.withColumn("trip", F.xxhash64(F.substring_index("clip", "_", 1)))
+    once = F.col("frame") == F.col("earliest")
+    sketches = (
+        expand_masks(keyed)
         .groupBy("label")
-        .agg(F.hll_sketch_agg(F.xxhash64("trip", "frame"), _SKETCH_BITS).alias("frames"))
+        .agg(
+            sum_where(once, F.col("rows")).alias("n_rows"),
+            F.hll_sketch_agg(F.when(once, F.col("clip")), _SKETCH_BITS).alias("clips"),
+            F.hll_sketch_agg(F.xxhash64("trip", "frame"), _SKETCH_BITS).alias("frames"),
+        )
     )
-    sketches = stack([clips, frames])
 
     def estimate(sketch: str) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(f"{sketch}_estimate")

@@ -39,14 +39,19 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def batch_of(rows: DataFrame, batches: int) -> Column:
-    """Which of several batches each row belongs to, with no regard for keys or times."""
-    return F.pmod(F.xxhash64(*rows.columns), batches)
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` that computes the value here, and once for each row.
+
+    The optimizer copies a plain expression into every filter on it, even the null checks that it
+    infers from joins, and pushes those down to the scan. It leaves a generator where it is.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def split_into_batches(rows: DataFrame, batches: int) -> list[DataFrame]:
-    """Divide a table into batches that together hold each of its rows once."""
-    return [rows.where(batch_of(rows, batches) == batch) for batch in range(batches)]
+    """Divide a table, with no regard for keys or times, so that each row is in one batch."""
+    batch = F.pmod(F.xxhash64(*rows.columns), batches)
+    return [rows.where(batch == number) for number in range(batches)]
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

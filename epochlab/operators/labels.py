@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epochlab.functions import names
+from epochlab.operators.groups import with_costly_column
 from epochlab.operators.masks import frame_masks
 from epochlab.operators.spans import pack_frames, to_frames
 
 
 def by_epoch(labels: DataFrame) -> DataFrame:
     """Name each row's ``file`` after its epoch, so that a file and its renamed copy coincide."""
-    return labels.withColumn("file", names.labelled_epoch())
+    return with_costly_column(labels, "file", names.labelled_epoch())
 
 
 def label_masks(labels: DataFrame, *keys: str) -> DataFrame:

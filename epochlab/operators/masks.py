@@ -8,7 +8,7 @@ even the longest file becomes many small groups.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL_BITS = 6
@@ -49,13 +49,17 @@ def _bit_at(place: Column) -> Column:
 
 
 def frame_masks(frames: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, ``cell`` and ``label``: the ``mask`` of its frames and the number of its ``rows``.
+    """Per key, ``cell`` and ``label``: the ``mask`` of its frames, the ``earliest``, and its ``rows``.
 
     Rows without a frame are left out.
     """
     return (
         frames.groupBy(*keys, cell_of("frame").alias("cell"), "label")
-        .agg(F.bit_or(_bit_at(_place_of(F.col("frame")))).alias("mask"), F.count("*").alias("rows"))
+        .agg(
+            F.bit_or(_bit_at(_place_of(F.col("frame")))).alias("mask"),
+            F.min("frame").alias("earliest"),
+            F.count("*").alias("rows"),
+        )
         .where(F.col("mask").isNotNull())
     )
 
@@ -84,6 +88,18 @@ def counted_masks(frames: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def smallest_label_wins(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave each frame of a key in one mask only, so that a cell has at most 64. Null comes last."""
+    smaller_labels = (
+        Window.partitionBy(*keys, "cell")
+        .orderBy(F.asc_nulls_last("label"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    taken = F.coalesce(F.bit_or("mask").over(smaller_labels), F.lit(0))
+    mask = F.col("mask")
+    return masks.withColumn("mask", mask.bitwiseAND(F.bitwise_not(taken))).where(mask != 0)
+
+
 def expand_masks(masks: DataFrame) -> DataFrame:
     """One row per ``frame`` of each mask."""
     return (

@@ -115,21 +115,10 @@ def pack_frames(keys: Sequence[str], **sources: DataFrame) -> DataFrame:
     column per source and covers every frame that any source has exactly once. A source that labels
     a frame several times counts with its smallest label, and one that does not label it with null.
     """
-    smaller_labels = (
-        Window.partitionBy(*keys, "cell", "_source")
-        .orderBy(F.asc_nulls_last("label"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    taken = F.coalesce(F.bit_or("mask").over(smaller_labels), F.lit(0))
-    # Each frame stays with one label, so a source has at most 64 entries to a cell.
-    entries = (
-        stack_by_name("_source", {name: _as_masks(rows, keys) for name, rows in sources.items()})
-        .repartition(*keys, "cell")
-        .withColumn("mask", F.col("mask").bitwiseAND(F.bitwise_not(taken)))
-        .where(F.col("mask") != 0)
-    )
+    entries = stack_by_name("_source", {name: _as_masks(rows, keys) for name, rows in sources.items()})
+    winners = masks.smallest_label_wins(entries.repartition(*keys, "cell"), [*keys, "_source"])
     labels = {name: F.get(covering_from(name), 0)["label"] for name in sources}
-    return split_cells(entries, keys, ["_source", "label"]).withColumns(labels).drop("covering")
+    return split_cells(winners, keys, ["_source", "label"]).withColumns(labels).drop("covering")
 
 
 def _merge_within_zones(

@@ -9,6 +9,7 @@ from epochlab import study
 from epochlab.functions import names, signals
 from epochlab.functions.numbers import floor_div, whole_div
 from epochlab.operators.catalog import attach_trips
+from epochlab.operators.groups import with_costly_column
 from epochlab.operators.spans import merge_runs, pack_frames, span_length
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -27,7 +28,8 @@ def number_trip_frames(telemetry: DataFrame) -> DataFrame:
 
 def number_clip_frames(clips: DataFrame) -> DataFrame:
     """Add the trip ``frame`` of a per-epoch file's line; null if the name has no start frame."""
-    return clips.withColumn("frame", F.try_add(F.col("line_no") - 1, names.trailing_number("file")))
+    frame = F.try_add(F.col("line_no") - 1, names.trailing_number("file"))
+    return with_costly_column(clips, "frame", frame)
 
 
 def classify_automation(telemetry: DataFrame) -> DataFrame:

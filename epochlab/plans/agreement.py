@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epochlab import storage, study
 from epochlab.models import bootstrap, consensus, disputes
 from epochlab.operators import agreement, annotations
-from epochlab.operators.labels import label_spans, paired_spans
-from epochlab.operators.spans import pack_frames
+from epochlab.operators.labels import label_masks, label_spans, paired_spans
 from epochlab.sinks.tables import write_table
 from epochlab.sources.tables import read_label_sets, read_passes, read_table
 from epochlab.study import FOLDERS, Folders
@@ -59,8 +58,8 @@ def compare_10hz_with_30hz(
     """Check the earlier 10 Hz coding against the second pass's 30 Hz labels of the same epochs."""
     docs = annotations.second_pass_exports(read_table(spark, data_dir, "annotation_docs"), folders)
     extracted = annotations.glance_spans(docs, read_table(spark, data_dir, "trips")).dropna()
-    coded = label_spans(label=read_table(spark, data_dir, "coded_labels"))
-    return agreement.compare_rates(coded, pack_frames(["file"], label=extracted))
+    coded = label_masks(read_table(spark, data_dir, "coded_labels"))
+    return agreement.compare_rates(coded, storage.materialize(extracted))
 
 
 def agreement_confidence_interval(

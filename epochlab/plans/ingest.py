@@ -101,27 +101,31 @@ def ingest_label_csv(
 ) -> DataFrame:
     """Load per-epoch label files, an epoch's latest upload replacing all of its earlier rows.
 
-    Updates the keyed table ``labels``. The keyed table ``frameless_lines`` reports this load's
-    lines without a usable frame.
+    Updates the keyed tables ``uploads``, with each epoch's latest, ``labels``, and
+    ``frameless_lines``, which reports the stored lines that have no usable frame.
     """
     out_dir = storage.output_folder(spark, out_dir, "label-files")
-    uploads = _uploads(spark, data_dir, f"{folders.inbox}/labels", "csv")
-    named = uploads.withColumn("file", paths.file_stem("in_path"))
-    latest = first_per_group(
-        named.withColumn("file", names.labelled_epoch()),
-        ["file"],
-        [F.desc("received_at"), F.desc("in_path")],
-    )
-    lines = _read_as_files(latest, csv_files.read_lines)
+    buckets = buckets_for(spark, table_path(data_dir, "inbox_files"))
+
+    def keyed_by_epoch(name: str, like: DataFrame) -> KeyedTable:
+        return KeyedTable(spark, f"{out_dir}/{name}", like.schema, ["file"], buckets)
+
+    epoch = names.labelled_epoch(paths.file_stem("in_path"))
+    uploads = _uploads(spark, data_dir, f"{folders.inbox}/labels", "csv").withColumn("file", epoch)
+    receipts = uploads.select("file", "in_path", "received_at")
+    latest_first = [F.desc("received_at"), F.desc("in_path")]
+    latest = keyed_by_epoch("uploads", receipts)
+    latest.merge(receipts, lambda rows: first_per_group(rows, ["file"], latest_first))
+
+    winners = uploads.join(latest.read_last_rewritten(), receipts.columns, "left_semi")
+    lines = _read_as_files(winners, csv_files.read_lines)
     rows = csv_files.parse_frames(lines, csv_files.LABEL_FILE, "column", study.LABEL_SUFFIX).select(
         "file", "in_path", "line_no", "frame", "label"
     )
-    buckets = buckets_for(spark, table_path(data_dir, "inbox_files"))
-    stored = KeyedTable(spark, f"{out_dir}/labels", rows.schema, ["file"], buckets)
-    stored.replace(latest.select("file"), rows)
-    report = KeyedTable(spark, f"{out_dir}/frameless_lines", rows.schema, ["file"], buckets=1)
-    report.replace_all(stored.read().where(F.col("frame").isNull()))
-    return stored.read().drop("line_no")
+    labels = keyed_by_epoch("labels", rows)
+    labels.replace(winners.select("file"), rows)
+    keyed_by_epoch("frameless_lines", rows).replace_all(labels.read().where(F.col("frame").isNull()))
+    return labels.read().drop("line_no")
 
 
 def ingest_review_sheets(

@@ -121,13 +121,13 @@ def upsert_decisions(
 ) -> DataFrame:
     """Keep the current decision for each frame as saves arrive late, twice or revised.
 
-    Merges batch by batch into the keyed table ``decisions``. The rows of this load that name no
-    frame are in the keyed table ``quarantine``.
+    Merges batch by batch into the keyed table ``decisions``. Rows that name no frame are merged
+    into the keyed table ``quarantine``, which holds each once.
     """
     out_dir = storage.output_folder(spark, out_dir, "decisions")
     saves = read_table(spark, data_dir, "decisions")
     quarantine = _frame_table(spark, data_dir, f"{out_dir}/quarantine", SCHEMAS["decisions"])
-    quarantine.replace_all(saves.where(~decisions.names_a_frame()))
+    quarantine.merge(saves.where(~decisions.names_a_frame()), lambda rows: rows.distinct())
     current = _frame_table(spark, data_dir, f"{out_dir}/decisions", SCHEMAS["decisions"])
     for batch in split_into_batches(saves, batches):
         current.merge(batch, decisions.current_decisions)

@@ -12,6 +12,10 @@ from epochlab.operators.spans import pack_frames, to_frames
 from epochlab.streaming.target import LiveTable, Target
 from epochlab.study import FOLDERS, Folders
 
+_SUMMARY = (
+    "dataset string, clip_id string, annotation_type string, uncodable boolean, "
+    "framecount bigint, filename string"
+)
 _SEEN = "source string, file string, cell bigint, label string, mask bigint, earlier bigint"
 _QUEUE = "file string, frame bigint, old_label string, new_label string"
 _FINAL_LABELS = (
@@ -23,9 +27,13 @@ _SAVE_COLUMNS = ["file", "frame", "mediated_label", "saved_at"]
 
 def annotation_summary(docs: DataFrame, target: Target) -> LiveTable:
     """Keep the table ``summary``, with one row per dataset and clip."""
-    parts = annotations.summary_parts(annotations.export_spans(docs))
-    table = target.keyed_table("summary", parts.schema, ["dataset", "clip_id"])
-    return LiveTable(target.keep_merging(parts, table, annotations.combine_summaries), table.read)
+    table = target.keyed_table("summary", _SUMMARY, ["dataset", "clip_id"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        videos = annotations.summarize_videos(annotations.export_spans(batch))
+        table.merge(videos, annotations.combine_summaries, batch_id)
+
+    return LiveTable(target.start(docs.writeStream.foreachBatch(update)), table.read)
 
 
 def _add_sightings(masks: DataFrame) -> DataFrame:

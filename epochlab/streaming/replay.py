@@ -1,6 +1,6 @@
 """Jobs that feed a stored table through a live table, to backfill it or to try it out.
 
-The rows arrive in several batches and in no particular order. Each job waits until all are worked
+The rows arrive in several batches, whose order does not matter. Each job waits until all are worked
 off and returns the final result. Run again with the same ``out_dir``, it resumes.
 """
 
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epochlab import storage
 from epochlab.operators.catalog import roster_epochs
-from epochlab.operators.groups import batch_of
 from epochlab.sinks.tables import buckets_for
 from epochlab.sources.tables import read_arrivals, read_table, table_path
 from epochlab.streaming import labels, telemetry
@@ -20,21 +19,30 @@ from epochlab.study import FOLDERS, Folders
 DEFAULT_BATCHES = 3
 
 
-def replay_table(
+def _copy_in_parts(rows: DataFrame, folder: str, name: str, parts: int) -> str:
+    """The path of a copy of ``rows`` in several files, which is made only the first time."""
+    journal = storage.Journal(rows.sparkSession, folder)
+    if journal.get(name) is None:
+        copy = storage.unique_name(name)
+        rows_per_file = math.ceil(rows.count() / parts)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/{copy}")
+        journal.put(name, {"folder": copy})
+    return f"{folder}/{journal.get(name)['folder']}"
+
+
+def _as_stream(
     spark: SparkSession, data_dir: str, table: str, out_dir: str, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """A stream of a table's rows, read from a copy below ``out_dir`` that is made only once."""
-    folder = f"{out_dir}/arrivals"
-    journal = storage.Journal(spark, folder)
-    if journal.get(table) is None:
-        rows, copy = read_table(spark, data_dir, table), storage.unique_name(table)
-        batched = rows.withColumn("batch", batch_of(rows, batches))
-        batched.write.partitionBy("batch").parquet(f"{folder}/{copy}")
-        files = spark.read.schema(rows.schema).parquet(f"{folder}/{copy}").inputFiles()
-        journal.put(table, {"folder": copy, "files": len(files)})
-    record = journal.get(table)
-    files_per_batch = max(1, math.ceil(record["files"] / batches))
-    return read_arrivals(spark, f"{folder}/{record['folder']}", table, files_per_batch)
+    """A table as a stream of about so many batches.
+
+    Streams read whole files, so a table with too few is first split into a copy below ``out_dir``.
+    """
+    rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
+    files = len(rows.inputFiles())
+    if files < max(batches, 2):
+        path = _copy_in_parts(rows, f"{out_dir}/arrivals", table, batches)
+        files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+    return read_arrivals(spark, path, table, files_per_batch=math.ceil(files / batches))
 
 
 def _replay(
@@ -42,7 +50,7 @@ def _replay(
 ) -> tuple[DataFrame, Target]:
     out_dir = storage.output_folder(spark, out_dir, f"live-{table}")
     target = Target(spark, out_dir, buckets_for(spark, table_path(data_dir, table)))
-    return replay_table(spark, data_dir, table, out_dir, batches), target
+    return _as_stream(spark, data_dir, table, out_dir, batches), target
 
 
 def stream_annotation_summary(
@@ -72,7 +80,7 @@ def stream_pass_disputes(
 ) -> DataFrame:
     """Raise a dispute as soon as both passes have delivered different labels for a frame."""
     old, target = _replay(spark, data_dir, "labels_old", out_dir, batches)
-    new = replay_table(spark, data_dir, "labels_new", target.out_dir, batches)
+    new = _as_stream(spark, data_dir, "labels_new", target.out_dir, batches)
     return labels.pass_disputes(old, new, target).final()
 
 
@@ -81,7 +89,7 @@ def stream_final_labels(
 ) -> DataFrame:
     """Keep the final labels current while the mediator's decisions arrive."""
     out_dir = storage.output_folder(spark, out_dir, "live-labels")
-    saves = replay_table(spark, data_dir, "decisions", out_dir, batches)
+    saves = _as_stream(spark, data_dir, "decisions", out_dir, batches)
     target = Target(spark, out_dir, buckets_for(spark, table_path(data_dir, "labels_old")))
     return labels.final_labels(saves, read_table(spark, data_dir, "labels_old"), target).final()
 

@@ -1,23 +1,72 @@
 """Helpers that the tests share."""
 
+from collections import Counter
+from collections.abc import Iterable
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from epochlab.sources.tables import SCHEMAS
 
+LABELS = "file string, frame bigint, label string"
+
+
+def at(minute: int) -> datetime:
+    return datetime(2024, 1, 1, tzinfo=timezone.utc) + timedelta(minutes=minute)
+
+
+def _arrow(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def table(schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of a study table's schema or of any DDL. Short rows are filled with nulls."""
+    return SparkSession.active().createDataFrame(_arrow(SCHEMAS.get(schema, schema), rows))
+
+
+def write_rows(path: Path, name: str, rows: Iterable[tuple]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(SCHEMAS[name], rows), path)
+
+
+def write_study(folder: Path, **tables: Iterable[tuple]) -> str:
+    """Store all study tables in a folder; those not given are empty."""
+    for name in SCHEMAS:
+        write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
+    return str(folder)
+
+
+def listed(path: str, size: int = 1, minute: int = 0) -> tuple:
+    """A row of the file listing."""
+    name = path.rpartition("/")[2]
+    return path, name.rpartition(".")[0] or name, size, at(minute)
+
+
+def rows_of(result: DataFrame, *columns: str) -> Counter:
+    """The rows as a multiset of tuples."""
+    return Counter(map(tuple, (result.select(*columns) if columns else result).collect()))
+
+
+def files_in(folder: Path) -> dict[str, int]:
+    """Every file below a folder, with the time at which it was last written."""
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
+
 
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each study table that the folder holds."""
+    """An in-process DuckDB with a view for each study table."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in SCHEMAS:
-        path = Path(data_dir) / f"{table}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+    for name in SCHEMAS:
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return connection
 
 
@@ -26,20 +75,22 @@ def _in_order(connection: duckdb.DuckDBPyConnection, rows: pa.Table) -> pa.Table
     return connection.from_arrow(rows).order(", ".join(f'"{n}"' for n in names)).to_arrow_table()
 
 
+def _equal_values(name: str, left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    if not pa.types.is_floating(left.type):
+        return np.array([a == b for a, b in zip(left.to_pylist(), right.to_pylist())])
+    tolerance = 0 if "ts_micro" in name else 1e-9
+    close = np.isclose(left.to_numpy(), right.to_numpy(), tolerance, 1e-12, equal_nan=True)
+    return close & (left.is_null().to_numpy() == right.is_null().to_numpy())
+
+
 def assert_same_rows(connection: duckdb.DuckDBPyConnection, actual: pa.Table, sql: str) -> None:
-    """The same columns, types and rows as the SQL gives, in any order; doubles to nine digits."""
+    """The same columns, types and rows as the SQL gives, in any order; measures to nine digits."""
     found = _in_order(connection, actual)
     expected = _in_order(connection, connection.sql(sql).to_arrow_table())
     assert found.schema == expected.schema, f"{found.schema}\nis not\n{expected.schema}"
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows, not {expected.num_rows}"
     for name in found.column_names:
-        left, right = found[name], expected[name]
-        if pa.types.is_floating(left.type):
-            same = np.isclose(left.to_numpy(), right.to_numpy(), 0 if "ts_" in name else 1e-9, 1e-12, True)
-            same &= left.is_null().to_numpy() == right.is_null().to_numpy()
-        elif left.equals(right):
-            continue
-        else:
-            same = np.array([a == b for a, b in zip(left.to_pylist(), right.to_pylist())])
-        wrong = np.flatnonzero(~same)[:2]
-        assert same.all(), f"{name}: {found.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
+        if not found[name].equals(expected[name]):
+            wrong = np.flatnonzero(~_equal_values(name, found[name], expected[name]))[:2]
+            examples = f"{found.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
+            assert not wrong.size, f"{name}: {examples}"
