@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from epochlab.study import MAX_SPEED_MPH
+from epochlab.study import AUTOMATION_LEVELS, MAX_SPEED_MPH
 
 DEFAULT_LEVEL = "L2"
 
@@ -22,6 +22,12 @@ def automation_level() -> Column:
     return level.otherwise(DEFAULT_LEVEL)
 
 
+def level_number(name: str = "automation_level") -> Column:
+    """0, 1 or 2 for L0, L1 and L2, and null for anything else."""
+    numbers = (F.when(F.col(name) == level, n) for n, level in enumerate(AUTOMATION_LEVELS))
+    return F.coalesce(*numbers)
+
+
 def code_missing() -> Column:
     return F.col("acc_active").isNull() | F.col("lkas_mode").isNull()
 

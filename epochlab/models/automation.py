@@ -1,6 +1,6 @@
 """The automation level as told by speed, steering and lateral acceleration, without state codes."""
 
-from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +26,9 @@ def _describe_frames(frames: DataFrame) -> DataFrame:
     )
 
 
-def _likeliest() -> Column:
-    return (F.array_position("chances", F.array_max("chances")) - 1).cast("int")
-
-
-def _level_names() -> Column:
-    return F.lit(list(AUTOMATION_LEVELS))
+def _predicted_level() -> Column:
+    level = F.get(F.lit(list(AUTOMATION_LEVELS)), F.col("prediction").cast("int"))
+    return level.alias("predicted_level")
 
 
 def fit_levels(telemetry: DataFrame, folds: int = 2) -> tuple[DataFrame, trees.CrossFit]:
@@ -42,21 +39,17 @@ def fit_levels(telemetry: DataFrame, folds: int = 2) -> tuple[DataFrame, trees.C
             "fold": trees.fold_of(telemetry, "trip_label_share", folds),
         }
     )
-    target = (F.array_position(_level_names(), F.col("coded_level")) - 1).cast("int")
-    fit = trees.cross_fit(
-        frames.withColumn("target", target), FEATURES, classes=len(AUTOMATION_LEVELS), folds=folds
-    )
-    scored = fit.attach(frames, "predicted_level", F.get(_level_names(), _likeliest()))
-    return scored.select("trip_label_share", "frame", "coded_level", "fold", "predicted_level"), fit
+    training = frames.withColumn("target", signals.level_number("coded_level"))
+    fit = trees.cross_fit(DecisionTreeClassifier, training, FEATURES, len(AUTOMATION_LEVELS), folds)
+    columns = ["trip_label_share", "frame", "coded_level", "fold", _predicted_level()]
+    return fit.attach(frames).select(columns), fit
 
 
 def score_levels(model_path: str, telemetry: DataFrame) -> DataFrame:
     """``(trip_label_share, frame, predicted_level)`` by a saved model; needs no state codes."""
     tree = DecisionTreeClassificationModel.load(model_path)
     scored = trees.predict(tree, _describe_frames(number_trip_frames(telemetry)), FEATURES)
-    return scored.select(
-        "trip_label_share", "frame", F.get(_level_names(), _likeliest()).alias("predicted_level")
-    )
+    return scored.select("trip_label_share", "frame", _predicted_level())
 
 
 def held_out_accuracy(fit: trees.CrossFit) -> DataFrame:
@@ -67,7 +60,7 @@ def held_out_accuracy(fit: trees.CrossFit) -> DataFrame:
         .groupBy("target")
         .agg(
             F.sum("weight").alias("frames"),
-            sum_where(_likeliest() == F.col("target"), F.col("weight")).alias("hits"),
+            sum_where(F.col("prediction") == F.col("target"), F.col("weight")).alias("hits"),
         )
         .agg(
             frames.cast("bigint").alias("frames"),

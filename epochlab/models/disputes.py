@@ -1,10 +1,11 @@
 """Which frames a second annotator will dispute, judged from the first pass alone.
 
-Annotators differ mostly on when a glance begins or ends and on short glances, so a frame is
-described by its place in its glance, the glance's length and its label.
+Annotators differ mostly on when a glance begins or ends, and on which off-road place it goes to. So
+a frame is described by its label and by its distance from the nearest change of label. The tree is
+a regression on 0 and 1, as Spark's classifier would merge all leaves in which disputes are rare.
 """
 
-from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +14,16 @@ from epochlab.models import trees
 from epochlab.operators.labels import label_spans, paired_spans
 from epochlab.operators.spans import cut_into_cells, merge_runs, to_frames
 
-FEATURES = ("since_onset", "until_end", "glance_length", "glance_label")
+FEATURES = ("glance_label", "edge_distance")
 
-_NEAR_EDGE_FRAMES = 15
+_FAR_FROM_EDGE = 8
+
+# Labels that behave alike are neighbours here. Any other, such as a typo, comes before them all.
+_KNOWN_LABELS = (
+    *study.OFF_ROAD_LABELS,
+    *dict.fromkeys(study.UNCODABLE_LABELS + study.REJECTING_LABELS),
+    study.ROAD_LABEL,
+)
 
 
 def _glance_cells(old: DataFrame) -> DataFrame:
@@ -27,19 +35,17 @@ def _glance_cells(old: DataFrame) -> DataFrame:
 
 def _describe_frames(spans: DataFrame) -> DataFrame:
     """Expand spans into frames with features. An edge with no label beyond it counts as absent."""
-    frame, onset, end = F.col("frame"), F.col("onset"), F.col("end")
-    since_onset = F.when(F.col("before").isNotNull(), frame - onset)
-    until_end = F.when(F.col("after").isNotNull(), end - frame)
-    label = F.array_position(F.lit(list(study.GLANCE_LABELS)), F.col("label"))
-    far = F.lit(_NEAR_EDGE_FRAMES)
-    return to_frames(spans).withColumns(
-        {
-            "since_onset": trees.binned(F.coalesce(since_onset, far), _NEAR_EDGE_FRAMES),
-            "until_end": trees.binned(F.coalesce(until_end, far), _NEAR_EDGE_FRAMES),
-            "glance_length": trees.binned(F.log2(end - onset + 1), 9),
-            "glance_label": trees.binned(label, len(study.GLANCE_LABELS)),
-        }
-    )
+    since_onset = F.when(F.col("before").isNotNull(), F.col("frame") - F.col("onset"))
+    until_end = F.when(F.col("after").isNotNull(), F.col("end") - F.col("frame"))
+    distance = F.least(since_onset, until_end, F.lit(_FAR_FROM_EDGE))
+    label = F.array_position(F.lit(list(_KNOWN_LABELS)), F.col("label"))
+    described = spans.withColumn("glance_label", trees.binned(label, len(_KNOWN_LABELS)))
+    return to_frames(described).withColumn("edge_distance", trees.binned(distance, _FAR_FROM_EDGE))
+
+
+def _risk() -> Column:
+    """A leaf's mean can leave the range from 0 to 1 in its last digit."""
+    return F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)).alias("risk")
 
 
 def fit_dispute_risk(
@@ -54,26 +60,24 @@ def fit_dispute_risk(
         .where(F.col("first_frame").between(F.col("onset"), F.col("end")))
     )
     frames = _describe_frames(spans.withColumn("fold", trees.fold_of(spans, "file", folds)))
-    fit = trees.cross_fit(
-        frames.withColumn("target", F.col("disputed").cast("int")), FEATURES, classes=2, folds=folds
-    )
-    scored = fit.attach(frames, "risk", F.col("chances")[1])
-    return scored.select("file", "frame", "disputed", "fold", "risk"), fit
+    training = frames.withColumn("target", F.col("disputed").cast("int"))
+    fit = trees.cross_fit(DecisionTreeRegressor, training, FEATURES, classes=2, folds=folds)
+    return fit.attach(frames).select("file", "frame", "disputed", "fold", _risk()), fit
 
 
 def score_dispute_risk(model_path: str, old: DataFrame) -> DataFrame:
     """``(file, frame, risk)`` by a saved model, for epochs that have had only their first pass."""
-    tree = DecisionTreeClassificationModel.load(model_path)
+    tree = DecisionTreeRegressionModel.load(model_path)
     scored = trees.predict(tree, _describe_frames(_glance_cells(old)), FEATURES)
-    return scored.select("file", "frame", F.col("chances")[1].alias("risk"))
+    return scored.select("file", "frame", _risk())
 
 
 def held_out_auc(fit: trees.CrossFit) -> DataFrame:
-    """One row with the exact area under the ROC curve. There is one risk per leaf to rank."""
+    """One row with the exact area under the ROC curve. Only the leaves of the trees are ranked."""
     disputed, agreed = F.col("disputed"), F.col("agreed")
-    outranked = F.sum(agreed).over(Window.partitionBy(F.lit(0)).orderBy("risk")) - agreed / 2
+    outranked = F.sum(agreed).over(Window.orderBy("risk")) - agreed / 2
     return (
-        fit.held_out.groupBy(F.col("chances")[1].alias("risk"))
+        fit.held_out.groupBy(_risk())
         .agg(
             F.sum(F.col("weight") * F.col("target")).alias("disputed"),
             F.sum(F.col("weight") * (1 - F.col("target"))).alias("agreed"),

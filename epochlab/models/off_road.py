@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from epochlab import storage, study
-from epochlab.functions.signals import plausible_speed
+from epochlab.functions.signals import level_number, plausible_speed
 from epochlab.operators.masks import cell_of
 
 TERMS = ("intercept", "level_l1", "level_l2", "speed_10mph")
@@ -27,14 +27,13 @@ _FINAL_STEP = 1e-6
 
 def count_outcomes(spans: DataFrame, clips: DataFrame) -> DataFrame:
     """``(level, speed, frames, off_road)``, with the level as 0 to 2 and the speed in 10 mph."""
-    level = F.array_position(F.lit(list(study.AUTOMATION_LEVELS)), F.col("automation_level")) - 1
     readings = clips.select(
         "file",
         "frame",
         cell_of("frame").alias("cell"),
-        level.cast("int").alias("level"),
+        level_number().alias("level"),
         (plausible_speed() / 10).alias("speed"),
-    ).where((F.col("level") >= 0) & F.col("speed").isNotNull())
+    ).dropna()
     return (
         readings.join(spans.where(F.col("label").isin(*study.GLANCE_LABELS)), ["file", "cell"])
         .where(F.col("frame").between(F.col("first_frame"), F.col("last_frame")))

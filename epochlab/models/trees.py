@@ -2,15 +2,17 @@
 
 Features are small whole numbers, so any amount of rows collapses into a bounded table of counts.
 The trees learn from that table with the counts as weights, which leaves no row out, and their
-predictions return to the rows by a broadcast join on the same features.
+predictions return to the rows by a join on the same features.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml import Model
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,12 @@ from epochlab.operators.groups import stack
 
 MAX_BIN = 62
 
-_DEPTH = 6
-_MIN_LEAF_SHARE = 0.001
+_TREE_SETTINGS = {
+    "maxDepth": 5,
+    "maxBins": MAX_BIN + 2,
+    "minWeightFractionPerNode": 0.001,
+    "seed": study.DEFAULT_SEED,
+}
 
 # Every class gets one row of this weight, so that a tree exists even without training rows.
 _PRIOR_WEIGHT = 1e-3
@@ -51,55 +57,63 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
 
 
-def predict(
-    tree: DecisionTreeClassificationModel, rows: DataFrame, features: Sequence[str]
-) -> DataFrame:
-    """Add ``chances``, the probability of each class."""
-    scored = tree.transform(_with_vector(rows, features))
-    return scored.select(*rows.columns, vector_to_array("probability").alias("chances"))
+def predict(tree: Model, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the tree's ``prediction``."""
+    return tree.transform(_with_vector(rows, features)).select(*rows.columns, "prediction")
 
 
 @dataclass(frozen=True)
 class CrossFit:
-    """``tree`` has seen all folds. ``held_out`` holds the counted rows with unbiased ``chances``."""
+    """A ``tree`` fitted on all folds, and the counted rows with a ``held_out`` prediction each."""
 
     features: Sequence[str]
-    tree: DecisionTreeClassificationModel
+    tree: Model
     held_out: DataFrame
 
-    def attach(self, rows: DataFrame, name: str, prediction: Column) -> DataFrame:
-        """Add a ``prediction`` made from the held-out ``chances`` to the rows that were fitted."""
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the held-out ``prediction`` to the rows that were fitted.
+
+        What is broadcast has at most one row per fold and combination of bins.
+        """
         keys = ["fold", *self.features]
-        answers = self.held_out.select(*keys, prediction.alias(name)).distinct()
-        return rows.join(F.broadcast(answers), keys, "left")
+        predictions = self.held_out.select(*keys, "prediction").distinct()
+        return rows.join(F.broadcast(predictions), keys, "left")
+
+    def save(self, out_dir: str, evaluation: DataFrame) -> None:
+        """Store the tree as ``model``, and the table ``evaluation`` beside it."""
+        run_together(
+            evaluation.sparkSession,
+            lambda: self.tree.save(f"{out_dir}/model"),
+            lambda: evaluation.write.parquet(f"{out_dir}/evaluation"),
+        )
 
 
-def cross_fit(rows: DataFrame, features: Sequence[str], classes: int, folds: int) -> CrossFit:
+def cross_fit(
+    learner: type[DecisionTreeClassifier | DecisionTreeRegressor],
+    rows: DataFrame,
+    features: Sequence[str],
+    classes: int,
+    folds: int,
+) -> CrossFit:
     """Fit on rows with a ``fold``, binned ``features`` and a ``target`` class, null if unknown."""
     spark = rows.sparkSession
     keys = ["fold", "target", *features]
     counts = rows.groupBy(*keys).agg(F.count("*").cast("double").alias("weight"))
-    counts = storage.materialize(counts.repartition(1).sortWithinPartitions(*keys))
+    # Candidate splits come from a sample, which a fixed order makes the same in every run.
+    counts = storage.materialize(counts.coalesce(1).sortWithinPartitions(*keys))
     prior = spark.range(classes, numPartitions=1).select(
         F.col("id").cast("int").alias("target"),
         F.lit(_PRIOR_WEIGHT).alias("weight"),
         *(F.lit(0).alias(name) for name in features),
     )
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
 
-    def fit_without(fold: int) -> DecisionTreeClassificationModel:
+    def fit_without(fold: int) -> Model:
         known = counts.where(F.col("target").isNotNull() & (F.col("fold") != fold))
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-        learner = DecisionTreeClassifier(
-            labelCol="target",
-            weightCol="weight",
-            impurity="entropy",
-            maxDepth=_DEPTH,
-            maxBins=MAX_BIN + 2,
-            minWeightFractionPerNode=_MIN_LEAF_SHARE,
-            seed=study.DEFAULT_SEED,
-        )
-        return learner.fit(_with_vector(stack([known, prior]), features).withMetadata("target", nominal))
+        training = _with_vector(stack([known, prior]), features).withMetadata("target", nominal)
+        return learner(labelCol="target", weightCol="weight", **_TREE_SETTINGS).fit(training)
 
+    # The last number is that of no fold, so the last tree sees them all.
     *trees, tree = run_together(spark, *(partial(fit_without, fold) for fold in range(folds + 1)))
     held_out = stack(
         predict(trees[fold], counts.where(F.col("fold") == fold), features) for fold in range(folds)

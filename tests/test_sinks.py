@@ -74,7 +74,8 @@ def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
     assert len(before) == 4 and len(before & set(counts.read().inputFiles())) == 3
     assert counts.superseded_folders() == []
     counts.replace_all(table(COUNTS, []))
-    assert counts.read().isEmpty() and len(counts.superseded_folders()) == 2
+    assert counts.read().isEmpty()
+    assert counts.superseded_folders() == sorted(map(str, tmp_path.glob("data-*")))
 
 
 def test_a_failed_update_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
