@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epochlab import study
+from epochlab import storage, study
 from epochlab.functions import names, paths
 from epochlab.operators.catalog import attach_trips, parse_epoch_ids, roster_clip_ids
-from epochlab.operators.groups import first_per_group, with_costly_column
+from epochlab.operators.groups import first_per_group, join_groups, keep_groups, stack, with_costly_column
 from epochlab.operators.spans import as_spans, pack_frames, span_length, to_frames
 from epochlab.study import FOLDERS, Folders
 
@@ -53,11 +53,10 @@ def first_pass_exports(docs: DataFrame, catalog: DataFrame, folders: Folders = F
     filmed = catalog.where(paths.under(folders.baseline_clips)).select(
         names.baseline_clip_id("file").alias("clip_id")
     )
-    wanted = roster_clip_ids(catalog, folders).join(filmed.distinct(), "clip_id", "left_semi")
+    wanted = keep_groups(roster_clip_ids(catalog, folders), filmed, ["clip_id"])
     exported_clip = names.baseline_clip_id(paths.file_stem("in_path"))
-    return docs.where(paths.has_extension("json")).join(
-        wanted, exported_clip == F.col("clip_id"), "left_semi"
-    )
+    named = docs.where(paths.has_extension("json")).withColumn("clip_id", exported_clip)
+    return join_groups(named, wanted, ["clip_id"], "left_semi").drop("clip_id")
 
 
 def second_pass_exports(docs: DataFrame, folders: Folders = FOLDERS) -> DataFrame:
@@ -189,16 +188,19 @@ def frames_for_type(epochs: DataFrame, labelled: DataFrame, kind: str = "glance"
     )
     position = ["frame"] if "frame" in labelled.columns else ["first_frame", "last_frame"]
     rows = labelled.withColumn("dataset", _dataset_name())
-    return chosen.join(rows, ["dataset", "filename"], "left").select(
-        "clip_id", "file", *position, "label"
-    )
+    # Not a left join: Spark could not split its right side if one video had very many rows.
+    video = ["dataset", "filename"]
+    unannotated = chosen.join(rows.select(video).distinct(), video, "left_anti")
+    return stack([rows.join(chosen, video), unannotated]).select("clip_id", "file", *position, "label")
 
 
 def glance_spans(docs: DataFrame, trips: DataFrame) -> DataFrame:
     """Choose one glance annotation per epoch among the exports, and return its spans."""
     spans = export_spans(docs)
     wide = pivot_annotation_types(summarize_epochs(spans))
-    return frames_for_type(select_good_epochs(wide, trips), spans)
+    epochs = select_good_epochs(wide, trips)
+    chosen = epochs.select("clip_id", "trip_label_share", "dataset_glance", "filename_glance")
+    return frames_for_type(storage.materialize(chosen), spans)
 
 
 def glance_frames(docs: DataFrame, trips: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epochlab.functions import names, paths
+from epochlab.operators.groups import join_groups
 from epochlab.study import FOLDERS, LABEL_SUFFIX, Folders
 
 
@@ -32,7 +33,7 @@ def attach_trips(rows: DataFrame, trips: DataFrame, on: str = "trip_id") -> Data
     elif on != "trip_id":
         raise ValueError(f"Trips are found by trip_id or trip_label_share, not by {on}")
     attributes = [name for name in trips.columns if name not in rows.columns]
-    return rows.join(trips.select(on, *attributes), on, "left").select(*rows.columns, *attributes)
+    return join_groups(rows, trips.select(on, *attributes), [on], "left")
 
 
 def attach_subjects(rows: DataFrame, trips: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from epochlab import study
 from epochlab.functions import names, paths
 from epochlab.functions.numbers import truncated_seconds
 from epochlab.operators.catalog import attach_subjects, attach_trips
-from epochlab.operators.groups import stack, stack_by_name, with_totals
+from epochlab.operators.groups import keep_groups, stack, stack_by_name, with_totals
 from epochlab.study import FOLDERS, Folders
 
 
@@ -131,7 +131,7 @@ def delivery_manifest(
         folders.delivered_videos(4)
     )
     video_name = names.epoch_name("trip_label_share", "clip_id")
-    sampled_videos = videos.join(sample.select("clip_id").distinct(), "clip_id", "left_semi")
+    sampled_videos = keep_groups(videos, sample, ["clip_id"])
     video_copies = attach_trips(
         sampled_videos.withColumn("trip_id", names.leading_number("clip_id")), trips
     ).withColumn("out_path", paths.path_in(video_folder, video_name, "mp4"))

@@ -86,9 +86,9 @@ def count_transitions(
     spans = pack_frames(keys, label=label_masks(ticks, "phase"))
     changes = merge_runs(spans, keys, "label").dropna(subset="before")
     counts = (
-        attach_subjects(changes, trips)
+        attach_subjects(changes.groupBy("file", "before", "label").count(), trips)
         .groupBy("subject_id", F.col("before").alias("from_label"), F.col("label").alias("to_label"))
-        .agg(F.count("*").alias("transitions"))
+        .agg(F.sum("count").alias("transitions"))
     )
     return with_totals(counts, ["subject_id", "from_label"], leaving=F.sum("transitions")).select(
         *counts.columns, (F.col("transitions") / F.col("leaving")).alias("probability")
@@ -105,10 +105,11 @@ def share_by_level(labels: DataFrame, clips: DataFrame, trips: DataFrame) -> Dat
     """Each label's share of an automation level's frames, pooled and as a mean over subjects."""
     level = "automation_level"
     spans = pack_frames(["file"], label=label_masks(labels), automation_level=_level_frames(clips))
+    by_epoch = spans.dropna().groupBy("file", level, "label").agg(F.sum(span_length()).alias("frames"))
     counts = (
-        attach_subjects(spans.dropna(), trips)
+        attach_subjects(by_epoch, trips)
         .groupBy(level, "subject_id", "label")
-        .agg(F.sum(span_length()).alias("frames"))
+        .agg(F.sum("frames").alias("frames"))
     )
     levels = (
         counts.groupBy(level, "subject_id")

@@ -31,12 +31,21 @@ def stack_by_name(name: str, tables: dict[str, DataFrame]) -> DataFrame:
     return stack(rows.withColumn(name, F.lit(key)) for key, rows in tables.items())
 
 
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks for all cores, also for those that a cluster has yet to allocate."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local"):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Use all cores for rows that are small now but are about to cause much work.
 
     Adaptive execution would pack such rows into few tasks, as it only sees their bytes.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -55,12 +64,22 @@ def split_into_batches(rows: DataFrame, batches: int) -> list[DataFrame]:
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join rows to a table of their groups, null being a key like any other."""
+    """Join rows to a table with one row per key, null being a key like any other.
+
+    Use this wherever a key may be hot. A plain join reuses the partitions that ``groups`` was
+    aggregated in, and adaptive execution cannot split those. The null-safe keys give both sides a
+    shuffle of their own, which it can split, and leave later steps free to partition more finely.
+    """
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def keep_groups(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are not null and occur in ``wanted``, however often on either side."""
+    return join_groups(rows, wanted.select(*keys).dropna().distinct(), keys, "left_semi")
+
+
 def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each group to its rows."""
     groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
@@ -72,7 +91,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit in every task before the shuffle, so a large group arrives pruned.
+    Up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default, Spark applies the limit
+    in every task before the shuffle, so a large group arrives pruned.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= n)

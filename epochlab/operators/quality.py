@@ -7,7 +7,7 @@ from epochlab import study
 from epochlab.functions import names, signals
 from epochlab.functions.aggregates import sum_where
 from epochlab.operators.annotations import covers_frames
-from epochlab.operators.groups import block_of, stack, stack_by_name, with_totals
+from epochlab.operators.groups import block_of, stack, stack_by_name
 from epochlab.operators.labels import by_epoch, label_masks
 from epochlab.operators.masks import counted_masks, expand_masks, frame_masks
 from epochlab.operators.spans import pack_frames
@@ -66,11 +66,11 @@ def repeated_frames(label_sets: dict[str, DataFrame]) -> DataFrame:
 
     The repeats are found on the masks, so only they are ever expanded into frames.
     """
-    entries = {name: counted_masks(labels, ["file"]) for name, labels in label_sets.items()}
+    entries = counted_masks(stack_by_name("source", label_sets), ["source", "file"])
     cell, mask = Window.partitionBy("source", "file", "cell"), F.col("mask")
     earlier = F.bit_or(mask).over(cell.orderBy(mask).rowsBetween(Window.unboundedPreceding, -1))
     return (
-        by_epoch(stack_by_name("source", entries).where(F.col("cell").isNotNull()))
+        by_epoch(entries.where(F.col("cell").isNotNull()))
         .withColumn("again", F.when(F.col("copies") > 1, mask).otherwise(mask.bitwiseAND(earlier)))
         .withColumn("mask", mask.bitwiseAND(F.bit_or("again").over(cell)))
         .where(mask != 0)
@@ -99,9 +99,9 @@ def label_spellings(labels: DataFrame) -> DataFrame:
         )
         .withColumn("alike", F.translate(F.trim("label"), _UPPER_CASE, _UPPER_CASE.lower()))
     )
-    commonest = F.min(F.struct(-F.col("uses"), "label"))["label"]
+    commonest_first = Window.partitionBy("alike").orderBy(F.desc("uses"), "label")
     return (
-        with_totals(spellings, ["alike"], usual_spelling=commonest)
+        spellings.withColumn("usual_spelling", F.first("label").over(commonest_first))
         .select("label", "usual_spelling", F.inline("sources"))
         .select(*counts.columns, "usual_spelling")
         .withColumn("is_variant", F.col("label") != F.col("usual_spelling"))

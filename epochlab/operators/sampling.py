@@ -32,8 +32,8 @@ def source_videos(
 
 
 def _with_video_counts(epochs: DataFrame, sources: DataFrame) -> DataFrame:
-    counts = sources.groupBy("clip_id").agg(F.count("*").alias("n_videos"))
-    return epochs.join(counts, "clip_id", "left").fillna({"n_videos": 0})
+    counts = sources.dropna().groupBy("clip_id").agg(F.count("*").alias("n_videos"))
+    return join_groups(epochs, counts, ["clip_id"], "left").fillna({"n_videos": 0})
 
 
 def require_media(
@@ -120,11 +120,9 @@ def draw_replacements(
         .agg(F.count("*").alias("delivered"))
         .where(F.col("delivered") < quota)
     )
-    candidates = (
-        eligible.select("subject_id", "clip_id")
-        .distinct()
-        .join(roster.select(F.col("sample_id").alias("clip_id")), "clip_id", "left_anti")
-    )
+    taken = roster.select(F.col("sample_id").alias("clip_id")).distinct()
+    clips = eligible.select("subject_id", "clip_id").distinct()
+    candidates = clips.join(taken, "clip_id", "left_anti")
     supply = candidates.groupBy("subject_id").agg(F.count("*").alias("candidates"))
     open_slots = F.sequence(F.lit(1), (quota - F.col("delivered")).cast("int"))
     return (
@@ -148,7 +146,7 @@ def count_selection_steps(
     """Per subject, how many coded files pass each screen and how many were delivered."""
     eligible, delivered = F.col("eligible"), F.col("on_roster").isNotNull()
     return (
-        screened.join(delivered_clips.withColumn("on_roster", F.lit(True)), "clip_id", "left")
+        join_groups(screened, delivered_clips.withColumn("on_roster", F.lit(True)), ["clip_id"], "left")
         .groupBy("subject_id")
         .agg(
             F.count("*").alias("coded"),

@@ -9,7 +9,7 @@ from epochlab import study
 from epochlab.functions import names, signals
 from epochlab.functions.numbers import floor_div, whole_div
 from epochlab.operators.catalog import attach_trips
-from epochlab.operators.groups import with_costly_column
+from epochlab.operators.groups import task_count, with_costly_column
 from epochlab.operators.spans import merge_runs, pack_frames, span_length
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -166,7 +166,10 @@ def level_episodes(frames: DataFrame) -> DataFrame:
 def signal_quantiles(
     frames: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 4000
 ) -> DataFrame:
-    """Percentiles of each signal per automation level, within ``1 / accuracy`` in rank."""
+    """Percentiles of each signal per automation level, within ``1 / accuracy`` in rank.
+
+    One task has to merge all sketches of a level, so there is one per core, not one per split.
+    """
     shares = [percentile / 100 for percentile in percentiles]
     sketches = [
         F.struct(
@@ -177,7 +180,8 @@ def signal_quantiles(
         for name in study.SIGNALS
     ]
     return (
-        frames.groupBy("automation_level")
+        frames.coalesce(task_count(frames))
+        .groupBy("automation_level")
         .agg(F.array(*sketches).alias("sketches"))
         .select("automation_level", F.inline("sketches"))
         .select("*", F.posexplode("estimates").alias("index", "estimate"))

@@ -37,10 +37,13 @@ def _sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [clips, *read_label_sets(spark, data_dir).values()]
 
 
+def _aligned_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return storage.materialize(reconcile.align_spans(*_sources(spark, data_dir)))
+
+
 def _mediated(spark: SparkSession, data_dir: str) -> DataFrame:
     in_force = reconcile.decisions_in_force(read_table(spark, data_dir, "decisions"))
-    aligned = reconcile.align_spans(*_sources(spark, data_dir))
-    return reconcile.apply_mediation(aligned, in_force).select(
+    return reconcile.apply_mediation(_aligned_spans(spark, data_dir), in_force).select(
         "file",
         "frame",
         "bad_match",
@@ -77,8 +80,7 @@ def export_disagreement_queue(
     Writes the CSV table ``queue``. It fails rather than write over a queue that may be edited.
     """
     out_dir = storage.output_folder(spark, out_dir, "queue")
-    aligned = reconcile.align_spans(*_sources(spark, data_dir))
-    queue = storage.materialize(reconcile.disagreement_queue(aligned))
+    queue = storage.materialize(reconcile.disagreement_queue(_aligned_spans(spark, data_dir)))
     write_csv_table(queue, f"{out_dir}/queue", order=["file", "media_frame"])
     return queue
 

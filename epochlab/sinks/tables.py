@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epochlab import storage
+from epochlab.operators.groups import join_groups
 
 DEFAULT_BUCKETS = 64
 _MAX_BUCKETS = 8192
@@ -57,6 +58,7 @@ class BatchTable:
 
     def append_unless_empty(self, rows: DataFrame) -> None:
         """Add the rows as the next batch. Without rows, nothing is written."""
+        rows = storage.materialize(rows)
         if not rows.isEmpty():
             self.append(rows, max(map(int, self._journal.names()), default=-1) + 1)
 
@@ -121,7 +123,8 @@ class KeyedTable:
         state = self._state()
         touched = self._touched(state, keys)
         if touched:
-            rows = self._scan(touched.values()).join(keys, keys.columns, "left_anti").unionByName(rows)
+            others = join_groups(self._scan(touched.values()), keys, keys.columns, "left_anti")
+            rows = others.unionByName(rows)
         self._commit(state, touched, rows)
 
     def replace_all(self, rows: DataFrame) -> None:

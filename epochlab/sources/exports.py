@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from epochlab.functions import names, paths
 from epochlab.operators.annotations import export_frames
+from epochlab.operators.groups import keep_groups
 from epochlab.sources.listing import path_below
 from epochlab.sources.tables import SPANS_TYPE
 
@@ -112,5 +113,5 @@ def read_annotation_frames(
     texts = read_texts(spark, root)
     if keep is not None:
         named = texts.withColumn("clip_id", names.clip_id(paths.file_stem("in_path")))
-        texts = named.join(keep, "clip_id", "left_semi")
+        texts = keep_groups(named, keep, ["clip_id"])
     return export_frames(parse_tool_exports(texts))
