@@ -22,11 +22,15 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         if default is None:
             parser.add_argument(flag, help="default: a new folder below spark.checkpoint.dir")
         elif isinstance(default, Folders):
-            parser.add_argument(flag, type=_folders, default=default, help="folders to move, as JSON")
+            parser.add_argument(
+                flag, type=_folders, default=default, help="folders to move, as JSON"
+            )
         elif isinstance(default, tuple):
             parser.add_argument(flag, nargs="+", default=default, help="default: %(default)s")
         else:
-            parser.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+            parser.add_argument(
+                flag, type=type(default), default=default, help="default: %(default)s"
+            )
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -63,7 +63,7 @@ def leading_number(name: Column | str) -> Column:
 
 
 def trailing_number(name: Column | str, max_digits: int | None = None) -> Column:
-    """The number that ends the name. This runs once per frame, so only the last part is searched."""
+    """The number that ends the name. Only the last part is searched, which is faster."""
     return _number(F.substring_index(name, "_", -1), rf"(?<!\d)(\d{{1,{max_digits or ''}}}+)\z")
 
 

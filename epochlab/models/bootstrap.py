@@ -44,7 +44,9 @@ def agreement_interval(
     def resample(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("frames", "ascending"), ("agreeing", "ascending")])
         place = places[shard["shard"][0].as_py()]
-        by_shard = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
+        by_shard = np.random.default_rng(seed).multinomial(
+            sizes.sum(), sizes / sizes.sum(), resamples
+        )
         random = np.random.default_rng([seed, place + 1])
         chances = shard["epochs"].to_numpy() / sizes[place]
         counts = np.column_stack([shard["frames"], shard["agreeing"]])

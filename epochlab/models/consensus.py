@@ -22,7 +22,7 @@ _TIE = 1e-12
 
 
 def _class_probabilities(votes: np.ndarray, frames: np.ndarray, iterations: int) -> np.ndarray:
-    """Expectation-maximization with add-one smoothing; ``votes`` is one-hot by pattern and rater."""
+    """Smoothed expectation-maximization; ``votes`` is one-hot by pattern and rater."""
     belief = votes.sum(axis=1) / votes.sum(axis=(1, 2))[:, None]
     for _ in range(iterations):
         mass = belief * frames[:, None]
@@ -35,8 +35,12 @@ def _class_probabilities(votes: np.ndarray, frames: np.ndarray, iterations: int)
 
 def _pattern(raters: Sequence[str]) -> Column:
     """The votes as the digits of one number, 0 standing for no vote."""
-    digits = [F.coalesce(F.array_position(F.lit(list(CLASSES)), F.col(r)), F.lit(0)) for r in raters]
-    return sum(digit * (len(CLASSES) + 1) ** place for place, digit in enumerate(digits)).cast("int")
+    digits = [
+        F.coalesce(F.array_position(F.lit(list(CLASSES)), F.col(r)), F.lit(0)) for r in raters
+    ]
+    return sum(digit * (len(CLASSES) + 1) ** place for place, digit in enumerate(digits)).cast(
+        "int"
+    )
 
 
 def weigh_votes(label_sets: Sequence[DataFrame], iterations: int = 10) -> DataFrame:

@@ -51,7 +51,7 @@ def _risk() -> Column:
 def fit_dispute_risk(
     old: DataFrame, new: DataFrame, folds: int = 2
 ) -> tuple[DataFrame, trees.CrossFit]:
-    """``(file, frame, disputed, fold, risk)`` of the frames in both passes, and the fit behind it."""
+    """``(file, frame, disputed, fold, risk)`` of the frames in both passes, and the fit."""
     paired = paired_spans(old, new).withColumn("disputed", F.col("old_label") != F.col("new_label"))
     glances = _glance_cells(old).drop("first_frame", "last_frame")
     spans = storage.materialize(

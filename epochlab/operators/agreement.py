@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epochlab.functions.aggregates import sum_where
 from epochlab.operators.catalog import attach_subjects
 from epochlab.operators.groups import with_totals
-from epochlab.operators.masks import range_mask, smallest_label_wins
+from epochlab.operators.masks import smallest_label_wins, span_mask
 from epochlab.operators.spans import (
     cut_into_cells,
     frames_shared_with,
@@ -22,7 +22,9 @@ def _agree() -> Column:
 
 
 def _pair_counts(paired: DataFrame) -> DataFrame:
-    return paired.groupBy("file", "old_label", "new_label").agg(F.sum(span_length()).alias("frames"))
+    return paired.groupBy("file", "old_label", "new_label").agg(
+        F.sum(span_length()).alias("frames")
+    )
 
 
 def agreement_by_epoch(paired: DataFrame) -> DataFrame:
@@ -147,10 +149,12 @@ def match_glances(old: DataFrame, new: DataFrame) -> DataFrame:
     old_cells = glance_cells(old, "old_first", "old_last").withColumnsRenamed(
         {"old_first": "first_frame", "old_last": "last_frame"}
     )
-    shared = frames_shared_with(F.col("new_first"), F.col("new_last"))
+    shared = frames_shared_with("new_first", "new_last")
     candidate = F.when(shared > 0, F.struct((-shared).alias("rank"), "new_first", "new_last"))
     return (
-        old_cells.join(glance_cells(new, "new_first", "new_last"), ["file", "label", "cell"], "left")
+        old_cells.join(
+            glance_cells(new, "new_first", "new_last"), ["file", "label", "cell"], "left"
+        )
         .groupBy("file", "label", "first_frame", "last_frame")
         .agg(F.min(candidate).alias("best"))
         .withColumns(
@@ -169,21 +173,20 @@ def best_frame_shift(old: DataFrame, new: DataFrame, max_shift: int = 5) -> Data
 
     Ties go to the smallest shift, and then to the negative one.
     """
-    first, last = F.col("new_first"), F.col("new_last")
     nearby = with_cells(
         new.withColumnsRenamed({"first_frame": "new_first", "last_frame": "new_last"}),
-        first - max_shift,
-        last + max_shift,
+        f"new_first - {max_shift}",
+        f"new_last + {max_shift}",
     )
     shifts = sorted(range(-max_shift, max_shift + 1), key=lambda shift: (abs(shift), shift))
-    scores = [F.sum(frames_shared_with(first - shift, last - shift)) for shift in shifts]
+    scores = [F.sum(frames_shared_with(f"new_first - {s}", f"new_last - {s}")) for s in shifts]
     best = F.array_position("scores", F.array_max("scores")).cast("int")
     return (
         old.join(nearby, ["file", "label", "cell"], "full")
         .groupBy("file")
         .agg(
             F.array(*scores).alias("scores"),
-            F.least(F.count("first_frame"), F.count(first)).alias("fewest_spans"),
+            F.least(F.count("first_frame"), F.count("new_first")).alias("fewest_spans"),
         )
         .where(F.col("fewest_spans") > 0)
         .select(
@@ -215,7 +218,7 @@ def compare_rates(coded: DataFrame, fine: DataFrame) -> DataFrame:
     usual = F.when(second == third, second).otherwise(F.coalesce(first, second, third))
     fine_cells = (
         pack_frames(["file"], first=fine, second=frames_ahead(1), third=frames_ahead(2))
-        .withColumn("mask", range_mask(F.col("first_frame"), F.col("last_frame")))
+        .withColumn("mask", span_mask())
         .groupBy("file", "cell")
         .agg(
             F.collect_list(F.struct(usual.alias("usual"), "mask")).alias("spans"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from epochlab import storage, study
 from epochlab.functions import names, paths
 from epochlab.operators.catalog import attach_trips, parse_epoch_ids, roster_clip_ids
-from epochlab.operators.groups import first_per_group, join_groups, keep_groups, stack, with_costly_column
+from epochlab.operators.groups import first_per_group, keep_groups, stack, with_costly_column
 from epochlab.operators.spans import as_spans, pack_frames, span_length, to_frames
 from epochlab.study import FOLDERS, Folders
 
@@ -45,10 +45,14 @@ def _annotation_type(dataset: Column | str) -> Column:
 
 
 def _annotated_clip() -> Column:
-    return F.when(paths.has_extension("mp4", "filename"), names.clip_id(paths.file_stem("filename")))
+    return F.when(
+        paths.has_extension("mp4", "filename"), names.clip_id(paths.file_stem("filename"))
+    )
 
 
-def first_pass_exports(docs: DataFrame, catalog: DataFrame, folders: Folders = FOLDERS) -> DataFrame:
+def first_pass_exports(
+    docs: DataFrame, catalog: DataFrame, folders: Folders = FOLDERS
+) -> DataFrame:
     """The exports of baseline clips that have a baseline video and were delivered."""
     filmed = catalog.where(paths.under(folders.baseline_clips)).select(
         names.baseline_clip_id("file").alias("clip_id")
@@ -56,7 +60,7 @@ def first_pass_exports(docs: DataFrame, catalog: DataFrame, folders: Folders = F
     wanted = keep_groups(roster_clip_ids(catalog, folders), filmed, ["clip_id"])
     exported_clip = names.baseline_clip_id(paths.file_stem("in_path"))
     named = docs.where(paths.has_extension("json")).withColumn("clip_id", exported_clip)
-    return join_groups(named, wanted, ["clip_id"], "left_semi").drop("clip_id")
+    return keep_groups(named, wanted, ["clip_id"]).drop("clip_id")
 
 
 def second_pass_exports(docs: DataFrame, folders: Folders = FOLDERS) -> DataFrame:
@@ -191,7 +195,9 @@ def frames_for_type(epochs: DataFrame, labelled: DataFrame, kind: str = "glance"
     # Not a left join: Spark could not split its right side if one video had very many rows.
     video = ["dataset", "filename"]
     unannotated = chosen.join(rows.select(video).distinct(), video, "left_anti")
-    return stack([rows.join(chosen, video), unannotated]).select("clip_id", "file", *position, "label")
+    return stack([rows.join(chosen, video), unannotated]).select(
+        "clip_id", "file", *position, "label"
+    )
 
 
 def glance_spans(docs: DataFrame, trips: DataFrame) -> DataFrame:

@@ -102,7 +102,9 @@ def plan_missing_clips(
     )
 
 
-def plan_clip_export(epochs: DataFrame, catalog: DataFrame, folders: Folders = FOLDERS) -> DataFrame:
+def plan_clip_export(
+    epochs: DataFrame, catalog: DataFrame, folders: Folders = FOLDERS
+) -> DataFrame:
     """Add what an export must do for each epoch's telemetry file, as ``action``.
 
     A file with content is ``skipped``, an empty one ``rewritten`` and an absent one ``written``.

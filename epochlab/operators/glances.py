@@ -87,7 +87,9 @@ def count_transitions(
     changes = merge_runs(spans, keys, "label").dropna(subset="before")
     counts = (
         attach_subjects(changes.groupBy("file", "before", "label").count(), trips)
-        .groupBy("subject_id", F.col("before").alias("from_label"), F.col("label").alias("to_label"))
+        .groupBy(
+            "subject_id", F.col("before").alias("from_label"), F.col("label").alias("to_label")
+        )
         .agg(F.sum("count").alias("transitions"))
     )
     return with_totals(counts, ["subject_id", "from_label"], leaving=F.sum("transitions")).select(
@@ -105,7 +107,9 @@ def share_by_level(labels: DataFrame, clips: DataFrame, trips: DataFrame) -> Dat
     """Each label's share of an automation level's frames, pooled and as a mean over subjects."""
     level = "automation_level"
     spans = pack_frames(["file"], label=label_masks(labels), automation_level=_level_frames(clips))
-    by_epoch = spans.dropna().groupBy("file", level, "label").agg(F.sum(span_length()).alias("frames"))
+    by_epoch = (
+        spans.dropna().groupBy("file", level, "label").agg(F.sum(span_length()).alias("frames"))
+    )
     counts = (
         attach_subjects(by_epoch, trips)
         .groupBy(level, "subject_id", "label")
@@ -151,8 +155,8 @@ def road_share_around_changes(
             F.explode(F.sequence(F.lit(-seconds), F.lit(seconds - 1))).alias("offset_s"),
         )
     )
-    first = F.col("change") + F.col("offset_s") * fps
-    last = first + (fps - 1)
+    first = f"change + offset_s * {fps}"
+    last = f"{first} + {fps - 1}"
     frames = F.col("frames")
     on_road = sum_where(F.col("label") == study.ROAD_LABEL, frames)
     return (

@@ -77,7 +77,8 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
 
 def keep_groups(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are not null and occur in ``wanted``, however often on either side."""
-    return join_groups(rows, wanted.select(*keys).dropna().distinct(), keys, "left_semi")
+    keyed = rows.dropna(subset=list(keys))
+    return join_groups(keyed, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -91,8 +92,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default, Spark applies the limit
-    in every task before the shuffle, so a large group arrives pruned.
+    Up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default, Spark applies the
+    limit in every task before the shuffle, so a large group arrives pruned.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= n)
@@ -112,7 +113,9 @@ def running_sum(
     Rows run by the column ``block`` and then by ``order``. Every block is summed on its own, and
     only one total per block meets the rest of its group. Keys and blocks must not be null.
     """
-    earlier_blocks = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = (
+        Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    )
     carried = (
         rows.groupBy(*keys, block)
         .agg(F.sum(value).alias("_total"))

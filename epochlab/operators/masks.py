@@ -14,53 +14,34 @@ from pyspark.sql import functions as F
 CELL_BITS = 6
 CELL_FRAMES = 1 << CELL_BITS
 
+# A frame's place in its cell, and all places, as SQL.
+_PLACE = f"int(frame & {CELL_FRAMES - 1})"
+ALL_PLACES = f"sequence(0, {CELL_FRAMES - 1})"
+
 
 def cell_of(frame: Column | str) -> Column:
     return F.shiftright(frame, CELL_BITS)
 
 
-def frame_at(place: Column) -> Column:
-    """The frame at a place, from 0 to 63, of the row's ``cell``."""
-    return F.shiftleft("cell", CELL_BITS) + place
-
-
-def places_in(mask: Column | str) -> Column:
-    """The places whose bits are set, ascending."""
-    return F.filter(_all_places(), lambda place: F.getbit(mask, place) == 1)
-
-
-def range_mask(first: Column, last: Column) -> Column:
-    """The mask of the frames from ``first`` to ``last``, which lie in one cell."""
-    unused = (CELL_FRAMES - 1 - (last - first)).cast("int")
-    ones = F.call_function("shiftrightunsigned", F.lit(-1).cast("bigint"), unused)
-    return F.call_function("shiftleft", ones, _place_of(first))
-
-
-def _all_places() -> Column:
-    return F.sequence(F.lit(0), F.lit(CELL_FRAMES - 1))
-
-
-def _place_of(frame: Column) -> Column:
-    return frame.bitwiseAND(CELL_FRAMES - 1).cast("int")
-
-
-def _bit_at(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+def span_mask() -> Column:
+    """The mask of the frames from ``first_frame`` to ``last_frame``, which lie in one cell."""
+    ones = f"-1L >>> int({CELL_FRAMES - 1} - (last_frame - first_frame))"
+    return F.expr(f"({ones}) << int(first_frame & {CELL_FRAMES - 1})")
 
 
 def frame_masks(frames: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, ``cell`` and ``label``: the ``mask`` of its frames, the ``earliest``, and its ``rows``.
+    """Per key, ``cell`` and ``label``: a ``mask``, its ``earliest`` frame and its ``rows``.
 
     Rows without a frame are left out.
     """
     return (
         frames.groupBy(*keys, cell_of("frame").alias("cell"), "label")
         .agg(
-            F.bit_or(_bit_at(_place_of(F.col("frame")))).alias("mask"),
-            F.min("frame").alias("earliest"),
-            F.count("*").alias("rows"),
+            F.expr(f"bit_or(1L << {_PLACE}) AS mask"),
+            F.expr("min(frame) AS earliest"),
+            F.expr("count(*) AS rows"),
         )
-        .where(F.col("mask").isNotNull())
+        .where("mask IS NOT NULL")
     )
 
 
@@ -70,41 +51,38 @@ def counted_masks(frames: DataFrame, keys: Sequence[str]) -> DataFrame:
     Rows without a frame are counted at place 0 of a null cell.
     """
     counters = ", ".join(f"count_if(place = {place})" for place in range(CELL_FRAMES))
-    place, copies = F.col("place"), F.col("copies")
-    cells = (
-        frames.withColumn("place", F.coalesce(_place_of(F.col("frame")), F.lit(0)))
+    with_as_many = f"aggregate({ALL_PLACES}, 0L, (m, p) -> if(counts[p] = copies, m | 1L << p, m))"
+    return (
+        frames.withColumn("place", F.expr(f"coalesce({_PLACE}, 0)"))
         .groupBy(*keys, cell_of("frame").alias("cell"), "label")
-        .agg(F.bit_or(_bit_at(place)).alias("mask"), F.expr(f"array({counters})").alias("counts"))
-        .withColumn("levels", F.array_remove(F.array_distinct("counts"), 0))
-    )
-    with_as_many = F.aggregate(
-        _all_places(),
-        F.lit(0).cast("bigint"),
-        lambda mask, at: F.when(F.get("counts", at) == copies, mask + _bit_at(at)).otherwise(mask),
-    )
-    mask = F.when(F.array_size("levels") == 1, F.col("mask")).otherwise(with_as_many)
-    return cells.withColumn("copies", F.explode_outer("levels")).select(
-        *keys, "cell", "label", copies, mask.alias("mask")
+        .agg(F.expr("bit_or(1L << place) AS mask"), F.expr(f"array({counters}) AS counts"))
+        .selectExpr("*", "array_remove(array_distinct(counts), 0) AS levels")
+        .selectExpr("*", "explode_outer(levels) AS copies")
+        .withColumn("mask", F.expr(f"if(size(levels) = 1, mask, {with_as_many})"))
+        .drop("counts", "levels")
     )
 
 
 def smallest_label_wins(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Leave each frame of a key in one mask only, so that a cell has at most 64. Null comes last."""
+    """Leave each frame of a key in one mask only, null labels last. A cell keeps at most 64."""
     smaller_labels = (
         Window.partitionBy(*keys, "cell")
         .orderBy(F.asc_nulls_last("label"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    taken = F.coalesce(F.bit_or("mask").over(smaller_labels), F.lit(0))
-    mask = F.col("mask")
-    return masks.withColumn("mask", mask.bitwiseAND(F.bitwise_not(taken))).where(mask != 0)
+    return (
+        masks.withColumn("_taken", F.bit_or("mask").over(smaller_labels))
+        .withColumn("mask", F.expr("mask & ~coalesce(_taken, 0)"))
+        .where("mask != 0")
+        .drop("_taken")
+    )
 
 
 def expand_masks(masks: DataFrame) -> DataFrame:
     """One row per ``frame`` of each mask."""
     return (
-        masks.withColumn("_place", F.explode(_all_places()))
-        .where(F.getbit("mask", "_place") == 1)
-        .withColumn("frame", frame_at(F.col("_place")))
+        masks.selectExpr("*", f"explode({ALL_PLACES}) AS _place")
+        .where("getbit(mask, _place) = 1")
+        .selectExpr("*", f"(cell << {CELL_BITS}) + _place AS frame")
         .drop("cell", "mask", "_place")
     )

@@ -62,7 +62,9 @@ def _last_kept_before(outcomes: DataFrame, length: int) -> DataFrame:
                     if kept is None or outcome["first"] >= kept + length:
                         kept = outcome["last"]
                         break
-            yield batch.select([_TRIP, "block"]).append_column("carried", pa.array(carried, "int64"))
+            yield batch.select([_TRIP, "block"]).append_column(
+                "carried", pa.array(carried, "int64")
+            )
 
     in_order = outcomes.repartition(_TRIP).sortWithinPartitions(_TRIP, "block")
     return in_order.mapInArrow(follow, f"{_TRIP} string, block bigint, carried bigint")

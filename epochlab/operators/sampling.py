@@ -128,7 +128,9 @@ def draw_replacements(
     return (
         short.join(supply, "subject_id", "left")
         .withColumn("draw", F.explode(open_slots))
-        .join(_draw(candidates, "subject_id", "clip_id", quota, seed), ["subject_id", "draw"], "left")
+        .join(
+            _draw(candidates, "subject_id", "clip_id", quota, seed), ["subject_id", "draw"], "left"
+        )
         .select(
             "subject_id",
             (F.col("delivered") + F.col("draw")).cast("int").alias("slot"),
@@ -146,7 +148,9 @@ def count_selection_steps(
     """Per subject, how many coded files pass each screen and how many were delivered."""
     eligible, delivered = F.col("eligible"), F.col("on_roster").isNotNull()
     return (
-        join_groups(screened, delivered_clips.withColumn("on_roster", F.lit(True)), ["clip_id"], "left")
+        join_groups(
+            screened, delivered_clips.withColumn("on_roster", F.lit(True)), ["clip_id"], "left"
+        )
         .groupBy("subject_id")
         .agg(
             F.count("*").alias("coded"),

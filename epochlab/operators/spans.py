@@ -8,37 +8,36 @@ and splits even the longest file evenly. ``merge_runs`` joins packed spans into
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epochlab.operators import masks
 from epochlab.operators.groups import BLOCK_BITS, block_of, spread, stack_by_name
-from epochlab.operators.masks import CELL_BITS, CELL_FRAMES, cell_of
+from epochlab.operators.masks import CELL_BITS, CELL_FRAMES
 
 
 def span_length() -> Column:
-    return F.col("last_frame") - F.col("first_frame") + 1
+    return F.expr("last_frame - first_frame + 1")
 
 
-def frames_shared_with(first: Column, last: Column) -> Column:
-    """How many of the span's frames lie from ``first`` to ``last``; 0 if a bound is null."""
-    overlaps = (F.col("first_frame") <= last) & (F.col("last_frame") >= first)
-    shared = F.least("last_frame", last) - F.greatest("first_frame", first) + 1
-    return F.when(overlaps, shared).otherwise(0)
+def frames_shared_with(first: str, last: str) -> Column:
+    """How many of the span's frames lie between two bounds, given as SQL; 0 if any is null."""
+    shared = f"least(last_frame, {last}) - greatest(first_frame, {first}) + 1"
+    return F.expr(f"if(first_frame <= {last} AND last_frame >= {first}, {shared}, 0)")
 
 
-def with_cells(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Repeat each row for every ``cell`` that the short range from ``first`` to ``last`` meets."""
-    return rows.withColumn("cell", F.explode(F.sequence(cell_of(first), cell_of(last))))
+def with_cells(rows: DataFrame, first: str, last: str) -> DataFrame:
+    """Repeat each row for every ``cell`` of a short range of frames, whose bounds are SQL."""
+    cells = f"sequence(({first}) >> {CELL_BITS}, ({last}) >> {CELL_BITS})"
+    return rows.withColumn("cell", F.explode(F.expr(cells)))
 
 
 def _cut(spans: DataFrame, bits: int, index: str) -> DataFrame:
-    pieces = F.sequence(F.shiftright("first_frame", bits), F.shiftright("last_frame", bits))
-    start = F.shiftleft(index, bits)
-    return spans.withColumn(index, F.explode_outer(pieces)).withColumns(
+    pieces = f"sequence(first_frame >> {bits}, last_frame >> {bits})"
+    return spans.selectExpr("*", f"explode_outer({pieces}) AS {index}").withColumns(
         {
-            "first_frame": F.greatest("first_frame", start),
-            "last_frame": F.least("last_frame", start + ((1 << bits) - 1)),
+            "first_frame": F.expr(f"greatest(first_frame, {index} << {bits})"),
+            "last_frame": F.expr(f"least(last_frame, ({index} << {bits}) + {(1 << bits) - 1})"),
         }
     )
 
@@ -73,38 +72,37 @@ def split_cells(entries: DataFrame, keys: Sequence[str], payload: Sequence[str])
     Returns the packed spans that some mask covers, with the ``payload`` of all masks that do in the
     list ``covering``.
     """
-    mask, start = F.col("mask"), F.col("start")
     cells = entries.groupBy(*keys, "cell").agg(
-        F.collect_list(F.struct(*payload, mask)).alias("entries"),
-        F.bit_or(mask).alias("covered"),
-        masks.places_in(F.bit_or(mask.bitwiseXOR(F.shiftleft(mask, 1)))).alias("starts"),
+        F.collect_list(F.struct(*payload, "mask")).alias("entries"),
+        F.expr("bit_or(mask) AS covered"),
+        F.expr("bit_or(mask ^ (mask << 1)) AS changes"),
     )
-    end = F.coalesce(F.get("starts", F.col("index") + 1), F.lit(CELL_FRAMES))
+    origin = f"(cell << {CELL_BITS})"
     return (
-        cells.select("*", F.posexplode_outer("starts").alias("index", "start"))
-        .where(F.getbit("covered", start) == 1)
-        .select(
+        cells.selectExpr("*", f"filter({masks.ALL_PLACES}, p -> getbit(changes, p) = 1) AS starts")
+        .selectExpr("*", "posexplode_outer(starts) AS (index, start)")
+        .where("getbit(covered, start) = 1")
+        .selectExpr(
             *keys,
             "cell",
-            masks.frame_at(start).alias("first_frame"),
-            masks.frame_at(end - 1).alias("last_frame"),
-            F.filter("entries", lambda entry: F.getbit(entry["mask"], start) == 1).alias("covering"),
+            f"{origin} + start AS first_frame",
+            f"{origin} + (coalesce(get(starts, index + 1), {CELL_FRAMES}) - 1) AS last_frame",
+            "filter(entries, entry -> getbit(entry.mask, start) = 1) AS covering",
         )
     )
 
 
 def covering_from(source: str) -> Column:
     """Those of the ``covering`` entries whose ``_source`` is the given one."""
-    return F.filter("covering", lambda entry: entry["_source"] == source)
+    return F.expr(f"filter(covering, entry -> entry._source = '{source}')")
 
 
 def _as_masks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if "frame" in rows.columns:
         rows = masks.frame_masks(rows, keys)
     elif "mask" not in rows.columns:
-        mask = masks.range_mask(F.col("first_frame"), F.col("last_frame"))
         pieces = cut_into_cells(rows.where(F.col("first_frame").isNotNull()))
-        rows = pieces.groupBy(*keys, "cell", "label").agg(F.bit_or(mask).alias("mask"))
+        rows = pieces.groupBy(*keys, "cell", "label").agg(F.bit_or(masks.span_mask()).alias("mask"))
     return rows.select(*keys, "cell", "label", "mask")
 
 
@@ -115,7 +113,9 @@ def pack_frames(keys: Sequence[str], **sources: DataFrame) -> DataFrame:
     column per source and covers every frame that any source has exactly once. A source that labels
     a frame several times counts with its smallest label, and one that does not label it with null.
     """
-    entries = stack_by_name("_source", {name: _as_masks(rows, keys) for name, rows in sources.items()})
+    entries = stack_by_name(
+        "_source", {name: _as_masks(rows, keys) for name, rows in sources.items()}
+    )
     winners = masks.smallest_label_wins(entries.repartition(*keys, "cell"), [*keys, "_source"])
     labels = {name: F.get(covering_from(name), 0)["label"] for name in sources}
     return split_cells(winners, keys, ["_source", "label"]).withColumns(labels).drop("covering")
@@ -124,24 +124,22 @@ def pack_frames(keys: Sequence[str], **sources: DataFrame) -> DataFrame:
 def _merge_within_zones(
     spans: DataFrame, keys: Sequence[str], value: str, totals: Sequence[str]
 ) -> DataFrame:
-    zone = Window.partitionBy(*keys, "_zone").orderBy("first_frame")
-    follows = F.lag("last_frame").over(zone) + 1 == F.col("first_frame")
-    precedes = F.lead("first_frame").over(zone) - 1 == F.col("last_frame")
-    opens_run = ~F.col("before").eqNullSafe(F.col(value))
+    in_zone = f"OVER (PARTITION BY {', '.join(keys)}, _zone ORDER BY first_frame)"
+    follows = f"lag(last_frame) {in_zone} + 1 = first_frame"
+    precedes = f"lead(first_frame) {in_zone} - 1 = last_frame"
+    neighbours = {
+        "before": F.expr(f"if({follows}, lag({value}) {in_zone}, before)"),
+        "after": F.expr(f"if({precedes}, lead({value}) {in_zone}, after)"),
+    }
     return (
-        spans.withColumns(
-            {
-                "before": F.when(follows, F.lag(value).over(zone)).otherwise(F.col("before")),
-                "after": F.when(precedes, F.lead(value).over(zone)).otherwise(F.col("after")),
-            }
-        )
-        .withColumn("_run", F.count_if(opens_run).over(zone))
+        spans.withColumns(neighbours)
+        .selectExpr("*", f"count_if(before IS DISTINCT FROM {value}) {in_zone} AS _run")
         .groupBy(*keys, "_zone", "_run", value)
         .agg(
-            F.min("first_frame").alias("first_frame"),
-            F.max("last_frame").alias("last_frame"),
-            F.min_by("before", "first_frame").alias("before"),
-            F.max_by("after", "first_frame").alias("after"),
+            F.expr("min(first_frame) AS first_frame"),
+            F.expr("max(last_frame) AS last_frame"),
+            F.expr("min_by(before, first_frame) AS before"),
+            F.expr("max_by(after, first_frame) AS after"),
             *(F.sum(total).alias(total) for total in totals),
         )
         .drop("_run")
@@ -162,10 +160,7 @@ def merge_runs(
         {"_zone": block_of("first_frame"), "before": unknown, "after": unknown}
     )
     last_place = (1 << BLOCK_BITS) - 1
-    inner = (F.col("first_frame").bitwiseAND(last_place) != 0) & (
-        F.col("last_frame").bitwiseAND(last_place) != last_place
-    )
-    borders_together = _merge_within_zones(by_block, keys, value, totals).withColumn(
-        "_zone", F.when(inner, F.col("_zone"))
-    )
+    inner = F.expr(f"first_frame & {last_place} != 0 AND last_frame & {last_place} != {last_place}")
+    runs = _merge_within_zones(by_block, keys, value, totals)
+    borders_together = runs.withColumn("_zone", F.when(inner, F.col("_zone")))
     return _merge_within_zones(borders_together, keys, value, totals).drop("_zone")

@@ -234,4 +234,6 @@ def merge_drives(parts: DataFrame, pause_us: int = DRIVE_PAUSE_US) -> DataFrame:
     """
     start = F.col("first_ts_micro")
     slots = _collapse_drives(parts, F.floor(start / (pause_us / 2)))
-    return _join_close_drives(_join_close_drives(slots, pause_us, F.floor(start / _DAY_US)), pause_us)
+    return _join_close_drives(
+        _join_close_drives(slots, pause_us, F.floor(start / _DAY_US)), pause_us
+    )

@@ -41,7 +41,7 @@ def dispute_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_glances_between_passes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each glance of the first pass with its counterpart, and measure how the edges differ."""
+    """Match each glance of the first pass with its counterpart, and compare their edges."""
     return agreement.match_glances(*_each_pass(spark, data_dir))
 
 

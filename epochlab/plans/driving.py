@@ -14,7 +14,9 @@ def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.classified_frames(read_table(spark, data_dir, "telemetry"))
 
 
-def classify_automation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def classify_automation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Give every frame of every trip its automation level.
 
     Writes the table ``frames``, which has the signals too and can be passed to ``slice_epochs``.
@@ -31,7 +33,7 @@ def automation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def automation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split trips into episodes of one automation level, which locates every transfer of control."""
+    """Split trips into episodes of one automation level, to locate every transfer of control."""
     return telemetry.level_episodes(_frames(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""Loading uploaded files. Each job unpacks its uploads to shared storage and reads them as files."""
+"""Loading uploaded files. Each job unpacks its uploads to shared storage to read them."""
 
 from collections.abc import Callable
 
@@ -31,7 +31,9 @@ def _read_as_files(uploads: DataFrame, read: Callable[[SparkSession, str], DataF
 def _export_texts(spark: SparkSession, data_dir: str, folders: Folders) -> DataFrame:
     """Spark passes over empty files, so those are added back with a null text."""
     uploads = _uploads(spark, data_dir, f"{folders.inbox}/exports", "json")
-    return uploads.select("in_path").join(_read_as_files(uploads, exports.read_texts), "in_path", "left")
+    return uploads.select("in_path").join(
+        _read_as_files(uploads, exports.read_texts), "in_path", "left"
+    )
 
 
 def _header_faults(uploads: DataFrame, lines: DataFrame, schema: dict[str, str]) -> DataFrame:
@@ -45,7 +47,9 @@ def _header_faults(uploads: DataFrame, lines: DataFrame, schema: dict[str, str])
     )
 
 
-def scan_file_catalog(spark: SparkSession, data_dir: str, *, folders: Folders = FOLDERS) -> DataFrame:
+def scan_file_catalog(
+    spark: SparkSession, data_dir: str, *, folders: Folders = FOLDERS
+) -> DataFrame:
     """List the inbox three ways: trip logs at the top of their folder, all exports, everything."""
     logs, exported = f"{folders.inbox}/can", f"{folders.inbox}/exports"
     uploads = read_table(spark, data_dir, "inbox_files")
@@ -82,7 +86,7 @@ def ingest_clip_csv(
 ) -> DataFrame:
     """Load per-epoch telemetry files by column position, and rebuild each row's trip frame.
 
-    Writes the table ``clips``, and ``unparsable_cells`` with their count for each file that has any.
+    Writes the table ``clips``, and ``unparsable_cells`` with their count per file.
     """
     out_dir = storage.output_folder(spark, out_dir, "clip-logs")
     uploads = _uploads(spark, data_dir, f"{folders.inbox}/clips", "csv")
@@ -124,7 +128,9 @@ def ingest_label_csv(
     )
     labels = keyed_by_epoch("labels", rows)
     labels.replace(winners.select("file"), rows)
-    keyed_by_epoch("frameless_lines", rows).replace_all(labels.read().where(F.col("frame").isNull()))
+    keyed_by_epoch("frameless_lines", rows).replace_all(
+        labels.read().where(F.col("frame").isNull())
+    )
     return labels.read().drop("line_no")
 
 
@@ -167,13 +173,16 @@ def ingest_annotation_json(
     write_table(docs.where(valid).drop("status"), f"{out_dir}/exports")
     write_table(docs.where(~valid).select("in_path", "status"), f"{out_dir}/quarantine")
     return docs.withColumns(
-        {"n_spans": F.array_size("spans").cast("bigint"), "n_frames": annotations.frame_total("spans")}
+        {
+            "n_spans": F.array_size("spans").cast("bigint"),
+            "n_frames": annotations.frame_total("spans"),
+        }
     ).drop("spans")
 
 
 def ingest_native_tool_exports(
     spark: SparkSession, data_dir: str, *, folders: Folders = FOLDERS
 ) -> DataFrame:
-    """Read exports in any of the annotation tool's layouts into frames, unlabelled ones included."""
+    """Read exports in the annotation tool's layouts into frames, unlabelled ones included."""
     docs = exports.parse_tool_exports(_export_texts(spark, data_dir, folders))
     return annotations.complete_frames(storage.materialize(docs).where(F.col("status") == "ok"))

@@ -20,7 +20,8 @@ def match_source_files(
     """Pair each telemetry file under review with its old, new and mediation label files."""
     listing = read_table(spark, data_dir, "file_listing")
     files = {
-        name: catalog.csv_files_in(listing, folder) for name, folder in folders.review_sources.items()
+        name: catalog.csv_files_in(listing, folder)
+        for name, folder in folders.review_sources.items()
     }
     anchor = files.pop("can")
     return catalog.match_sources(anchor, **files).withColumnRenamed("in_path", "can_path")
@@ -148,13 +149,17 @@ def refresh_review_queue(
     schema = SCHEMAS["decisions"]
     queue = _frame_table(spark, data_dir, f"{out_dir}/queue", f"{schema}, action string")
     queue.merge(read_table(spark, data_dir, "decisions"), decisions.current_decisions)
-    refreshed = storage.materialize(decisions.refresh_queue(queue.read(), _disputes(spark, data_dir)))
+    refreshed = storage.materialize(
+        decisions.refresh_queue(queue.read(), _disputes(spark, data_dir))
+    )
 
     superseded = _frame_table(spark, data_dir, f"{out_dir}/superseded", schema)
     lost = refreshed.where(F.col("action") == "reopened").select("file", "frame", "superseded.*")
     superseded.merge(lost, lambda rows: rows.distinct())
     queue.replace_all(refreshed)
-    return queue.read().select("file", "frame", "action", "old_label", "new_label", "mediated_label")
+    return queue.read().select(
+        "file", "frame", "action", "old_label", "new_label", "mediated_label"
+    )
 
 
 def review_progress(spark: SparkSession, data_dir: str) -> DataFrame:

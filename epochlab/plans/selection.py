@@ -55,7 +55,9 @@ def select_epoch_sample(
     drawn = (
         sampling.coded_files(listing, folders)
         .transform(sampling.require_media, listing.where(paths.under(folders.clips)))
-        .transform(sampling.drop_flagged_epochs, read_table(spark, data_dir, "coded_labels"), reject)
+        .transform(
+            sampling.drop_flagged_epochs, read_table(spark, data_dir, "coded_labels"), reject
+        )
         .transform(catalog.attach_trips, read_table(spark, data_dir, "trips"))
         .transform(sampling.sample_per_group, "subject_id", "in_path", quota, seed)
     )
@@ -74,8 +76,8 @@ def top_up_roster(
 ) -> DataFrame:
     """Draw replacement epochs for subjects whose delivery has fallen below the quota.
 
-    Adds the delivered and the drawn epochs to the batch table ``roster``. Epochs drawn by an earlier
-    run into the same folder count as delivered, so running again adds nothing.
+    Adds the delivered and the drawn epochs to the batch table ``roster``. Epochs drawn by an
+    earlier run into the same folder count as delivered, so running again adds nothing.
     """
     out_dir = storage.output_folder(spark, out_dir, "top-up")
     files = catalog.roster_files(read_table(spark, data_dir, "file_listing"), folders)

@@ -1,7 +1,8 @@
 WITH numbered AS (
     SELECT *,
-           frame - row_number() OVER (PARTITION BY trip_label_share, automation_level ORDER BY frame)
-               AS run
+           frame - row_number() OVER (
+               PARTITION BY trip_label_share, automation_level ORDER BY frame
+           ) AS run
     FROM {{trip_frames}}
 ),
 runs AS (

@@ -11,7 +11,9 @@ votes AS (
     JOIN fine f ON f.file = c.file AND f.frame = stands_for
     GROUP BY ALL
 ),
-usual AS (SELECT file, frame, first(label ORDER BY n DESC, earliest) AS label FROM votes GROUP BY ALL)
+usual AS (
+    SELECT file, frame, first(label ORDER BY n DESC, earliest) AS label FROM votes GROUP BY ALL
+)
 SELECT file,
        count(*) AS coded_frames,
        count(usual.label) AS compared,

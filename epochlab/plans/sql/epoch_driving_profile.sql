@@ -9,5 +9,6 @@ SELECT e.trip_label_share, start_frame,
        max(abs(lateral_acceleration)) FILTER (isfinite(lateral_acceleration)) AS max_abs_lateral
 FROM {{coded_epochs}} e
 LEFT JOIN {{trip_frames}} t
-       ON t.trip_label_share = e.trip_label_share AND frame BETWEEN start_frame AND start_frame + 599
+       ON t.trip_label_share = e.trip_label_share
+      AND frame BETWEEN start_frame AND start_frame + 599
 GROUP BY e.trip_label_share, start_frame

@@ -4,7 +4,8 @@ WITH offsets AS (
 ),
 docs AS (
     SELECT in_path, coalesce(len(spans), 0) AS n_spans,
-           n_spans - coalesce(len([s FOR s IN spans IF s.span_end > s.span_start]), 0) AS broken_spans
+           n_spans - coalesce(len([s FOR s IN spans IF s.span_end > s.span_start]), 0)
+               AS broken_spans
     FROM annotation_docs
 )
 SELECT in_path, n_spans, broken_spans,

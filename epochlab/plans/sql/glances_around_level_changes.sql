@@ -1,6 +1,7 @@
 WITH clips AS {{clip_frames}},
 changes AS (
-    SELECT b.file, b.frame AS moment, a.automation_level AS from_level, b.automation_level AS to_level
+    SELECT b.file, b.frame AS moment,
+           a.automation_level AS from_level, b.automation_level AS to_level
     FROM clips a
     JOIN clips b ON b.file = a.file AND b.frame = a.frame + 1
     WHERE a.automation_level <> b.automation_level

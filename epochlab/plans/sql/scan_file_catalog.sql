@@ -3,7 +3,8 @@ WITH visible AS (
            regexp_replace(split_part(in_path, '/', -1), '\.[^.]*$', '') AS file,
            strlen(raw_text) AS size_bytes
     FROM inbox_files
-    WHERE starts_with(in_path, '/inbox/') AND raw_text <> '' AND NOT regexp_matches(in_path, '/[._]')
+    WHERE starts_with(in_path, '/inbox/') AND raw_text <> ''
+      AND NOT regexp_matches(in_path, '/[._]')
 )
 SELECT 'everything' AS listing, * FROM visible
 UNION ALL

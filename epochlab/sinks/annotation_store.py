@@ -39,7 +39,9 @@ class AnnotationStore:
         run_together(
             docs.sparkSession,
             lambda: self._store(docs.where(named)),
-            lambda: self.quarantine.merge(docs.where(~named), partial(latest_exports, keys=["in_path"])),
+            lambda: self.quarantine.merge(
+                docs.where(~named), partial(latest_exports, keys=["in_path"])
+            ),
         )
 
     def _store(self, docs: DataFrame) -> None:

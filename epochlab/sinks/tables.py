@@ -136,7 +136,9 @@ class KeyedTable:
         live = {part.split("/")[0] for part in self._state()["parts"].values()}
         names = storage.list_names(self._spark, self._folder)
         return [
-            f"{self._folder}/{name}" for name in names if name.startswith("data") and name not in live
+            f"{self._folder}/{name}"
+            for name in names
+            if name.startswith("data") and name not in live
         ]
 
     def _state(self) -> dict:
@@ -152,7 +154,10 @@ class KeyedTable:
     def _touched(self, state: dict, changes: DataFrame) -> dict[str, str]:
         if state["buckets"] == 1 or not state["parts"]:
             return state["parts"]
-        hit = {f"bucket={row.bucket}" for row in changes.select(self._bucket(state)).distinct().collect()}
+        hit = {
+            f"bucket={row.bucket}"
+            for row in changes.select(self._bucket(state)).distinct().collect()
+        }
         return {bucket: part for bucket, part in state["parts"].items() if bucket in hit}
 
     def _commit(self, state: dict, touched: dict[str, str], rows: DataFrame) -> None:

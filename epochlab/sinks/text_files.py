@@ -40,7 +40,9 @@ def escape_name(name: str, ending: str) -> str:
     """A single file name for any text. One too long for a file system ends in a hash instead."""
     escaped = escape_path(name).replace("/", "%2F").encode()
     if len(escaped) > _MAX_NAME_BYTES:
-        return f"{escaped[:128].decode(errors='ignore')}~{hashlib.sha256(escaped).hexdigest()}{ending}"
+        return (
+            f"{escaped[:128].decode(errors='ignore')}~{hashlib.sha256(escaped).hexdigest()}{ending}"
+        )
     return escaped.decode() + ending
 
 

@@ -64,7 +64,9 @@ def _judge(exports: DataFrame, **fields: Column) -> DataFrame:
     """Give each export its ``status``, and its ``fields`` only if that is ``ok``."""
     malformed = F.col("export").isNull() | F.exists(fields["spans"], F.isnull)
     required = [fields[name].isNull() for name in ("dataset", "filename", "spans")]
-    status = F.when(malformed, "malformed").when(F.greatest(*required), "incomplete").otherwise("ok")
+    status = (
+        F.when(malformed, "malformed").when(F.greatest(*required), "incomplete").otherwise("ok")
+    )
     valid = F.col("status") == "ok"
     return exports.withColumn("status", status).select(
         "in_path", "status", *(F.when(valid, value).alias(name) for name, value in fields.items())
@@ -99,7 +101,9 @@ def parse_tool_exports(texts: DataFrame) -> DataFrame:
         dataset=F.coalesce("export.dataset", "export.item.source_info.dataset.name"),
         filename=F.coalesce("export.filename", "export.image.filename", "export.item.name"),
         spans=F.coalesce("export.spans", F.flatten(F.transform("export.annotations", spans_of))),
-        frame_count=F.coalesce("export.image.frame_count", F.get("export.item.slots.frame_count", 0)),
+        frame_count=F.coalesce(
+            "export.image.frame_count", F.get("export.item.slots.frame_count", 0)
+        ),
     )
 
 

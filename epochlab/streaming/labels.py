@@ -101,7 +101,7 @@ def final_labels(saves: DataFrame, first_pass: DataFrame, target: Target) -> Liv
 
 
 def epoch_readiness(listing: DataFrame, target: Target, folders: Folders = FOLDERS) -> LiveTable:
-    """Keep the table ``readiness``, with the time at which each epoch reached each review folder."""
+    """Keep the table ``readiness``, which tells when each epoch reached each review folder."""
     holds = {name: paths.directly_in(folder) for name, folder in folders.review_sources.items()}
     times = [f"{name}_at" for name in holds]
     arrivals = listing.where(paths.has_extension("csv") & F.greatest(*holds.values())).select(
@@ -116,7 +116,11 @@ def epoch_readiness(listing: DataFrame, target: Target, folders: Folders = FOLDE
             "first_seen": F.least(*times),
             "ready_at": F.when(sources == len(times), F.greatest(*times)),
         }
-        return rows.groupBy("file").agg(*(F.min(at).alias(at) for at in times)).withColumns(readiness)
+        return (
+            rows.groupBy("file").agg(*(F.min(at).alias(at) for at in times)).withColumns(readiness)
+        )
 
     table = target.keyed_table("readiness", earliest(arrivals).schema, ["file"])
-    return LiveTable(target.keep_merging(arrivals, table, earliest), lambda: table.read().drop(*times))
+    return LiveTable(
+        target.keep_merging(arrivals, table, earliest), lambda: table.read().drop(*times)
+    )

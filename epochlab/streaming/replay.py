@@ -54,7 +54,11 @@ def _replay(
 
 
 def stream_annotation_summary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Keep the summary of each dataset's annotation of each clip current as exports land."""
     docs, target = _replay(spark, data_dir, "annotation_docs", out_dir, batches)
@@ -71,12 +75,18 @@ def stream_telemetry_clips(
 ) -> DataFrame:
     """Cut the delivered epochs out of telemetry as it is uploaded, and show which are complete."""
     lines, target = _replay(spark, data_dir, "telemetry", out_dir, batches)
-    epochs = storage.materialize(roster_epochs(read_table(spark, data_dir, "file_listing"), folders))
+    epochs = storage.materialize(
+        roster_epochs(read_table(spark, data_dir, "file_listing"), folders)
+    )
     return telemetry.telemetry_clips(lines, epochs, target).final()
 
 
 def stream_pass_disputes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Raise a dispute as soon as both passes have delivered different labels for a frame."""
     old, target = _replay(spark, data_dir, "labels_old", out_dir, batches)
@@ -85,7 +95,11 @@ def stream_pass_disputes(
 
 
 def stream_final_labels(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Keep the final labels current while the mediator's decisions arrive."""
     out_dir = storage.output_folder(spark, out_dir, "live-labels")
@@ -108,15 +122,23 @@ def stream_epoch_readiness(
 
 
 def stream_telemetry_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Monitor uploaded telemetry in 20-second windows for lost, repeated and incomplete readings."""
+    """Monitor telemetry in 20-second windows for lost, repeated and incomplete readings."""
     lines, target = _replay(spark, data_dir, "telemetry", out_dir, batches)
     return telemetry.telemetry_health(lines, target).final()
 
 
 def stream_drive_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Split arriving trip logs into drives wherever the logger paused for over a minute."""
     lines, target = _replay(spark, data_dir, "telemetry", out_dir, batches)

@@ -15,7 +15,9 @@ WINDOW_SECONDS = 20
 
 _TRIP = "trip_label_share"
 _READINGS = f"{_TRIP} string, ts_micro double, n_rows bigint, incomplete bigint"
-_WINDOWS = f"{_TRIP} string, window_start_s bigint, n_rows bigint, readings bigint, incomplete bigint"
+_WINDOWS = (
+    f"{_TRIP} string, window_start_s bigint, n_rows bigint, readings bigint, incomplete bigint"
+)
 
 
 def telemetry_clips(

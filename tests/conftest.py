@@ -11,7 +11,11 @@ from tests.odd_study import OddStudy
 from tests.support import write_study
 
 settings.register_profile(
-    "spark", max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 

@@ -18,11 +18,17 @@ TRIPS = {trip: f"veh{trip % 3}_20240102_0930_{trip}" for trip in range(101, 107)
 SUBJECTS = {101: 1, 102: 1, 103: 2, 104: None, 105: 3}
 STARTS = [0, 1, 63, 599, 600, 970, 1199, BORDER - 700, BORDER - 599, BORDER - 1, BORDER, BORDER + 1]
 ODD_LABELS = [None, "", "Road", " road", "road ", "NA", "mirrór", "\uffff", "\U0001f440", 'a,"b"']
-ODD_NAMES = ["notes", "7", "_5", "101_-30", "x_glance_101_5", "101_0900", f"101_{'9' * 19}", "ü 101_60"]
+ODD_NAMES = [
+    "notes", "7", "_5", "101_-30", "x_glance_101_5", "101_0900", f"101_{'9' * 19}", "ü 101_60"
+]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, -1.0, 0.0, 200.0, 655.35]
-ODD_CELLS = ["", "NA", '"NA"', '""', " 7 ", '" 8 "', "err", "12e2", "1200.0", "1.5", "-3", "1d", "0x1p3"]
+ODD_CELLS = [
+    "", "NA", '"NA"', '""', " 7 ", '" 8 "', "err", "12e2", "1200.0", "1.5", "-3", "1d", "0x1p3"
+]
 ODD_CELLS += ['"a,""b"""', "é\u00a0", "\t", "99999999999", "1e30", "NaN"]
-DATASETS = ["glance_a", "glance_b", "b_glance", "steering control", "steeringcontrol", "Glance", None]
+DATASETS = [
+    "glance_a", "glance_b", "b_glance", "steering control", "steeringcontrol", "Glance", None
+]
 DATASETS += ["secondarytasks", "secondarytasks_with_glance"]
 
 
@@ -32,7 +38,9 @@ class OddStudy:
         starts = STARTS + [self.random.randrange(3 * BORDER) for _ in range(12)]
         self.clips = [(trip, start) for trip in TRIPS for start in dict.fromkeys(starts)]
         self.delivered = [clip for clip in self.clips if clip[1] in STARTS and self.chance(0.4)]
-        self.reviewed = [(self.epoch(clip), clip[1]) for clip in self.random.sample(self.delivered, 8)]
+        self.reviewed = [
+            (self.epoch(clip), clip[1]) for clip in self.random.sample(self.delivered, 8)
+        ]
         self.reviewed += [(name, 5) for name in ODD_NAMES]
 
     def tables(self) -> dict[str, list[tuple]]:
@@ -47,7 +55,9 @@ class OddStudy:
             "coded_labels": list(self.coded_labels()),
             "annotation_docs": list(self.exports()),
             "decisions": list(self.decisions()),
-            "inbox_files": [(path, at(self.pick([0, 1])), text) for path, text in self.uploads().items()],
+            "inbox_files": [
+                (path, at(self.pick([0, 1])), text) for path, text in self.uploads().items()
+            ],
             **self.label_sets(),
         }
         for rows in tables.values():
@@ -82,7 +92,9 @@ class OddStudy:
         for name in [*map(self.epoch, self.clips), *ODD_NAMES]:
             endings = {"_glance.csv": 0.9, "_glance (copy).csv": 0.1, "_glance.txt": 0.1}
             yield from (f"/coded/glance_10hz/{name}{e}" for e in endings if self.chance(endings[e]))
-            yield self.pick([f"/coded/can_10hz/{name}_can.csv", f"/coded/glance_10hz/old/{name}_glance.csv"])
+            yield self.pick(
+                [f"/coded/can_10hz/{name}_can.csv", f"/coded/glance_10hz/old/{name}_glance.csv"]
+            )
         for trip, start in self.clips:
             videos = {
                 f"/clips/Cadillac/reclip/{trip}_{start}.mp4": 0.9,
@@ -105,20 +117,36 @@ class OddStudy:
     def telemetry(self) -> Iterator[tuple]:
         for label in list(TRIPS.values())[1:]:
             lines = [*range(1, 1300), *range(BORDER - 650, BORDER + 400), 3 * BORDER]
-            codes = self.runs(len(lines), lambda: (self.pick([0, 1, 1, 2, None]), self.pick([0, 1, 2, None])))
+            codes = self.runs(
+                len(lines), lambda: (self.pick([0, 1, 1, 2, None]), self.pick([0, 1, 2, None]))
+            )
             time = self.pick([0.0, 1.7e15])
             for line, (cruise, lane) in zip(lines, codes):
-                time += self.pick([0, -9e7, 6e7, 6e7 + 1, 5e4, 9e10]) if self.chance(0.01) else 33_333
+                time += self.pick([0, -9e7, 6e7, 6e7 + 1, 5e4, 9e10]) if self.chance(
+                    0.01
+                ) else 33_333
                 speed, steering = self.random.uniform(0, 80), self.random.gauss(0, 9)
                 if self.chance(0.995):
-                    yield label, line, *map(self.signal, (time, speed, steering, steering / 9)), cruise, lane
+                    yield label, line, *map(
+                        self.signal, (time, speed, steering, steering / 9)
+                    ), cruise, lane
 
     def telemetry_clips(self) -> Iterator[tuple]:
         for name, _ in self.reviewed[1:]:
-            levels = self.runs(self.pick([40, 600, 600, 700]), lambda: self.pick(["L0", "L1", "L2", None]))
+            levels = self.runs(
+                self.pick([40, 600, 600, 700]), lambda: self.pick(["L0", "L1", "L2", None])
+            )
             for line, level in enumerate(levels, start=1):
                 if self.chance(0.99):
-                    yield name, line, self.signal(1e6 * line), self.signal(line % 70), 1.5, level, None
+                    yield (
+                        name,
+                        line,
+                        self.signal(1e6 * line),
+                        self.signal(line % 70),
+                        1.5,
+                        level,
+                        None,
+                    )
 
     def label_file(self, name: str, frames: range, labels: list) -> Iterator[tuple]:
         for frame, label in zip(frames, labels):
@@ -130,8 +158,12 @@ class OddStudy:
     def coded_labels(self) -> Iterator[tuple]:
         for name, start in [(self.epoch(clip), clip[1]) for clip in self.clips] + self.reviewed[8:]:
             frames = range(start - self.pick([0, 0, 4]), start + self.pick([0, 150, 600]), 3)
-            for ending in self.pick([["_glance"], ["_glance"], ["_glance", ""], ["_glance (copy)"]]):
-                yield from self.label_file(name + ending, frames, self.runs(len(frames), self.label))
+            for ending in self.pick(
+                [["_glance"], ["_glance"], ["_glance", ""], ["_glance (copy)"]]
+            ):
+                yield from self.label_file(
+                    name + ending, frames, self.runs(len(frames), self.label)
+                )
 
     def label_sets(self) -> dict[str, list[tuple]]:
         tables = {f"labels_{name}": [] for name in study.LABEL_SETS}
@@ -147,9 +179,14 @@ class OddStudy:
 
     def spans(self) -> list | None:
         if self.chance(0.15):
-            return self.pick([None, [], [("not_codable", 0, 600)], [(None, 0, 600)], [("road", 0, 600)]])
+            return self.pick(
+                [None, [], [("not_codable", 0, 600)], [(None, 0, 600)], [("road", 0, 600)]]
+            )
         cuts = sorted([0, 600, *(self.pick(range(-5, 640)) for _ in range(5))])
-        spans = [(self.label(), start, end + self.pick([0, 0, 0, -2, 70])) for start, end in zip(cuts, cuts[1:])]
+        spans = [
+            (self.label(), start, end + self.pick([0, 0, 0, -2, 70]))
+            for start, end in zip(cuts, cuts[1:])
+        ]
         faults = [None, ("left", None, 4), ("left", 9, 9), ("left", 9, 3), spans[0]]
         spans += [fault for fault in faults if self.chance(0.1)]
         return self.random.sample(spans, len(spans))
@@ -161,13 +198,17 @@ class OddStudy:
             folder = "second_pass" if name.startswith("veh") or self.chance(0.1) else "first"
             video = self.pick([f"{name}.mp4"] * 9 + [f"again_{name}.mp4", f"{name}.avi", None])
             dataset = self.pick(DATASETS + DATASETS[:1] * 6)
-            yield f"/exports/{folder}/{number}/{name}.json", dataset, video, at(self.pick([0, 1])), self.spans()
+            yield f"/exports/{folder}/{number}/{name}.json", dataset, video, at(
+                self.pick([0, 1])
+            ), self.spans()
 
     def decisions(self) -> Iterator[tuple]:
         epochs = self.reviewed + [(self.epoch(clip), clip[1]) for clip in self.delivered]
         for name, start in [*epochs, (None, 0)]:
             for frame in [*self.random.sample(range(start, start + 600), 60), None]:
-                saves = [(self.label(), self.label(), self.pick([None, self.label()])) for _ in range(2)]
+                saves = [
+                    (self.label(), self.label(), self.pick([None, self.label()])) for _ in range(2)
+                ]
                 for _ in range(self.pick([1, 1, 3])):
                     yield name, frame, *self.pick(saves), at(self.pick([0, 1]))
 
@@ -187,14 +228,21 @@ class OddStudy:
     def uploads(self) -> dict[str, str]:
         files = {}
         folders = ["", "", "sent again/", "k=v/", "_held/", "a+b %41 [1] é/", "12:30/"]
-        kinds = {"can": TRIP_LOG, "clips": study.CLIP_COLUMNS, "labels": "ab", "review": REVIEW_SHEET}
+        kinds = {
+            "can": TRIP_LOG, "clips": study.CLIP_COLUMNS, "labels": "ab", "review": REVIEW_SHEET
+        }
         for kind, columns in kinds.items():
             for name in ["101_5", "101_5_glance", "101_5", "a.b_7", ".hidden", *ODD_NAMES] * 2:
-                path = f"/inbox/{kind}/{self.pick(folders)}{name}.{self.pick(['csv'] * 6 + ['csv.tmp', 'CSV'])}"
+                extension = self.pick(["csv"] * 6 + ["csv.tmp", "CSV"])
+                path = f"/inbox/{kind}/{self.pick(folders)}{name}.{extension}"
                 files[path] = self.csv_text(list(columns)) if self.chance(0.9) else ""
         span = {"label": "road", "span_start": 2, "span_end": 9}
-        sound = {"dataset": "glänce", "filename": "101_5.mp4", "spans": [span, span], "more": {"a": [1]}}
-        changes = [{}, {"dataset": None}, {"spans": None}, {"spans": []}, {"spans": span}, {"spans": [1]}]
+        sound = {
+            "dataset": "glänce", "filename": "101_5.mp4", "spans": [span, span], "more": {"a": [1]}
+        }
+        changes = [
+            {}, {"dataset": None}, {"spans": None}, {"spans": []}, {"spans": span}, {"spans": [1]}
+        ]
         changes += [{"spans": [span, None]}, {"spans": ""}, {"spans": [{}]}, {"filename": ""}]
         changes += [{"spans": [{**span, "span_end": end}]} for end in ("9", 9.0, None, 1, True, "")]
         texts = [json.dumps(sound | change, indent=self.pick([None, 1])) for change in changes]

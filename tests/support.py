@@ -55,6 +55,10 @@ def rows_of(result: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, (result.select(*columns) if columns else result).collect()))
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def files_in(folder: Path) -> dict[str, int]:
     """Every file below a folder, with the time at which it was last written."""
     files = (path for path in folder.rglob("*") if path.is_file())

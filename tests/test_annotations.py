@@ -41,11 +41,15 @@ def test_a_null_label_makes_an_epoch_codable():
 def test_frames_and_spans_give_the_same_summary(spark, odd_study):
     docs = read_table(spark, odd_study, "annotation_docs")
     from_frames = annotations.summarize_epochs(annotations.export_frames(docs))
-    assert rows_of(from_frames) == rows_of(annotations.summarize_epochs(annotations.export_spans(docs)))
+    assert rows_of(from_frames) == rows_of(
+        annotations.summarize_epochs(annotations.export_spans(docs))
+    )
 
 
 def test_each_measure_is_settled_alone_and_ties_go_to_the_smallest():
-    spans = spans_of(export("glance_a", "1_0", ("road", 0, 600)), export("glance_b", "1_0", ("road", 0, 598)))
+    spans = spans_of(
+        export("glance_a", "1_0", ("road", 0, 600)), export("glance_b", "1_0", ("road", 0, 598))
+    )
     chosen = rows_of(pivoted(spans), "dataset_glance", "framecount_glance", "dataset_other")
     assert set(chosen) == {("glance_a", 598, None)}
 
@@ -54,12 +58,18 @@ def test_quality_gates_are_optional_and_fail_on_a_missing_type():
     lengths = {"1_0": (9, 9, 9), "2_0": (9, 8, 9), "3_0": (9, 9), "4_0": (9,)}
     datasets = ("glance", "steering control", "secondarytasks")
     spans = spans_of(
-        *(export(name, clip, ("x", 0, n)) for clip in lengths for name, n in zip(datasets, lengths[clip]))
+        *(
+            export(name, clip, ("x", 0, n))
+            for clip in lengths
+            for name, n in zip(datasets, lengths[clip])
+        )
     )
     wide, trips = pivoted(spans), table("trips", [])
 
     def passing(**gates):
-        return sorted(row.trip_id for row in annotations.select_good_epochs(wide, trips, **gates).collect())
+        return sorted(
+            row.trip_id for row in annotations.select_good_epochs(wide, trips, **gates).collect()
+        )
 
     assert passing() == [1, 2, 3, 4]
     assert passing(codable=True) == [1, 2]
@@ -67,7 +77,9 @@ def test_quality_gates_are_optional_and_fail_on_a_missing_type():
 
     epochs = annotations.select_good_epochs(wide, trips)
     steering = annotations.frames_for_type(epochs, spans, "steeringcontrol")
-    assert dict(rows_of(steering, "clip_id", "last_frame").keys()) == {"1_0": 8, "2_0": 7, "3_0": 8, "4_0": None}
+    assert dict(rows_of(steering, "clip_id", "last_frame").keys()) == {
+        "1_0": 8, "2_0": 7, "3_0": 8, "4_0": None
+    }
 
 
 def test_extraction_writes_a_file_per_epoch_and_sets_unknown_trips_aside(spark, tmp_path):
@@ -77,12 +89,16 @@ def test_extraction_writes_a_file_per_epoch_and_sets_unknown_trips_aside(spark,
         export("glance", "2_0", ("down", 0, 1)),
     ]
     out = tmp_path / "out"
-    extract_new_labels(spark, write_study(tmp_path, annotation_docs=docs, trips=[(1, "v_1", 1)]), str(out))
+    extract_new_labels(
+        spark, write_study(tmp_path, annotation_docs=docs, trips=[(1, "v_1", 1)]), str(out)
+    )
     assert {path.name: path.read_text() for path in (out / "csv").iterdir()} == {
         "v_1_9_glance.csv": "frame,label\n9,road\n10,road\n11,NA\n",
         "v_1_50_glance.csv": "frame,label\nNA,NA\n",
     }
-    assert set(rows_of(spark.read.parquet(str(out / "unknown_trips")))) == {("2_0", None, 0, "down")}
+    assert set(rows_of(spark.read.parquet(str(out / "unknown_trips")))) == {
+        ("2_0", None, 0, "down")
+    }
 
 
 def test_a_newer_export_replaces_all_frames_of_its_video(spark, tmp_path):

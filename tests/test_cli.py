@@ -13,12 +13,23 @@ def test_every_job_is_a_command():
 def test_options_have_the_types_of_the_parameters():
     options = ["--quota", "3", "--reject", "a", "b", "--folders", '{"clips": "/videos"}']
     parsed = build_parser().parse_args(["select_epoch_sample", "tables", *options])
-    assert (parsed.quota, parsed.reject, parsed.folders) == (3, ["a", "b"], Folders(clips="/videos"))
+    assert (parsed.quota, parsed.reject, parsed.folders) == (
+        3, ["a", "b"], Folders(clips="/videos")
+    )
 
 
 def test_a_job_runs_and_saves_its_result(spark, tmp_path, capsys):
     data_dir = write_study(tmp_path, file_listing=[listed("/delivery/videos/2-panel/t_31.mp4")])
-    main(["plan_video_cuts", data_dir, "--out-dir", f"{tmp_path}/out", "--save", f"{tmp_path}/result"])
+    main(
+        [
+            "plan_video_cuts",
+            data_dir,
+            "--out-dir",
+            f"{tmp_path}/out",
+            "--save",
+            f"{tmp_path}/result",
+        ]
+    )
     assert "/raw/vids/t.mp4" in capsys.readouterr().out
     for stored in ("out/cuts", "result"):
         assert rows_of(spark.read.parquet(f"{tmp_path}/{stored}"), "start_time") == {(1.0,): 1}

@@ -1,12 +1,13 @@
 """Every job against its SQL definition, on realistic, untidy and empty tables."""
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from epochlab.definitions import definition, has_definition
 from epochlab.jobs import JOBS
-from tests.support import assert_same_rows, connect
+from tests.support import assert_same_rows, connect, plan_of
 
 STUDIES = ("small_study", "odd_study", "empty_study")
 DEFINED = [name for name in JOBS if has_definition(name)]
@@ -23,10 +24,14 @@ def results(request, spark) -> dict[tuple[str, str], Future]:
     ]
 
     def run(job: str, data_dir: str):
-        return JOBS[job](spark, data_dir).toArrow()
+        result = JOBS[job](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        return result.toArrow()
 
     pool = ThreadPoolExecutor(4)
-    yield {(job, study): pool.submit(run, job, request.getfixturevalue(study)) for job, study in cases}
+    yield {
+        (job, study): pool.submit(run, job, request.getfixturevalue(study)) for job, study in cases
+    }
     pool.shutdown(cancel_futures=True)
 
 

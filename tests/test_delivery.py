@@ -47,7 +47,9 @@ def test_sources_are_matched_from_the_anchor():
 
 def test_nothing_is_left_to_cut_once_the_planned_files_exist(spark, tmp_path):
     listing = [listed(f"{ROSTER}/t_970.mp4"), listed(f"{ROSTER}/thumbs.db")]
-    (cut,) = plan_video_cuts(spark, write_study(tmp_path / "before", file_listing=listing)).collect()
+    (cut,) = plan_video_cuts(
+        spark, write_study(tmp_path / "before", file_listing=listing)
+    ).collect()
     assert (cut.vid_path, cut.start_time, cut.duration_s) == ("/raw/vids/t.mp4", 32.3, 20)
     after = write_study(tmp_path / "after", file_listing=[*listing, listed(cut.out_path)])
     assert plan_video_cuts(spark, after).isEmpty()
@@ -61,9 +63,13 @@ def test_written_clips_read_back_as_the_same_frames(spark, tiny_study, tmp_path)
     assert delivery.find_orphans(scan_catalog(spark, str(tmp_path / "csv")), clips).isEmpty()
 
 
-def test_an_interrupted_export_is_finished_without_touching_whole_files(spark, tmp_path, monkeypatch):
+def test_an_interrupted_export_is_finished_without_touching_whole_files(
+    spark, tmp_path, monkeypatch
+):
     listing = [listed(f"{ROSTER}/t_{start}.mp4") for start in (0, 1, 2, 3, 50)]
-    listing += [listed("/delivery/can/30hz/t_0.csv", size=9), listed("/delivery/can/30hz/t_1.csv", size=0)]
+    listing += [
+        listed("/delivery/can/30hz/t_0.csv", size=9), listed("/delivery/can/30hz/t_1.csv", size=0)
+    ]
     lines = [("t", line, 1.7e15 + line, 30.5, None, 0.0, 1, 0) for line in range(1, 6)]
     data_dir, out = write_study(tmp_path, file_listing=listing, telemetry=lines), tmp_path / "out"
 

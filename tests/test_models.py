@@ -18,13 +18,17 @@ from tests.support import LABELS, connect, rows_of, table
 
 
 def query(data_dir, sql, *names):
-    return connect(data_dir).sql(sql.format(*(f"({definition(name)})" for name in names))).fetchall()
+    return (
+        connect(data_dir).sql(sql.format(*(f"({definition(name)})" for name in names))).fetchall()
+    )
 
 
 @pytest.mark.parametrize("study_name", ["odd_study", "large_study"])
 def test_quantiles_keep_their_rank_error(request, spark, study_name):
     data_dir = request.getfixturevalue(study_name)
-    frames = connect(data_dir).sql(definition("trip_frames")).select("automation_level", *study.SIGNALS)
+    frames = (
+        connect(data_dir).sql(definition("trip_frames")).select("automation_level", *study.SIGNALS)
+    )
     by_level = dict(list(frames.df().groupby("automation_level")))
     estimates = driving.approx_signal_quantiles(spark, data_dir).collect()
     assert len({row[:3] for row in estimates}) == len(estimates) == 3 * 3 * 7
@@ -41,7 +45,8 @@ def test_reach_is_within_five_percent(request, spark, study_name):
     data_dir = request.getfixturevalue(study_name)
     exact = query(
         data_dir,
-        """SELECT label, count(*), count(DISTINCT clip), count(DISTINCT (split_part(clip, '_', 1), frame))
+        """SELECT label, count(*), count(DISTINCT clip),
+            count(DISTINCT (split_part(clip, '_', 1), frame))
         FROM (SELECT *, regexp_extract(file, '([0-9]+_[0-9]+)_glance', 1) AS clip FROM coded_labels)
         WHERE clip <> '' AND frame IS NOT NULL AND label IS NOT NULL GROUP BY ROLLUP (label)""",
     )
@@ -92,7 +97,9 @@ def test_consensus_matches_frame_by_frame_iteration(spark, odd_study):
     assert Counter(row[:2] for row in found) == Counter(list(votes))
     for file, frame, *answer in found:
         chances = belief[file, frame]
-        assert answer == [len(votes[file, frame]), classes[chances.argmax()], pytest.approx(chances.max())]
+        assert answer == [
+            len(votes[file, frame]), classes[chances.argmax()], pytest.approx(chances.max())
+        ]
 
 
 def clustered(points):
@@ -122,7 +129,11 @@ def test_equal_profiles_share_a_cluster():
 def test_epochs_lie_nearest_to_their_own_clusters_mean(spark, large_study, tmp_path):
     shares = ", ".join(f"avg(CAST(label = '{name}' AS INTEGER))" for name in study.GLANCE_LABELS)
     profiles = dict(
-        query(large_study, f"SELECT file, [{shares}] FROM coded_labels WHERE label IN {study.GLANCE_LABELS} GROUP BY 1")
+        query(
+            large_study,
+            f"SELECT file, [{shares}] FROM coded_labels "
+            f"WHERE label IN {study.GLANCE_LABELS} GROUP BY file",
+        )
     )
     found = glances.cluster_epochs_by_glance(spark, large_study, str(tmp_path)).collect()
     assert sorted(row.file for row in found) == sorted(profiles)
@@ -130,7 +141,9 @@ def test_epochs_lie_nearest_to_their_own_clusters_mean(spark, large_study, tmp_p
     members = np.array([row.cluster_id for row in found])
     means = np.array([points[members == cluster].mean(axis=0) for cluster in range(4)])
     distances = np.linalg.norm(points[:, None] - means, axis=2)
-    assert [row.distance for row in found] == pytest.approx(distances[np.arange(len(found)), members])
+    assert [row.distance for row in found] == pytest.approx(
+        distances[np.arange(len(found)), members]
+    )
     assert (distances.argmin(axis=1) == members).mean() >= 0.98
     written = spark.read.parquet(str(tmp_path / "mean_profiles")).orderBy("cluster_id")
     assert np.allclose(written.select(*study.GLANCE_LABELS).collect(), means)
@@ -141,7 +154,8 @@ def test_the_odds_ratios_solve_the_likelihood_equations(request, spark, study_na
     data_dir = request.getfixturevalue(study_name)
     rows = query(
         data_dir,
-        f"""SELECT label <> 'road', 1, automation_level = 'L1', automation_level = 'L2', vehicle_speed_mph / 10
+        f"""SELECT label <> 'road', 1, automation_level = 'L1', automation_level = 'L2',
+            vehicle_speed_mph / 10
         FROM {{}} JOIN {{}} USING (file, frame)
         WHERE source = 'mediation' AND label IN {study.GLANCE_LABELS}
           AND automation_level IS NOT NULL AND vehicle_speed_mph BETWEEN 0 AND 200""",
@@ -176,7 +190,9 @@ def test_odds_are_null_without_a_finite_fit(outcomes):
 
 
 def test_dispute_risk_ranks_held_out_frames(spark, large_study, tmp_path):
-    scored = agreement.predict_disputed_frames(spark, large_study, str(tmp_path)).toArrow().to_pandas()
+    scored = (
+        agreement.predict_disputed_frames(spark, large_study, str(tmp_path)).toArrow().to_pandas()
+    )
     ((frames, disputed),) = query(
         large_study, "SELECT count(*), count_if(old_label <> new_label) FROM {}", "paired_frames"
     )
@@ -185,10 +201,18 @@ def test_dispute_risk_ranks_held_out_frames(spark, large_study, tmp_path):
     auc = (scored.risk.rank()[scored.disputed].mean() - (disputed + 1) / 2) / (frames - disputed)
     assert auc >= 0.72
     assert set(rows_of(spark.read.parquet(str(tmp_path / "evaluation")), "frames")) == {(frames,)}
-    assert spark.read.parquet(str(tmp_path / "evaluation")).first().held_out_auc == pytest.approx(auc)
+    assert (
+        spark.read.parquet(str(tmp_path / "evaluation")).first().held_out_auc == pytest.approx(auc)
+    )
 
-    unseen = table(LABELS, [("e", frame, "road" if frame < 200 else "down") for frame in range(240)])
-    risk = dict(rows_of(disputes.score_dispute_risk(str(tmp_path / "model"), unseen), "frame", "risk").keys())
+    unseen = table(
+        LABELS, [("e", frame, "road" if frame < 200 else "down") for frame in range(240)]
+    )
+    risk = dict(
+        rows_of(
+            disputes.score_dispute_risk(str(tmp_path / "model"), unseen), "frame", "risk"
+        ).keys()
+    )
     assert len(risk) == 240 and risk[200] > 2 * risk[100]
 
 
@@ -197,17 +221,25 @@ def test_risk_does_not_depend_on_the_second_pass_of_its_own_fold(spark, odd_stud
     own_fold = disputes.fit_dispute_risk(old, new)[0].where("fold = 0")
     before = rows_of(own_fold, "file", "frame", "risk")
     in_fold = F.regexp_replace("file", "_glance(.*)", "$1").isin({row[0] for row in before})
-    altered = new.withColumn("label", F.when(in_fold, F.concat("label", F.lit("!"))).otherwise(F.col("label")))
+    altered = new.withColumn(
+        "label", F.when(in_fold, F.concat("label", F.lit("!"))).otherwise(F.col("label"))
+    )
     after = disputes.fit_dispute_risk(old, altered)[0].where("fold = 0")
     assert before and rows_of(after.where("disputed"), "file", "frame", "risk") == before
 
 
 def test_the_level_is_inferred_well_above_chance(spark, large_study, tmp_path):
     scored = driving.infer_automation_level(spark, large_study, str(tmp_path))
-    counts = scored.groupBy("trip_label_share", "fold", "coded_level", "predicted_level").count().toPandas()
+    counts = (
+        scored.groupBy("trip_label_share", "fold", "coded_level", "predicted_level")
+        .count()
+        .toPandas()
+    )
     assert counts["count"].sum() == read_table(spark, large_study, "telemetry").count()
     assert set(counts.predicted_level) == set(study.AUTOMATION_LEVELS)
-    assert counts.groupby("trip_label_share").fold.nunique().max() == 1 and counts.fold.nunique() == 2
+    assert (
+        counts.groupby("trip_label_share").fold.nunique().max() == 1 and counts.fold.nunique() == 2
+    )
 
     coded = counts.dropna()
     frames = coded["count"].sum()
@@ -217,7 +249,9 @@ def test_the_level_is_inferred_well_above_chance(spark, large_study, tmp_path):
     report = spark.read.parquet(str(tmp_path / "evaluation")).first()
     assert tuple(report) == pytest.approx((frames, accuracy, majority))
 
-    unseen = table("telemetry", [("t", 1, None, 12.0, 40.0, 0.2), ("t", 2, None, 70.0, 0.1, 0.0), ("t", 3)])
+    unseen = table(
+        "telemetry", [("t", 1, None, 12.0, 40.0, 0.2), ("t", 2, None, 70.0, 0.1, 0.0), ("t", 3)]
+    )
     levels = automation.score_levels(str(tmp_path / "model"), unseen).orderBy("frame").collect()
     assert [row.predicted_level for row in levels[:2]] == ["L0", "L2"]
     assert levels[2].predicted_level in study.AUTOMATION_LEVELS

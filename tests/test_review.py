@@ -39,7 +39,9 @@ def worked_example(tmp_path_factory):
     }
     return write_study(
         tmp_path_factory.mktemp("example"),
-        telemetry_clips=[(file, line + 1, 1.0) for file in CLIP_LINES for line in range(CLIP_LINES[file])],
+        telemetry_clips=[
+            (file, line + 1, 1.0) for file in CLIP_LINES for line in range(CLIP_LINES[file])
+        ],
         decisions=[(*row[:4], VERDICTS[row[1]], at(1)) for row in FRAMES if row[1] in VERDICTS],
         **label_sets,
     )
@@ -100,7 +102,9 @@ def test_the_stored_alignment_gives_the_same_queue(spark, odd_study, tmp_path):
 
 def test_copies_of_one_frame_are_counted_without_being_combined(spark):
     copies = spark.range(200_000).select(
-        F.lit("e_0").alias("file"), F.lit(0).cast("bigint").alias("frame"), F.lit("road").alias("label")
+        F.lit("e_0").alias("file"),
+        F.lit(0).cast("bigint").alias("frame"),
+        F.lit("road").alias("label"),
     )
     clips = number_clip_frames(table("telemetry_clips", [("e_0", 1, 1.0)]))
     status = reconcile.alignment_status(reconcile.align_spans(clips, copies, copies, copies))
@@ -111,7 +115,9 @@ def test_an_exported_queue_reads_back_as_a_sheet(spark, worked_example, tmp_path
     queue = review.export_disagreement_queue(spark, worked_example, str(tmp_path))
     columns = {name: kind for name, kind in csv_files.REVIEW_SHEET.items() if name in queue.columns}
     lines = csv_files.read_lines(spark, str(tmp_path / "queue"))
-    assert rows_of(csv_files.parse_lines(lines, columns, by_name=True), *columns) == rows_of(queue, *columns)
+    assert rows_of(csv_files.parse_lines(lines, columns, by_name=True), *columns) == rows_of(
+        queue, *columns
+    )
 
 
 def stored_decisions(spark, folder):

@@ -13,7 +13,9 @@ from tests.support import LABELS, connect, files_in, listed, rows_of, table, wri
 
 
 def test_media_are_counted_exactly_and_paths_without_case():
-    paths = ["/CT6/1_1.mp4", "/CT6/1_2.mp4", "/cadillac/1_b2.mp4", "/cadillac_ttc_baselines/1_2.mp4"]
+    paths = [
+        "/CT6/1_1.mp4", "/CT6/1_2.mp4", "/cadillac/1_b2.mp4", "/cadillac_ttc_baselines/1_2.mp4"
+    ]
     paths += [f"/ct6/{copy}/1_3.mp4" for copy in "abc"] + ["/other/1_4.mp4"]
     videos = table("file_listing", map(listed, paths))
     epochs = table("clip_id string", [("1_1",), ("1_2",), ("1_3",), ("1_4",), (None,)])
@@ -22,7 +24,9 @@ def test_media_are_counted_exactly_and_paths_without_case():
 
 
 def test_one_rejecting_frame_drops_an_epoch():
-    labels = [("bad", 1, "road"), ("bad", 2, "Eyes Closed"), ("null", 1, None), ("odd", 1, "not_codable")]
+    labels = [
+        ("bad", 1, "road"), ("bad", 2, "Eyes Closed"), ("null", 1, None), ("odd", 1, "not_codable")
+    ]
     epochs = table("file string", zip(["bad", "null", "odd", "no rows"]))
     kept = sampling.drop_flagged_epochs(epochs, table(LABELS, labels))
     assert set(rows_of(kept)) == {("null",), ("odd",), ("no rows",)}
@@ -30,13 +34,17 @@ def test_one_rejecting_frame_drops_an_epoch():
 
 def test_trips_that_share_a_label_do_not_multiply_rows():
     trips = table("trips", [(2, "x", 20), (1, "x", 10)])
-    rows = attach_trips(table("trip_label_share string", [("x",), ("y",)]), trips, "trip_label_share")
+    rows = attach_trips(
+        table("trip_label_share string", [("x",), ("y",)]), trips, "trip_label_share"
+    )
     assert rows_of(rows) == Counter([("x", 1, 10), ("y", None, None)])
 
 
 def test_a_group_gives_its_quota_or_nothing_however_it_is_partitioned():
     sizes = {1: 11, 2: 12, 3: 40, None: 13}
-    pool = table("subject int, key string", [(s, f"{s}-{i}") for s in sizes for i in range(sizes[s])])
+    pool = table(
+        "subject int, key string", [(s, f"{s}-{i}") for s in sizes for i in range(sizes[s])]
+    )
     sample = rows_of(sampling.sample_per_group(pool, "subject", "key"))
     assert Counter((row[0], row[3]) for row in sample) == {(2, 12): 12, (3, 40): 12, (None, 13): 12}
     assert rows_of(sampling.sample_per_group(pool.repartition(5), "subject", "key")) == sample
@@ -44,8 +52,12 @@ def test_a_group_gives_its_quota_or_nothing_however_it_is_partitioned():
 
 
 def test_every_candidate_is_equally_likely():
-    pool = [(group, f"/coded/{group}_{place}.csv", place) for group in range(2000) for place in range(8)]
-    drawn = sampling.sample_per_group(table("group int, key string, place int", pool), "group", "key", 2)
+    pool = [
+        (group, f"/coded/{group}_{place}.csv", place) for group in range(2000) for place in range(8)
+    ]
+    drawn = sampling.sample_per_group(
+        table("group int, key string, place int", pool), "group", "key", 2
+    )
     assert all(abs(times - 500) < 80 for times in rows_of(drawn, "place").values())
 
 
@@ -54,7 +66,9 @@ def test_the_sample_comes_from_the_eligible_files(request, spark, tmp_path, stud
     data_dir = request.getfixturevalue(study)
     eligible = connect(data_dir).sql(definition("screen_coded_epochs")).filter("eligible")
     pools = defaultdict(set)
-    for subject, *file in eligible.select("subject_id, in_path, clip_id, trip_label_share").fetchall():
+    for subject, *file in eligible.select(
+        "subject_id, in_path, clip_id, trip_label_share"
+    ).fetchall():
         pools[subject].add(tuple(file))
 
     sample = rows_of(selection.select_epoch_sample(spark, data_dir, str(tmp_path), quota=quota))
@@ -81,7 +95,9 @@ def test_folders_and_rejecting_labels_are_parameters(spark, tmp_path):
         coded_labels=[("v_1_0_glance", 0, "asleep"), ("v_1_5_glance", 5, "Eyes Closed")],
     )
     folders = Folders(coded_labels="/elsewhere")
-    sample = selection.select_epoch_sample(spark, data_dir, folders=folders, reject=["asleep"], quota=1)
+    sample = selection.select_epoch_sample(
+        spark, data_dir, folders=folders, reject=["asleep"], quota=1
+    )
     assert set(rows_of(sample, "clip_id", "pool_size")) == {("1_5", 1)}
 
 
@@ -102,7 +118,9 @@ def test_topping_up_fills_open_slots_once(spark, tmp_path):
     assert (third, fourth) == ("2_1", None)
 
     roster = BatchTable(spark, str(out / "roster"), "file string").read()
-    assert rows_of(roster) == Counter(zip(delivered + [f"v_{clip}" for clip in (first, second, third)]))
+    assert rows_of(roster) == Counter(
+        zip(delivered + [f"v_{clip}" for clip in (first, second, third)])
+    )
     before = files_in(out)
     again = selection.top_up_roster(spark, data_dir, str(out), quota=3, seed=7)
     assert set(rows_of(again, "subject_id", "filled")) == {(20, False)}
@@ -112,14 +130,25 @@ def test_topping_up_fills_open_slots_once(spark, tmp_path):
 def test_one_chain_of_overlaps_through_many_blocks():
     steps = random.Random(3).choices([1, 70, 299, 300, 599], k=3000)
     starts = [sum(steps[:place]) for place in range(len(steps))]
-    epochs = table("trip_label_share string, start_frame bigint", [("t", start) for start in starts])
+    epochs = table(
+        "trip_label_share string, start_frame bigint", [("t", start) for start in starts]
+    )
 
     kept, expected = starts[0], {}
     for start in starts:
         kept = expected[start] = start if start >= kept + 600 else kept
-    assert dict(rows_of(overlaps.thin_overlaps(epochs), "start_frame", "kept_start").keys()) == expected
+    assert dict(
+        rows_of(overlaps.thin_overlaps(epochs), "start_frame", "kept_start").keys()
+    ) == expected
 
     assert rows_of(overlaps.describe_overlaps(epochs)) == Counter(
-        ("t", start, sum(abs(start - other) < 600 for other in starts) - 1, 0, starts[-1] + 599, 3000)
+        (
+            "t",
+            start,
+            sum(abs(start - other) < 600 for other in starts) - 1,
+            0,
+            starts[-1] + 599,
+            3000,
+        )
         for start in starts
     )

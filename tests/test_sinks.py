@@ -31,7 +31,9 @@ def test_each_epoch_gets_one_ordered_file(tmp_path, configure):
     out = tmp_path / "out"
     write_epochs(table(LABELS, rows).repartition(4), str(out), "file", ["frame"], suffix="_x")
     expected = [["frame"], *([str(frame)] for frame in range(-2, 30)), ["NA"]]
-    assert {path.name: read_csv(path) for path in out.iterdir()} == {"a_x.csv": expected, "b_x.csv": expected}
+    assert {path.name: read_csv(path) for path in out.iterdir()} == {
+        "a_x.csv": expected, "b_x.csv": expected
+    }
     with pytest.raises(FileExistsError):
         write_epochs(table(LABELS, rows), str(out), "file", ["frame"])
 

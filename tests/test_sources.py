@@ -27,7 +27,14 @@ def inbox_study(folder, files, minute=0):
 
 
 def test_a_listing_leaves_out_empty_and_hidden_files(spark, tmp_path):
-    files = {"a.b.mp4": "é", "empty.mp4": "", "_x.mp4": "1", "n.txt": "1", "k=1 +%/c.mp4": "1", ".d/e.mp4": "1"}
+    files = {
+        "a.b.mp4": "é",
+        "empty.mp4": "",
+        "_x.mp4": "1",
+        "n.txt": "1",
+        "k=1 +%/c.mp4": "1",
+        ".d/e.mp4": "1",
+    }
     root = lay_out(tmp_path / "my videos", files)
     flat = scan_catalog(spark, root, "mp4$")
     assert set(rows_of(flat, "in_path", "file", "size_bytes")) == {(f"{root}/a.b.mp4", "a.b", 2)}
@@ -37,7 +44,9 @@ def test_a_listing_leaves_out_empty_and_hidden_files(spark, tmp_path):
 
 def test_frames_follow_line_order_over_many_splits(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "16384")
-    lines = ["\r\n" * 20_000, "note,n\r\n", *(f"x,{n}\r\n" + "\n" * (n % 7 == 0) for n in range(30_000))]
+    lines = [
+        "\r\n" * 20_000, "note,n\r\n", *(f"x,{n}\r\n" + "\n" * (n % 7 == 0) for n in range(30_000))
+    ]
     root = lay_out(tmp_path, {"long.csv": "".join(lines), "swapped.csv": "n,note\n0,x\n1,x"})
     rows = csv_files.read_frames(spark, root, {"n": "bigint"}, "position", by_name=True)
     in_place = rows.groupBy("file").agg(F.count("*"), F.count_if(F.col("n") == F.col("frame")))
@@ -56,13 +65,19 @@ def test_cells_are_unquoted_trimmed_and_typed(spark, tmp_path):
     }
     root = lay_out(tmp_path, {"e_1_glance.csv": "\ufeffframe,label\n" + "\n".join(expected)})
     rows = csv_files.read_frames(spark, root, csv_files.LABEL_FILE, "column", "_glance")
-    found = rows.where(F.col("file") == "e_1").orderBy("line_no").select("frame", "label", "unparsable")
+    found = (
+        rows.where(F.col("file") == "e_1").orderBy("line_no").select("frame", "label", "unparsable")
+    )
     assert list(map(tuple, found.collect())) == list(expected.values())
 
 
 def test_all_export_layouts_give_the_same_frames(spark, tmp_path):
-    spans = [{"label": "road", "span_start": start, "span_end": end} for start, end in ((0, 2), (3, 4))]
-    item = {"name": "v.mp4", "source_info": {"dataset": {"name": "d"}}, "slots": [{"frame_count": 5}]}
+    spans = [
+        {"label": "road", "span_start": start, "span_end": end} for start, end in ((0, 2), (3, 4))
+    ]
+    item = {
+        "name": "v.mp4", "source_info": {"dataset": {"name": "d"}}, "slots": [{"frame_count": 5}]
+    }
     layouts = {
         "1_b10.json": {"dataset": "d", "filename": "v.mp4", "spans": spans},
         "2_10.json": {
@@ -72,10 +87,16 @@ def test_all_export_layouts_give_the_same_frames(spark, tmp_path):
         },
         "3_10.json": {"item": item, "annotations": [{"name": "road", "ranges": [[0, 2], [3, 4]]}]},
     }
-    root = lay_out(tmp_path, {name: json.dumps(doc) for name, doc in layouts.items()} | {"4_10.json": "{"})
-    frames = rows_of(exports.read_annotation_frames(spark, root), "dataset", "filename", "frame", "label")
+    root = lay_out(
+        tmp_path, {name: json.dumps(doc) for name, doc in layouts.items()} | {"4_10.json": "{"}
+    )
+    frames = rows_of(
+        exports.read_annotation_frames(spark, root), "dataset", "filename", "frame", "label"
+    )
     assert frames == {("d", "v.mp4", frame, "road"): 3 for frame in (10, 11, 13)}
-    assert exports.read_annotation_frames(spark, root, table("clip_id string", [("1_10",)])).count() == 3
+    assert exports.read_annotation_frames(
+        spark, root, table("clip_id string", [("1_10",)])
+    ).count() == 3
 
     sized = exports.parse_tool_exports(exports.read_texts(spark, root)).dropna(subset="frame_count")
     gaps = complete_frames(sized).where("NOT labelled")
@@ -87,10 +108,16 @@ def test_every_frame_of_a_valid_export_is_labelled_or_reported(spark, small_stud
     connection = connect(small_study)
     valid = connection.sql(definition("ingest_annotation_json")).filter("status = 'ok'")
     expected = Counter()
-    for path, text in valid.join(connection.view("inbox_files"), "in_path").select("in_path, raw_text").fetchall():
+    for path, text in valid.join(connection.view("inbox_files"), "in_path").select(
+        "in_path, raw_text"
+    ).fetchall():
         start = int(path.removesuffix(".json").rpartition("_")[2].lstrip("b"))
         spans = [span for span in json.loads(text)["spans"] if span["label"] is not None]
-        labelled = [(n, span["label"]) for span in spans for n in range(span["span_start"], span["span_end"])]
+        labelled = [
+            (n, span["label"])
+            for span in spans
+            for n in range(span["span_start"], span["span_end"])
+        ]
         gaps = [(n, None) for n in set(range(600)) - dict(labelled).keys()]
         expected.update((path, start + n, label) for n, label in labelled + gaps)
     assert expected and rows_of(frames, "in_path", "frame", "label") == expected
@@ -134,13 +161,19 @@ def test_faults_of_other_uploads_are_reported(spark, tmp_path):
 
 def test_only_a_later_upload_replaces_an_epoch_and_it_does_so_whole(spark, tmp_path):
     loads = {
-        5: {"labels/a_glance.csv": "f,l\n1,x\n2,x", "labels/b.csv": "f,l\n?,x", "labels/c.csv": "f,l\n1,x"},
+        5: {
+            "labels/a_glance.csv": "f,l\n1,x\n2,x",
+            "labels/b.csv": "f,l\n?,x",
+            "labels/c.csv": "f,l\n1,x",
+        },
         9: {"labels/a.csv": "f,l\n3,y", "labels/again/c.csv": "f,l"},
         7: {"labels/late/a.csv": "f,l\n4,z", "labels/late/c.csv": "f,l\n4,z"},
     }
     out = tmp_path / "out"
     for minute, files in loads.items():
-        labels = ingest.ingest_label_csv(spark, inbox_study(tmp_path / str(minute), files, minute), str(out))
+        labels = ingest.ingest_label_csv(
+            spark, inbox_study(tmp_path / str(minute), files, minute), str(out)
+        )
     assert rows_of(labels, "file", "frame", "label") == Counter([("a", 3, "y"), ("b", None, "x")])
     report = KeyedTable(spark, str(out / "frameless_lines"), LABELS, ["file"]).read()
     assert rows_of(report) == {("b", None, "x"): 1}

@@ -15,7 +15,9 @@ SPANS = "file string, first_frame bigint, last_frame bigint, label string"
 
 stretches = st.lists(
     st.builds(
-        lambda file, border, offset, length, label: (file, border + offset, border + offset + length, label),
+        lambda file, border, offset, length, label: (
+            file, border + offset, border + offset + length, label
+        ),
         st.sampled_from("ab"),
         st.sampled_from([-BLOCK, 0, BLOCK]),
         st.integers(-70, 70),
@@ -28,7 +30,9 @@ stretches = st.lists(
 
 
 def frames_of(stretches):
-    return [(file, at, label) for file, first, last, label in stretches for at in range(first, last + 1)]
+    return [
+        (file, at, label) for file, first, last, label in stretches for at in range(first, last + 1)
+    ]
 
 
 def smallest_labels(frames):
@@ -41,7 +45,9 @@ def smallest_labels(frames):
 @given(stretches, stretches)
 @example([("a", -(2**63), -(2**63) + 1, "x")], [("a", 2**63 - 2, 2**63 - 1, "y")])
 def test_packing_keeps_the_smallest_label_of_each_source(one, other):
-    packed = spans.pack_frames(["file"], one=table(LABELS, frames_of(one)), other=table(SPANS, other))
+    packed = spans.pack_frames(
+        ["file"], one=table(LABELS, frames_of(one)), other=table(SPANS, other)
+    )
     ones, others = smallest_labels(frames_of(one)), smallest_labels(frames_of(other))
     expected = Counter((*key, ones.get(key), others.get(key)) for key in ones | others)
     assert rows_of(spans.to_frames(packed), "file", "frame", "one", "other") == expected
@@ -61,7 +67,10 @@ def test_runs_are_maximal_and_know_their_neighbours(stretches):
     labelled = [stretch for stretch in stretches if stretch[-1] is not None]
     labels = smallest_labels(frames_of(labelled))
     expected = Counter()
-    ordered = [(file, frame - place, labels[file, frame], frame) for place, (file, frame) in enumerate(sorted(labels))]
+    ordered = [
+        (file, frame - place, labels[file, frame], frame)
+        for place, (file, frame) in enumerate(sorted(labels))
+    ]
     for (file, _, label), run in groupby(ordered, key=lambda row: row[:3]):
         frames = [row[3] for row in run]
         around = labels.get((file, frames[0] - 1)), labels.get((file, frames[-1] + 1))
@@ -82,12 +91,21 @@ def test_one_long_span_is_expanded_by_many_tasks(spark):
 def test_running_sum_carries_over_blocks_and_includes_ties():
     rows = [("a", 0, 1, 10), ("a", 0, 1, 5), ("a", 0, 2, 1), ("a", 7, 0, 2), ("b", 7, 3, 4)]
     summed = groups.running_sum(
-        table("key string, block int, place int, n bigint", rows), "total", F.col("n"), ["key"], "block", "place"
+        table("key string, block int, place int, n bigint", rows),
+        "total",
+        F.col("n"),
+        ["key"],
+        "block",
+        "place",
     )
     assert dict(rows_of(summed, "n", "total").keys()) == {10: 15, 5: 15, 1: 16, 2: 18, 4: 4}
 
 
 def test_a_row_with_very_many_copies_is_expanded_whole():
-    expanded = groups.expand_copies(table("key string, copies bigint", [("a", 2), ("b", 100_001)]), "n")
-    summary = expanded.groupBy("key").agg(F.count("*"), F.count_distinct("n"), F.min("n"), F.max("n"))
+    expanded = groups.expand_copies(
+        table("key string, copies bigint", [("a", 2), ("b", 100_001)]), "n"
+    )
+    summary = expanded.groupBy("key").agg(
+        F.count("*"), F.count_distinct("n"), F.min("n"), F.max("n")
+    )
     assert set(rows_of(summary)) == {("a", 2, 2, 0, 1), ("b", 100_001, 100_001, 0, 100_000)}
