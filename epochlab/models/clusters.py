@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from epochlab import storage, study
 
 _SAMPLE_SIZE = 2048
-_RESTARTS = 12
 _MAX_ITERATIONS = 100
 
 # The clustering is final once no more than this share of the epochs would change cluster.
@@ -55,8 +54,10 @@ def _starting_centers(points: np.ndarray, weights: np.ndarray, k: int, seed: int
     def squared_distances(centers: np.ndarray) -> np.ndarray:
         return ((points[:, None] - centers[None]) ** 2).sum(axis=2)
 
+    # Few points have the most local optima, and are the cheapest to try again.
+    restarts = 12 * _SAMPLE_SIZE // max(len(points), _SAMPLE_SIZE // 16)
     best_cost, best = np.inf, None
-    for _ in range(_RESTARTS):
+    for _ in range(restarts):
         centers = points[[random.choice(len(points), p=weights / weights.sum())]]
         while len(centers) < k:
             pull = weights * squared_distances(centers).min(axis=1)

@@ -25,11 +25,11 @@ def covers_frames(span: Column) -> Column:
 
 
 def frame_total(spans: Column | str) -> Column:
-    """How many frames a list of spans expands to."""
+    """How many frames a list of spans expands to; null if that is beyond 64 bits."""
     return F.aggregate(
         F.filter(spans, covers_frames),
         F.lit(0).cast("bigint"),
-        lambda total, span: total + (span["span_end"] - span["span_start"]),
+        lambda total, span: F.try_add(total, F.try_subtract(span["span_end"], span["span_start"])),
     )
 
 
@@ -209,11 +209,6 @@ def glance_spans(docs: DataFrame, trips: DataFrame) -> DataFrame:
     return frames_for_type(storage.materialize(chosen), spans)
 
 
-def glance_frames(docs: DataFrame, trips: DataFrame) -> DataFrame:
-    """``glance_spans`` as ``(clip_id, file, frame, label)``."""
-    return to_frames(glance_spans(docs, trips)).select("clip_id", "file", "frame", "label")
-
-
 def latest_exports(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The export of each key that was made last; the greatest path settles a tie."""
     return first_per_group(docs, keys, [F.desc("exported_at"), F.desc("in_path")])

@@ -18,6 +18,24 @@ GAP_US_PER_LINE = 50_000
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def unmatched_files(listed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Each ``source``'s files that are listed but have no rows, or have rows but are not listed."""
+    keys = ["source", "file"]
+    size, rows = F.col("size_bytes"), F.col("n_rows")
+    return (
+        listed.groupBy(keys)
+        .agg(F.max(size).alias("size_bytes"))
+        .join(loaded.groupBy(keys).agg(F.count("*").alias("n_rows")), keys, "full")
+        .where(size.isNull() | rows.isNull())
+        .select(
+            *keys,
+            F.when(size.isNull(), "not_listed").otherwise("not_loaded").alias("finding"),
+            size,
+            F.coalesce(rows, F.lit(0)).alias("n_rows"),
+        )
+    )
+
+
 def missing_ranges(
     clips: DataFrame, label_sets: dict[str, DataFrame], length: int = study.EPOCH_FRAMES
 ) -> DataFrame:

@@ -20,6 +20,11 @@ def span_length() -> Column:
     return F.expr("last_frame - first_frame + 1")
 
 
+def rows_in_span() -> Column:
+    """How many rows ``to_frames`` makes of the span."""
+    return F.coalesce(span_length(), F.lit(1))
+
+
 def frames_shared_with(first: str, last: str) -> Column:
     """How many of the span's frames lie between two bounds, given as SQL; 0 if any is null."""
     shared = f"least(last_frame, {last}) - greatest(first_frame, {first}) + 1"
@@ -52,11 +57,20 @@ def cut_into_cells(spans: DataFrame) -> DataFrame:
     return _cut(_deal_out(spans), CELL_BITS, "cell")
 
 
+def expand_in_place(spans: DataFrame) -> DataFrame:
+    """``to_frames`` without a shuffle, for spans that are known to be short."""
+    frames = spans.selectExpr("*", "explode_outer(sequence(first_frame, last_frame)) AS frame")
+    return frames.drop("first_frame", "last_frame", "cell")
+
+
 def to_frames(spans: DataFrame) -> DataFrame:
-    """One row per ``frame`` of each span. A span without bounds gives one null frame."""
-    frames = F.explode_outer(F.sequence("first_frame", "last_frame"))
-    short = spans if "cell" in spans.columns else _deal_out(spans)
-    return short.withColumn("frame", frames).drop("first_frame", "last_frame", "cell")
+    """One row per ``frame`` of each span. A span without bounds gives one null frame.
+
+    Frames pass through as they are.
+    """
+    if "first_frame" not in spans.columns:
+        return spans
+    return expand_in_place(spans if "cell" in spans.columns else _deal_out(spans))
 
 
 def as_spans(rows: DataFrame) -> DataFrame:
@@ -97,7 +111,8 @@ def covering_from(source: str) -> Column:
     return F.expr(f"filter(covering, entry -> entry._source = '{source}')")
 
 
-def _as_masks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def as_masks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Labelled frames, spans or masks as masks."""
     if "frame" in rows.columns:
         rows = masks.frame_masks(rows, keys)
     elif "mask" not in rows.columns:
@@ -114,7 +129,7 @@ def pack_frames(keys: Sequence[str], **sources: DataFrame) -> DataFrame:
     a frame several times counts with its smallest label, and one that does not label it with null.
     """
     entries = stack_by_name(
-        "_source", {name: _as_masks(rows, keys) for name, rows in sources.items()}
+        "_source", {name: as_masks(rows, keys) for name, rows in sources.items()}
     )
     winners = masks.smallest_label_wins(entries.repartition(*keys, "cell"), [*keys, "_source"])
     labels = {name: F.get(covering_from(name), 0)["label"] for name in sources}

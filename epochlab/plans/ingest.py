@@ -1,6 +1,10 @@
-"""Loading uploaded files. Each job unpacks its uploads to shared storage to read them."""
+"""Loading uploaded files. Each job unpacks its uploads to shared storage to read them.
 
-from collections.abc import Callable
+What a job accepts is stored with all columns of the matching study table. Where that table has a
+time, it is the time of the upload.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +14,8 @@ from epochlab.functions import names, paths
 from epochlab.operators import annotations
 from epochlab.operators.decisions import names_a_frame
 from epochlab.operators.groups import first_per_group, stack_by_name
-from epochlab.sinks.tables import KeyedTable, buckets_for, write_table
+from epochlab.operators.telemetry import number_clip_frames, number_trip_frames
+from epochlab.sinks.tables import KeyedTable, buckets_for, write_table, write_tables
 from epochlab.sources import csv_files, exports
 from epochlab.sources.inbox import unpack_uploads
 from epochlab.sources.listing import scan_catalog
@@ -23,28 +28,21 @@ def _uploads(spark: SparkSession, data_dir: str, folder: str, extension: str) ->
     return inbox.where(paths.under(folder) & paths.has_extension(extension))
 
 
-def _read_as_files(uploads: DataFrame, read: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+def _scan_csv(uploads: DataFrame) -> csv_files.CsvFiles:
     inbox = unpack_uploads(uploads)
-    return inbox.restore_paths(read(uploads.sparkSession, inbox.root))
+    files = csv_files.scan_csv(uploads.sparkSession, inbox.root)
+    return replace(files, splits=inbox.restore_paths(files.splits))
 
 
-def _export_texts(spark: SparkSession, data_dir: str, folders: Folders) -> DataFrame:
+def _read_texts(uploads: DataFrame) -> DataFrame:
     """Spark passes over empty files, so those are added back with a null text."""
-    uploads = _uploads(spark, data_dir, f"{folders.inbox}/exports", "json")
-    return uploads.select("in_path").join(
-        _read_as_files(uploads, exports.read_texts), "in_path", "left"
-    )
+    inbox = unpack_uploads(uploads)
+    texts = inbox.restore_paths(exports.read_texts(uploads.sparkSession, inbox.root))
+    return uploads.select("in_path").join(texts, "in_path", "left")
 
 
-def _header_faults(uploads: DataFrame, lines: DataFrame, schema: dict[str, str]) -> DataFrame:
-    """``(in_path, reason)`` for the uploads, empty ones included, whose header lacks a column."""
-    missing = csv_files.missing_columns(schema)
-    reason = F.concat(F.lit("missing columns: "), F.array_join(missing, ", "))
-    return (
-        uploads.join(lines.where(F.col("line_no") == 0), "in_path", "left")
-        .where(F.array_size(missing) > 0)
-        .select("in_path", reason.alias("reason"))
-    )
+def _with_arrival(rows: DataFrame, uploads: DataFrame, name: str) -> DataFrame:
+    return rows.join(uploads.select("in_path", F.col("received_at").alias(name)), "in_path")
 
 
 def scan_file_catalog(
@@ -73,12 +71,15 @@ def ingest_trip_csv(
     """
     out_dir = storage.output_folder(spark, out_dir, "trip-logs")
     uploads = _uploads(spark, data_dir, f"{folders.inbox}/can", "csv")
-    lines = _read_as_files(uploads, csv_files.read_lines)
-    write_table(_header_faults(uploads, lines, csv_files.TRIP_LOG), f"{out_dir}/quarantine")
-    rows = csv_files.parse_frames(lines, csv_files.TRIP_LOG, "position", by_name=True).select(
-        "in_path", F.col("file").alias("trip_label_share"), "frame", *csv_files.TRIP_LOG
+    files = _scan_csv(uploads)
+    lines = files.parse(csv_files.TRIP_LOG, by_name=True).withColumnRenamed(
+        "file", "trip_label_share"
+    )
+    stored, _ = write_tables(
+        out_dir, telemetry=lines, quarantine=files.lacking(uploads, csv_files.TRIP_LOG)
     )
-    return write_table(rows, f"{out_dir}/telemetry")
+    columns = ["in_path", "trip_label_share", "frame", *csv_files.TRIP_LOG]
+    return number_trip_frames(stored).select(columns)
 
 
 def ingest_clip_csv(
@@ -90,14 +91,11 @@ def ingest_clip_csv(
     """
     out_dir = storage.output_folder(spark, out_dir, "clip-logs")
     uploads = _uploads(spark, data_dir, f"{folders.inbox}/clips", "csv")
-    lines = _read_as_files(uploads, csv_files.read_lines)
-    rows = csv_files.parse_frames(lines, csv_files.CLIP_LOG, "name").select(
-        "in_path", "line_no", "file", "frame", *csv_files.CLIP_LOG, "unparsable"
-    )
+    rows = number_clip_frames(_scan_csv(uploads).parse(csv_files.CLIP_LOG))
     clips = write_table(rows, f"{out_dir}/clips")
     faults = clips.where(F.col("unparsable") > 0).groupBy("in_path")
     write_table(faults.agg(F.sum("unparsable").alias("cells")), f"{out_dir}/unparsable_cells")
-    return clips.drop("unparsable")
+    return clips.select("in_path", "line_no", "file", "frame", *csv_files.CLIP_LOG)
 
 
 def ingest_label_csv(
@@ -122,10 +120,8 @@ def ingest_label_csv(
     latest.merge(receipts, lambda rows: first_per_group(rows, ["file"], latest_first))
 
     winners = uploads.join(latest.read_last_rewritten(), receipts.columns, "left_semi")
-    lines = _read_as_files(winners, csv_files.read_lines)
-    rows = csv_files.parse_frames(lines, csv_files.LABEL_FILE, "column", study.LABEL_SUFFIX).select(
-        "file", "in_path", "line_no", "frame", "label"
-    )
+    lines = _scan_csv(winners).parse(csv_files.LABEL_FILE, strip_suffix=study.LABEL_SUFFIX)
+    rows = lines.select("file", "in_path", "line_no", "frame", "label")
     labels = keyed_by_epoch("labels", rows)
     labels.replace(winners.select("file"), rows)
     keyed_by_epoch("frameless_lines", rows).replace_all(
@@ -139,25 +135,26 @@ def ingest_review_sheets(
 ) -> DataFrame:
     """Load the mediator's edited sheets, telling decided from undecided and invalid lines.
 
-    Writes the table ``decisions``, and the tables ``quarantine/sheets`` and ``quarantine/lines``.
+    Writes the tables ``decisions``, ``quarantined_lines`` and ``quarantined_sheets``.
     """
     out_dir = storage.output_folder(spark, out_dir, "review-sheets")
     uploads = _uploads(spark, data_dir, f"{folders.inbox}/review", "csv")
-    lines = _read_as_files(uploads, csv_files.read_lines)
-    schema = csv_files.REVIEW_SHEET
-    write_table(_header_faults(uploads, lines, schema), f"{out_dir}/quarantine/sheets")
+    files, schema = _scan_csv(uploads), csv_files.REVIEW_SHEET
     status = (
         F.when(~names_a_frame(), "invalid")
         .when(F.col("mediated_label").isNull(), "undecided")
         .otherwise("decided")
     )
-    rows = storage.materialize(
-        csv_files.parse_lines(lines, schema, by_name=True).select(
-            "in_path", "line_no", *schema, status.alias("status")
-        )
+    lines = files.parse(schema, by_name=True).select(
+        "in_path", "line_no", *schema, status.alias("status")
+    )
+    usable, invalid, _ = write_tables(
+        out_dir,
+        decisions=_with_arrival(lines.where(names_a_frame()), uploads, "saved_at"),
+        quarantined_lines=lines.where(~names_a_frame()),
+        quarantined_sheets=files.lacking(uploads, schema),
     )
-    invalid = write_table(rows.where(~names_a_frame()), f"{out_dir}/quarantine/lines")
-    return write_table(rows.where(names_a_frame()), f"{out_dir}/decisions").unionByName(invalid)
+    return usable.select(lines.columns).unionByName(invalid)
 
 
 def ingest_annotation_json(
@@ -168,10 +165,14 @@ def ingest_annotation_json(
     Writes the table ``exports``, with the spans, and the table ``quarantine``.
     """
     out_dir = storage.output_folder(spark, out_dir, "exports")
-    docs = storage.materialize(exports.parse_exports(_export_texts(spark, data_dir, folders)))
+    uploads = _uploads(spark, data_dir, f"{folders.inbox}/exports", "json")
+    docs = storage.materialize(exports.parse_exports(_read_texts(uploads)))
     valid = F.col("status") == "ok"
-    write_table(docs.where(valid).drop("status"), f"{out_dir}/exports")
-    write_table(docs.where(~valid).select("in_path", "status"), f"{out_dir}/quarantine")
+    write_tables(
+        out_dir,
+        exports=_with_arrival(docs.where(valid).drop("status"), uploads, "exported_at"),
+        quarantine=docs.where(~valid).select("in_path", "status"),
+    )
     return docs.withColumns(
         {
             "n_spans": F.array_size("spans").cast("bigint"),
@@ -184,5 +185,6 @@ def ingest_native_tool_exports(
     spark: SparkSession, data_dir: str, *, folders: Folders = FOLDERS
 ) -> DataFrame:
     """Read exports in the annotation tool's layouts into frames, unlabelled ones included."""
-    docs = exports.parse_tool_exports(_export_texts(spark, data_dir, folders))
+    uploads = _uploads(spark, data_dir, f"{folders.inbox}/exports", "json")
+    docs = exports.parse_tool_exports(_read_texts(uploads))
     return annotations.complete_frames(storage.materialize(docs).where(F.col("status") == "ok"))

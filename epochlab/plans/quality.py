@@ -3,15 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epochlab.operators import quality
+from epochlab.operators.catalog import csv_files_in
 from epochlab.operators.groups import stack_by_name
 from epochlab.operators.telemetry import number_clip_frames
 from epochlab.sources.tables import read_label_sets, read_table
+from epochlab.study import FOLDERS, Folders
 
 
 def _label_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {"coded": read_table(spark, data_dir, "coded_labels")} | read_label_sets(spark, data_dir)
 
 
+def audit_loaded_files(
+    spark: SparkSession, data_dir: str, *, folders: Folders = FOLDERS
+) -> DataFrame:
+    """Check the label and clip tables against the folders that they were loaded from.
+
+    A coded file without rows passes the label screen unseen, so it should be loaded or removed.
+    """
+    listing = read_table(spark, data_dir, "file_listing")
+    homes = {"coded": folders.coded_labels, **folders.review_sources}
+    listed = {source: csv_files_in(listing, folder) for source, folder in homes.items()}
+    loaded = _label_tables(spark, data_dir) | {
+        "can": read_table(spark, data_dir, "telemetry_clips")
+    }
+    return quality.unmatched_files(stack_by_name("source", listed), stack_by_name("source", loaded))
+
+
 def missing_frame_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the frame ranges that each source lacks in each epoch, to be cut or annotated again."""
     clips = number_clip_frames(read_table(spark, data_dir, "telemetry_clips"))

@@ -8,6 +8,7 @@ from epochlab.concurrency import run_together
 from epochlab.functions import paths
 from epochlab.operators import catalog, decisions, labels, reconcile, telemetry
 from epochlab.operators.groups import block_of, expand_copies, split_into_batches
+from epochlab.operators.spans import to_frames
 from epochlab.sinks.csv_files import write_csv_table, write_label_files
 from epochlab.sinks.tables import KeyedTable, buckets_for, write_table
 from epochlab.sources.tables import SCHEMAS, read_label_sets, read_passes, read_table, table_path
@@ -168,5 +169,19 @@ def review_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.count_verdicts(_disputes(spark, data_dir), saves)
 
 
+def repeated_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the frames whose latest decision was saved repeatedly, and which of them conflict."""
+    saves = read_table(spark, data_dir, "decisions")
+    return decisions.simultaneous_saves(reconcile.decisions_in_force(saves))
+
+
+def plan_republishing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the epochs whose published labels differ from the first pass with today's verdicts."""
+    label_sets = read_label_sets(spark, data_dir)
+    spans = labels.label_spans(old_label=label_sets["old"], published=label_sets["mediation"])
+    frames = to_frames(spans.dropna(subset="old_label"))
+    return decisions.outdated_epochs(frames, read_table(spark, data_dir, "decisions"))
+
+
 def _disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.disputed_frames(*read_passes(spark, data_dir))

@@ -5,12 +5,14 @@ Each table expects one writer at a time. Readers may come at any moment and see
 
 import math
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epochlab import storage
+from epochlab.concurrency import run_together
 from epochlab.operators.groups import join_groups
 
 DEFAULT_BUCKETS = 64
@@ -24,12 +26,23 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
+    """``write_table`` for several at once, each under its keyword."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+    return run_together(spark, *writes)
+
+
 def buckets_for(spark: SparkSession, source_path: str) -> int:
     """A number of buckets for a keyed table about as large as the data at ``source_path``."""
     wanted = math.ceil(storage.size_in_bytes(spark, source_path) / _BUCKET_BYTES)
     return min(max(wanted, 1), _MAX_BUCKETS)
 
 
+def _record_name(number: int) -> str:
+    return f"{number:010d}"
+
+
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -50,7 +63,7 @@ class BatchTable:
         self._journal = storage.Journal(spark, f"{folder}/_batches")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        name = f"{batch_id:010d}"
+        name = _record_name(batch_id)
         if self._journal.get(name) is None:
             part = storage.unique_name("batch")
             rows.select(*self._schema.names).write.parquet(f"{self._folder}/{part}")
@@ -87,10 +100,12 @@ class KeyedTable:
         self._spark, self._folder, self._schema = spark, folder, _as_struct(schema)
         self._locate = locate
         self._journal = storage.Journal(spark, f"{folder}/_versions")
-        self._empty = {"version": 0, "buckets": buckets, "batch_id": -1, "parts": {}, "fresh": []}
+        empty = {"version": 0, "buckets": buckets, "batch_id": -1, "parts": {}, "fresh": []}
+        versions = self._journal.names()
+        self._known = self._journal.get(versions[-1]) if versions else empty
 
     def exists(self) -> bool:
-        return bool(self._journal.names())
+        return self._state()["version"] > 0
 
     def read(self) -> DataFrame:
         return self._scan(self._state()["parts"].values())
@@ -132,7 +147,7 @@ class KeyedTable:
         self._commit(state, state["parts"], rows)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that the table no longer reads, for whoever looks after retention."""
+        """The folders that the table does not read. They may be removed while no job uses it."""
         live = {part.split("/")[0] for part in self._state()["parts"].values()}
         names = storage.list_names(self._spark, self._folder)
         return [
@@ -142,8 +157,10 @@ class KeyedTable:
         ]
 
     def _state(self) -> dict:
-        versions = self._journal.names()
-        return self._journal.get(versions[-1]) if versions else self._empty
+        """The latest record, found without listing a history that grows with every batch."""
+        while newer := self._journal.get(_record_name(self._known["version"] + 1)):
+            self._known = newer
+        return self._known
 
     def _scan(self, parts: Iterable[str]) -> DataFrame:
         return _scan(self._spark, self._schema, self._folder, parts)
@@ -154,10 +171,8 @@ class KeyedTable:
     def _touched(self, state: dict, changes: DataFrame) -> dict[str, str]:
         if state["buckets"] == 1 or not state["parts"]:
             return state["parts"]
-        hit = {
-            f"bucket={row.bucket}"
-            for row in changes.select(self._bucket(state)).distinct().collect()
-        }
+        buckets = changes.select(self._bucket(state)).distinct()
+        hit = {f"bucket={row.bucket}" for row in buckets.collect()}
         return {bucket: part for bucket, part in state["parts"].items() if bucket in hit}
 
     def _commit(self, state: dict, touched: dict[str, str], rows: DataFrame) -> None:
@@ -174,6 +189,6 @@ class KeyedTable:
         kept = {bucket: part for bucket, part in state["parts"].items() if bucket not in touched}
         version = state["version"] + 1
         self._journal.put(
-            f"{version:010d}",
+            _record_name(version),
             {**state, "version": version, "parts": kept | fresh, "fresh": list(fresh.values())},
         )

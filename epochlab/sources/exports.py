@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from epochlab.functions import names, paths
 from epochlab.operators.annotations import export_frames
 from epochlab.operators.groups import keep_groups
-from epochlab.sources.listing import path_below
 from epochlab.sources.tables import SPANS_TYPE
 
 SPAN_LAYOUT = f"dataset string, filename string, spans {SPANS_TYPE}"
@@ -36,7 +35,7 @@ def read_texts(spark: SparkSession, root: str, glob: str = "*.json") -> DataFram
     """``(in_path, text)`` of each non-empty file below ``root``."""
     files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
     return files.select(
-        path_below(spark, root, "_metadata.file_path").alias("in_path"),
+        paths.from_uri("_metadata.file_path").alias("in_path"),
         F.col("value").alias("text"),
     )
 

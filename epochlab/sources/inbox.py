@@ -22,7 +22,8 @@ class UnpackedInbox:
 
     def restore_paths(self, rows: DataFrame) -> DataFrame:
         """Turn the ``in_path`` of an unpacked file back into that of its upload."""
-        relative = F.substr("in_path", F.lit(len(self.root) + 1))
+        unique_folder = self.root.rpartition("/")[2]
+        relative = F.substring_index("in_path", unique_folder, -1)
         return rows.withColumn("in_path", paths.unescape(relative))
 
 

@@ -1,7 +1,10 @@
 import csv
 from collections import Counter
+from itertools import product
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from epochlab.plans import review
 from epochlab.sinks.tables import KeyedTable
 from epochlab.sources import csv_files
 from epochlab.sources.tables import SCHEMAS, read_label_sets, read_table
-from tests.support import at, rows_of, table, write_study
+from tests.support import LABELS, at, rows_of, table, write_study
 
 # Epoch, frame, and the old, new and mediation label; None where a label set has no row.
 FRAMES = [
@@ -100,6 +103,39 @@ def test_the_stored_alignment_gives_the_same_queue(spark, odd_study, tmp_path):
     assert rows_of(from_rows) == rows_of(review.export_disagreement_queue(spark, odd_study))
 
 
+label_rows = st.lists(
+    st.tuples(st.sampled_from([63, 64, 65, None]), st.sampled_from(["road", "left", None])),
+    max_size=8,
+)
+
+
+@given(label_rows, label_rows, label_rows)
+def test_repeated_frames_are_aligned_in_every_combination(old, new, mediation):
+    sources = [[(64, 1.0), (65, 2.0)], old, new, mediation]
+    expected = Counter()
+    for frame in (63, 64, 65):
+        values = [[value for key, value in source if key == frame] for source in sources]
+        if any(values):
+            expected.update(product([frame], *(found or [None] for found in values)))
+    for place, source in enumerate(sources):
+        alone = (value for frame, value in source if frame is None)
+        expected.update((None, *(v if n == place else None for n in range(4))) for v in alone)
+
+    clips = number_clip_frames(table("telemetry_clips", [("e_64", 1, 1.0), ("e_64", 2, 2.0)]))
+    label_sets = (table(LABELS, [("e_64_glance", *row) for row in rows]) for rows in sources[1:])
+    aligned = expand_copies(reconcile.align_frames(clips, *label_sets))
+    columns = ["frame", "ts_micro", "old_label", "new_label", "mediation_label"]
+    assert rows_of(aligned, *columns) == expected
+
+
+def test_one_frame_may_have_very_many_different_labels(spark):
+    remarks = spark.range(100_000).selectExpr("'e_0' AS file", "0L AS frame", "string(id) AS label")
+    clips = number_clip_frames(table("telemetry_clips", [("e_0", 1, 1.0)]))
+    single = table(LABELS, [("e_0", 0, "road")])
+    status = reconcile.alignment_status(reconcile.align_spans(clips, remarks, single, single))
+    assert set(rows_of(status)) == {("e_0", 100_000, False, True)}
+
+
 def test_copies_of_one_frame_are_counted_without_being_combined(spark):
     copies = spark.range(200_000).select(
         F.lit("e_0").alias("file"),
@@ -114,10 +150,8 @@ def test_copies_of_one_frame_are_counted_without_being_combined(spark):
 def test_an_exported_queue_reads_back_as_a_sheet(spark, worked_example, tmp_path):
     queue = review.export_disagreement_queue(spark, worked_example, str(tmp_path))
     columns = {name: kind for name, kind in csv_files.REVIEW_SHEET.items() if name in queue.columns}
-    lines = csv_files.read_lines(spark, str(tmp_path / "queue"))
-    assert rows_of(csv_files.parse_lines(lines, columns, by_name=True), *columns) == rows_of(
-        queue, *columns
-    )
+    sheet = csv_files.scan_csv(spark, str(tmp_path / "queue")).parse(columns, by_name=True)
+    assert rows_of(sheet, *columns) == rows_of(queue, *columns)
 
 
 def stored_decisions(spark, folder):

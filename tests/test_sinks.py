@@ -10,6 +10,7 @@ from epochlab import storage
 from epochlab.sinks.csv_files import write_epochs
 from epochlab.sinks.tables import BatchTable, KeyedTable
 from epochlab.sinks.text_files import escape_path
+from epochlab.sources.csv_files import read_frames
 from tests.support import LABELS, files_in, rows_of, table
 
 COUNTS = "key bigint, n bigint"
@@ -53,7 +54,7 @@ def test_names_from_the_data_stay_inside_the_folder(tmp_path):
     assert escape_path("/a/../_b/.c", reveal_hidden=False) == "/a/%2E./_b/.c"
 
 
-def test_an_oversized_epoch_is_written_in_ordered_parts(tmp_path, configure):
+def test_an_oversized_epoch_is_written_in_ordered_parts(spark, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     frames = [*range(100), *[100] * 300]
     rows = table(LABELS, [("big", frame, "x") for frame in reversed(frames)] + [("small", 1, "x")])
@@ -63,6 +64,22 @@ def test_an_oversized_epoch_is_written_in_ordered_parts(tmp_path, configure):
     assert max(map(len, parts)) < 100
     assert [path.name for path in tmp_path.glob("out/*.csv")] == ["small.csv"]
 
+    read = read_frames(spark, [str(tmp_path / "out")], {"written": "bigint"}, "position")
+    expected = [("big", *numbered) for numbered in enumerate(frames)] + [("small", 0, 1)]
+    assert sorted(rows_of(read, "file", "frame", "written").elements()) == expected
+
+
+def test_spans_are_written_as_frames_with_or_without_a_key(tmp_path):
+    schema = "file string, first_frame bigint, last_frame bigint"
+    spans = table(schema, [("a", 2, 3), ("a", 1, 2), ("b", 5, 9)])
+    write_epochs(spans, str(tmp_path / "each"), "file", ["frame"], max_file_rows=4)
+    assert (tmp_path / "each" / "a.csv").read_text() == "frame\n1\n2\n2\n3\n"
+    assert [len(read_csv(part)) for part in tmp_path.glob("each/*/file=b/*.csv")] == [6]
+
+    write_epochs(spans, str(tmp_path / "all"), None, ["file"])
+    (part,) = tmp_path.glob("all/*.csv")
+    assert part.read_text().split() == ["file", *"aaaabbbbb"]
+
 
 def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
     counts = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], buckets=4)

@@ -152,8 +152,8 @@ def test_faults_of_other_uploads_are_reported(spark, tmp_path):
     assert stored("clips/unparsable_cells") == {("/inbox/clips/e_0.csv", 3)}
     ingest.ingest_review_sheets(spark, data_dir, str(tmp_path / "sheets"))
     assert stored("sheets/decisions", "line_no", "status") == {(1, "decided")}
-    assert stored("sheets/quarantine/lines", "line_no") == {(2,)}
-    assert stored("sheets/quarantine/sheets", "in_path") == {("/inbox/review/short.csv",)}
+    assert stored("sheets/quarantined_lines", "line_no") == {(2,)}
+    assert stored("sheets/quarantined_sheets", "in_path") == {("/inbox/review/short.csv",)}
     ingest.ingest_annotation_json(spark, data_dir, str(tmp_path / "json"))
     assert stored("json/exports", "dataset", "filename") == {("d", "f")}
     assert stored("json/quarantine", "status") == {("incomplete",), ("malformed",)}
