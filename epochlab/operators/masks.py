@@ -50,7 +50,7 @@ def counted_masks(frames: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Rows without a frame are counted at place 0 of a null cell.
     """
-    counters = ", ".join(f"count_if(place = {place})" for place in range(CELL_FRAMES))
+    counters = ", ".join(f"count(if(place = {n}, 1, NULL))" for n in range(CELL_FRAMES))
     with_as_many = f"aggregate({ALL_PLACES}, 0L, (m, p) -> if(counts[p] = copies, m | 1L << p, m))"
     return (
         frames.withColumn("place", F.expr(f"coalesce({_PLACE}, 0)"))
@@ -63,6 +63,14 @@ def counted_masks(frames: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def unique_masks(frames: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``counted_masks`` at half the cost, for rows of which only those without a frame repeat."""
+    return frames.groupBy(*keys, cell_of("frame").alias("cell"), "label").agg(
+        F.expr(f"bit_or(1L << coalesce({_PLACE}, 0)) AS mask"),
+        F.expr("greatest(count_if(frame IS NULL), 1) AS copies"),
+    )
+
+
 def smallest_label_wins(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Leave each frame of a key in one mask only, null labels last. A cell keeps at most 64."""
     smaller_labels = (

@@ -84,7 +84,9 @@ def repeated_frames(label_sets: dict[str, DataFrame]) -> DataFrame:
 
     The repeats are found on the masks, so only they are ever expanded into frames.
     """
-    entries = counted_masks(stack_by_name("source", label_sets), ["source", "file"])
+    entries = stack_by_name(
+        "source", {name: counted_masks(labels, ["file"]) for name, labels in label_sets.items()}
+    )
     cell, mask = Window.partitionBy("source", "file", "cell"), F.col("mask")
     earlier = F.bit_or(mask).over(cell.orderBy(mask).rowsBetween(Window.unboundedPreceding, -1))
     return (

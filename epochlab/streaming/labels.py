@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epochlab.functions import names, paths
 from epochlab.operators import annotations, decisions
-from epochlab.operators.groups import block_of, stack_by_name
+from epochlab.operators.groups import block_of, spread, stack_by_name
 from epochlab.operators.labels import by_epoch, label_masks
 from epochlab.operators.masks import expand_masks, frame_masks
 from epochlab.operators.spans import pack_frames, to_frames
@@ -92,7 +92,7 @@ def final_labels(saves: DataFrame, first_pass: DataFrame, target: Target) -> Liv
     table = target.keyed_table("labels", _FINAL_LABELS, ["file", block_of("frame")])
     if not table.exists():
         spans = pack_frames(["file"], label=by_epoch(frame_masks(first_pass, ["file"])))
-        undecided = to_frames(spans).withColumns(
+        undecided = to_frames(spread(spans, "file", block_of("first_frame"))).withColumns(
             {"decided": F.lit(False), "base_label": F.col("label")}
         )
         table.replace_all(table.read().unionByName(undecided, allowMissingColumns=True))
