@@ -193,7 +193,9 @@ def label_reach(labels: DataFrame) -> DataFrame:
     )
 
     def estimate(sketch: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(f"{sketch}_estimate")
+        # Until a sketch has been merged with another, its estimate depends on the order of rows.
+        merged = F.hll_union(F.hll_union_agg(sketch), F.hll_union_agg(sketch))
+        return F.hll_sketch_estimate(merged).alias(f"{sketch}_estimate")
 
     return sketches.rollup("label").agg(
         F.sum("n_rows").alias("n_rows"), estimate("clips"), estimate("frames")

@@ -25,9 +25,9 @@ def coded_files(catalog: DataFrame, folders: Folders = FOLDERS) -> DataFrame:
 def source_videos(
     videos: DataFrame, include: str = study.VIDEO_INCLUDE, exclude: str = study.VIDEO_EXCLUDE
 ) -> DataFrame:
-    """``(clip_id, in_path)`` of the MP4 files whose lower-cased path passes the two patterns."""
-    path = F.lower("in_path")
-    wanted = F.col("in_path").endswith("mp4") & path.rlike(include) & ~path.rlike(exclude)
+    """``(clip_id, in_path)`` of the MP4 files whose path passes both patterns, in any case."""
+    path = F.col("in_path")
+    wanted = path.endswith("mp4") & path.rlike(f"(?i){include}") & ~path.rlike(f"(?i){exclude}")
     return videos.where(wanted).select(names.video_clip_id("file").alias("clip_id"), "in_path")
 
 
@@ -124,13 +124,12 @@ def draw_replacements(
     clips = eligible.select("subject_id", "clip_id").distinct()
     candidates = clips.join(taken, "clip_id", "left_anti")
     supply = candidates.groupBy("subject_id").agg(F.count("*").alias("candidates"))
+    drawn = _draw(candidates, "subject_id", "clip_id", quota, seed)
     open_slots = F.sequence(F.lit(1), (quota - F.col("delivered")).cast("int"))
     return (
         short.join(supply, "subject_id", "left")
         .withColumn("draw", F.explode(open_slots))
-        .join(
-            _draw(candidates, "subject_id", "clip_id", quota, seed), ["subject_id", "draw"], "left"
-        )
+        .join(drawn, ["subject_id", "draw"], "left")
         .select(
             "subject_id",
             (F.col("delivered") + F.col("draw")).cast("int").alias("slot"),
@@ -147,10 +146,9 @@ def count_selection_steps(
 ) -> DataFrame:
     """Per subject, how many coded files pass each screen and how many were delivered."""
     eligible, delivered = F.col("eligible"), F.col("on_roster").isNotNull()
+    roster = delivered_clips.withColumn("on_roster", F.lit(True))
     return (
-        join_groups(
-            screened, delivered_clips.withColumn("on_roster", F.lit(True)), ["clip_id"], "left"
-        )
+        join_groups(screened, roster, ["clip_id"], "left")
         .groupBy("subject_id")
         .agg(
             F.count("*").alias("coded"),

@@ -13,7 +13,7 @@ from epochlab import storage, study
 from epochlab.functions import names, paths
 from epochlab.operators import annotations
 from epochlab.operators.decisions import names_a_frame
-from epochlab.operators.groups import first_per_group, stack_by_name
+from epochlab.operators.groups import first_per_group, keep_groups, stack_by_name
 from epochlab.operators.telemetry import number_clip_frames, number_trip_frames
 from epochlab.sinks.tables import KeyedTable, buckets_for, write_table, write_tables
 from epochlab.sources import csv_files, exports
@@ -124,9 +124,8 @@ def ingest_label_csv(
     rows = lines.select("file", "in_path", "line_no", "frame", "label")
     labels = keyed_by_epoch("labels", rows)
     labels.replace(winners.select("file"), rows)
-    keyed_by_epoch("frameless_lines", rows).replace_all(
-        labels.read().where(F.col("frame").isNull())
-    )
+    frameless = keep_groups(labels.read_last_rewritten().where("frame IS NULL"), winners, ["file"])
+    keyed_by_epoch("frameless_lines", rows).replace(winners.select("file"), frameless)
     return labels.read().drop("line_no")
 
 

@@ -52,13 +52,13 @@ def select_epoch_sample(
     """
     out_dir = storage.output_folder(spark, out_dir, "sample")
     listing = read_table(spark, data_dir, "file_listing")
+    labels = read_table(spark, data_dir, "coded_labels")
     drawn = (
         sampling.coded_files(listing, folders)
         .transform(sampling.require_media, listing.where(paths.under(folders.clips)))
-        .transform(
-            sampling.drop_flagged_epochs, read_table(spark, data_dir, "coded_labels"), reject
-        )
+        .transform(sampling.drop_flagged_epochs, labels, reject)
         .transform(catalog.attach_trips, read_table(spark, data_dir, "trips"))
+        .transform(storage.materialize)
         .transform(sampling.sample_per_group, "subject_id", "in_path", quota, seed)
     )
     columns = ["subject_id", "draw", "pool_size", "in_path", "clip_id", "trip_label_share"]

@@ -19,30 +19,24 @@ from epochlab.study import FOLDERS, Folders
 DEFAULT_BATCHES = 3
 
 
-def _copy_in_parts(rows: DataFrame, folder: str, name: str, parts: int) -> str:
-    """The path of a copy of ``rows`` in several files, which is made only the first time."""
-    journal = storage.Journal(rows.sparkSession, folder)
-    if journal.get(name) is None:
-        copy = storage.unique_name(name)
-        rows_per_file = math.ceil(rows.count() / parts)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/{copy}")
-        journal.put(name, {"folder": copy})
-    return f"{folder}/{journal.get(name)['folder']}"
-
-
 def _as_stream(
-    spark: SparkSession, data_dir: str, table: str, out_dir: str, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, table: str, out_dir: str, batches: int
 ) -> DataFrame:
     """A table as a stream of about so many batches.
 
-    Streams read whole files, so a table with too few is first split into a copy below ``out_dir``.
+    Streams read whole files, so a table with too few is first split into a copy. Which of the two
+    is read goes on record, as a resumed stream must not change its source.
     """
-    rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
-    files = len(rows.inputFiles())
-    if files < max(batches, 2):
-        path = _copy_in_parts(rows, f"{out_dir}/arrivals", table, batches)
-        files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    return read_arrivals(spark, path, table, files_per_batch=math.ceil(files / batches))
+    journal = storage.Journal(spark, f"{out_dir}/arrivals")
+    if journal.get(table) is None:
+        rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
+        if len(rows.inputFiles()) < max(batches, 2):
+            path = f"{out_dir}/arrivals/{storage.unique_name(table)}"
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+            rows = spark.read.schema(rows.schema).parquet(path)
+        journal.put(table, {"path": path, "files": len(rows.inputFiles())})
+    source = journal.get(table)
+    return read_arrivals(spark, source["path"], table, math.ceil(source["files"] / batches))
 
 
 def _replay(

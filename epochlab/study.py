@@ -37,7 +37,7 @@ DATASET_SPELLINGS = {"steering control": "steeringcontrol"}
 AUTOMATION_LEVELS = ("L0", "L1", "L2")
 SIGNALS = ("vehicle_speed_mph", "steering_wheel_position_deg", "lateral_acceleration")
 
-# Patterns on a video's lower-cased path that put it inside or outside the study.
+# Patterns on a video's path, in any case, that put it inside or outside the study.
 VIDEO_INCLUDE = "ct6|cadillac"
 VIDEO_EXCLUDE = "cadillac_ttc_baselines"
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epochlab import study
 from epochlab.definitions import definition
 from epochlab.models import automation, bootstrap, clusters, disputes, off_road
+from epochlab.operators.glances import label_reach
 from epochlab.operators.labels import label_spans
 from epochlab.operators.telemetry import number_clip_frames
 from epochlab.plans import agreement, driving, glances
@@ -56,6 +57,12 @@ def test_reach_is_within_five_percent(request, spark, study_name):
         assert found[label] == (rows, *(pytest.approx(count, rel=0.05, abs=2) for count in counts))
 
 
+def test_reach_ignores_the_order_and_the_repeats_of_rows(spark, large_study):
+    labels = read_table(spark, large_study, "coded_labels")
+    once = label_reach(labels).drop("n_rows")
+    assert rows_of(label_reach(labels.union(labels).repartition(7)).drop("n_rows")) == rows_of(once)
+
+
 def test_the_interval_matches_all_possible_resamples():
     epochs = [(600, 590), (600, 590), (600, 300), (12, 0), (450, 440), (600, 555)]
     resamples = np.array(list(itertools.product(epochs, repeat=len(epochs)))).sum(axis=1)
