@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epochlab.functions import names
 from epochlab.operators.groups import with_costly_column
 from epochlab.operators.masks import frame_masks
-from epochlab.operators.spans import pack_frames, to_frames
+from epochlab.operators.spans import pack_frames
 
 
 def by_epoch(labels: DataFrame) -> DataFrame:
@@ -35,7 +35,6 @@ def paired_spans(old: DataFrame, new: DataFrame) -> DataFrame:
     return label_spans(old_label=old, new_label=new).dropna(subset=["old_label", "new_label"])
 
 
-def disputed_frames(old: DataFrame, new: DataFrame) -> DataFrame:
-    """``(file, frame, old_label, new_label)`` wherever both passes label a frame, differently."""
-    spans = label_spans(old_label=old, new_label=new)
-    return to_frames(spans.where(F.col("old_label") != F.col("new_label")))
+def disputed_spans(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Those of the ``paired_spans`` in which the passes differ."""
+    return paired_spans(old, new).where(F.col("old_label") != F.col("new_label"))

@@ -80,22 +80,24 @@ def as_spans(rows: DataFrame) -> DataFrame:
     return rows.withColumn("last_frame", F.col("frame")).withColumnRenamed("frame", "first_frame")
 
 
-def split_cells(entries: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
+def split_cells(
+    entries: DataFrame, keys: Sequence[str], payload: Sequence[str], keep_gaps: bool = False
+) -> DataFrame:
     """Cut each key's cells wherever one of the masks in ``entries`` begins or ends.
 
-    Returns the packed spans that some mask covers, with the ``payload`` of all masks that do in the
-    list ``covering``.
+    Returns packed spans, with the ``payload`` of all masks that cover them in the list
+    ``covering``. Spans that no mask covers are left out, unless ``keep_gaps`` is set.
     """
     cells = entries.groupBy(*keys, "cell").agg(
         F.collect_list(F.struct(*payload, "mask")).alias("entries"),
-        F.expr("bit_or(mask) AS covered"),
-        F.expr("bit_or(mask ^ (mask << 1)) AS changes"),
+        F.expr("-1L" if keep_gaps else "bit_or(mask)").alias("wanted"),
+        F.expr("bit_or(mask ^ (mask << 1)) | 1 AS changes"),
     )
     origin = f"(cell << {CELL_BITS})"
     return (
         cells.selectExpr("*", f"filter({masks.ALL_PLACES}, p -> getbit(changes, p) = 1) AS starts")
         .selectExpr("*", "posexplode_outer(starts) AS (index, start)")
-        .where("getbit(covered, start) = 1")
+        .where("getbit(wanted, start) = 1")
         .selectExpr(
             *keys,
             "cell",
@@ -136,6 +138,35 @@ def pack_frames(keys: Sequence[str], **sources: DataFrame) -> DataFrame:
     return split_cells(winners, keys, ["_source", "label"]).withColumns(labels).drop("covering")
 
 
+def overlay_frames(
+    spans: DataFrame, frames: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    """Left-join packed spans to distinct per-frame rows without expanding the spans.
+
+    Spans are cut wherever the rows' ``label`` changes, and get it as the column ``name``. A frame
+    with several rows is repeated for each. Frames may stand in for the spans, and stay frames.
+    """
+    if "frame" in spans.columns:
+        return spans.join(frames.withColumnRenamed("label", name), [*keys, "frame"], "left")
+    pieces = split_cells(masks.frame_masks(frames, keys), keys, ["label"], keep_gaps=True).select(
+        *keys,
+        "cell",
+        F.col("first_frame").alias("_first"),
+        F.col("last_frame").alias("_last"),
+        F.explode_outer("covering.label").alias(name),
+    )
+    shared = {
+        "first_frame": F.greatest("first_frame", "_first"),
+        "last_frame": F.least("last_frame", "_last"),
+    }
+    return (
+        spans.join(pieces, [*keys, "cell"], "left")
+        .where("_first IS NULL OR _first <= last_frame AND _last >= first_frame")
+        .withColumns(shared)
+        .drop("_first", "_last")
+    )
+
+
 def _merge_within_zones(
     spans: DataFrame, keys: Sequence[str], value: str, totals: Sequence[str]
 ) -> DataFrame:

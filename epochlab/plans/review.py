@@ -10,7 +10,7 @@ from epochlab.operators import catalog, decisions, labels, reconcile, telemetry
 from epochlab.operators.groups import block_of, expand_copies, split_into_batches
 from epochlab.operators.spans import to_frames
 from epochlab.sinks.csv_files import write_csv_table, write_label_files
-from epochlab.sinks.tables import KeyedTable, buckets_for, write_table
+from epochlab.sinks.tables import KeyedTable, buckets_for, write_tables
 from epochlab.sources.tables import SCHEMAS, read_label_sets, read_passes, read_table, table_path
 from epochlab.study import FOLDERS, Folders
 
@@ -34,27 +34,21 @@ def plan_renames(spark: SparkSession, data_dir: str, *, folders: Folders = FOLDE
     return catalog.plan_renames(read_table(spark, data_dir, "file_listing").where(label_files))
 
 
+def _clips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return telemetry.number_clip_frames(read_table(spark, data_dir, "telemetry_clips"))
+
+
 def _sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    clips = telemetry.number_clip_frames(read_table(spark, data_dir, "telemetry_clips"))
-    return [clips, *read_label_sets(spark, data_dir).values()]
+    return [_clips(spark, data_dir), *read_label_sets(spark, data_dir).values()]
 
 
 def _aligned_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.materialize(reconcile.align_spans(*_sources(spark, data_dir)))
 
 
-def _mediated(spark: SparkSession, data_dir: str) -> DataFrame:
+def _mediated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     in_force = reconcile.decisions_in_force(read_table(spark, data_dir, "decisions"))
-    return reconcile.apply_mediation(_aligned_spans(spark, data_dir), in_force).select(
-        "file",
-        "frame",
-        "bad_match",
-        "mediated_label",
-        "old_label_match",
-        "new_label_match",
-        "unresolved",
-        "copies",
-    )
+    return reconcile.apply_mediation(reconcile.align_spans(*_sources(spark, data_dir)), in_force)
 
 
 def align_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +64,10 @@ def compare_annotation_passes(
     Writes the tables ``aligned`` and ``status``. A sound epoch has 600 rows and both flags false.
     """
     out_dir = storage.output_folder(spark, out_dir, "comparison")
-    aligned = write_table(align_frames(spark, data_dir), f"{out_dir}/aligned")
-    return write_table(reconcile.alignment_status(aligned), f"{out_dir}/status")
+    spans = _aligned_spans(spark, data_dir)
+    frames = expand_copies(reconcile.with_readings(spans, _clips(spark, data_dir)))
+    _, status = write_tables(out_dir, aligned=frames, status=reconcile.alignment_status(spans))
+    return status
 
 
 def export_disagreement_queue(
@@ -89,12 +85,14 @@ def export_disagreement_queue(
 
 def apply_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the mediator's decisions over the aligned frames and record which pass each upheld."""
-    return expand_copies(_mediated(spark, data_dir))
+    frames = to_frames(expand_copies(storage.materialize(_mediated_spans(spark, data_dir))))
+    matches = ["old_label_match", "new_label_match"]
+    return frames.select("file", "frame", "bad_match", "mediated_label", *matches, "unresolved")
 
 
 def agreement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how often the passes disagree and how often each matches the mediated labels."""
-    return reconcile.agreement_summary(_mediated(spark, data_dir))
+    return reconcile.agreement_summary(_mediated_spans(spark, data_dir))
 
 
 def mediate_final_labels(
@@ -105,14 +103,14 @@ def mediate_final_labels(
     Writes one file per epoch in ``csv`` and, beside them, the CSV table ``agreement``.
     """
     out_dir = storage.output_folder(spark, out_dir, "final-labels")
-    mediated = storage.materialize(_mediated(spark, data_dir))
-    final = expand_copies(mediated).select("file", "frame", F.col("mediated_label").alias("label"))
+    mediated = storage.materialize(_mediated_spans(spark, data_dir))
+    final = expand_copies(mediated).withColumnRenamed("mediated_label", "label")
     run_together(
         spark,
         lambda: write_label_files(final, f"{out_dir}/csv"),
         lambda: write_csv_table(reconcile.agreement_summary(mediated), f"{out_dir}/agreement"),
     )
-    return final
+    return to_frames(final).select("file", "frame", "label")
 
 
 def _frame_table(spark: SparkSession, data_dir: str, folder: str, schema: str) -> KeyedTable:
@@ -179,9 +177,9 @@ def plan_republishing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the epochs whose published labels differ from the first pass with today's verdicts."""
     label_sets = read_label_sets(spark, data_dir)
     spans = labels.label_spans(old_label=label_sets["old"], published=label_sets["mediation"])
-    frames = to_frames(spans.dropna(subset="old_label"))
-    return decisions.outdated_epochs(frames, read_table(spark, data_dir, "decisions"))
+    saves = read_table(spark, data_dir, "decisions")
+    return decisions.outdated_epochs(spans.dropna(subset="old_label"), saves)
 
 
 def _disputes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.disputed_frames(*read_passes(spark, data_dir))
+    return labels.disputed_spans(*read_passes(spark, data_dir))

@@ -18,18 +18,14 @@ TRIPS = {trip: f"veh{trip % 3}_20240102_0930_{trip}" for trip in range(101, 107)
 SUBJECTS = {101: 1, 102: 1, 103: 2, 104: None, 105: 3}
 STARTS = [0, 1, 63, 599, 600, 970, 1199, BORDER - 700, BORDER - 599, BORDER - 1, BORDER, BORDER + 1]
 ODD_LABELS = [None, "", "Road", " road", "road ", "NA", "mirrór", "\uffff", "\U0001f440", 'a,"b"']
-ODD_NAMES = [
-    "notes", "7", "_5", "101_-30", "x_glance_101_5", "101_0900", f"101_{'9' * 19}", "ü 101_60"
-]
+ODD_NAMES = ["notes", "7", "_5", "101_-30", "x_glance_101_5", "101_0900", "101_" + "9" * 19]
+ODD_NAMES += ["ü 101_60"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, -1.0, 0.0, 200.0, 655.35]
-ODD_CELLS = [
-    "", "NA", '"NA"', '""', " 7 ", '" 8 "', "err", "12e2", "1200.0", "1.5", "-3", "1d", "0x1p3"
-]
-ODD_CELLS += ['"a,""b"""', "é\u00a0", "\t", "99999999999", "1e30", "NaN"]
-DATASETS = [
-    "glance_a", "glance_b", "b_glance", "steering control", "steeringcontrol", "Glance", None
-]
-DATASETS += ["secondarytasks", "secondarytasks_with_glance"]
+ODD_STEPS_US = [0, -9e7, 6e7, 6e7 + 1, 5e4, 9e10]
+ODD_CELLS = ["", "NA", '"NA"', '""', " 7 ", '" 8 "', "err", "12e2", "1200.0", "1.5", "-3", "1d"]
+ODD_CELLS += ["0x1p3", '"a,""b"""', "é\u00a0", "\t", "99999999999", "1e30", "NaN"]
+DATASETS = ["glance_a", "glance_b", "b_glance", "steering control", "steeringcontrol", "Glance"]
+DATASETS += [None, "secondarytasks", "secondarytasks_with_glance"]
 
 
 class OddStudy:
@@ -122,14 +118,11 @@ class OddStudy:
             )
             time = self.pick([0.0, 1.7e15])
             for line, (cruise, lane) in zip(lines, codes):
-                time += self.pick([0, -9e7, 6e7, 6e7 + 1, 5e4, 9e10]) if self.chance(
-                    0.01
-                ) else 33_333
+                time += self.pick(ODD_STEPS_US) if self.chance(0.01) else 33_333
                 speed, steering = self.random.uniform(0, 80), self.random.gauss(0, 9)
                 if self.chance(0.995):
-                    yield label, line, *map(
-                        self.signal, (time, speed, steering, steering / 9)
-                    ), cruise, lane
+                    readings = map(self.signal, (time, speed, steering, steering / 9))
+                    yield label, line, *readings, cruise, lane
 
     def telemetry_clips(self) -> Iterator[tuple]:
         for name, _ in self.reviewed[1:]:
@@ -138,15 +131,7 @@ class OddStudy:
             )
             for line, level in enumerate(levels, start=1):
                 if self.chance(0.99):
-                    yield (
-                        name,
-                        line,
-                        self.signal(1e6 * line),
-                        self.signal(line % 70),
-                        1.5,
-                        level,
-                        None,
-                    )
+                    yield name, line, self.signal(1e6 * line), self.signal(line % 70), 1.5, level
 
     def label_file(self, name: str, frames: range, labels: list) -> Iterator[tuple]:
         for frame, label in zip(frames, labels):
@@ -158,12 +143,10 @@ class OddStudy:
     def coded_labels(self) -> Iterator[tuple]:
         for name, start in [(self.epoch(clip), clip[1]) for clip in self.clips] + self.reviewed[8:]:
             frames = range(start - self.pick([0, 0, 4]), start + self.pick([0, 150, 600]), 3)
-            for ending in self.pick(
-                [["_glance"], ["_glance"], ["_glance", ""], ["_glance (copy)"]]
-            ):
-                yield from self.label_file(
-                    name + ending, frames, self.runs(len(frames), self.label)
-                )
+            endings = [["_glance"], ["_glance"], ["_glance", ""], ["_glance (copy)"]]
+            for ending in self.pick(endings):
+                labels = self.runs(len(frames), self.label)
+                yield from self.label_file(name + ending, frames, labels)
 
     def label_sets(self) -> dict[str, list[tuple]]:
         tables = {f"labels_{name}": [] for name in study.LABEL_SETS}
@@ -198,9 +181,8 @@ class OddStudy:
             folder = "second_pass" if name.startswith("veh") or self.chance(0.1) else "first"
             video = self.pick([f"{name}.mp4"] * 9 + [f"again_{name}.mp4", f"{name}.avi", None])
             dataset = self.pick(DATASETS + DATASETS[:1] * 6)
-            yield f"/exports/{folder}/{number}/{name}.json", dataset, video, at(
-                self.pick([0, 1])
-            ), self.spans()
+            path = f"/exports/{folder}/{number}/{name}.json"
+            yield path, dataset, video, at(self.pick([0, 1])), self.spans()
 
     def decisions(self) -> Iterator[tuple]:
         epochs = self.reviewed + [(self.epoch(clip), clip[1]) for clip in self.delivered]

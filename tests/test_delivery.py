@@ -47,9 +47,8 @@ def test_sources_are_matched_from_the_anchor():
 
 def test_nothing_is_left_to_cut_once_the_planned_files_exist(spark, tmp_path):
     listing = [listed(f"{ROSTER}/t_970.mp4"), listed(f"{ROSTER}/thumbs.db")]
-    (cut,) = plan_video_cuts(
-        spark, write_study(tmp_path / "before", file_listing=listing)
-    ).collect()
+    before = write_study(tmp_path / "before", file_listing=listing)
+    (cut,) = plan_video_cuts(spark, before).collect()
     assert (cut.vid_path, cut.start_time, cut.duration_s) == ("/raw/vids/t.mp4", 32.3, 20)
     after = write_study(tmp_path / "after", file_listing=[*listing, listed(cut.out_path)])
     assert plan_video_cuts(spark, after).isEmpty()

@@ -215,11 +215,8 @@ def test_dispute_risk_ranks_held_out_frames(spark, large_study, tmp_path):
     unseen = table(
         LABELS, [("e", frame, "road" if frame < 200 else "down") for frame in range(240)]
     )
-    risk = dict(
-        rows_of(
-            disputes.score_dispute_risk(str(tmp_path / "model"), unseen), "frame", "risk"
-        ).keys()
-    )
+    risks = disputes.score_dispute_risk(str(tmp_path / "model"), unseen)
+    risk = dict(risks.select("frame", "risk").collect())
     assert len(risk) == 240 and risk[200] > 2 * risk[100]
 
 

@@ -66,9 +66,8 @@ def test_the_sample_comes_from_the_eligible_files(request, spark, tmp_path, stud
     data_dir = request.getfixturevalue(study)
     eligible = connect(data_dir).sql(definition("screen_coded_epochs")).filter("eligible")
     pools = defaultdict(set)
-    for subject, *file in eligible.select(
-        "subject_id, in_path, clip_id, trip_label_share"
-    ).fetchall():
+    files = eligible.select("subject_id, in_path, clip_id, trip_label_share")
+    for subject, *file in files.fetchall():
         pools[subject].add(tuple(file))
 
     sample = rows_of(selection.select_epoch_sample(spark, data_dir, str(tmp_path), quota=quota))
@@ -137,9 +136,8 @@ def test_one_chain_of_overlaps_through_many_blocks():
     kept, expected = starts[0], {}
     for start in starts:
         kept = expected[start] = start if start >= kept + 600 else kept
-    assert dict(
-        rows_of(overlaps.thin_overlaps(epochs), "start_frame", "kept_start").keys()
-    ) == expected
+    thinned = overlaps.thin_overlaps(epochs).select("start_frame", "kept_start")
+    assert dict(thinned.collect()) == expected
 
     assert rows_of(overlaps.describe_overlaps(epochs)) == Counter(
         (

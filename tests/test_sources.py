@@ -94,9 +94,8 @@ def test_all_export_layouts_give_the_same_frames(spark, tmp_path):
         exports.read_annotation_frames(spark, root), "dataset", "filename", "frame", "label"
     )
     assert frames == {("d", "v.mp4", frame, "road"): 3 for frame in (10, 11, 13)}
-    assert exports.read_annotation_frames(
-        spark, root, table("clip_id string", [("1_10",)])
-    ).count() == 3
+    keep = table("clip_id string", [("1_10",)])
+    assert exports.read_annotation_frames(spark, root, keep).count() == 3
 
     sized = exports.parse_tool_exports(exports.read_texts(spark, root)).dropna(subset="frame_count")
     gaps = complete_frames(sized).where("NOT labelled")
@@ -108,9 +107,8 @@ def test_every_frame_of_a_valid_export_is_labelled_or_reported(spark, small_stud
     connection = connect(small_study)
     valid = connection.sql(definition("ingest_annotation_json")).filter("status = 'ok'")
     expected = Counter()
-    for path, text in valid.join(connection.view("inbox_files"), "in_path").select(
-        "in_path, raw_text"
-    ).fetchall():
+    texts = valid.join(connection.view("inbox_files"), "in_path").select("in_path, raw_text")
+    for path, text in texts.fetchall():
         start = int(path.removesuffix(".json").rpartition("_")[2].lstrip("b"))
         spans = [span for span in json.loads(text)["spans"] if span["label"] is not None]
         labelled = [
