@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epochlab import storage
 from epochlab.sinks.csv_files import write_epochs
 from epochlab.sinks.tables import BatchTable, KeyedTable
-from epochlab.sinks.text_files import escape_path
+from epochlab.sinks.text_files import escape_path, write_text_files
 from epochlab.sources.csv_files import read_frames
 from tests.support import LABELS, files_in, rows_of, table
 
@@ -81,6 +81,23 @@ def test_spans_are_written_as_frames_with_or_without_a_key(tmp_path):
     assert part.read_text().split() == ["file", *"aaaabbbbb"]
 
 
+def test_a_task_that_dies_leaves_no_partial_file_and_can_run_again(spark, tmp_path, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    lines = spark.range(90_000, numPartitions=1).selectExpr(
+        "id", "string(id div 30000) AS name", "concat(id, ';') AS text"
+    )
+    with pytest.raises(Exception, match="lost"):
+        dying = lines.where("if(id = 80000, raise_error('lost'), true)")
+        write_text_files(dying, str(tmp_path), escape_path)
+
+    def sizes():
+        return {path.name: path.read_text().count(";") for path in tmp_path.glob("[0-9]")}
+
+    assert sizes().items() <= {"0": 30_000, "1": 30_000}.items()
+    write_text_files(lines, str(tmp_path), escape_path)
+    assert sizes() == dict.fromkeys("012", 30_000)
+
+
 def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
     counts = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], buckets=4)
     counts.merge(table(COUNTS, [(key, 1) for key in range(40)]), add_up, batch_id=0)
