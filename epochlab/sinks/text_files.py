@@ -47,13 +47,21 @@ def escape_name(name: str, ending: str) -> str:
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """The joined text of each run of rows that have the same name."""
+    """The joined text of each run of rows that have the same name.
+
+    When an executor dies, its Python worker sees the input end as if it were complete. Only a
+    file's ``is_last`` row shows that it is.
+    """
+    whole = True
     for batch in batches:
         runs = pc.run_end_encode(batch["name"])
         pieces = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
         texts = pc.binary_join(pieces, pa.scalar("", batch["text"].type))
         for name, text in zip(runs.values.to_pylist(), texts):
             yield name, text.as_buffer()
+        whole = batch["is_last"][-1].as_py()
+    if not whole:
+        raise EOFError("The rows ended in the middle of a file")
 
 
 def _write_files(
@@ -83,11 +91,12 @@ def write_text_files(
 ) -> None:
     """Write each row's ``text`` to the file ``path_of(name)`` below ``root``.
 
-    The rows of one file must follow each other in one partition. A file gets its name only when it
-    is whole, and a non-empty file is never touched, so a task or a whole job can safely run again.
+    The rows of one file must follow each other in one partition, and ``is_last`` marks its final
+    one. A file gets its name only when it is whole, and a non-empty file is never touched, so a
+    task or a whole job can safely run again.
     """
     spark = pieces.sparkSession
     storage.make_folder(spark, root)
     write = partial(_write_files, storage.qualified_uri(spark, root), path_of, header)
-    written = pieces.select("name", "text").mapInArrow(write, "name string")
+    written = pieces.select("name", "text", "is_last").mapInArrow(write, "name string")
     written.write.format("noop").mode("append").save()

@@ -34,7 +34,7 @@ def unpack_uploads(uploads: DataFrame, *folders: str, reveal_hidden: bool = True
     """
     spark = uploads.sparkSession
     inbox = UnpackedInbox(storage.scratch_folder(spark))
-    files = uploads.withColumnsRenamed({"in_path": "name", "raw_text": "text"})
+    files = uploads.selectExpr("in_path AS name", "raw_text AS text", "true AS is_last")
     write_text_files(files, inbox.root, partial(escape_path, reveal_hidden=reveal_hidden))
     for folder in folders:
         storage.make_folder(spark, inbox.locate(folder))

@@ -84,7 +84,10 @@ def test_spans_are_written_as_frames_with_or_without_a_key(tmp_path):
 def test_a_task_that_dies_leaves_no_partial_file_and_can_run_again(spark, tmp_path, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
     lines = spark.range(90_000, numPartitions=1).selectExpr(
-        "id", "string(id div 30000) AS name", "concat(id, ';') AS text"
+        "id",
+        "string(id div 30000) AS name",
+        "concat(id, ';') AS text",
+        "id % 30000 = 29999 AS is_last",
     )
     with pytest.raises(Exception, match="lost"):
         dying = lines.where("if(id = 80000, raise_error('lost'), true)")
