@@ -77,7 +77,7 @@ def _has_unique_fit(levels: list[Row]) -> bool:
 def _likelihood(counts: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The log-likelihood at ``weights``, its gradient and its curvature."""
     speed, frames, off_road, logit = map(F.col, ("speed", "frames", "off_road", "logit"))
-    # Spark passes an array to generated code by reference, so all steps share one compilation.
+    # An array literal stays out of the generated code, so all steps share one compilation.
     line = F.get(F.lit([[float(rest @ weights), float(weights[-1])] for rest in _AT_REST]), "level")
     chance = 1 / (1 + F.exp(-logit))
     residual, variance = off_road - frames * chance, frames * chance * (1 - chance)

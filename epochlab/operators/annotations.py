@@ -201,7 +201,7 @@ def frames_for_type(epochs: DataFrame, labelled: DataFrame, kind: str = "glance"
 
 
 def glance_spans(docs: DataFrame, trips: DataFrame) -> DataFrame:
-    """Choose one glance annotation per epoch among the exports, and return its spans."""
+    """The spans of one glance annotation per epoch. The choice among the exports is made now."""
     spans = export_spans(docs)
     wide = pivot_annotation_types(summarize_epochs(spans))
     epochs = select_good_epochs(wide, trips)

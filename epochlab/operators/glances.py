@@ -12,6 +12,7 @@ from epochlab.operators.groups import block_of, running_sum, with_costly_column,
 from epochlab.operators.labels import label_masks
 from epochlab.operators.masks import expand_masks, frame_masks
 from epochlab.operators.spans import (
+    find_changes,
     frames_shared_with,
     merge_runs,
     pack_frames,
@@ -77,20 +78,17 @@ def count_transitions(
 ) -> DataFrame:
     """Per subject, how often each label gives way to another ``step`` frames later.
 
-    Frames that lie ``step`` apart are renumbered as neighbours, which makes every transition the
-    start of a run.
+    Frames that lie ``step`` apart are renumbered as neighbours, which lets them pack into spans.
     """
     keys = ["file", "phase"]
     frame = F.col("frame")
     ticks = labels.withColumns({"phase": F.pmod(frame, step), "frame": floor_div(frame, step)})
-    spans = pack_frames(keys, label=label_masks(ticks, "phase"))
-    changes = merge_runs(spans, keys, "label").dropna(subset="before")
+    changes = find_changes(pack_frames(keys, label=label_masks(ticks, "phase")), keys, "label")
     counts = (
-        attach_subjects(changes.groupBy("file", "before", "label").count(), trips)
-        .groupBy(
-            "subject_id", F.col("before").alias("from_label"), F.col("label").alias("to_label")
-        )
-        .agg(F.sum("count").alias("transitions"))
+        attach_subjects(changes, trips)
+        .withColumnsRenamed({"before": "from_label", "after": "to_label"})
+        .groupBy("subject_id", "from_label", "to_label")
+        .agg(F.count("*").alias("transitions"))
     )
     return with_totals(counts, ["subject_id", "from_label"], leaving=F.sum("transitions")).select(
         *counts.columns, (F.col("transitions") / F.col("leaving")).alias("probability")
@@ -143,17 +141,11 @@ def road_share_around_changes(
     spans: DataFrame, clips: DataFrame, seconds: int = 5, fps: int = study.FPS
 ) -> DataFrame:
     """The share of frames on the road in each second before and after a change of level."""
-    levels = pack_frames(["file"], to_level=_level_frames(clips))
+    levels = pack_frames(["file"], level=_level_frames(clips))
     changes = (
-        merge_runs(levels, ["file"], "to_level")
-        .dropna(subset="before")
-        .select(
-            "file",
-            F.col("first_frame").alias("change"),
-            F.col("before").alias("from_level"),
-            "to_level",
-            F.explode(F.sequence(F.lit(-seconds), F.lit(seconds - 1))).alias("offset_s"),
-        )
+        find_changes(levels, ["file"], "level")
+        .withColumnsRenamed({"frame": "change", "before": "from_level", "after": "to_level"})
+        .withColumn("offset_s", F.explode(F.sequence(F.lit(-seconds), F.lit(seconds - 1))))
     )
     first = f"change + offset_s * {fps}"
     last = f"{first} + {fps - 1}"

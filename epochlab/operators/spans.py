@@ -167,6 +167,17 @@ def overlay_frames(
     )
 
 
+def find_changes(spans: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each ``frame`` whose value, ``after``, differs from that of the frame ``before`` it."""
+    borders = f"stack(2, first_frame, NULL, {value}, try_add(last_frame, 1), {value}, NULL)"
+    return (
+        spans.selectExpr(*keys, f"{borders} AS (frame, before, after)")
+        .groupBy(*keys, "frame")
+        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+        .where("before != after")
+    )
+
+
 def _merge_within_zones(
     spans: DataFrame, keys: Sequence[str], value: str, totals: Sequence[str]
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epochlab import study
+from epochlab import storage, study
 from epochlab.functions import names, signals
 from epochlab.functions.numbers import floor_div, whole_div
 from epochlab.operators.catalog import attach_trips
@@ -55,6 +55,9 @@ def slice_epochs(
     Trips are cut into stretches of ``length`` frames, of which an epoch meets at most two. With the
     stretch in the join key a long trip spreads over all tasks, and a frame is compared only with
     the epochs that start near it. ``frames`` may be a stream.
+
+    The epochs are computed now. Spark then knows their true size, and spares the frames a shuffle
+    if that is below its broadcast threshold.
     """
     if length < 1:
         raise ValueError("An epoch needs at least one frame")
@@ -62,7 +65,7 @@ def slice_epochs(
     stretches = F.explode(F.sequence(floor_div(first, length), floor_div(last, length)))
     return (
         frames.withColumn("_stretch", floor_div(F.col("frame"), length))
-        .join(epochs.withColumn("_stretch", stretches), [on, "_stretch"])
+        .join(storage.materialize(epochs.withColumn("_stretch", stretches)), [on, "_stretch"])
         .where(F.col("frame").between(first, last))
         .drop("_stretch")
     )

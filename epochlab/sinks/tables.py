@@ -146,6 +146,11 @@ class KeyedTable:
         state = self._state()
         self._commit(state, state["parts"], rows)
 
+    def rebucket(self, buckets: int) -> None:
+        """Rewrite a table that has outgrown its buckets. Its stream must have ended cleanly."""
+        state = self._state()
+        self._commit({**state, "buckets": buckets}, state["parts"], self.read())
+
     def superseded_folders(self) -> list[str]:
         """The folders that the table does not read. They may be removed while no job uses it."""
         live = {part.split("/")[0] for part in self._state()["parts"].values()}

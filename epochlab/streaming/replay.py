@@ -69,9 +69,7 @@ def stream_telemetry_clips(
 ) -> DataFrame:
     """Cut the delivered epochs out of telemetry as it is uploaded, and show which are complete."""
     lines, target = _replay(spark, data_dir, "telemetry", out_dir, batches)
-    epochs = storage.materialize(
-        roster_epochs(read_table(spark, data_dir, "file_listing"), folders)
-    )
+    epochs = roster_epochs(read_table(spark, data_dir, "file_listing"), folders)
     return telemetry.telemetry_clips(lines, epochs, target).final()
 
 

@@ -112,6 +112,12 @@ def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
     assert dict(rows_of(counts.read()).keys()) == dict.fromkeys(range(40), 1) | {7: 6}
     assert len(before) == 4 and len(before & set(counts.read().inputFiles())) == 3
     assert counts.superseded_folders() == []
+
+    counts.rebucket(7)
+    reopened.merge(table(COUNTS, [(7, 1)]), add_up, batch_id=2)
+    assert dict(counts.read().collect()) == dict.fromkeys(range(40), 1) | {7: 7}
+    assert counts.read().count() == 40 and len(counts.read().inputFiles()) == 7
+
     counts.replace_all(table(COUNTS, []))
     assert counts.read().isEmpty()
     assert counts.superseded_folders() == sorted(map(str, tmp_path.glob("data-*")))

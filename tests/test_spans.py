@@ -79,6 +79,19 @@ def test_runs_are_maximal_and_know_their_neighbours(stretches):
     packed = spans.pack_frames(["file"], label=table(SPANS, labelled))
     runs = spans.merge_runs(packed.withColumn("n", spans.span_length()), ["file"], "label", ["n"])
     assert rows_of(runs) == expected
+    changes = [(file, first, before, label) for file, label, first, _, before, *_ in expected]
+    assert rows_of(spans.find_changes(packed, ["file"], "label")) == Counter(
+        change for change in changes if change[2] is not None
+    )
+
+
+@given(stretches, stretches)
+def test_an_overlay_on_spans_is_a_left_join_on_frames(base, marked):
+    packed = spans.pack_frames(["file"], base=table(SPANS, base))
+    marks = table(LABELS, set(frames_of(marked)))
+    overlaid = spans.to_frames(spans.overlay_frames(packed, marks, ["file"], "label"))
+    joined = spans.to_frames(packed).join(marks, ["file", "frame"], "left")
+    assert rows_of(overlaid, *joined.columns) == rows_of(joined)
 
 
 def test_one_long_span_is_expanded_by_many_tasks(spark):
