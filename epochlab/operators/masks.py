@@ -1,9 +1,11 @@
 """Sets of frames as bit masks, the form in which per-frame rows cross a shuffle.
 
 A ``cell`` is 64 consecutive frames from a multiple of 64, and a ``mask`` has one bit for each.
-Rows of one file lie together in storage and labels change rarely, so grouping by cell and label
-shrinks a table some thirty times inside the scanning task. Repeated rows vanish there as well, and
-even the longest file becomes many small groups.
+Labels change rarely, so where the rows of a file lie together, grouping by cell and label shrinks a
+table some thirty times inside the scanning task. Any other order gives the same masks after a larger
+shuffle. Repeated rows vanish as well, and even the longest file becomes many small groups.
+
+For example, ``road`` on frames 64, 65 and 67 is the one row ``(cell 1, road, mask 0b1011)``.
 """
 
 from collections.abc import Sequence
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 CELL_BITS = 6
 CELL_FRAMES = 1 << CELL_BITS
+_COUNTERS = 16
 
 # A frame's place in its cell, and all places, as SQL.
 _PLACE = f"int(frame & {CELL_FRAMES - 1})"
@@ -48,18 +51,19 @@ def frame_masks(frames: DataFrame, keys: Sequence[str]) -> DataFrame:
 def counted_masks(frames: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like ``frame_masks``, but losing nothing: each frame of a ``mask`` has ``copies`` rows.
 
-    Rows without a frame are counted at place 0 of a null cell.
+    Rows without a frame are counted at place 0 of a null cell. Frames are counted sixteen to a
+    group: few enough counters that a table in random order costs no more than grouping by frame.
     """
-    counters = ", ".join(f"count(if(place = {n}, 1, NULL))" for n in range(CELL_FRAMES))
-    with_as_many = f"aggregate({ALL_PLACES}, 0L, (m, p) -> if(counts[p] = copies, m | 1L << p, m))"
+    counters = ", ".join(f"count(if(slot = {n}, 1, NULL))" for n in range(_COUNTERS))
     return (
-        frames.withColumn("place", F.expr(f"coalesce({_PLACE}, 0)"))
-        .groupBy(*keys, cell_of("frame").alias("cell"), "label")
-        .agg(F.expr("bit_or(1L << place) AS mask"), F.expr(f"array({counters}) AS counts"))
-        .selectExpr("*", "array_remove(array_distinct(counts), 0) AS levels")
-        .selectExpr("*", "explode_outer(levels) AS copies")
-        .withColumn("mask", F.expr(f"if(size(levels) = 1, mask, {with_as_many})"))
-        .drop("counts", "levels")
+        frames.withColumn("slot", F.expr(f"coalesce(int(frame & {_COUNTERS - 1}), 0)"))
+        .groupBy(*keys, F.expr("frame - slot AS origin"), "label")
+        .agg(F.expr(f"array({counters}) AS counts"))
+        .selectExpr("*", "posexplode_outer(counts) AS (slot, copies)")
+        .where("copies > 0")
+        .selectExpr("*", "origin + slot AS frame")
+        .groupBy(*keys, cell_of("frame").alias("cell"), "label", "copies")
+        .agg(F.expr(f"bit_or(1L << coalesce({_PLACE}, 0)) AS mask"))
     )
 
 

@@ -88,6 +88,7 @@ def split_cells(
     Returns packed spans, with the ``payload`` of all masks that cover them in the list
     ``covering``. Spans that no mask covers are left out, unless ``keep_gaps`` is set.
     """
+    # A bit of `changes` is set where some mask differs from the place before, and at place 0.
     cells = entries.groupBy(*keys, "cell").agg(
         F.collect_list(F.struct(*payload, "mask")).alias("entries"),
         F.expr("-1L" if keep_gaps else "bit_or(mask)").alias("wanted"),
