@@ -40,13 +40,13 @@ def agreement_interval(
     )
     places = {row.shard: place for place, row in enumerate(shards)}
     sizes = np.array([row.epochs for row in shards], dtype=np.int64)
+    n_files = int(sizes.sum())
 
     def resample(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("frames", "ascending"), ("agreeing", "ascending")])
         place = places[shard["shard"][0].as_py()]
-        by_shard = np.random.default_rng(seed).multinomial(
-            sizes.sum(), sizes / sizes.sum(), resamples
-        )
+        # Every task repeats the first step from the same seed, so all agree on its outcome.
+        by_shard = np.random.default_rng(seed).multinomial(n_files, sizes / n_files, resamples)
         random = np.random.default_rng([seed, place + 1])
         chances = shard["epochs"].to_numpy() / sizes[place]
         counts = np.column_stack([shard["frames"], shard["agreeing"]])
@@ -64,7 +64,7 @@ def agreement_interval(
     tail = (1 - level) / 2
     frames = F.lit(sum(row.frames for row in shards)).cast("bigint")
     return agreements.select(
-        F.lit(int(sizes.sum())).cast("bigint").alias("n_files"),
+        F.lit(n_files).cast("bigint").alias("n_files"),
         frames.alias("frames"),
         F.try_divide(F.lit(sum(row.agreeing for row in shards)), frames).alias("agreement"),
         F.percentile("agreement", tail).alias("ci_low"),

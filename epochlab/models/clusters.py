@@ -76,8 +76,8 @@ def _starting_centers(points: np.ndarray, weights: np.ndarray, k: int, seed: int
 
 
 def _squared_distance(center: Column) -> Column:
-    gaps = [F.col("profile")[axis] - center[axis] for axis in range(len(study.GLANCE_LABELS))]
-    return sum(gap * gap for gap in gaps)
+    gaps = F.zip_with("profile", center, lambda share, mean: share - mean)
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
 
 def _nearest(centers: list[list[float]]) -> Column:
@@ -101,9 +101,10 @@ def cluster_profiles(
     axes = range(len(study.GLANCE_LABELS))
 
     def assign(centers: list, previous: list) -> list:
-        summary = profiles.groupBy(_nearest(centers)).agg(
+        placed = profiles.select("profile", _nearest(centers), _nearest(previous).alias("before"))
+        summary = placed.groupBy("cluster_id").agg(
             F.count("*").alias("epochs"),
-            F.count_if(_nearest(centers) != _nearest(previous)).alias("moved"),
+            F.count_if(F.col("cluster_id") != F.col("before")).alias("moved"),
             F.array(*(F.avg(F.col("profile")[axis]) for axis in axes)).alias("mean"),
         )
         return sorted(summary.collect())

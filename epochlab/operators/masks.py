@@ -2,8 +2,8 @@
 
 A ``cell`` is 64 consecutive frames from a multiple of 64, and a ``mask`` has one bit for each.
 Labels change rarely, so where the rows of a file lie together, grouping by cell and label shrinks a
-table some thirty times inside the scanning task. Any other order gives the same masks after a larger
-shuffle. Repeated rows vanish as well, and even the longest file becomes many small groups.
+table some thirty times inside the scanning task. Any other order gives the same masks after a
+larger shuffle. Repeated rows vanish too, and even the longest file becomes many small groups.
 
 For example, ``road`` on frames 64, 65 and 67 is the one row ``(cell 1, road, mask 0b1011)``.
 """

@@ -62,9 +62,8 @@ def _last_kept_before(outcomes: DataFrame, length: int) -> DataFrame:
                     if kept is None or outcome["first"] >= kept + length:
                         kept = outcome["last"]
                         break
-            yield batch.select([_TRIP, "block"]).append_column(
-                "carried", pa.array(carried, "int64")
-            )
+            blocks = batch.select([_TRIP, "block"])
+            yield blocks.append_column("carried", pa.array(carried, "int64"))
 
     in_order = outcomes.repartition(_TRIP).sortWithinPartitions(_TRIP, "block")
     return in_order.mapInArrow(follow, f"{_TRIP} string, block bigint, carried bigint")
@@ -94,7 +93,10 @@ def thin_overlaps(epochs: DataFrame, length: int = EPOCH_FRAMES) -> DataFrame:
     )
     contested = F.filter("starts", lambda at: at < F.shiftleft("block", BLOCK_BITS) + (length - 1))
     entries = F.slice("starts", 1, F.array_size(contested) + 1)
-    outcomes = blocks.select(_TRIP, "block", F.transform(entries, outcome).alias("outcomes"))
+    # A block with no epoch near either border neither affects its neighbours nor depends on them.
+    spills_over = block_of(F.array_max("starts") + (length - 1)) > F.col("block")
+    linked = blocks.where((F.array_size(contested) > 0) | spills_over)
+    outcomes = linked.select(_TRIP, "block", F.transform(entries, outcome).alias("outcomes"))
     opening = F.array(F.coalesce("carried", F.col("starts")[0]))
     kept_start = F.array_max(F.filter("kept_starts", lambda kept: kept <= start))
     return (
