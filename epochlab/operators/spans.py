@@ -39,7 +39,7 @@ def with_cells(rows: DataFrame, first: str, last: str) -> DataFrame:
 
 def _cut(spans: DataFrame, bits: int, index: str) -> DataFrame:
     pieces = f"sequence(first_frame >> {bits}, last_frame >> {bits})"
-    return spans.selectExpr("*", f"explode_outer({pieces}) AS {index}").withColumns(
+    return spans.withColumn(index, F.explode_outer(F.expr(pieces))).withColumns(
         {
             "first_frame": F.expr(f"greatest(first_frame, {index} << {bits})"),
             "last_frame": F.expr(f"least(last_frame, ({index} << {bits}) + {(1 << bits) - 1})"),

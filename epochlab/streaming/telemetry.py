@@ -72,11 +72,11 @@ def telemetry_health(lines: DataFrame, target: Target) -> LiveTable:
     """Keep the table ``windows``, with the rows, readings and incomplete rows of every 20 seconds.
 
     A late row may repeat an earlier reading, so the table ``readings`` has one row per distinct
-    time, from which the touched windows are counted again. Rows without a usable time go to the
-    table ``untimed``.
+    time, from which the touched windows are counted again. Both tables are bucketed by time alone,
+    since a batch holds many trips but few days. Rows without a usable time go to ``untimed``.
     """
-    readings = target.keyed_table("readings", _READINGS, [_TRIP, block_of(_window_start())])
-    windows = target.keyed_table("windows", _WINDOWS, [_TRIP, block_of("window_start_s")])
+    readings = target.keyed_table("readings", _READINGS, [block_of(_window_start())])
+    windows = target.keyed_table("windows", _WINDOWS, [block_of("window_start_s")])
     untimed = target.batch_table("untimed", lines.schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:

@@ -74,6 +74,17 @@ def test_the_interval_matches_all_possible_resamples():
     assert bootstrap.agreement_interval(rows.repartition(5)).collect() == [found]
 
 
+def test_the_interval_resamples_the_paired_frames_of_whole_files(spark, odd_study):
+    counts = "SELECT count(*), count_if(old_label = new_label) FROM {} GROUP BY file ORDER BY file"
+    epochs = np.array(query(odd_study, counts, "paired_frames"))
+    resamples = np.random.default_rng(0).choice(epochs, (200_000, len(epochs))).sum(axis=1)
+    low, high = np.percentile(resamples[:, 1] / resamples[:, 0], [2.5, 97.5])
+    frames, agreeing = epochs.sum(axis=0)
+    (found,) = agreement.agreement_confidence_interval(spark, odd_study).collect()
+    assert found[:3] == (len(epochs), frames, agreeing / frames)
+    assert found[3:] == pytest.approx((low, high), abs=0.05 * (high - low))
+
+
 def test_one_epoch_gives_an_interval_of_no_width():
     found = bootstrap.agreement_interval(table("frames bigint, agreeing bigint", [(4, 3)]))
     assert set(rows_of(found)) == {(1, 4, 0.75, 0.75, 0.75)}
@@ -133,16 +144,18 @@ def test_equal_profiles_share_a_cluster():
     assert {(row.epochs, row.road, row.left) for row in means} == {(5, 1.0, 0.0), (2, 0.0, 1.0)}
 
 
-def test_epochs_lie_nearest_to_their_own_clusters_mean(spark, large_study, tmp_path):
+@pytest.mark.parametrize("study_name", ["odd_study", "large_study"])
+def test_epochs_lie_nearest_to_their_own_clusters_mean(request, spark, tmp_path, study_name):
+    data_dir = request.getfixturevalue(study_name)
     shares = ", ".join(f"avg(CAST(label = '{name}' AS INTEGER))" for name in study.GLANCE_LABELS)
     profiles = dict(
         query(
-            large_study,
+            data_dir,
             f"SELECT file, [{shares}] FROM coded_labels "
             f"WHERE label IN {study.GLANCE_LABELS} GROUP BY file",
         )
     )
-    found = glances.cluster_epochs_by_glance(spark, large_study, str(tmp_path)).collect()
+    found = glances.cluster_epochs_by_glance(spark, data_dir, str(tmp_path)).collect()
     assert sorted(row.file for row in found) == sorted(profiles)
     points = np.array([profiles[row.file] for row in found])
     members = np.array([row.cluster_id for row in found])
@@ -261,6 +274,14 @@ def test_the_level_is_inferred_well_above_chance(spark, large_study, tmp_path):
     assert levels[2].predicted_level in study.AUTOMATION_LEVELS
 
 
+def test_every_line_gets_a_level_whatever_its_signals(spark, odd_study):
+    coded = "SELECT trip_label_share, frame, if(code_missing, NULL, automation_level) FROM {}"
+    found = driving.infer_automation_level(spark, odd_study, folds=3).collect()
+    assert Counter(row[:3] for row in found) == Counter(query(odd_study, coded, "trip_frames"))
+    assert {row.predicted_level for row in found} <= set(study.AUTOMATION_LEVELS)
+    assert {0, 2} <= {row.fold for row in found} <= {0, 1, 2}
+
+
 def test_a_single_trip_still_gets_predictions():
     scored, _ = automation.fit_levels(table("telemetry", [("t", 1, 0.0, 50.0, 0.0, 0.0, 1, 0)]))
     (row,) = scored.collect()
