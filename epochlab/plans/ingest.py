@@ -71,15 +71,10 @@ def ingest_trip_csv(
     """
     out_dir = storage.output_folder(spark, out_dir, "trip-logs")
     uploads = _uploads(spark, data_dir, f"{folders.inbox}/can", "csv")
-    files = _scan_csv(uploads)
-    lines = files.parse(csv_files.TRIP_LOG, by_name=True).withColumnRenamed(
-        "file", "trip_label_share"
-    )
-    stored, _ = write_tables(
-        out_dir, telemetry=lines, quarantine=files.lacking(uploads, csv_files.TRIP_LOG)
-    )
-    columns = ["in_path", "trip_label_share", "frame", *csv_files.TRIP_LOG]
-    return number_trip_frames(stored).select(columns)
+    files, schema = _scan_csv(uploads), csv_files.TRIP_LOG
+    lines = files.parse(schema, by_name=True).withColumnRenamed("file", "trip_label_share")
+    stored, _ = write_tables(out_dir, telemetry=lines, quarantine=files.lacking(uploads, schema))
+    return number_trip_frames(stored).select("in_path", "trip_label_share", "frame", *schema)
 
 
 def ingest_clip_csv(
