@@ -46,10 +46,10 @@ class TreeCodec:
         self._pre_tokens = regex.compile(SPLIT_PATTERN).findall
         self._short_subtree = lru_cache(_MEMO_ENTRIES)(self._reduce)
         self._short_window = lru_cache(_MEMO_ENTRIES)(self._merge)
-        self._words = WordCache(lambda words: map(self._encode_word, words))
+        self.words = WordCache(lambda words: map(self._encode_word, words))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        encoded = self._words.encode(texts)
+        encoded = self.words.encode(texts)
         return pa.ListArray.from_arrays(encoded.text_offsets(), encoded.ids)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
@@ -118,9 +118,10 @@ class TreeCodec:
         return self._concatenate(ids[:middle]) + self._concatenate(ids[middle:])
 
 
-def _by_codec(
+def by_codec(
     rows: DataFrame, ranks_file: str, method: Callable, values: Column, result_type: str
 ) -> Column:
+    """``method(codec, values)`` in tasks. The broadcast is as large as the vocabulary."""
     ranks = rows.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
     return map_column(values, lambda: partial(method, TreeCodec(ranks.value)), result_type)
 
@@ -132,19 +133,19 @@ def encode_texts(docs: DataFrame, ranks_file: str = RANKS_FILE) -> DataFrame:
     row is encoded on its own and without a shuffle, so repeated rows stay repeated, other columns
     pass through with their nulls, and no rows give no rows.
     """
-    ids = _by_codec(docs, ranks_file, TreeCodec.encode, text_bytes(), "array<int>")
+    ids = by_codec(docs, ranks_file, TreeCodec.encode, text_bytes(), "array<int>")
     return docs.withColumn("ids", ids)
 
 
 def decode_ids(rows: DataFrame, ranks_file: str = RANKS_FILE) -> DataFrame:
     """Add ``decoded``, the bytes of ``ids``. A null list has none; an unknown id is an error."""
-    decoded = _by_codec(rows, ranks_file, TreeCodec.decode, F.col("ids"), "binary")
+    decoded = by_codec(rows, ranks_file, TreeCodec.decode, F.col("ids"), "binary")
     return rows.withColumn("decoded", decoded)
 
 
 def encode_and_decode(docs: DataFrame, ranks_file: str = RANKS_FILE) -> DataFrame:
     """``encode_texts`` and then ``decode_ids``, in one visit to Python."""
     result_type = "struct<ids: array<int>, decoded: binary>"
-    both = _by_codec(docs, ranks_file, TreeCodec.round_trip, text_bytes(), result_type)
+    both = by_codec(docs, ranks_file, TreeCodec.round_trip, text_bytes(), result_type)
     fields = {"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")}
     return docs.withColumn("ids", both).withColumns(fields)

@@ -1,10 +1,85 @@
 """Jobs that apply one operator to a folder of corpus tables and report on every row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epochlab.llm import bpe, exact_dedup, mixing, quality
+from epochlab.llm import (
+    bpe,
+    exact_dedup,
+    mixing,
+    near_dedup,
+    quality,
+    secret_scan,
+    token_shards,
+    toxicity,
+    warc,
+)
 from epochlab.llm.corpus import read_corpus
+from epochlab.storage import output_folder
+
+
+def stored_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store all documents as token shards, and read back each one's place and checksum."""
+    folder = output_folder(spark, out_dir, "token_shards")
+    shards = token_shards.write_token_shards(read_corpus(spark, data_dir), folder, end_id=2)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return shards.documents(packed=True).select("doc_id", "start", "n_tokens", checksum)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80% of their word pairs, and tell which of each stays."""
+    similarity = near_dedup.Similarity(shingle_words=2, percent=80)
+    return near_dedup.find_near_duplicates(read_corpus(spark, data_dir), similarity)
+
+
+def _listed(findings: Column) -> Column:
+    spans = F.transform(findings, lambda hit: F.concat_ws(":", hit.kind, hit.start, hit.end))
+    return F.array_join(spans, ",")
+
+
+def _of_kind(*kinds: str) -> Column:
+    return F.filter("findings", lambda hit: hit.kind.isin(*kinds))
+
+
+def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Find the secrets in every document. An earlier run's ledger spares what it has seen."""
+    versions = read_corpus(spark, data_dir).select("doc_id", "text")
+    found = secret_scan.scan_for_secrets(versions, output_folder(spark, ledger_dir, "ledger"))
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    return found.select(
+        "doc_id",
+        *(F.size(_of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(_listed(_of_kind(*kinds)), 256).alias("base_sha256"),
+        _listed(F.col("findings")).alias("spans"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages, assemble the captures from the files, and tell how each was stored."""
+    folder = output_folder(spark, out_dir, "archives")
+    archives = warc.write_archives(read_corpus(spark, data_dir, "pages"), folder)
+    captures = warc.assemble_captures(warc.read_archives(archives, folder, payloads=False))
+    return warc.pages_of(captures).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def is_held_out() -> Column:
+    """A quarter of the ids, whose labels are never learned from and so can measure the model."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """Fit on those of ``docs`` that have a label in the folder and are not held out."""
+    return toxicity.fit_toxicity(docs, read_corpus(spark, data_dir, "labels").where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and tell which were held out of training."""
+    docs = read_corpus(spark, data_dir)
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

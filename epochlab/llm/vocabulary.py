@@ -79,15 +79,19 @@ class WordCache:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
         words = words.dictionary_encode()
-        packed, ends = joined_bytes(self._look_up(words.dictionary).take(words.indices))
+        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        packed, ends = joined_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
         first_words = np.searchsorted(offsets, text_offsets)
         ids, id_offsets = packed.view(ID_TYPE), ends // ID_TYPE.itemsize
         return EncodedWords(data, ids, offsets, id_offsets, first_words)
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        known, words = self._known, distinct.to_numpy(zero_copy_only=False).tolist()
+    def count(self, words: list[bytes]) -> int:
+        return sum(map(len, self._look_up(words))) // ID_TYPE.itemsize
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        known = self._known
+        if len(known) > _REMEMBERED_WORDS:
+            known.clear()
         new = [word for word in words if word not in known]
         known.update(zip(new, self._encode(new)))
-        return pa.array([known[word] for word in words], pa.large_binary())
+        return [known[word] for word in words]
