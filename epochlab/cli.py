@@ -26,7 +26,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
                 flag, type=_folders, default=default, help="folders to move, as JSON"
             )
         elif isinstance(default, tuple):
-            parser.add_argument(flag, nargs="+", default=default, help="default: %(default)s")
+            parser.add_argument(flag, nargs="*", default=default, help="default: %(default)s")
         else:
             parser.add_argument(
                 flag, type=type(default), default=default, help="default: %(default)s"

@@ -92,6 +92,13 @@ def labelled_epoch(name: Column | str = "file", suffix: str = LABEL_SUFFIX) -> C
     return replace_first(name, suffix, "")
 
 
+def label_file_name(epoch: Column | str) -> Column:
+    """A name that ``labelled_epoch`` turns back into the epoch, even one that holds the suffix."""
+    suffixed = F.concat(epoch, F.lit(LABEL_SUFFIX))
+    doubled = replace_first(epoch, LABEL_SUFFIX, 2 * LABEL_SUFFIX)
+    return F.when(F.contains(epoch, F.lit(LABEL_SUFFIX)), doubled).otherwise(suffixed)
+
+
 def asset_epoch(name: Column | str) -> Column:
     """The epoch that a delivered file belongs to: its name less one trailing ``_word``."""
     return F.regexp_replace(name, r"_\p{L}++\z", "")

@@ -36,8 +36,3 @@ def path_in(folder: Column | str, stem: Column | str, extension: str) -> Column:
 def unescape(path: Column | str) -> Column:
     """Undo percent escapes, leaving plus signs alone."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-
-
-def from_uri(uri: Column | str) -> Column:
-    """The URI of a scanned file as a path that Spark can open again; a local one has no scheme."""
-    return unescape(F.regexp_replace(uri, "^file:(?://)?", ""))

@@ -4,7 +4,7 @@ An export labels spans of a video. Summaries and the choice among exports work o
 only the chosen ones are expanded into frames. The operators accept frames just as well.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from epochlab.operators.spans import as_spans, pack_frames, span_length, to_fram
 from epochlab.study import FOLDERS, Folders
 
 MEASURES = ("dataset", "filename", "uncodable", "framecount")
+GATES = ("codable", "equal_counts")
 
 
 def covers_frames(span: Column) -> Column:
@@ -91,17 +92,22 @@ def export_frames(docs: DataFrame) -> DataFrame:
     return to_frames(export_spans(docs)).select("in_path", "dataset", "filename", "frame", "label")
 
 
+def video_length(usual: int = study.EPOCH_FRAMES) -> Column:
+    """An export's ``frame_count``, or the usual length, and at least up to its last span's end."""
+    last_span_end = F.array_max(F.filter("spans", covers_frames)["span_end"])
+    return F.greatest(F.coalesce("frame_count", F.lit(usual)), last_span_end)
+
+
 def complete_frames(docs: DataFrame, length: int = study.EPOCH_FRAMES) -> DataFrame:
     """``export_frames``, plus one row for each frame of the video that nobody labelled.
 
-    Those rows have a null label and ``labelled`` false. A video has ``frame_count`` frames, or
-    ``length`` if that is null.
+    Those rows have a null label and ``labelled`` false.
     """
     keys = ["in_path", "dataset", "filename"]
     whole_video = F.struct(
         F.lit(None).cast("string").alias("label"),
         F.lit(0).cast("bigint").alias("span_start"),
-        F.coalesce("frame_count", F.lit(length)).alias("span_end"),
+        video_length(length).alias("span_end"),
     )
     labelled = export_spans(docs.select(*keys, "spans")).where(F.col("label").isNotNull())
     videos = export_spans(docs.select(*keys, F.array(whole_video).alias("spans")))
@@ -200,13 +206,29 @@ def frames_for_type(epochs: DataFrame, labelled: DataFrame, kind: str = "glance"
     )
 
 
-def glance_spans(docs: DataFrame, trips: DataFrame) -> DataFrame:
-    """The spans of one glance annotation per epoch. The choice among the exports is made now."""
-    spans = export_spans(docs)
-    wide = pivot_annotation_types(summarize_epochs(spans))
-    epochs = select_good_epochs(wide, trips)
-    chosen = epochs.select("clip_id", "trip_label_share", "dataset_glance", "filename_glance")
-    return frames_for_type(storage.materialize(chosen), spans)
+def rate_epochs(labelled: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each clip of some spans or frames with its glance export and quality flags, computed now."""
+    epochs = select_good_epochs(pivot_annotation_types(summarize_epochs(labelled)), trips)
+    export = ["dataset_glance", "filename_glance"]
+    return storage.materialize(epochs.select("clip_id", "trip_label_share", *export, *GATES))
+
+
+def failed_gates(gates: Collection[str]) -> Column:
+    """Those of the given quality gates that a rated epoch fails, as a list."""
+    if unknown := set(gates) - set(GATES):
+        raise ValueError(f"There is no gate {unknown.pop()}; choose from {', '.join(GATES)}")
+    failed = (F.when(~F.col(gate) & F.lit(gate in gates), gate) for gate in GATES)
+    return F.array_compact(F.array(*failed))
+
+
+def glance_spans(docs: DataFrame, trips: DataFrame, gates: Collection[str] = ()) -> DataFrame:
+    """The spans of one glance annotation for each epoch that passes the gates.
+
+    The exports are read once, and the choice among them is made now.
+    """
+    spans = export_spans(docs).select("dataset", "filename", "label", "first_frame", "last_frame")
+    spans = storage.materialize(spans)
+    return frames_for_type(rate_epochs(spans, trips).where(F.size(failed_gates(gates)) == 0), spans)
 
 
 def latest_exports(docs: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epochlab import study
 from epochlab.functions import names, paths
 from epochlab.functions.numbers import truncated_seconds
 from epochlab.operators.catalog import attach_subjects, attach_trips
-from epochlab.operators.groups import keep_groups, stack, stack_by_name, with_totals
+from epochlab.operators.groups import keep_groups, stack, with_totals
 from epochlab.study import FOLDERS, Folders
 
 
@@ -120,6 +120,12 @@ def plan_clip_export(
     )
 
 
+def _copy(kind: str, source: Column, target: Column) -> Column:
+    return F.struct(
+        F.lit(kind).alias("kind"), "clip_id", source.alias("in_path"), target.alias("out_path")
+    )
+
+
 def delivery_manifest(
     sample: DataFrame, videos: DataFrame, trips: DataFrame, folders: Folders = FOLDERS
 ) -> DataFrame:
@@ -134,23 +140,19 @@ def delivery_manifest(
     )
     video_name = names.epoch_name("trip_label_share", "clip_id")
     sampled_videos = keep_groups(videos, sample, ["clip_id"])
-    video_copies = attach_trips(
+    named = attach_trips(
         sampled_videos.withColumn("trip_id", names.leading_number("clip_id")), trips
-    ).withColumn("out_path", paths.path_in(video_folder, video_name, "mp4"))
+    )
+    video = _copy("video", F.col("in_path"), paths.path_in(video_folder, video_name, "mp4"))
 
     label_folder = f"{folders.delivery}/{study.DELIVERED_CODED_LABELS}"
-    label_copies = sample.withColumn("out_path", paths.path_in(label_folder, "file", "csv"))
+    labels = _copy("labels", F.col("in_path"), paths.path_in(label_folder, "file", "csv"))
 
-    can_folder = f"{folders.delivery}/{study.DELIVERED_CODED_TELEMETRY}"
+    can_folders = folders.coded_telemetry, f"{folders.delivery}/{study.DELIVERED_CODED_TELEMETRY}"
     can_name = names.replace_first("file", "glance", "can")
-    can_copies = sample.withColumns(
-        {
-            "in_path": paths.path_in(folders.coded_telemetry, can_name, "csv"),
-            "out_path": paths.path_in(can_folder, can_name, "csv"),
-        }
-    )
-    copies = {"video": video_copies, "labels": label_copies, "can": can_copies}
-    return stack_by_name("kind", copies).select("kind", "clip_id", "in_path", "out_path").distinct()
+    can = _copy("can", *(paths.path_in(folder, can_name, "csv") for folder in can_folders))
+    coded = sample.select(F.inline(F.array(labels, can)))
+    return named.select(F.inline(F.array(video))).union(coded).distinct()
 
 
 def mark_listed(rows: DataFrame, catalog: DataFrame, path: str, flag: str) -> DataFrame:

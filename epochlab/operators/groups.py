@@ -10,10 +10,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epochlab import storage
+
 # Ordered work is cut into blocks of 2**16 frames, 36 minutes of driving.
 BLOCK_BITS = 16
 
-# The most copies of one row that one task writes out at a time.
+# The most copies of a row that are made where it lies, and that one task makes at a time.
+_COPIES_IN_PLACE = 16
 _COPIES_PER_CHUNK = 1 << 14
 
 
@@ -35,7 +38,7 @@ def task_count(rows: DataFrame) -> int:
     """Enough tasks for all cores, also for those that a cluster has yet to allocate."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if spark.sparkContext.master.startswith("local"):
+    if storage.is_one_process(spark):
         return cores
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
@@ -132,17 +135,17 @@ def running_sum(
 def expand_copies(rows: DataFrame, number: str | None = None) -> DataFrame:
     """Repeat every row as often as its ``copies`` column says, and drop that column.
 
-    Rows with very many copies are first cut into chunks and dealt out to all tasks. If ``number``
+    Rows with many copies are first cut into chunks and dealt out to all tasks. If ``number``
     is given, it names a new column that counts each row's copies from 0.
     """
     copies, first = F.col("copies"), F.col("_first_copy")
-    few = rows.where(copies <= _COPIES_PER_CHUNK).withColumn("_first_copy", F.lit(0))
-    many = rows.where(copies > _COPIES_PER_CHUNK).withColumn(
+    few = rows.where(copies <= _COPIES_IN_PLACE).withColumn("_first_copy", F.lit(0))
+    many = rows.where(copies > _COPIES_IN_PLACE).withColumn(
         "_first_copy", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK)))
     )
     last = F.least(first + _COPIES_PER_CHUNK, copies) - 1
     return (
-        few.unionByName(spread(many, "_first_copy"))
+        few.unionByName(spread(many))
         .withColumn(number or "_copy", F.explode(F.sequence(first, last)))
         .drop("copies", "_first_copy", "_copy")
     )

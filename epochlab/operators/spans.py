@@ -11,10 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epochlab import storage
 from epochlab.operators import masks
-from epochlab.operators.groups import BLOCK_BITS, block_of, spread, stack_by_name
+from epochlab.operators.groups import BLOCK_BITS, block_of, spread, stack_by_name, task_count
 from epochlab.operators.masks import CELL_BITS, CELL_FRAMES
 
+# A cell with more masks than this is not gathered into one row.
+_CROWDED_MASKS = 256
+
 
 def span_length() -> Column:
     return F.expr("last_frame - first_frame + 1")
@@ -114,6 +118,53 @@ def covering_from(source: str) -> Column:
     return F.expr(f"filter(covering, entry -> entry._source = '{source}')")
 
 
+def _combine_in_place(
+    entries: DataFrame, keys: Sequence[str], sources: Sequence[str], payload: Sequence[str]
+) -> DataFrame:
+    combined = split_cells(entries, keys, ["_source", *payload])
+    for name in sources:
+        combined = combined.withColumn(name, F.explode_outer(covering_from(name)))
+    bare = {name: F.col(name).dropFields("_source", "mask") for name in sources}
+    return combined.withColumns(bare).drop("covering")
+
+
+def _combine_by_joins(
+    entries: DataFrame, keys: Sequence[str], sources: Sequence[str], payload: Sequence[str]
+) -> DataFrame:
+    """Frame by frame, dealing out the combinations so far before each source multiplies them."""
+    frames = masks.expand_masks(entries).withColumn("_place", F.struct(*keys, "frame"))
+    combined, tasks = frames.select("_place").distinct(), task_count(frames)
+    for name in sources:
+        dealt = combined.withColumn("_hand", F.pmod(F.xxhash64(*combined.columns), 16 * tasks))
+        dealt, on = storage.materialize(dealt), ["_place", "_hand"]
+        own = frames.where(F.col("_source") == name).select(
+            "_place", F.struct(*payload).alias(name)
+        )
+        offered = own.join(dealt.select(on).distinct(), "_place")
+        combined = spread(dealt, *on).join(offered, on, "left").drop("_hand")
+    framed = combined.select("_place.*", *sources)
+    return as_spans(framed.withColumn("cell", masks.cell_of("frame")))
+
+
+def combine_sources(
+    entries: DataFrame, keys: Sequence[str], sources: Sequence[str], payload: Sequence[str]
+) -> DataFrame:
+    """Packed spans with every combination of the sources' masks that cover them.
+
+    Each source becomes a struct of its ``payload``, which is null where it has no mask. ``entries``
+    is read several times. A cell is combined by one task unless it is crowded with masks.
+    """
+    cell = F.struct(*keys, "cell")
+    sizes = entries.groupBy(cell.alias("_cell")).count()
+    crowded = sizes.where(F.col("count") > _CROWDED_MASKS)
+    if crowded.isEmpty():
+        return _combine_in_place(entries, keys, sources, payload)
+    few, many = (entries.join(crowded, cell == F.col("_cell"), how) for how in ("anti", "semi"))
+    return _combine_in_place(few, keys, sources, payload).unionByName(
+        _combine_by_joins(storage.materialize(many), keys, sources, payload)
+    )
+
+
 def as_masks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Labelled frames, spans or masks as masks."""
     if "frame" in rows.columns:

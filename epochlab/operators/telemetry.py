@@ -9,7 +9,7 @@ from epochlab import storage, study
 from epochlab.functions import names, signals
 from epochlab.functions.numbers import floor_div, whole_div
 from epochlab.operators.catalog import attach_trips
-from epochlab.operators.groups import task_count, with_costly_column
+from epochlab.operators.groups import with_costly_column
 from epochlab.operators.spans import merge_runs, pack_frames, span_length
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -17,6 +17,9 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 # A logger that is silent for longer than this has started a new drive.
 DRIVE_PAUSE_US = 60_000_000
 
+_SKETCH_SHARDS = 256
+_SKETCH_POINTS = 2000
+
 _DAY_US = 86_400_000_000
 _FRAMES_PER_HOUR = 3600 * study.FPS
 
@@ -166,30 +169,39 @@ def level_episodes(frames: DataFrame) -> DataFrame:
     )
 
 
-def signal_quantiles(
-    frames: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 4000
-) -> DataFrame:
-    """Percentiles of each signal per automation level, within ``1 / accuracy`` in rank.
+def signal_quantiles(frames: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """Percentiles of each signal per automation level, within 0.1 percentage points in rank.
 
-    One task has to merge all sketches of a level, so there is one per core, not one per split.
+    Every split is sketched by a task of its own, and the sketches are merged in a fixed number of
+    shards. Each shard is then stood in for by evenly spaced values, each with an equal share of
+    its rows, and the percentiles are read from those.
     """
-    shares = [percentile / 100 for percentile in percentiles]
+    steps = [step / _SKETCH_POINTS for step in range(1, _SKETCH_POINTS + 1)]
+    shares = F.split(F.lit(",".join(map(str, steps))), ",").cast("array<double>")
     sketches = [
         F.struct(
             F.lit(name).alias("signal"),
-            F.count(signals.finite(name)).alias("n"),
-            F.percentile_approx(signals.finite(name), shares, accuracy).alias("estimates"),
+            F.count(signals.finite(name)).alias("rows"),
+            F.percentile_approx(signals.finite(name), shares, 5 * _SKETCH_POINTS).alias("points"),
         )
         for name in study.SIGNALS
     ]
+    series = ["automation_level", "signal"]
+    reached, n = F.col("reached"), F.col("total")
+    estimates = (F.min(F.when(100 * reached >= pct * n, F.col("point"))) for pct in percentiles)
     return (
-        frames.coalesce(task_count(frames))
-        .groupBy("automation_level")
+        frames.withColumn("shard", F.spark_partition_id() % _SKETCH_SHARDS)
+        .groupBy("automation_level", "shard")
         .agg(F.array(*sketches).alias("sketches"))
         .select("automation_level", F.inline("sketches"))
+        .select(*series, "rows", F.explode("points").alias("point"))
+        .withColumn("reached", F.sum("rows").over(Window.partitionBy(series).orderBy("point")))
+        .withColumn("total", F.sum("rows").over(Window.partitionBy(series)))
+        .groupBy(*series, whole_div(n, _SKETCH_POINTS).alias("n"))
+        .agg(F.array(*estimates).alias("estimates"))
         .select("*", F.posexplode("estimates").alias("index", "estimate"))
         .withColumn("pct", F.get(F.lit(list(percentiles)), "index"))
-        .select("automation_level", "signal", "pct", "n", "estimate")
+        .select(*series, "pct", "n", "estimate")
     )
 
 

@@ -4,7 +4,7 @@ What a job accepts is stored with all columns of the matching study table. Where
 time, it is the time of the upload.
 """
 
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +13,15 @@ from epochlab import storage, study
 from epochlab.functions import names, paths
 from epochlab.operators import annotations
 from epochlab.operators.decisions import names_a_frame
-from epochlab.operators.groups import first_per_group, keep_groups, stack_by_name
+from epochlab.operators.groups import first_per_group, stack_by_name
 from epochlab.operators.telemetry import number_clip_frames, number_trip_frames
-from epochlab.sinks.tables import KeyedTable, buckets_for, write_table, write_tables
+from epochlab.plans.loading import compare_loaded, load_tree, read_sheets, with_file_time
+from epochlab.sinks.tables import GroupedTable, KeyedTable, write_table, write_tables
 from epochlab.sources import csv_files, exports
-from epochlab.sources.inbox import unpack_uploads
+from epochlab.sources.inbox import unpack_uploads, unpacked_files
 from epochlab.sources.listing import scan_catalog
 from epochlab.sources.tables import read_table, table_path
+from epochlab.sources.text_files import read_texts
 from epochlab.study import FOLDERS, Folders
 
 
@@ -29,20 +31,7 @@ def _uploads(spark: SparkSession, data_dir: str, folder: str, extension: str) ->
 
 
 def _scan_csv(uploads: DataFrame) -> csv_files.CsvFiles:
-    inbox = unpack_uploads(uploads)
-    files = csv_files.scan_csv(uploads.sparkSession, inbox.root)
-    return replace(files, splits=inbox.restore_paths(files.splits))
-
-
-def _read_texts(uploads: DataFrame) -> DataFrame:
-    """Spark passes over empty files, so those are added back with a null text."""
-    inbox = unpack_uploads(uploads)
-    texts = inbox.restore_paths(exports.read_texts(uploads.sparkSession, inbox.root))
-    return uploads.select("in_path").join(texts, "in_path", "left")
-
-
-def _with_arrival(rows: DataFrame, uploads: DataFrame, name: str) -> DataFrame:
-    return rows.join(uploads.select("in_path", F.col("received_at").alias(name)), "in_path")
+    return csv_files.scan_csv(unpacked_files(uploads))
 
 
 def scan_file_catalog(
@@ -51,15 +40,13 @@ def scan_file_catalog(
     """List the inbox three ways: trip logs at the top of their folder, all exports, everything."""
     logs, exported = f"{folders.inbox}/can", f"{folders.inbox}/exports"
     uploads = read_table(spark, data_dir, "inbox_files")
-    inbox = unpack_uploads(uploads, logs, exported, reveal_hidden=False)
+    inbox = unpack_uploads(uploads, logs, exported)
     listings = {
-        "flat_csv": scan_catalog(spark, inbox.locate(logs), "csv"),
-        "deep_json": scan_catalog(spark, inbox.locate(exported), r"json\z", recursive=True),
-        "everything": scan_catalog(spark, inbox.locate(folders.inbox), recursive=True),
+        "flat_csv": scan_catalog(spark, inbox.below(logs), "csv"),
+        "deep_json": scan_catalog(spark, inbox.below(exported), r"json\z", recursive=True),
+        "everything": scan_catalog(spark, inbox.below(folders.inbox), recursive=True),
     }
-    return inbox.restore_paths(stack_by_name("listing", listings)).select(
-        "listing", "in_path", paths.file_stem("in_path").alias("file"), "size_bytes"
-    )
+    return stack_by_name("listing", listings).select("listing", "in_path", "file", "size_bytes")
 
 
 def ingest_trip_csv(
@@ -98,29 +85,28 @@ def ingest_label_csv(
 ) -> DataFrame:
     """Load per-epoch label files, an epoch's latest upload replacing all of its earlier rows.
 
-    Updates the keyed tables ``uploads``, with each epoch's latest, ``labels``, and
-    ``frameless_lines``, which reports the stored lines that have no usable frame.
+    Updates the keyed table ``uploads``, with each epoch's latest, and the grouped tables ``labels``
+    and ``frameless_lines``, which reports the stored lines that have no usable frame.
     """
     out_dir = storage.output_folder(spark, out_dir, "label-files")
-    buckets = buckets_for(spark, table_path(data_dir, "inbox_files"))
-
-    def keyed_by_epoch(name: str, like: DataFrame) -> KeyedTable:
-        return KeyedTable(spark, f"{out_dir}/{name}", like.schema, ["file"], buckets)
-
     epoch = names.labelled_epoch(paths.file_stem("in_path"))
     uploads = _uploads(spark, data_dir, f"{folders.inbox}/labels", "csv").withColumn("file", epoch)
     receipts = uploads.select("file", "in_path", "received_at")
     latest_first = [F.desc("received_at"), F.desc("in_path")]
-    latest = keyed_by_epoch("uploads", receipts)
-    latest.merge(receipts, lambda rows: first_per_group(rows, ["file"], latest_first))
+    keep_latest = partial(first_per_group, keys=["file"], order=latest_first)
+    latest = KeyedTable(spark, f"{out_dir}/uploads", receipts.schema, keep_latest)
+    latest.merge(receipts)
 
-    winners = uploads.join(latest.read_last_rewritten(), receipts.columns, "left_semi")
+    winners = uploads.join(latest.read(receipts.select("file")), receipts.columns, "left_semi")
+    winners = storage.materialize(winners)
     lines = _scan_csv(winners).parse(csv_files.LABEL_FILE, strip_suffix=study.LABEL_SUFFIX)
     rows = lines.select("file", "in_path", "line_no", "frame", "label")
-    labels = keyed_by_epoch("labels", rows)
-    labels.replace(winners.select("file"), rows)
-    frameless = keep_groups(labels.read_last_rewritten().where("frame IS NULL"), winners, ["file"])
-    keyed_by_epoch("frameless_lines", rows).replace(winners.select("file"), frameless)
+    labels, frameless = (
+        GroupedTable(spark, f"{out_dir}/{name}", rows.schema, ["file"])
+        for name in ("labels", "frameless_lines")
+    )
+    labels.replace(winners, rows)
+    frameless.replace(winners, rows.where("frame IS NULL"))
     return labels.read().drop("line_no")
 
 
@@ -133,22 +119,14 @@ def ingest_review_sheets(
     """
     out_dir = storage.output_folder(spark, out_dir, "review-sheets")
     uploads = _uploads(spark, data_dir, f"{folders.inbox}/review", "csv")
-    files, schema = _scan_csv(uploads), csv_files.REVIEW_SHEET
-    status = (
-        F.when(~names_a_frame(), "invalid")
-        .when(F.col("mediated_label").isNull(), "undecided")
-        .otherwise("decided")
-    )
-    lines = files.parse(schema, by_name=True).select(
-        "in_path", "line_no", *schema, status.alias("status")
-    )
+    lines, rejected = read_sheets(unpacked_files(uploads))
     usable, invalid, _ = write_tables(
         out_dir,
-        decisions=_with_arrival(lines.where(names_a_frame()), uploads, "saved_at"),
+        decisions=lines.where(names_a_frame()),
         quarantined_lines=lines.where(~names_a_frame()),
-        quarantined_sheets=files.lacking(uploads, schema),
+        quarantined_sheets=rejected,
     )
-    return usable.select(lines.columns).unionByName(invalid)
+    return usable.unionByName(invalid).drop("saved_at")
 
 
 def ingest_annotation_json(
@@ -159,12 +137,12 @@ def ingest_annotation_json(
     Writes the table ``exports``, with the spans, and the table ``quarantine``.
     """
     out_dir = storage.output_folder(spark, out_dir, "exports")
-    uploads = _uploads(spark, data_dir, f"{folders.inbox}/exports", "json")
-    docs = storage.materialize(exports.parse_exports(_read_texts(uploads)))
+    files = unpacked_files(_uploads(spark, data_dir, f"{folders.inbox}/exports", "json"))
+    docs = storage.materialize(exports.parse_exports(read_texts(files)))
     valid = F.col("status") == "ok"
     write_tables(
         out_dir,
-        exports=_with_arrival(docs.where(valid).drop("status"), uploads, "exported_at"),
+        exports=with_file_time(docs.where(valid).drop("status"), files, "exported_at"),
         quarantine=docs.where(~valid).select("in_path", "status"),
     )
     return docs.withColumns(
@@ -176,9 +154,38 @@ def ingest_annotation_json(
 
 
 def ingest_native_tool_exports(
-    spark: SparkSession, data_dir: str, *, folders: Folders = FOLDERS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folders: Folders = FOLDERS
 ) -> DataFrame:
-    """Read exports in the annotation tool's layouts into frames, unlabelled ones included."""
+    """Read exports in the annotation tool's layouts into frames, unlabelled ones included.
+
+    Takes the exports in the inbox and, if there is that table, those of ``tool_exports``. Every
+    file that gives no frames is written to the table ``quarantine``, with its status.
+    """
+    out_dir = storage.output_folder(spark, out_dir, "tool-exports")
     uploads = _uploads(spark, data_dir, f"{folders.inbox}/exports", "json")
-    docs = exports.parse_tool_exports(_read_texts(uploads))
-    return annotations.complete_frames(storage.materialize(docs).where(F.col("status") == "ok"))
+    if storage.exists(spark, table_path(data_dir, "tool_exports")):
+        uploads = uploads.union(read_table(spark, data_dir, "tool_exports"))
+    docs = exports.read_tool_exports(spark, unpack_uploads(uploads), hidden=True)
+    status = F.when(annotations.video_length() > 0, F.col("status")).otherwise("no_frames")
+    docs = docs.withColumn("status", status)
+    write_table(docs.where("status != 'ok'").select("in_path", "status"), f"{out_dir}/quarantine")
+    return annotations.complete_frames(docs.where("status = 'ok'"))
+
+
+def compare_from_folders(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    root: str = "",
+    folders: Folders = FOLDERS,
+) -> DataFrame:
+    """Load a folder tree into study tables, and line up each uploaded clip with both passes.
+
+    Given a ``root``, only ``trips`` is read from the tables; without one the uploads are unpacked
+    first. Writes ``tables``, a data folder for all other jobs, and ``aligned`` and ``queue``.
+    """
+    out_dir = storage.output_folder(spark, out_dir, "loaded-study")
+    tree = root or unpack_uploads(read_table(spark, data_dir, "inbox_files"))
+    load_tree(tree, read_table(spark, data_dir, "trips"), f"{out_dir}/tables", folders)
+    return compare_loaded(spark, f"{out_dir}/tables", out_dir)

@@ -7,11 +7,11 @@ from epochlab import storage
 from epochlab.concurrency import run_together
 from epochlab.functions import paths
 from epochlab.operators import catalog, decisions, labels, reconcile, telemetry
-from epochlab.operators.groups import block_of, expand_copies, split_into_batches
-from epochlab.operators.spans import to_frames
+from epochlab.operators.groups import expand_copies, split_into_batches
+from epochlab.operators.spans import pack_frames, to_frames
 from epochlab.sinks.csv_files import write_csv_table, write_label_files
-from epochlab.sinks.tables import KeyedTable, buckets_for, write_tables
-from epochlab.sources.tables import SCHEMAS, read_label_sets, read_passes, read_table, table_path
+from epochlab.sinks.tables import KeyedTable, write_tables
+from epochlab.sources.tables import SCHEMAS, read_label_sets, read_passes, read_table
 from epochlab.study import FOLDERS, Folders
 
 
@@ -113,9 +113,12 @@ def mediate_final_labels(
     return to_frames(final).select("file", "frame", "label")
 
 
-def _frame_table(spark: SparkSession, data_dir: str, folder: str, schema: str) -> KeyedTable:
-    buckets = buckets_for(spark, table_path(data_dir, "decisions"))
-    return KeyedTable(spark, folder, schema, ["file", block_of("frame")], buckets)
+def _current_decisions(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, folder, SCHEMAS["decisions"], decisions.current_decisions)
+
+
+def _distinct_decisions(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, folder, SCHEMAS["decisions"], lambda rows: rows.distinct())
 
 
 def upsert_decisions(
@@ -128,11 +131,11 @@ def upsert_decisions(
     """
     out_dir = storage.output_folder(spark, out_dir, "decisions")
     saves = read_table(spark, data_dir, "decisions")
-    quarantine = _frame_table(spark, data_dir, f"{out_dir}/quarantine", SCHEMAS["decisions"])
-    quarantine.merge(saves.where(~decisions.names_a_frame()), lambda rows: rows.distinct())
-    current = _frame_table(spark, data_dir, f"{out_dir}/decisions", SCHEMAS["decisions"])
+    keyless = saves.where(~decisions.names_a_frame())
+    _distinct_decisions(spark, f"{out_dir}/quarantine").merge(keyless)
+    current = _current_decisions(spark, f"{out_dir}/decisions")
     for batch in split_into_batches(saves, batches):
-        current.merge(batch, decisions.current_decisions)
+        current.merge(batch)
     return current.read()
 
 
@@ -141,20 +144,21 @@ def refresh_review_queue(
 ) -> DataFrame:
     """Rebuild the queue after labels changed, keeping verdicts that still fit and reopening others.
 
-    Updates the keyed table ``queue``. The decisions that reopened rows lose are first merged into
-    the keyed table ``superseded``, so that no failure can lose them.
+    The saves are merged into the keyed table ``decisions``, and that and the current disputes into
+    the keyed table ``queue``. No refresh builds on another, so unchanged input gives the same rows.
+    The decisions that reopened rows lose are first merged into the keyed table ``superseded``.
     """
     out_dir = storage.output_folder(spark, out_dir, "review-queue")
-    schema = SCHEMAS["decisions"]
-    queue = _frame_table(spark, data_dir, f"{out_dir}/queue", f"{schema}, action string")
-    queue.merge(read_table(spark, data_dir, "decisions"), decisions.current_decisions)
+    saved = _current_decisions(spark, f"{out_dir}/decisions")
+    saved.merge(read_table(spark, data_dir, "decisions"))
     refreshed = storage.materialize(
-        decisions.refresh_queue(queue.read(), _disputes(spark, data_dir))
+        decisions.refresh_queue(saved.read(), _disputes(spark, data_dir))
     )
 
-    superseded = _frame_table(spark, data_dir, f"{out_dir}/superseded", schema)
     lost = refreshed.where(F.col("action") == "reopened").select("file", "frame", "superseded.*")
-    superseded.merge(lost, lambda rows: rows.distinct())
+    _distinct_decisions(spark, f"{out_dir}/superseded").merge(lost)
+    schema = f"{SCHEMAS['decisions']}, action string"
+    queue = KeyedTable(spark, f"{out_dir}/queue", schema, decisions.current_decisions)
     queue.replace_all(refreshed)
     return queue.read().select(
         "file", "frame", "action", "old_label", "new_label", "mediated_label"
@@ -176,9 +180,13 @@ def repeated_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_republishing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the epochs whose published labels differ from the first pass with today's verdicts."""
     label_sets = read_label_sets(spark, data_dir)
-    spans = labels.label_spans(old_label=label_sets["old"], published=label_sets["mediation"])
-    saves = read_table(spark, data_dir, "decisions")
-    return decisions.outdated_epochs(spans.dropna(subset="old_label"), saves)
+    spans = pack_frames(
+        ["file"],
+        old_label=labels.label_masks(label_sets["old"]),
+        published=labels.label_masks(label_sets["mediation"]),
+        mediated_label=decisions.current_verdicts(read_table(spark, data_dir, "decisions")),
+    )
+    return decisions.outdated_epochs(spans)
 
 
 def _disputes(spark: SparkSession, data_dir: str) -> DataFrame:

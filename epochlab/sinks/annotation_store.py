@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epochlab import storage
 from epochlab.concurrency import run_together
 from epochlab.operators.annotations import export_frames, latest_exports
-from epochlab.sinks.tables import DEFAULT_BUCKETS, KeyedTable
+from epochlab.sinks.tables import GroupedTable, KeyedTable
 from epochlab.sources.tables import SCHEMAS
 
 _VIDEO = ["dataset", "filename"]
@@ -15,22 +16,20 @@ _EXPORT = [*_VIDEO, "in_path", "exported_at"]
 
 
 class AnnotationStore:
-    """Three keyed tables: the ``exports`` seen, the ``frames`` of the latest, and a ``quarantine``.
+    """Three tables: the ``exports`` seen, the ``frames`` of the latest, and a ``quarantine``.
 
     The quarantine takes the exports that name no dataset or no video. Each step of a load can be
     repeated without effect, so after a failure the same batch is simply loaded again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         video = "dataset string, filename string, in_path string"
-        self.exports = KeyedTable(
-            spark, f"{folder}/exports", f"{video}, exported_at timestamp", _VIDEO, buckets
-        )
-        self.frames = KeyedTable(
-            spark, f"{folder}/frames", f"{video}, frame bigint, label string", _VIDEO, buckets
-        )
+        export, frame = f"{video}, exported_at timestamp", f"{video}, frame bigint, label string"
+        by_path = partial(latest_exports, keys=["in_path"])
+        self.exports = KeyedTable(spark, f"{folder}/exports", export, lambda rows: rows.distinct())
+        self.frames = GroupedTable(spark, f"{folder}/frames", frame, _VIDEO)
         self.quarantine = KeyedTable(
-            spark, f"{folder}/quarantine", SCHEMAS["annotation_docs"], ["in_path"], buckets
+            spark, f"{folder}/quarantine", SCHEMAS["annotation_docs"], by_path
         )
 
     def load(self, docs: DataFrame) -> None:
@@ -39,16 +38,15 @@ class AnnotationStore:
         run_together(
             docs.sparkSession,
             lambda: self._store(docs.where(named)),
-            lambda: self.quarantine.merge(
-                docs.where(~named), partial(latest_exports, keys=["in_path"])
-            ),
+            lambda: self.quarantine.merge(docs.where(~named)),
         )
 
     def _store(self, docs: DataFrame) -> None:
-        self.exports.merge(docs.select(_EXPORT), lambda rows: rows.distinct())
-        latest = latest_exports(self.exports.read_last_rewritten(), _VIDEO)
+        self.exports.merge(docs.select(_EXPORT))
+        latest = latest_exports(self.exports.read(docs.select(_VIDEO)), _VIDEO)
         winners = latest_exports(docs.join(latest, _EXPORT, "left_semi"), _VIDEO)
-        self.frames.replace(winners.select(_VIDEO), export_frames(winners))
+        winners = storage.materialize(winners)
+        self.frames.replace(winners, export_frames(winners))
 
     def inventory(self) -> DataFrame:
         """Per dataset and video: the export in force, how many were seen, and the frames stored."""

@@ -1,13 +1,13 @@
 """Parquet outputs: tables written once, tables that grow by batches, and tables merged by key.
 
-Each table expects one writer at a time. Readers may come at any moment and see whole updates only.
+A table that changes is a list of folders, and a batch only adds one. Each table expects one writer
+at a time. Readers may come at any moment and see whole updates only.
 """
 
-import math
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,9 +15,8 @@ from epochlab import storage
 from epochlab.concurrency import run_together
 from epochlab.operators.groups import join_groups
 
-DEFAULT_BUCKETS = 64
-_MAX_BUCKETS = 8192
-_BUCKET_BYTES = 256 << 20
+# So many recent parts are folded into one, once the later of them outweigh the first.
+_PARTS_PER_COMPACTION = 8
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -33,12 +32,6 @@ def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
     return run_together(spark, *writes)
 
 
-def buckets_for(spark: SparkSession, source_path: str) -> int:
-    """A number of buckets for a keyed table about as large as the data at ``source_path``."""
-    wanted = math.ceil(storage.size_in_bytes(spark, source_path) / _BUCKET_BYTES)
-    return min(max(wanted, 1), _MAX_BUCKETS)
-
-
 def _record_name(number: int) -> str:
     return f"{number:010d}"
 
@@ -47,46 +40,99 @@ def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def _scan(spark: SparkSession, schema: StructType, folder: str, parts: Iterable[str]) -> DataFrame:
-    paths = [f"{folder}/{part}" for part in parts]
-    if paths:
-        return spark.read.schema(schema).parquet(*paths)
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(nulls).limit(0)
+def _due_for_compaction(sizes: Sequence[int]) -> int:
+    """Where the parts to fold start. A row is so rewritten only when its part can double."""
+    firsts = range(len(sizes) - _PARTS_PER_COMPACTION + 1)
+    return next((n for n in firsts if sizes[n] <= sum(sizes[n + 1 :])), len(sizes))
 
 
-class BatchTable:
-    """A table that only grows, by numbered batches. A batch that comes again is ignored."""
+class _PartedTable:
+    """Parts go to new folders, and an update takes effect with the record that lists them all."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
         self._spark, self._folder, self._schema = spark, folder, _as_struct(schema)
-        self._journal = storage.Journal(spark, f"{folder}/_batches")
+        self._journal = storage.Journal(spark, f"{folder}/_versions")
+        self._written: set[str] = set()
+        versions = self._journal.names()
+        empty = {"version": 0, "batch_id": -1, "parts": []}
+        self._known = self._journal.get(versions[-1]) if versions else empty
+
+    def exists(self) -> bool:
+        return self._state()["version"] > 0
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the table does not read. They may be removed while no job uses it."""
+        live = {part["name"] for part in self._state()["parts"]}
+        names = storage.list_names(self._spark, self._folder)
+        return [f"{self._folder}/{n}" for n in names if n.startswith("data") and n not in live]
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        name = _record_name(batch_id)
-        if self._journal.get(name) is None:
-            part = storage.unique_name("batch")
-            rows.select(*self._schema.names).write.parquet(f"{self._folder}/{part}")
-            self._journal.put(name, {"part": part})
+    def clear_superseded(self) -> None:
+        """Remove the superseded folders that this object wrote. Earlier reads then fail."""
+        live = {part["name"] for part in self._state()["parts"]}
+        for name in self._written - live:
+            storage.remove_own_folder(self._spark, f"{self._folder}/{name}")
+        self._written &= live
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """Reduce the rows of several parts to those of one."""
+        return rows
+
+    def _state(self) -> dict:
+        """The latest record, found without listing a history that grows with every batch."""
+        while newer := self._journal.get(_record_name(self._known["version"] + 1)):
+            self._known = newer
+        return self._known
+
+    def _scan(self, parts: Iterable[dict] | None = None) -> DataFrame:
+        parts = self._state()["parts"] if parts is None else parts
+        if paths := [f"{self._folder}/{part['name']}" for part in parts]:
+            return self._spark.read.schema(self._schema).parquet(*paths)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+        return self._spark.range(1).select(nulls).limit(0)
+
+    def _write(self, rows: DataFrame) -> dict:
+        name = storage.unique_name("data")
+        self._written.add(name)
+        rows.select(*self._schema.names).write.parquet(f"{self._folder}/{name}")
+        return {"name": name, "bytes": storage.size_in_bytes(self._spark, f"{self._folder}/{name}")}
+
+    def _commit(self, state: dict, parts: list[dict]) -> None:
+        version = state["version"] + 1
+        self._journal.put(_record_name(version), {**state, "version": version, "parts": parts})
+
+    def _add(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        state = self._state()
+        if batch_id is not None:
+            if batch_id <= state["batch_id"]:
+                return
+            state = {**state, "batch_id": batch_id}
+        parts = [*state["parts"], self._write(rows)]
+        first = _due_for_compaction([part["bytes"] for part in parts])
+        if parts[first:]:
+            parts[first:] = [self._write(self._fold(self._scan(parts[first:])))]
+        self._commit(state, parts)
+
+
+class BatchTable(_PartedTable):
+    """A table that only grows. With rising batch ids, a batch that comes again is ignored."""
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        self._add(rows, batch_id)
 
     def append_unless_empty(self, rows: DataFrame) -> None:
         """Add the rows as the next batch. Without rows, nothing is written."""
         rows = storage.materialize(rows)
         if not rows.isEmpty():
-            self.append(rows, max(map(int, self._journal.names()), default=-1) + 1)
+            self.append(rows)
 
     def read(self) -> DataFrame:
-        parts = [self._journal.get(name)["part"] for name in self._journal.names()]
-        return _scan(self._spark, self._schema, self._folder, parts)
+        return self._scan()
 
 
-class KeyedTable:
-    """A table that is updated by rewriting only the buckets that a change falls into.
+class KeyedTable(_PartedTable):
+    """A table with one row per key, which stores each batch's changes and folds them on reading.
 
-    Rows are bucketed by a hash of ``locate``, which must be equal for rows that can affect each
-    other and should be equal for rows that tend to arrive together. ``buckets`` applies to a new
-    table; an existing one keeps its number. Rewritten buckets go to a new folder, and the update
-    takes effect with the record that lists the current folder of every bucket.
+    ``combine`` reduces the rows of a key to one, and must give the same in any order or grouping.
     """
 
     def __init__(
@@ -94,106 +140,54 @@ class KeyedTable:
         spark: SparkSession,
         folder: str,
         schema: StructType | str,
-        locate: Sequence[Column | str],
-        buckets: int = DEFAULT_BUCKETS,
+        combine: Callable[[DataFrame], DataFrame],
     ):
-        self._spark, self._folder, self._schema = spark, folder, _as_struct(schema)
-        self._locate = locate
-        self._journal = storage.Journal(spark, f"{folder}/_versions")
-        empty = {"version": 0, "buckets": buckets, "batch_id": -1, "parts": {}, "fresh": []}
-        versions = self._journal.names()
-        self._known = self._journal.get(versions[-1]) if versions else empty
+        super().__init__(spark, folder, schema)
+        self._fold = combine
 
-    def exists(self) -> bool:
-        return self._state()["version"] > 0
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those of some ``keys``, which spares folding the others."""
+        parts = self._state()["parts"]
+        rows = self._scan(parts)
+        if keys is not None:
+            rows = join_groups(rows, keys.distinct(), keys.columns, "left_semi")
+        return self._fold(rows).select(*self._schema.names) if parts[1:] else rows
 
-    def read(self) -> DataFrame:
-        return self._scan(self._state()["parts"].values())
+    def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """With a rising ``batch_id`` a repeated batch is skipped, so ``combine`` may add up."""
+        self._add(self._fold(changes), batch_id)
 
-    def read_last_rewritten(self) -> DataFrame:
-        """The buckets that the latest update wrote."""
-        return self._scan(self._state()["fresh"])
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
-        """Fold ``changes`` into the stored rows; ``combine`` reduces the rows of a key to one.
+    def replace_all(self, rows: DataFrame) -> None:
+        self._commit(self._state(), [self._write(rows)])
 
-        With a rising ``batch_id`` a repeated batch is skipped, so ``combine`` may also add up.
-        """
-        state = self._state()
-        if batch_id is not None:
-            if batch_id <= state["batch_id"]:
-                return
-            state = {**state, "batch_id": batch_id}
-        touched = self._touched(state, changes)
-        rows = self._scan(touched.values()).unionByName(changes, allowMissingColumns=True)
-        self._commit(state, touched, combine(rows))
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Drop all stored rows that match a row of ``keys``, and store ``rows`` in their place."""
-        state = self._state()
-        touched = self._touched(state, keys)
-        if touched:
-            others = join_groups(self._scan(touched.values()), keys, keys.columns, "left_anti")
-            rows = others.unionByName(rows)
-        self._commit(state, touched, rows)
+class GroupedTable(_PartedTable):
+    """A table with many rows per key, which are replaced together.
 
-    def replace_all(self, rows: DataFrame) -> None:
-        state = self._state()
-        self._commit(state, state["parts"], rows)
+    Rows carry the version that wrote them. A replacement also stores one marker for each of its
+    keys, and reading keeps only the rows that are as new as their key's latest marker.
+    """
 
-    def rebucket(self, buckets: int) -> None:
-        """Rewrite a table that has outgrown its buckets. Its stream must have ended cleanly."""
-        state = self._state()
-        self._commit({**state, "buckets": buckets}, state["parts"], self.read())
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str]
+    ):
+        bookkeeping = StructType.fromDDL("_version int, _marker boolean")
+        super().__init__(spark, folder, StructType([*_as_struct(schema), *bookkeeping]))
+        self._keys = list(keys)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that the table does not read. They may be removed while no job uses it."""
-        live = {part.split("/")[0] for part in self._state()["parts"].values()}
-        names = storage.list_names(self._spark, self._folder)
-        return [
-            f"{self._folder}/{name}"
-            for name in names
-            if name.startswith("data") and name not in live
-        ]
+    def read(self) -> DataFrame:
+        return self._fold(self._scan()).where("NOT _marker").drop("_version", "_marker")
 
-    def _state(self) -> dict:
-        """The latest record, found without listing a history that grows with every batch."""
-        while newer := self._journal.get(_record_name(self._known["version"] + 1)):
-            self._known = newer
-        return self._known
+    def replaced_keys(self) -> DataFrame:
+        return self._scan().where("_marker").select(self._keys).distinct()
 
-    def _scan(self, parts: Iterable[str]) -> DataFrame:
-        return _scan(self._spark, self._schema, self._folder, parts)
-
-    def _bucket(self, state: dict) -> Column:
-        return F.pmod(F.xxhash64(*self._locate), state["buckets"]).alias("bucket")
-
-    def _touched(self, state: dict, changes: DataFrame) -> dict[str, str]:
-        if state["buckets"] == 1 or not state["parts"]:
-            return state["parts"]
-        buckets = changes.select(self._bucket(state)).distinct()
-        hit = {f"bucket={row.bucket}" for row in buckets.collect()}
-        return {bucket: part for bucket, part in state["parts"].items() if bucket in hit}
-
-    def _commit(self, state: dict, touched: dict[str, str], rows: DataFrame) -> None:
-        data = storage.unique_name("data")
-        path = f"{self._folder}/{data}"
-        rows = rows.select(*self._schema.names)
-        if state["buckets"] == 1:
-            rows.write.parquet(f"{path}/bucket=0")
-        else:
-            bucketed = rows.select("*", self._bucket(state)).hint("rebalance", "bucket")
-            bucketed.write.partitionBy("bucket").parquet(path)
-        names = storage.list_names(self._spark, path)
-        fresh = {name: f"{data}/{name}" for name in names if name.startswith("bucket=")}
-        kept = {bucket: part for bucket, part in state["parts"].items() if bucket not in touched}
-        version = state["version"] + 1
-        self._journal.put(
-            _record_name(version),
-            {**state, "version": version, "parts": kept | fresh, "fresh": list(fresh.values())},
-        )
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Drop all stored rows that match a row of ``keys``, and store ``rows`` in their place."""
+        markers = keys.select(self._keys).distinct().withColumn("_marker", F.lit(True))
+        marked = rows.withColumn("_marker", F.lit(False)).unionByName(markers, True)
+        self._add(marked.withColumn("_version", F.lit(self._state()["version"])))
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        latest = rows.where("_marker").groupBy(self._keys).agg(F.max("_version").alias("_latest"))
+        current = join_groups(rows, latest, self._keys, "inner").where("_version >= _latest")
+        return current.drop("_latest")

@@ -1,102 +1,112 @@
 """Text files with exact names, which Spark's own writers cannot give.
 
-Tasks write through ``pyarrow.fs``, so the target may be a shared mount, HDFS, S3 or GCS.
+A file is written as a hidden draft and gets its name only when it is whole, so a task or a whole
+job can safely run again. A task that dies may leave a draft behind.
 """
 
-import hashlib
-import re
 import sys
-import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 
 from epochlab import storage
+from epochlab.operators.groups import spread
+from epochlab.task_files import Folder, escape_name
 
 # Tasks receive the functions below with their code, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MAX_NAME_BYTES = 230
-
-
-def escape_path(path: str, reveal_hidden: bool = True) -> str:
-    """Percent-escape what would make a path from the data unsafe or unreadable as a real one.
-
-    Hadoop cannot open names with a colon, ``..`` would leave the target folder, and Spark skips
-    names that start with a dot or an underscore unless ``reveal_hidden`` escapes those too.
-    """
-    leading = r"[._]" if reveal_hidden else r"\.(?=\.?(?:/|\Z))"
-    return re.sub(rf"[%:\x00-\x1f]|(?<![^/]){leading}", lambda hit: f"%{ord(hit[0]):02X}", path)
-
-
-def escape_name(name: str, ending: str) -> str:
-    """A single file name for any text. One too long for a file system ends in a hash instead."""
-    escaped = escape_path(name).replace("/", "%2F").encode()
-    if len(escaped) > _MAX_NAME_BYTES:
-        return (
-            f"{escaped[:128].decode(errors='ignore')}~{hashlib.sha256(escaped).hexdigest()}{ending}"
-        )
-    return escaped.decode() + ending
+_COPY_BYTES = 8 << 20
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """The joined text of each run of rows that have the same name.
-
-    When an executor dies, its Python worker sees the input end as if it were complete. Only a
-    file's ``is_last`` row shows that it is.
-    """
-    whole = True
+    """The joined text of each run of rows that have the same name."""
     for batch in batches:
         runs = pc.run_end_encode(batch["name"])
         pieces = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
         texts = pc.binary_join(pieces, pa.scalar("", batch["text"].type))
         for name, text in zip(runs.values.to_pylist(), texts):
             yield name, text.as_buffer()
-        whole = batch["is_last"][-1].as_py()
-    if not whole:
-        raise EOFError("The rows ended in the middle of a file")
 
 
-def _write_files(
-    root_uri: str, path_of: Callable[[str], str], header: str, batches: Iterable[pa.RecordBatch]
+def _write_sorted(
+    uri: str, header: bytes, replace: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    file_system, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root_uri))
-    folders = set()
+    """Publish the files that lie wholly in this task, and report its first and last as pieces."""
+    folder, pieces = Folder(uri), []
     for name, chunks in groupby(_chunks(batches), key=itemgetter(0)):
-        target = f"{root}/{path_of(name).lstrip('/')}"
-        if file_system.get_file_info(target).size:
-            continue
-        folder = target.rpartition("/")[0]
-        if folder not in folders:
-            file_system.create_dir(folder)
-            folders.add(folder)
-        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-        with file_system.open_output_stream(draft, compression=None) as stream:
-            stream.write(header.encode())
-            for _, text in chunks:
-                stream.write(text)
-        file_system.move(draft, target)
+        if len(pieces) == 2:
+            whole = pieces.pop()
+            folder.publish(whole["draft"], [whole["name"]])
+        if replace or not folder.size(f"/{escape_name(name)}"):
+            draft = folder.write_draft(chain([header], map(itemgetter(1), chunks)))
+            pieces.append({"name": name, "task": TaskContext.get().partitionId(), "draft": draft})
+    if pieces:
+        yield pa.RecordBatch.from_pylist(pieces)
+
+
+def _bodies(folder: Folder, drafts: list[str], header: bytes) -> Iterator[bytes]:
+    for draft in drafts:
+        with folder.open(draft) as stream:
+            stream.seek(len(header))
+            yield from iter(partial(stream.read, _COPY_BYTES), b"")
+
+
+def _join_pieces(
+    uri: str, header: bytes, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Drafts go only once their file is published, so a missing one shows that it was."""
+    folder, rows = Folder(uri), (row for batch in batches for row in batch.to_pylist())
+    for name, pieces in groupby(rows, key=itemgetter("name")):
+        drafts = [piece["draft"] for piece in pieces]
+        if all(folder.size(draft) is not None for draft in drafts):
+            joined = chain([header], _bodies(folder, drafts, header))
+            folder.publish(folder.write_draft(joined) if drafts[1:] else drafts[0], [name])
+        for draft in drafts:
+            folder.discard(draft)
     return iter(())
 
 
-def write_text_files(
-    pieces: DataFrame, root: str, path_of: Callable[[str], str], header: str = ""
+def _run(work: DataFrame) -> None:
+    work.write.format("noop").mode("append").save()
+
+
+def _prepared(rows: DataFrame, root: str) -> str:
+    storage.make_folder(rows.sparkSession, root)
+    return storage.qualified_uri(rows.sparkSession, root)
+
+
+def write_sorted_lines(
+    lines: DataFrame, root: str, header: str = "", replace: bool = False
 ) -> None:
-    """Write each row's ``text`` to the file ``path_of(name)`` below ``root``.
+    """Write each row's ``text`` to the file ``name`` in ``root``, after the header.
 
-    The rows of one file must follow each other in one partition, and ``is_last`` marks its final
-    one. A file gets its name only when it is whole, and a non-empty file is never touched, so a
-    task or a whole job can safely run again.
+    The rows must be sorted by name across all partitions. A large file then spans many tasks, each
+    of which writes a piece, and only the copying of their bytes is left to one. A file that exists
+    and is not empty stays as it is, unless ``replace`` is set.
     """
-    spark = pieces.sparkSession
-    storage.make_folder(spark, root)
-    write = partial(_write_files, storage.qualified_uri(spark, root), path_of, header)
-    written = pieces.select("name", "text", "is_last").mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
+    uri = _prepared(lines, root)
+    write = partial(_write_sorted, uri, header.encode(), replace)
+    pieces = lines.select("name", "text").mapInArrow(write, "name string, task long, draft string")
+    in_order = spread(pieces, "name").sortWithinPartitions("name", "task")
+    _run(in_order.mapInArrow(partial(_join_pieces, uri, header.encode()), "name string"))
+
+
+def _write_whole(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder = Folder(uri)
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        names = file["path"].removeprefix("/").split("/")
+        folder.publish(folder.write_draft([file["text"].encode()]), names, file["modified_us"])
+    return iter(())
+
+
+def write_file_tree(files: DataFrame, root: str) -> None:
+    """Write each row's ``text`` to its ``path`` below ``root``, dated ``modified_at``."""
+    rows = files.selectExpr("path", "text", "unix_micros(modified_at) AS modified_us")
+    _run(rows.mapInArrow(partial(_write_whole, _prepared(files, root)), "name string"))

@@ -3,25 +3,31 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epochlab import storage
 from epochlab.functions import names, paths
-from epochlab.operators.annotations import export_frames
-from epochlab.operators.groups import keep_groups
+from epochlab.operators.annotations import export_spans
+from epochlab.operators.groups import keep_groups, with_costly_column
+from epochlab.operators.spans import to_frames
+from epochlab.sources.listing import Roots, list_files
 from epochlab.sources.tables import SPANS_TYPE
+from epochlab.sources.text_files import read_texts
 
 SPAN_LAYOUT = f"dataset string, filename string, spans {SPANS_TYPE}"
 
 # What the annotation tool itself writes. Its first version describes the video under `image` and
 # lists a label's frames as `segments`; its second uses `item` and `ranges`. Both are [start, end).
-TOOL_LAYOUT = """
+OLDER_LAYOUT = """
+    dataset string,
     image struct<filename: string, frame_count: bigint>,
+    annotations array<struct<name: string, segments: array<array<bigint>>>>
+"""
+NEWER_LAYOUT = """
     item struct<
         name: string,
         source_info: struct<dataset: struct<name: string>>,
         slots: array<struct<frame_count: bigint>>
     >,
-    annotations array<
-        struct<name: string, segments: array<array<bigint>>, ranges: array<array<bigint>>>
-    >
+    annotations array<struct<name: string, ranges: array<array<bigint>>>>
 """
 
 _STRICT_JSON = {
@@ -31,15 +37,6 @@ _STRICT_JSON = {
 }
 
 
-def read_texts(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
-    """``(in_path, text)`` of each non-empty file below ``root``."""
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
-    return files.select(
-        paths.from_uri("_metadata.file_path").alias("in_path"),
-        F.col("value").alias("text"),
-    )
-
-
 def _is_one_object(text: Column) -> Column:
     """Spark stops reading after the first JSON value, so trailing text shows only inside a list."""
 
@@ -50,26 +47,19 @@ def _is_one_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{") & single
 
 
-def _decode(texts: DataFrame, layout: str) -> DataFrame:
-    """``in_path`` and the ``export``, which is null unless the text is one object of the layout."""
-    text, parsed = F.col("text"), F.col("parsed")
-    sound = _is_one_object(text) & parsed["_mistyped"].isNull()
-    return texts.withColumn(
-        "parsed", F.from_json(text, f"{layout}, _mistyped string", _STRICT_JSON)
-    ).select("in_path", F.when(sound, parsed).alias("export"))
+def _decode(layout: str) -> Column:
+    """The text's fields of one layout. ``_mistyped`` is set if one has another type."""
+    return F.from_json("text", f"{layout}, _mistyped string", _STRICT_JSON)
 
 
-def _judge(exports: DataFrame, **fields: Column) -> DataFrame:
-    """Give each export its ``status``, and its ``fields`` only if that is ``ok``."""
-    malformed = F.col("export").isNull() | F.exists(fields["spans"], F.isnull)
-    required = [fields[name].isNull() for name in ("dataset", "filename", "spans")]
-    status = (
-        F.when(malformed, "malformed").when(F.greatest(*required), "incomplete").otherwise("ok")
-    )
+def _with_status(exports: DataFrame, status: Column, *fields: str) -> DataFrame:
     valid = F.col("status") == "ok"
-    return exports.withColumn("status", status).select(
-        "in_path", "status", *(F.when(valid, value).alias(name) for name, value in fields.items())
-    )
+    values = (F.when(valid, F.col("export")[name]).alias(name) for name in fields)
+    return with_costly_column(exports, "status", status).select("in_path", "status", *values)
+
+
+def _is_malformed() -> Column:
+    return ~_is_one_object(F.col("text")).eqNullSafe(True) | F.col("export._mistyped").isNotNull()
 
 
 def parse_exports(texts: DataFrame) -> DataFrame:
@@ -78,16 +68,35 @@ def parse_exports(texts: DataFrame) -> DataFrame:
     ``status`` is ``malformed`` for anything but one JSON object of the declared types,
     ``incomplete`` if one of the three fields is absent or null, and otherwise ``ok``.
     """
-    fields = {name: F.col("export")[name] for name in ("dataset", "filename", "spans")}
-    return _judge(_decode(texts, SPAN_LAYOUT), **fields)
+    fields = ("dataset", "filename", "spans")
+    status = (
+        F.when(_is_malformed() | F.exists("export.spans", F.isnull), "malformed")
+        .when(F.greatest(*(F.isnull(f"export.{name}") for name in fields)), "incomplete")
+        .otherwise("ok")
+    )
+    return _with_status(with_costly_column(texts, "export", _decode(SPAN_LAYOUT)), status, *fields)
 
 
-def parse_tool_exports(texts: DataFrame) -> DataFrame:
-    """``parse_exports`` that also takes the tool's own layouts, adding their ``frame_count``."""
+def _layout() -> Column:
+    """Told by the fields that are objects or lists, as others may merely share their names."""
+
+    def opens_with(field: str, bracket: str) -> Column:
+        return F.get_json_object("text", f"$.{field}").startswith(bracket).eqNullSafe(True)
+
+    annotated, has_spans = opens_with("annotations", "["), opens_with("spans", "[")
+    return (
+        F.when(has_spans & ~annotated, "spans")
+        .when(opens_with("item", "{"), "newer")
+        .when(opens_with("image", "{"), "older")
+        .when(has_spans, "spans")
+        .when(annotated, "older")
+    )
+
 
+def _annotated_spans(annotations: str, pairs: str) -> Column:
     def spans_of(annotation: Column) -> Column:
         return F.transform(
-            F.coalesce(annotation["ranges"], annotation["segments"], F.array()),
+            F.coalesce(annotation[pairs], F.array()),
             lambda bounds: F.struct(
                 annotation["name"].alias("label"),
                 F.get(bounds, 0).alias("span_start"),
@@ -95,26 +104,72 @@ def parse_tool_exports(texts: DataFrame) -> DataFrame:
             ),
         )
 
-    return _judge(
-        _decode(texts, f"{SPAN_LAYOUT}, {TOOL_LAYOUT}"),
-        dataset=F.coalesce("export.dataset", "export.item.source_info.dataset.name"),
-        filename=F.coalesce("export.filename", "export.image.filename", "export.item.name"),
-        spans=F.coalesce("export.spans", F.flatten(F.transform("export.annotations", spans_of))),
-        frame_count=F.coalesce(
-            "export.image.frame_count", F.get("export.item.slots.frame_count", 0)
-        ),
-    )
+    return F.coalesce(F.flatten(F.transform(annotations, spans_of)), F.array())
 
 
-def read_annotation_frames(
-    spark: SparkSession, root: str, keep: DataFrame | None = None
+def parse_tool_exports(texts: DataFrame) -> DataFrame:
+    """``parse_exports`` for all three layouts, adding ``frame_count`` and asking for less.
+
+    Only the fields of a text's own layout are read. An export is ``ok`` even without a dataset, a
+    video or annotations. One that is in none of the layouts is ``incomplete``.
+    """
+    fields = ("dataset", "filename", "spans", "frame_count", "_mistyped")
+    layouts = {
+        "spans": (SPAN_LAYOUT, "dataset", "filename", F.col("spans.spans"), F.lit(None)),
+        "older": (
+            OLDER_LAYOUT,
+            "dataset",
+            "image.filename",
+            _annotated_spans("older.annotations", "segments"),
+            F.col("older.image.frame_count"),
+        ),
+        "newer": (
+            NEWER_LAYOUT,
+            "item.source_info.dataset.name",
+            "item.name",
+            _annotated_spans("newer.annotations", "ranges"),
+            F.get("newer.item.slots.frame_count", 0),
+        ),
+    }
+    parsed, readings = with_costly_column(texts, "layout", _layout()), []
+    for name, (schema, dataset, video, spans, frame_count) in layouts.items():
+        in_layout = F.col("layout") == name
+        parsed = with_costly_column(parsed, name, F.when(in_layout, _decode(schema)))
+        dataset, video, mistyped = (F.col(f"{name}.{at}") for at in (dataset, video, "_mistyped"))
+        values = zip(fields, (dataset, video, spans, frame_count, mistyped))
+        readings.append(F.when(in_layout, F.struct(*(value.alias(key) for key, value in values))))
+    unknown = F.col("layout").isNull()
+    status = F.when(_is_malformed(), "malformed").when(unknown, "incomplete").otherwise("ok")
+    return _with_status(parsed.withColumn("export", F.coalesce(*readings)), status, *fields[:-1])
+
+
+def read_tool_exports(
+    spark: SparkSession, root: Roots, keep: DataFrame | None = None, hidden: bool = False
 ) -> DataFrame:
-    """``(in_path, dataset, filename, frame, label)`` of the valid exports below ``root``.
+    """``parse_tool_exports`` of the JSON files below ``root``, computed now.
 
-    With ``keep``, only exports named after one of its ``clip_id`` values are parsed.
+    With ``keep``, only the files named after one of its ``clip_id`` values are opened.
     """
-    texts = read_texts(spark, root)
+    files = list_files(spark, root, hidden=hidden).where(paths.has_extension("json"))
     if keep is not None:
-        named = texts.withColumn("clip_id", names.clip_id(paths.file_stem("in_path")))
-        texts = keep_groups(named, keep, ["clip_id"])
-    return export_frames(parse_tool_exports(texts))
+        named = files.withColumn("clip_id", names.clip_id(paths.file_stem("in_path")))
+        files = keep_groups(named, keep, ["clip_id"])
+    return storage.materialize(parse_tool_exports(read_texts(files)))
+
+
+def read_annotation_frames(
+    spark: SparkSession,
+    root: Roots,
+    keep: DataFrame | None = None,
+    hidden: bool = False,
+    as_spans: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """The labelled frames of ``read_tool_exports``, and the files that could not be read.
+
+    Frames have ``in_path``, ``dataset``, ``filename``, ``label`` and ``frame``, and the files
+    ``in_path`` and ``status``. With ``as_spans`` the frames are left for ``to_frames`` to expand.
+    """
+    docs = read_tool_exports(spark, root, keep, hidden)
+    unreadable = docs.where(F.col("status") != "ok").select("in_path", "status")
+    spans = export_spans(docs.drop("status", "frame_count")).where(F.col("label").isNotNull())
+    return spans if as_spans else to_frames(spans), unreadable

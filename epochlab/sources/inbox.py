@@ -1,41 +1,23 @@
 """Uploads that are kept as table rows, unpacked into a folder tree for the file readers."""
 
-from dataclasses import dataclass
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from epochlab import storage
-from epochlab.functions import paths
-from epochlab.sinks.text_files import escape_path, write_text_files
-
-
-@dataclass(frozen=True)
-class UnpackedInbox:
-    """A folder on shared storage that holds each upload at its own path below ``root``."""
-
-    root: str
-
-    def locate(self, folder: str) -> str:
-        return self.root + folder
+from epochlab.sinks.text_files import write_file_tree
+from epochlab.sources.listing import Tree, list_files
 
-    def restore_paths(self, rows: DataFrame) -> DataFrame:
-        """Turn the ``in_path`` of an unpacked file back into that of its upload."""
-        unique_folder = self.root.rpartition("/")[2]
-        relative = F.substring_index("in_path", unique_folder, -1)
-        return rows.withColumn("in_path", paths.unescape(relative))
 
-
-def unpack_uploads(uploads: DataFrame, *folders: str, reveal_hidden: bool = True) -> UnpackedInbox:
-    """Write each upload's ``raw_text`` as a file. The ``folders`` exist even if none lies there.
-
-    ``reveal_hidden`` stores hidden names so that Spark will read those files all the same.
-    """
+def unpack_uploads(uploads: DataFrame, *folders: str) -> Tree:
+    """Write each ``raw_text`` as a file dated ``received_at``. ``folders`` exist even if empty."""
     spark = uploads.sparkSession
-    inbox = UnpackedInbox(storage.scratch_folder(spark))
-    files = uploads.selectExpr("in_path AS name", "raw_text AS text", "true AS is_last")
-    write_text_files(files, inbox.root, partial(escape_path, reveal_hidden=reveal_hidden))
+    tree = Tree(storage.scratch_folder(spark), escaped=True)
+    files = uploads.selectExpr("in_path AS path", "raw_text AS text", "received_at AS modified_at")
+    write_file_tree(files, tree.root)
     for folder in folders:
-        storage.make_folder(spark, inbox.locate(folder))
-    return inbox
+        storage.make_folder(spark, tree.below(folder).root)
+    return tree
+
+
+def unpacked_files(uploads: DataFrame) -> DataFrame:
+    """Unpack the uploads and list every one of them, under its own ``in_path``."""
+    return list_files(uploads.sparkSession, unpack_uploads(uploads), hidden=True)

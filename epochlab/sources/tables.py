@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from epochlab import storage, study
 
 _LABEL_ROWS = "file string, frame bigint, label string"
+_UPLOADS = "in_path string, received_at timestamp, raw_text string"
 SPANS_TYPE = "array<struct<label: string, span_start: bigint, span_end: bigint>>"
 
 SCHEMAS = {
@@ -34,7 +35,8 @@ SCHEMAS = {
         "file string, frame bigint, old_label string, new_label string, mediated_label string, "
         "saved_at timestamp"
     ),
-    "inbox_files": "in_path string, received_at timestamp, raw_text string",
+    "inbox_files": _UPLOADS,
+    "tool_exports": _UPLOADS,
 }
 
 

@@ -34,6 +34,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made under a name from ``unique_name``, and no other."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
@@ -51,12 +57,17 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
 
 
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside the application's own process, and so share its local folders."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="epochlab-"))
     return context.getCheckpointDir()

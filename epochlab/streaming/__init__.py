@@ -1,6 +1,6 @@
 """Tables that Structured Streaming keeps current while uploads arrive.
 
 Uploads can be late by any amount and none may be dropped, so no watermark could ever release
-state. The state therefore lives in stored tables instead of in the executors: each micro-batch is
-merged into the buckets that it touches, under its batch id, which makes a replay harmless.
+state. The state therefore lives in stored tables instead of in the executors: each micro-batch
+appends just its reduced changes, under its batch id, which makes a replay harmless.
 """

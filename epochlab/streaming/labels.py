@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epochlab.functions import names, paths
 from epochlab.operators import annotations, decisions
-from epochlab.operators.groups import block_of, spread, stack_by_name
+from epochlab.operators.groups import stack_by_name
 from epochlab.operators.labels import by_epoch, label_masks
 from epochlab.operators.masks import expand_masks, frame_masks
 from epochlab.operators.spans import pack_frames, to_frames
@@ -16,34 +16,32 @@ _SUMMARY = (
     "dataset string, clip_id string, annotation_type string, uncodable boolean, "
     "framecount bigint, filename string"
 )
-_SEEN = "source string, file string, cell bigint, label string, mask bigint, earlier bigint"
+_SEEN = "source string, file string, cell bigint, label string, mask bigint"
 _QUEUE = "file string, frame bigint, old_label string, new_label string"
-_FINAL_LABELS = (
-    "file string, frame bigint, label string, decided boolean, "
-    "base_label string, mediated_label string, saved_at timestamp"
-)
+_SPANS = "file string, cell bigint, first_frame bigint, last_frame bigint, label string"
 _SAVE_COLUMNS = ["file", "frame", "mediated_label", "saved_at"]
 
 
 def annotation_summary(docs: DataFrame, target: Target) -> LiveTable:
     """Keep the table ``summary``, with one row per dataset and clip."""
-    table = target.keyed_table("summary", _SUMMARY, ["dataset", "clip_id"])
+    table = target.keyed_table("summary", _SUMMARY, annotations.combine_summaries)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         videos = annotations.summarize_videos(annotations.export_spans(batch))
-        table.merge(videos, annotations.combine_summaries, batch_id)
+        table.merge(videos, batch_id)
 
     return LiveTable(target.start(docs.writeStream.foreachBatch(update)), table.read)
 
 
 def _add_sightings(masks: DataFrame) -> DataFrame:
-    stored = F.when(F.col("earlier").isNotNull(), F.col("mask")).otherwise(0)
-    return masks.groupBy("source", "file", "cell", "label").agg(
-        F.bit_or("mask").alias("mask"), F.bit_or(stored).alias("earlier")
-    )
+    united = (F.bit_or(name).alias(name) for name in ("mask", "earlier") if name in masks.columns)
+    return masks.groupBy("source", "file", "cell", "label").agg(*united)
+
 
+def _new_disputes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    stored = stored.withColumn("earlier", F.col("mask"))
+    seen = _add_sightings(stored.unionByName(arrived.withColumn("earlier", F.lit(0))))
 
-def _new_disputes(seen: DataFrame) -> DataFrame:
     def sightings(source: str) -> DataFrame:
         entry = F.struct("label", "mask", "earlier").alias(source)
         return seen.where(F.col("source") == source).select("file", "cell", entry)
@@ -63,41 +61,39 @@ def _new_disputes(seen: DataFrame) -> DataFrame:
 def pass_disputes(old: DataFrame, new: DataFrame, target: Target) -> LiveTable:
     """Append each differing pair of labels on a frame to the table ``queue``, once.
 
-    The table ``seen`` has masks of the frames to which each pass has given each label, as of now
-    and as of the batch before. A pair is new where both masks have a frame now but did not then.
+    The table ``seen`` has masks of the frames to which each pass has given each label. A pair is
+    new where both masks have a frame with the batch but not without it. The queue is written
+    first, so a batch that comes again finds ``seen`` as it was, or has nothing left to queue.
     """
-    seen = target.keyed_table("seen", _SEEN, ["file", block_of("cell")])
+    seen = target.keyed_table("seen", _SEEN, _add_sightings)
     queue = target.batch_table("queue", _QUEUE)
 
     def raise_disputes(batch: DataFrame, batch_id: int) -> None:
-        seen.merge(label_masks(batch, "source"), _add_sightings, batch_id)
-        queue.append(_new_disputes(seen.read_last_rewritten()), batch_id)
+        arrived = label_masks(batch, "source").drop("earliest", "rows")
+        queue.append(_new_disputes(seen.read(arrived.select("file", "cell")), arrived), batch_id)
+        seen.merge(arrived, batch_id)
 
     rows = stack_by_name("source", {"old": old, "new": new})
     return LiveTable(target.start(rows.writeStream.foreachBatch(raise_disputes)), queue.read)
 
 
-def _apply_saves(rows: DataFrame) -> DataFrame:
-    """Update stored labels with new saves, which can be told from them by a null ``decided``."""
-    frames = rows.where(F.col("decided").isNotNull()).select("file", "frame", "base_label")
-    saves = rows.where(F.col("saved_at").isNotNull()).select(_SAVE_COLUMNS)
-    verdict = F.col("mediated_label")
-    return frames.join(decisions.current_decisions(saves), decisions.FRAME_KEY, "left").withColumns(
-        {"label": F.coalesce(verdict, "base_label"), "decided": verdict.isNotNull()}
-    )
+def final_labels(saves: DataFrame, first_pass: DataFrame, target: Target) -> LiveTable:
+    """Keep the final labels as two tables: ``first_pass``, in spans, and the current ``verdicts``.
 
+    A batch is merged into the verdicts alone, and reading lays those over the spans.
+    """
+    saves = saves.select(_SAVE_COLUMNS)
+    spans = target.batch_table("first_pass", _SPANS)
+    spans.append(pack_frames(["file"], label=by_epoch(frame_masks(first_pass, ["file"]))), 0)
+    verdicts = target.keyed_table("verdicts", saves.schema, decisions.current_decisions)
 
-def final_labels(saves: DataFrame, first_pass: DataFrame, target: Target) -> LiveTable:
-    """Keep the table ``labels``, which starts as the first pass and takes in each verdict."""
-    table = target.keyed_table("labels", _FINAL_LABELS, ["file", block_of("frame")])
-    if not table.exists():
-        spans = pack_frames(["file"], label=by_epoch(frame_masks(first_pass, ["file"])))
-        undecided = to_frames(spread(spans, "file", block_of("first_frame"))).withColumns(
-            {"decided": F.lit(False), "base_label": F.col("label")}
-        )
-        table.replace_all(table.read().unionByName(undecided, allowMissingColumns=True))
-    query = target.keep_merging(saves.select(_SAVE_COLUMNS), table, _apply_saves)
-    return LiveTable(query, lambda: table.read().select("file", "frame", "label", "decided"))
+    def read() -> DataFrame:
+        verdict = F.col("mediated_label")
+        outcome = F.coalesce(verdict, "label").alias("label"), verdict.isNotNull().alias("decided")
+        decided = decisions.attach_verdicts(spans.read(), verdicts.read())
+        return to_frames(decided).select("file", "frame", *outcome)
+
+    return LiveTable(target.keep_merging(saves, verdicts), read)
 
 
 def epoch_readiness(listing: DataFrame, target: Target, folders: Folders = FOLDERS) -> LiveTable:
@@ -120,7 +116,5 @@ def epoch_readiness(listing: DataFrame, target: Target, folders: Folders = FOLDE
             rows.groupBy("file").agg(*(F.min(at).alias(at) for at in times)).withColumns(readiness)
         )
 
-    table = target.keyed_table("readiness", earliest(arrivals).schema, ["file"])
-    return LiveTable(
-        target.keep_merging(arrivals, table, earliest), lambda: table.read().drop(*times)
-    )
+    table = target.keyed_table("readiness", earliest(arrivals).schema, earliest)
+    return LiveTable(target.keep_merging(arrivals, table), lambda: table.read().drop(*times))

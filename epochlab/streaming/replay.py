@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epochlab import storage
 from epochlab.operators.catalog import roster_epochs
-from epochlab.sinks.tables import buckets_for
 from epochlab.sources.tables import read_arrivals, read_table, table_path
 from epochlab.streaming import labels, telemetry
 from epochlab.streaming.target import Target
@@ -43,8 +42,7 @@ def _replay(
     spark: SparkSession, data_dir: str, table: str, out_dir: str | None, batches: int
 ) -> tuple[DataFrame, Target]:
     out_dir = storage.output_folder(spark, out_dir, f"live-{table}")
-    target = Target(spark, out_dir, buckets_for(spark, table_path(data_dir, table)))
-    return _as_stream(spark, data_dir, table, out_dir, batches), target
+    return _as_stream(spark, data_dir, table, out_dir, batches), Target(spark, out_dir)
 
 
 def stream_annotation_summary(
@@ -94,9 +92,7 @@ def stream_final_labels(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Keep the final labels current while the mediator's decisions arrive."""
-    out_dir = storage.output_folder(spark, out_dir, "live-labels")
-    saves = _as_stream(spark, data_dir, "decisions", out_dir, batches)
-    target = Target(spark, out_dir, buckets_for(spark, table_path(data_dir, "labels_old")))
+    saves, target = _replay(spark, data_dir, "decisions", out_dir, batches)
     return labels.final_labels(saves, read_table(spark, data_dir, "labels_old"), target).final()
 
 

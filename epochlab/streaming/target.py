@@ -1,13 +1,13 @@
 """What all live tables share: where they are stored, and how their queries start."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from epochlab.sinks.tables import DEFAULT_BUCKETS, BatchTable, KeyedTable
+from epochlab.sinks.tables import BatchTable, KeyedTable
 
 
 @dataclass(frozen=True)
@@ -20,13 +20,12 @@ class Target:
 
     spark: SparkSession
     out_dir: str
-    buckets: int = DEFAULT_BUCKETS
     interval: str | None = None
 
     def keyed_table(
-        self, name: str, schema: StructType | str, locate: Sequence[Column | str]
+        self, name: str, schema: StructType | str, combine: Callable[[DataFrame], DataFrame]
     ) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.out_dir}/{name}", schema, locate, self.buckets)
+        return KeyedTable(self.spark, f"{self.out_dir}/{name}", schema, combine)
 
     def batch_table(self, name: str, schema: StructType | str) -> BatchTable:
         return BatchTable(self.spark, f"{self.out_dir}/{name}", schema)
@@ -36,13 +35,8 @@ class Target:
         checkpointed = writer.option("checkpointLocation", f"{self.out_dir}/checkpoint")
         return checkpointed.trigger(**trigger).start()
 
-    def keep_merging(
-        self, stream: DataFrame, table: KeyedTable, combine: Callable[[DataFrame], DataFrame]
-    ) -> StreamingQuery:
-        def merge(batch: DataFrame, batch_id: int) -> None:
-            table.merge(batch, combine, batch_id)
-
-        return self.start(stream.writeStream.foreachBatch(merge))
+    def keep_merging(self, stream: DataFrame, table: KeyedTable) -> StreamingQuery:
+        return self.start(stream.writeStream.foreachBatch(table.merge))
 
 
 @dataclass(frozen=True)

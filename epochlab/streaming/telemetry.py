@@ -1,6 +1,6 @@
 """Live tables over arriving lines of the trip logs. Each function starts a query."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epochlab import study
@@ -8,13 +8,13 @@ from epochlab.concurrency import run_together
 from epochlab.functions import signals
 from epochlab.functions.numbers import whole_div
 from epochlab.operators import telemetry
-from epochlab.operators.groups import block_of
 from epochlab.streaming.target import LiveTable, Target
 
 WINDOW_SECONDS = 20
 
 _TRIP = "trip_label_share"
-_READINGS = f"{_TRIP} string, ts_micro double, n_rows bigint, incomplete bigint"
+_SECOND = [_TRIP, "second"]
+_READINGS = f"{_TRIP} string, second bigint, times array<double>"
 _WINDOWS = (
     f"{_TRIP} string, window_start_s bigint, n_rows bigint, readings bigint, incomplete bigint"
 )
@@ -36,56 +36,54 @@ def telemetry_clips(
     return LiveTable(query, progress)
 
 
-def _window_start() -> Column:
-    whole_microseconds = F.col("ts_micro").cast("bigint")
-    return whole_div(whole_microseconds, WINDOW_SECONDS * 1_000_000) * WINDOW_SECONDS
-
-
-def _as_readings(lines: DataFrame) -> DataFrame:
+def _by_second(lines: DataFrame) -> DataFrame:
+    """The distinct times and the counts of each second, which has some thirty readings."""
     complete = F.least(~signals.code_missing(), *map(signals.has_reading, study.SIGNALS))
-    return lines.where(signals.usable_time()).select(
-        _TRIP, "ts_micro", F.lit(1).alias("n_rows"), (~complete).cast("int").alias("incomplete")
-    )
-
-
-def _add_readings(readings: DataFrame) -> DataFrame:
-    return readings.groupBy(_TRIP, "ts_micro").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("incomplete").alias("incomplete")
+    second = whole_div(F.col("ts_micro").cast("bigint"), 1_000_000)
+    return (
+        lines.where(signals.usable_time())
+        .groupBy(_TRIP, second.alias("second"))
+        .agg(
+            F.collect_set(F.abs("ts_micro")).alias("arrived"),
+            F.count("*").alias("n_rows"),
+            F.count_if(~complete).alias("incomplete"),
+        )
     )
 
 
-def _count_windows(readings: DataFrame) -> DataFrame:
-    return readings.groupBy(_TRIP, _window_start().alias("window_start_s")).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("*").alias("readings"),
-        F.sum("incomplete").alias("incomplete"),
-    )
+def _add_readings(seconds: DataFrame) -> DataFrame:
+    return seconds.groupBy(_SECOND).agg(F.flatten(F.collect_list("times")).alias("times"))
 
 
-def _latest_counts(windows: DataFrame) -> DataFrame:
-    """Counts only ever grow, so a window's latest are its greatest."""
-    latest = (F.max(name).alias(name) for name in ("n_rows", "readings", "incomplete"))
-    return windows.groupBy(_TRIP, "window_start_s").agg(*latest)
+def _add_counts(windows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_rows", "readings", "incomplete"))
+    return windows.groupBy(_TRIP, "window_start_s").agg(*sums)
 
 
 def telemetry_health(lines: DataFrame, target: Target) -> LiveTable:
     """Keep the table ``windows``, with the rows, readings and incomplete rows of every 20 seconds.
 
-    A late row may repeat an earlier reading, so the table ``readings`` has one row per distinct
-    time, from which the touched windows are counted again. Both tables are bucketed by time alone,
-    since a batch holds many trips but few days. Rows without a usable time go to ``untimed``.
+    A late row may repeat an earlier reading, so the table ``readings`` lists the times seen in
+    each second. A batch adds its counts to the windows that it touches, and only then its new
+    times to that list. Rows without a usable time go to ``untimed``.
     """
-    readings = target.keyed_table("readings", _READINGS, [block_of(_window_start())])
-    windows = target.keyed_table("windows", _WINDOWS, [block_of("window_start_s")])
+    readings = target.keyed_table("readings", _READINGS, _add_readings)
+    windows = target.keyed_table("windows", _WINDOWS, _add_counts)
     untimed = target.batch_table("untimed", lines.schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        seconds = _by_second(batch)
+        unseen = F.array_except("arrived", F.coalesce("times", F.array()))
+        known = readings.read(seconds.select(_SECOND))
+        seconds = seconds.join(known, _SECOND, "left").withColumn("times", unseen)
+        window = whole_div(F.col("second"), WINDOW_SECONDS) * WINDOW_SECONDS
+        counts = seconds.withColumns({"window_start_s": window, "readings": F.size("times")})
         run_together(
             target.spark,
             lambda: untimed.append(batch.where(~signals.usable_time()), batch_id),
-            lambda: readings.merge(_as_readings(batch), _add_readings, batch_id),
+            lambda: windows.merge(counts, batch_id),
         )
-        windows.merge(_count_windows(readings.read_last_rewritten()), _latest_counts, batch_id)
+        readings.merge(seconds, batch_id)
 
     return LiveTable(target.start(lines.writeStream.foreachBatch(update)), windows.read)
 
@@ -93,5 +91,5 @@ def telemetry_health(lines: DataFrame, target: Target) -> LiveTable:
 def drive_sessions(lines: DataFrame, target: Target) -> LiveTable:
     """Keep the table ``drives``, in which a late row may join two drives into one."""
     parts = telemetry.single_frame_drives(telemetry.number_trip_frames(lines))
-    drives = target.keyed_table("drives", parts.schema, [_TRIP])
-    return LiveTable(target.keep_merging(parts, drives, telemetry.merge_drives), drives.read)
+    drives = target.keyed_table("drives", parts.schema, telemetry.merge_drives)
+    return LiveTable(target.keep_merging(parts, drives), drives.read)

@@ -65,6 +65,11 @@ def files_in(folder: Path) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
 
 
+def rows_stored_in(folder: Path) -> int:
+    """The rows of all Parquet files below a folder, whether or not a table still reads them."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each study table."""
     connection = duckdb.connect()

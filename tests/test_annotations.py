@@ -108,7 +108,7 @@ def test_a_newer_export_replaces_all_frames_of_its_video(spark, tmp_path):
     other, emptied = export("glance", "2_0", ("road", 0, 2)), export("glance", "2_0", minute=1)
     unnamed = export(None, "3_0", ("road", 0, 2))
 
-    store = AnnotationStore(spark, str(tmp_path), buckets=5)
+    store = AnnotationStore(spark, str(tmp_path))
     late = [newest, emptied, unnamed]
     for batch in ([older, other], late, late, [oldest]):
         store.load(table("annotation_docs", batch))

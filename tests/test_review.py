@@ -8,14 +8,15 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from epochlab.operators import reconcile
+from epochlab.definitions import definition
+from epochlab.operators import reconcile, spans
 from epochlab.operators.groups import expand_copies
 from epochlab.operators.telemetry import number_clip_frames
 from epochlab.plans import review
 from epochlab.sinks.tables import KeyedTable
 from epochlab.sources import csv_files
 from epochlab.sources.tables import SCHEMAS, read_label_sets, read_table
-from tests.support import LABELS, at, rows_of, table, write_study
+from tests.support import LABELS, assert_same_rows, at, connect, rows_of, table, write_study
 
 # Epoch, frame, and the old, new and mediation label; None where a label set has no row.
 FRAMES = [
@@ -136,6 +137,12 @@ def test_one_frame_may_have_very_many_different_labels(spark):
     assert set(rows_of(status)) == {("e_0", 100_000, False, True)}
 
 
+def test_crowded_cells_are_aligned_like_any_others(spark, odd_study, monkeypatch):
+    monkeypatch.setattr(spans, "_CROWDED_MASKS", 2)
+    aligned = review.align_frames(spark, odd_study).toArrow()
+    assert_same_rows(connect(odd_study), aligned, definition("align_frames"))
+
+
 def test_copies_of_one_frame_are_counted_without_being_combined(spark):
     copies = spark.range(200_000).select(
         F.lit("e_0").alias("file"),
@@ -150,12 +157,12 @@ def test_copies_of_one_frame_are_counted_without_being_combined(spark):
 def test_an_exported_queue_reads_back_as_a_sheet(spark, worked_example, tmp_path):
     queue = review.export_disagreement_queue(spark, worked_example, str(tmp_path))
     columns = {name: kind for name, kind in csv_files.REVIEW_SHEET.items() if name in queue.columns}
-    sheet = csv_files.scan_csv(spark, str(tmp_path / "queue")).parse(columns, by_name=True)
+    sheet = csv_files.read_frames(spark, str(tmp_path / "queue"), columns, "column", by_name=True)
     assert rows_of(sheet, *columns) == rows_of(queue, *columns)
 
 
 def stored_decisions(spark, folder):
-    return KeyedTable(spark, str(folder), SCHEMAS["decisions"], ["file"]).read()
+    return KeyedTable(spark, str(folder), SCHEMAS["decisions"], lambda rows: rows.distinct()).read()
 
 
 def test_a_late_older_save_never_replaces_a_newer_one(spark, tmp_path):
@@ -187,6 +194,6 @@ def test_reopened_rows_keep_their_decisions_in_a_side_table(spark, tmp_path):
         (2, "retired", "left", "left"),
         (3, "added", "left", None),
     }
-    review.refresh_review_queue(spark, data_dir, str(out))
+    assert rows_of(review.refresh_review_queue(spark, data_dir, str(out))) == rows_of(queue)
     superseded = stored_decisions(spark, out / "superseded")
     assert rows_of(superseded, "frame", "new_label", "mediated_label") == {(1, "left", "left"): 1}

@@ -41,6 +41,18 @@ def test_a_hot_file_is_packed_and_aligned_by_all_tasks(hot_frames):
     assert largest_share(reconcile.align_spans(*[hot_frames] * 4)) < 1.5 / PARTITIONS
 
 
+def test_many_rows_with_many_copies_are_expanded_by_all_tasks(spark):
+    heavy = spark.range(400, numPartitions=1).withColumn("copies", F.lit(26**3))
+    assert largest_share(groups.expand_copies(heavy)) < 1.5 / groups.task_count(heavy)
+
+
+def test_a_frame_with_many_labels_is_combined_by_all_tasks(spark, hot_frames):
+    remarks = spark.range(120).selectExpr("'t0_0' AS file", "0L AS frame", "string(id) AS label")
+    aligned = reconcile.align_spans(hot_frames.where("ts_micro = 0"), remarks, remarks, remarks)
+    assert aligned.count() == 120**3
+    assert largest_share(aligned) < 1.5 / min(groups.task_count(remarks), PARTITIONS)
+
+
 def test_a_hot_trip_is_sliced_by_all_tasks(hot_frames):
     epochs = hot_frames.where("frame % 300 = 0").selectExpr("file", "frame AS start_frame")
     assert largest_share(telemetry.slice_epochs(hot_frames, epochs, on="file")) < 1.5 / PARTITIONS

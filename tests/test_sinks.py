@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from epochlab import storage
-from epochlab.sinks.csv_files import write_epochs
-from epochlab.sinks.tables import BatchTable, KeyedTable
-from epochlab.sinks.text_files import escape_path, write_text_files
-from epochlab.sources.csv_files import read_frames
-from tests.support import LABELS, files_in, rows_of, table
+from epochlab.sinks import csv_files
+from epochlab.sinks.csv_files import write_epochs, write_label_files
+from epochlab.sinks.tables import BatchTable, GroupedTable, KeyedTable
+from epochlab.sinks.text_files import write_sorted_lines
+from epochlab.sources.csv_files import read_written_labels
+from tests.support import LABELS, files_in, rows_of, rows_stored_in, table
 
 COUNTS = "key bigint, n bigint"
 
@@ -39,42 +40,55 @@ def test_each_epoch_gets_one_ordered_file(tmp_path, configure):
         write_epochs(table(LABELS, rows), str(out), "file", ["frame"])
 
 
-def test_any_text_survives_and_null_differs_from_the_word_for_it(tmp_path):
+def test_any_text_survives_and_null_differs_from_the_word_for_it(spark, tmp_path):
     labels = ['a,"b"', " padded ", "two\nlines", "", "mirrór →", "NA", None]
     rows = table(LABELS, [("e", frame, label) for frame, label in enumerate(labels)])
-    write_epochs(rows, str(tmp_path), "file", ["frame", "label"], resume=True)
-    assert [row[1] for row in read_csv(tmp_path / "e.csv")[1:-1]] == labels[:-1]
-    assert (tmp_path / "e.csv").read_bytes().endswith(b'5,"NA"\n6,NA\n')
-
-
-def test_names_from_the_data_stay_inside_the_folder(tmp_path):
-    rows = table(LABELS, [(name, 0, "x") for name in ("../up", "a/b", "é" * 300, "é" * 301)])
-    write_epochs(rows, str(tmp_path / "out"), "file", ["label"])
-    assert [Path(name).parent.name for name in files_in(tmp_path)] == ["out"] * 4
-    assert escape_path("/a/../_b/.c", reveal_hidden=False) == "/a/%2E./_b/.c"
-
-
-def test_an_oversized_epoch_is_written_in_ordered_parts(spark, tmp_path, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    frames = [*range(100), *[100] * 300]
-    rows = table(LABELS, [("big", frame, "x") for frame in reversed(frames)] + [("small", 1, "x")])
-    write_epochs(rows, str(tmp_path / "out"), "file", ["frame"], max_file_rows=50)
-    parts = [read_csv(part)[1:] for part in sorted(tmp_path.glob("out/oversized-*/file=big/*.csv"))]
-    assert [int(row[0]) for part in parts for row in part] == frames
-    assert max(map(len, parts)) < 100
-    assert [path.name for path in tmp_path.glob("out/*.csv")] == ["small.csv"]
-
-    read = read_frames(spark, [str(tmp_path / "out")], {"written": "bigint"}, "position")
-    expected = [("big", *numbered) for numbered in enumerate(frames)] + [("small", 0, 1)]
-    assert sorted(rows_of(read, "file", "frame", "written").elements()) == expected
+    write_label_files(rows, str(tmp_path), existing="keep")
+    assert rows_of(read_written_labels(spark, str(tmp_path))) == rows_of(rows)
+    assert [row[1] for row in read_csv(tmp_path / "e_glance.csv")[1:-1]] == labels[:-1]
+    assert (tmp_path / "e_glance.csv").read_bytes().endswith(b'5,"NA"\n6,NA\n')
+
+
+def test_names_from_the_data_stay_inside_the_folder_and_can_be_traced(spark, tmp_path):
+    fitting, too_long = "x" * (255 - len("_glance.csv")), ["é" * 300, "é" * 301]
+    rows = table(LABELS, [(name, 0, "x") for name in ("../up", "a/b", fitting, *too_long)])
+    write_label_files(rows, str(tmp_path / "out"))
+    folders = sorted(Path(name).parent.name for name in files_in(tmp_path))
+    assert folders == ["_names"] * 2 + ["out"] * 5
+    assert (tmp_path / "out" / f"{fitting}_glance.csv").exists()
+    noted = dict(read_csv(note)[1][:2] for note in tmp_path.glob("out/_names/*.csv"))
+    assert all((tmp_path / "out" / noted[f"{name}_glance.csv"]).exists() for name in too_long)
+    assert rows_of(read_written_labels(spark, str(tmp_path / "out"))) == rows_of(rows)
+
+
+def test_a_huge_epoch_is_one_ordered_file_that_many_tasks_made(spark, tmp_path, monkeypatch):
+    """Half of its rows are copies of one."""
+    shares = []
+
+    def write_and_measure(lines, *options, **named):
+        shares.extend(
+            row["count"] for row in lines.groupBy(F.spark_partition_id()).count().collect()
+        )
+        write_sorted_lines(lines, *options, **named)
+
+    monkeypatch.setattr(csv_files, "write_sorted_lines", write_and_measure)
+    monkeypatch.setattr(csv_files, "task_count", lambda _: 8)
+    big = spark.range(600_000, 0, -1, 48).selectExpr("'big'", "least(id, 300000)", "'x'")
+    write_label_files(
+        table(LABELS, [("a", 1, "x"), ("z", 1, "x")]).union(big), str(tmp_path / "out")
+    )
+    assert sorted(files_in(tmp_path / "out")) == ["a_glance.csv", "big_glance.csv", "z_glance.csv"]
+    lines = ["frame,label", *(f"{min(frame, 300_000)},x" for frame in range(1, 600_001))]
+    assert (tmp_path / "out" / "big_glance.csv").read_text().splitlines() == lines
+    assert max(shares) < 1.5 * sum(shares) / 8
 
 
 def test_spans_are_written_as_frames_with_or_without_a_key(tmp_path):
     schema = "file string, first_frame bigint, last_frame bigint"
     spans = table(schema, [("a", 2, 3), ("a", 1, 2), ("b", 5, 9)])
-    write_epochs(spans, str(tmp_path / "each"), "file", ["frame"], max_file_rows=4)
+    write_epochs(spans, str(tmp_path / "each"), "file", ["frame"])
     assert (tmp_path / "each" / "a.csv").read_text() == "frame\n1\n2\n2\n3\n"
-    assert [len(read_csv(part)) for part in tmp_path.glob("each/*/file=b/*.csv")] == [6]
+    assert (tmp_path / "each" / "b.csv").read_text().split() == ["frame", *"56789"]
 
     write_epochs(spans, str(tmp_path / "all"), None, ["file"])
     (part,) = tmp_path.glob("all/*.csv")
@@ -84,57 +98,64 @@ def test_spans_are_written_as_frames_with_or_without_a_key(tmp_path):
 def test_a_task_that_dies_leaves_no_partial_file_and_can_run_again(spark, tmp_path, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
     lines = spark.range(90_000, numPartitions=1).selectExpr(
-        "id",
-        "string(id div 30000) AS name",
-        "concat(id, ';') AS text",
-        "id % 30000 = 29999 AS is_last",
+        "id", "string(id div 30000) AS name", "concat(id, ';') AS text"
     )
     with pytest.raises(Exception, match="lost"):
         dying = lines.where("if(id = 80000, raise_error('lost'), true)")
-        write_text_files(dying, str(tmp_path), escape_path)
+        write_sorted_lines(dying, str(tmp_path))
 
     def sizes():
         return {path.name: path.read_text().count(";") for path in tmp_path.glob("[0-9]")}
 
     assert sizes().items() <= {"0": 30_000, "1": 30_000}.items()
-    write_text_files(lines, str(tmp_path), escape_path)
+    write_sorted_lines(lines, str(tmp_path))
     assert sizes() == dict.fromkeys("012", 30_000)
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
-    counts = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], buckets=4)
-    counts.merge(table(COUNTS, [(key, 1) for key in range(40)]), add_up, batch_id=0)
-    before = set(counts.read().inputFiles())
+def test_small_batches_cost_only_their_own_rows_and_are_compacted_among_themselves(spark, tmp_path):
+    first_run = KeyedTable(spark, str(tmp_path), COUNTS, add_up)
+    first_run.merge(spark.range(100_000).selectExpr("id AS key", "1L AS n"), batch_id=0)
+    base = set(first_run.read().inputFiles())
+
+    counts = KeyedTable(spark, str(tmp_path), COUNTS, add_up)
+    for batch_id in (1, *range(1, 11)):
+        counts.merge(table(COUNTS, [(7, 2), (7, 3)]), batch_id)
+    assert rows_stored_in(tmp_path) <= 100_000 + 2 * 10
+    assert base <= set(counts.read().inputFiles())
 
-    reopened = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], buckets=99)
-    for _ in range(2):
-        reopened.merge(table(COUNTS, [(7, 5)]), add_up, batch_id=1)
-    assert dict(rows_of(counts.read()).keys()) == dict.fromkeys(range(40), 1) | {7: 6}
-    assert len(before) == 4 and len(before & set(counts.read().inputFiles())) == 3
-    assert counts.superseded_folders() == []
+    superseded = counts.superseded_folders()
+    first_run.clear_superseded()
+    assert counts.superseded_folders() == superseded != []
+    counts.clear_superseded()
+    assert counts.superseded_folders() == [] and len(list(tmp_path.glob("data-*"))) < 8
+    assert rows_of(first_run.read(), "n") == {(1,): 99_999, (51,): 1}
+    assert rows_of(counts.read(table("key bigint", [(7,), (7,), (-1,)]))) == {(7, 51): 1}
 
-    counts.rebucket(7)
-    reopened.merge(table(COUNTS, [(7, 1)]), add_up, batch_id=2)
-    assert dict(counts.read().collect()) == dict.fromkeys(range(40), 1) | {7: 7}
-    assert counts.read().count() == 40 and len(counts.read().inputFiles()) == 7
 
-    counts.replace_all(table(COUNTS, []))
-    assert counts.read().isEmpty()
-    assert counts.superseded_folders() == sorted(map(str, tmp_path.glob("data-*")))
+def test_a_group_is_replaced_whole_without_rewriting_the_others(spark, tmp_path):
+    groups = GroupedTable(spark, str(tmp_path), COUNTS, ["key"])
+    rows = spark.range(90_000).selectExpr("id % 3 AS key", "id AS n")
+    groups.replace(rows, rows)
+    groups.replace(table(COUNTS, [(2,)]), table(COUNTS, []))
+    for n in range(9):
+        groups.replace(table(COUNTS, [(1,)]), table(COUNTS, [(1, n), (1, n)]))
+    assert groups.superseded_folders() and rows_stored_in(tmp_path) < 90_000 + 50
+    assert rows_of(groups.read().where("key > 0")) == {(1, 8): 2}
+    assert groups.read().count() == 30_002
 
 
 def test_a_failed_update_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
-    counts = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], buckets=1)
-    counts.merge(table(COUNTS, [(1, 1)]), add_up, batch_id=0)
+    counts = KeyedTable(spark, str(tmp_path), COUNTS, add_up)
+    counts.merge(table(COUNTS, [(1, 1)]), batch_id=0)
 
     def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(storage.Journal, "put", stop)
-        counts.merge(table(COUNTS, [(1, 1)]), add_up, batch_id=1)
+        counts.merge(table(COUNTS, [(1, 1)]), batch_id=1)
     assert rows_of(counts.read()) == {(1, 1): 1}
-    counts.merge(table(COUNTS, [(1, 1)]), add_up, batch_id=1)
+    counts.merge(table(COUNTS, [(1, 1)]), batch_id=1)
     assert rows_of(counts.read()) == {(1, 2): 1}
 
 

@@ -2,16 +2,17 @@
 
 import json
 from collections import Counter
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from epochlab.definitions import definition
 from epochlab.operators.annotations import complete_frames
 from epochlab.plans import ingest
-from epochlab.sinks.tables import KeyedTable
-from epochlab.sources import csv_files, exports
+from epochlab.sinks.tables import GroupedTable
+from epochlab.sources import csv_files, exports, text_files
 from epochlab.sources.listing import scan_catalog
-from tests.support import LABELS, at, connect, rows_of, table, write_study
+from tests.support import LABELS, at, rows_of, table, write_study
 
 
 def lay_out(root, files):
@@ -42,12 +43,13 @@ def test_a_listing_leaves_out_empty_and_hidden_files(spark, tmp_path):
     assert set(deep) == {(f"{root}/{name}",) for name in ("a.b.mp4", "n.txt", "k=1 +%/c.mp4")}
 
 
-def test_frames_follow_line_order_over_many_splits(spark, tmp_path, configure):
-    configure("spark.sql.files.maxPartitionBytes", "16384")
+def test_frames_follow_line_order_over_many_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "SPLIT_BYTES", 1021)
     lines = [
         "\r\n" * 20_000, "note,n\r\n", *(f"x,{n}\r\n" + "\n" * (n % 7 == 0) for n in range(30_000))
     ]
-    root = lay_out(tmp_path, {"long.csv": "".join(lines), "swapped.csv": "n,note\n0,x\n1,x"})
+    swapped = f"n,note\n0,{'é' * 5000}\n1,x"
+    root = lay_out(tmp_path, {"long.csv": "".join(lines), "swapped.csv": swapped})
     rows = csv_files.read_frames(spark, root, {"n": "bigint"}, "position", by_name=True)
     in_place = rows.groupBy("file").agg(F.count("*"), F.count_if(F.col("n") == F.col("frame")))
     assert set(rows_of(in_place)) == {("long", 30_000, 30_000), ("swapped", 2, 2)}
@@ -90,35 +92,51 @@ def test_all_export_layouts_give_the_same_frames(spark, tmp_path):
     root = lay_out(
         tmp_path, {name: json.dumps(doc) for name, doc in layouts.items()} | {"4_10.json": "{"}
     )
-    frames = rows_of(
-        exports.read_annotation_frames(spark, root), "dataset", "filename", "frame", "label"
-    )
-    assert frames == {("d", "v.mp4", frame, "road"): 3 for frame in (10, 11, 13)}
+    frames, unreadable = exports.read_annotation_frames(spark, root)
+    assert rows_of(frames, "dataset", "filename", "frame", "label") == {
+        ("d", "v.mp4", frame, "road"): 3 for frame in (10, 11, 13)
+    }
+    assert rows_of(unreadable) == {(f"{root}/4_10.json", "malformed"): 1}
     keep = table("clip_id string", [("1_10",)])
-    assert exports.read_annotation_frames(spark, root, keep).count() == 3
+    assert exports.read_annotation_frames(spark, root, keep)[0].count() == 3
 
-    sized = exports.parse_tool_exports(exports.read_texts(spark, root)).dropna(subset="frame_count")
+    sized = exports.read_tool_exports(spark, root).dropna(subset="frame_count")
     gaps = complete_frames(sized).where("NOT labelled")
     assert rows_of(gaps, "frame", "label") == {(12, None): 2, (14, None): 2}
 
 
-def test_every_frame_of_a_valid_export_is_labelled_or_reported(spark, small_study):
-    frames = ingest.ingest_native_tool_exports(spark, small_study)
-    connection = connect(small_study)
-    valid = connection.sql(definition("ingest_annotation_json")).filter("status = 'ok'")
-    expected = Counter()
-    texts = valid.join(connection.view("inbox_files"), "in_path").select("in_path, raw_text")
-    for path, text in texts.fetchall():
-        start = int(path.removesuffix(".json").rpartition("_")[2].lstrip("b"))
-        spans = [span for span in json.loads(text)["spans"] if span["label"] is not None]
-        labelled = [
-            (n, span["label"])
-            for span in spans
-            for n in range(span["span_start"], span["span_end"])
-        ]
-        gaps = [(n, None) for n in set(range(600)) - dict(labelled).keys()]
-        expected.update((path, start + n, label) for n, label in labelled + gaps)
-    assert expected and rows_of(frames, "in_path", "frame", "label") == expected
+def test_parts_count_as_one_file_only_on_request(spark, tmp_path):
+    root = lay_out(tmp_path, {f"day=3/part-0000{n}-a.csv": f"n\n{n}" for n in range(2)})
+    joined = csv_files.read_frames(spark, root, {"n": "bigint"}, "position", join_parts=True)
+    assert set(rows_of(joined, "file", "frame", "n")) == {("3", 0, 0), ("3", 1, 1)}
+    alone = csv_files.read_frames(
+        spark, [f"{root}/day=3/part-00001-a.csv"], {"n": "int"}, "position"
+    )
+    assert set(rows_of(alone, "file", "frame", "n")) == {("part-00001-a", 0, 1)}
+
+
+def test_uploads_of_any_name_are_listed_and_loaded_under_it(spark, tmp_path):
+    stems = ["day=3/part-00000-a", "day=3/part-00001-a", "é" * 300, f"{'d' * 300}/" * 20 + "deep"]
+    stems += ["a//b", "100%", "../up"]
+    others = ["x.csv._COPYING_", f"{'a' * 200}csv{'a' * 200}"]
+    names = [f"can/{stem}.csv" for stem in stems] + [f"can/{name}" for name in others]
+    data_dir = inbox_study(tmp_path, dict.fromkeys(names, ",".join(csv_files.TRIP_LOG) + "\n1"))
+    loaded = ingest.ingest_trip_csv(spark, data_dir)
+    assert rows_of(loaded, "in_path", "trip_label_share", "frame") == {
+        (f"/inbox/can/{stem}.csv", stem.rpartition("/")[2], 0): 1 for stem in stems
+    }
+    listed = [("everything", f"/inbox/{name}") for name in names if "/." not in name]
+    listed += [("flat_csv", f"/inbox/{name}") for name in names if name.count("/") == 1]
+    catalog = ingest.scan_file_catalog(spark, data_dir)
+    assert rows_of(catalog, "listing", "in_path") == Counter(listed)
+
+
+def test_a_flat_listing_opens_no_subfolder(spark, tmp_path):
+    root = lay_out(tmp_path, {"a.csv": "1", "below/b.csv": "1"})
+    (tmp_path / "below" / "loop").symlink_to(tmp_path / "below")
+    flat = scan_catalog(spark, root)
+    entries_seen = sum(pq.read_metadata(urlsplit(uri).path).num_rows for uri in flat.inputFiles())
+    assert rows_of(flat, "file") == {("a",): 1} and entries_seen == 2
 
 
 def test_logs_that_lack_a_column_are_quarantined_with_the_reason(spark, tmp_path):
@@ -173,5 +191,5 @@ def test_only_a_later_upload_replaces_an_epoch_and_it_does_so_whole(spark, tmp_p
             spark, inbox_study(tmp_path / str(minute), files, minute), str(out)
         )
     assert rows_of(labels, "file", "frame", "label") == Counter([("a", 3, "y"), ("b", None, "x")])
-    report = KeyedTable(spark, str(out / "frameless_lines"), LABELS, ["file"]).read()
+    report = GroupedTable(spark, str(out / "frameless_lines"), LABELS, ["file"]).read()
     assert rows_of(report) == {("b", None, "x"): 1}
