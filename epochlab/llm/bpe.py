@@ -7,12 +7,12 @@ first and last token come out unchanged. Every pair of neighbours then stems fro
 true encodings, which proves that nothing outside the window can change.
 
 No token crosses from one pre-token to the next, so those seams need no window at all.
+The trees of all new pre-tokens in a batch are reduced together, a level at a time.
 """
 
-from array import array
-from collections.abc import Callable, Mapping
-from functools import lru_cache, partial
-from heapq import heapify, heappop, heappush
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,35 +21,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epochlab.llm.corpus import text_bytes
-from epochlab.llm.tasks import map_column
-from epochlab.llm.vocabulary import SPLIT_PATTERN, WordCache, read_ranks
+from epochlab.llm.merges import INSIDE, Merges, positions_in
+from epochlab.llm.tasks import map_column, offsets_of, once_per_worker
+from epochlab.llm.vocabulary import ID_TYPE, SPLIT_PATTERN, WordCache, cut_ids, read_ranks
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-_LEAF_BYTES = 4
+_LEAF_BYTES = 8
 _LEAF_IDS = 4096
-_MEMO_BYTES = 16
-_MEMO_ENTRIES = 1 << 17
-_NO_RANK = 1 << 62
 
-Tokens = tuple[bytes, ...]
+
+class _Forest:
+    """Trees over disjoint ranges of bytes. ``tokens`` has each token's id where it starts."""
+
+    def __init__(self, merges: Merges, data: np.ndarray):
+        self._merge = partial(merges.encode_ranges, data)
+        self.tokens = np.full(len(data), INSIDE, ID_TYPE)
+
+    def reduce(self, starts: np.ndarray, ends: np.ndarray) -> None:
+        leaf = ends - starts <= _LEAF_BYTES
+        self._merge(starts[leaf], ends[leaf], self.tokens)
+        starts, ends = starts[~leaf], ends[~leaf]
+        if len(starts):
+            middles = (starts + ends) // 2
+            self.reduce(np.concatenate([starts, middles]), np.concatenate([middles, ends]))
+            self._join(starts, middles, ends)
+
+    def _join(self, starts: np.ndarray, seams: np.ndarray, ends: np.ndarray) -> None:
+        """Turn the encodings of two halves into that of the whole. Windows count tokens."""
+        borders = np.append(np.flatnonzero(self.tokens != INSIDE), len(self.tokens))
+        nodes = np.searchsorted(borders, [starts, seams, ends])
+        reach, trial = np.ones_like(nodes[:2]), np.empty_like(self.tokens)
+        while nodes.size:
+            first = np.maximum(nodes[1] - reach[0], nodes[0])
+            end = np.minimum(nodes[1] + reach[1], nodes[2])
+            self._merge(borders[first], borders[end], trial)
+            outermost = borders[[first, end - 1]]
+            moved = (trial[outermost] != self.tokens[outermost]) & (nodes[::2] != [first, end])
+            stable = ~moved.any(axis=0)
+            settled = positions_in(borders[first[stable]], borders[end[stable]])
+            self.tokens[settled] = trial[settled]
+            nodes, reach = nodes[:, ~stable], (reach << moved)[:, ~stable]
 
 
 class TreeCodec:
     """Encodes and decodes by one vocabulary, which must hold every single byte."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self._ranks = ranks
+        self._ranks, self._merges = ranks, Merges(ranks)
         self._tokens = np.full(max(ranks.values()) + 1, None, object)
         for token, rank in ranks.items():
             self._tokens[rank] = token
         self._pre_tokens = regex.compile(SPLIT_PATTERN).findall
-        self._short_subtree = lru_cache(_MEMO_ENTRIES)(self._reduce)
-        self._short_window = lru_cache(_MEMO_ENTRIES)(self._merge)
-        self.words = WordCache(lambda words: map(self._encode_word, words))
+        self._words = WordCache()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        encoded = self.words.encode(texts)
+        encoded = self._words.encode(texts, self.encode_words)
         return pa.ListArray.from_arrays(encoded.text_offsets(), encoded.ids)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
@@ -63,53 +90,18 @@ class TreeCodec:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of two byte strings in a row, from the encoding of each."""
-        if not left or not right:
-            return left + right
-        back = ahead = 1
-        while True:
-            window = left[-back:] + right[:ahead]
-            data = b"".join(window)
-            merged = self._short_window(data) if len(data) <= _MEMO_BYTES else self._merge(data)
-            if back < len(left) and merged[0] != window[0]:
-                back *= 2
-            elif ahead < len(right) and merged[-1] != window[-1]:
-                ahead *= 2
-            else:
-                return left[:-back] + merged + right[ahead:]
-
-    def _encode_word(self, word: bytes) -> bytes:
-        ranks, tokens = self._ranks, []
-        for piece in map(str.encode, self._pre_tokens(word.decode(errors="replace"))):
-            tokens += (piece,) if piece in ranks else self._reduce(piece)
-        return array("i", [ranks[token] for token in tokens]).tobytes()
-
-    def _reduce(self, data: bytes) -> Tokens:
-        if len(data) <= _LEAF_BYTES:
-            return self._merge(data)
-        middle = len(data) // 2
-        subtree = self._short_subtree if middle < _MEMO_BYTES else self._reduce
-        return self.join(subtree(data[:middle]), subtree(data[middle:]))
-
-    def _merge(self, data: bytes) -> Tokens:
-        """Plain BPE for a leaf or window: merge the lowest ranked pair, the leftmost first."""
-        rank_of, size = self._ranks.get, len(data)
-        ends, starts = list(range(1, size + 1)), list(range(-1, size))
-        pairs = [(rank_of(data[at : at + 2], _NO_RANK), at, at + 1, at + 2) for at in range(size - 1)]
-        heapify(pairs)
-        while pairs and pairs[0][0] != _NO_RANK:
-            _, start, middle, end = heappop(pairs)
-            if ends[start] != middle or ends[middle] != end:
-                continue
-            ends[start], ends[middle], starts[end] = end, 0, start
-            if start:
-                first = starts[start]
-                heappush(pairs, (rank_of(data[first:end], _NO_RANK), first, start, end))
-            if end < size:
-                last = ends[end]
-                heappush(pairs, (rank_of(data[start:last], _NO_RANK), start, end, last))
-        return tuple(self._tokens[rank_of(data[at:end])] for at, end in enumerate(ends) if end)
+    def encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of each word as bytes. A pre-token that is itself a token needs no tree."""
+        split = [self._pre_tokens(word.decode(errors="replace")) for word in words]
+        pieces = list(map(str.encode, chain.from_iterable(split)))
+        offsets = offsets_of(list(map(len, pieces)))
+        whole = np.array([self._ranks.get(piece, INSIDE) for piece in pieces], ID_TYPE)
+        forest = _Forest(self._merges, np.frombuffer(b"".join(pieces), np.uint8))
+        forest.tokens[offsets[:-1]] = whole
+        forest.reduce(offsets[:-1][whole == INSIDE], offsets[1:][whole == INSIDE])
+        starts = np.flatnonzero(forest.tokens != INSIDE)
+        word_offsets = offsets[offsets_of(list(map(len, split)))]
+        return cut_ids(forest.tokens[starts], np.searchsorted(starts, word_offsets))
 
     def _concatenate(self, ids: np.ndarray) -> bytes:
         if len(ids) <= _LEAF_IDS:
@@ -118,12 +110,12 @@ class TreeCodec:
         return self._concatenate(ids[:middle]) + self._concatenate(ids[middle:])
 
 
-def by_codec(
+def _by_codec(
     rows: DataFrame, ranks_file: str, method: Callable, values: Column, result_type: str
 ) -> Column:
     """``method(codec, values)`` in tasks. The broadcast is as large as the vocabulary."""
-    ranks = rows.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
-    return map_column(values, lambda: partial(method, TreeCodec(ranks.value)), result_type)
+    codec = once_per_worker(rows.sparkSession, TreeCodec, read_ranks(ranks_file))
+    return map_column(values, lambda: partial(method, codec()), result_type)
 
 
 def encode_texts(docs: DataFrame, ranks_file: str = RANKS_FILE) -> DataFrame:
@@ -133,19 +125,19 @@ def encode_texts(docs: DataFrame, ranks_file: str = RANKS_FILE) -> DataFrame:
     row is encoded on its own and without a shuffle, so repeated rows stay repeated, other columns
     pass through with their nulls, and no rows give no rows.
     """
-    ids = by_codec(docs, ranks_file, TreeCodec.encode, text_bytes(), "array<int>")
+    ids = _by_codec(docs, ranks_file, TreeCodec.encode, text_bytes(), "array<int>")
     return docs.withColumn("ids", ids)
 
 
 def decode_ids(rows: DataFrame, ranks_file: str = RANKS_FILE) -> DataFrame:
     """Add ``decoded``, the bytes of ``ids``. A null list has none; an unknown id is an error."""
-    decoded = by_codec(rows, ranks_file, TreeCodec.decode, F.col("ids"), "binary")
+    decoded = _by_codec(rows, ranks_file, TreeCodec.decode, F.col("ids"), "binary")
     return rows.withColumn("decoded", decoded)
 
 
 def encode_and_decode(docs: DataFrame, ranks_file: str = RANKS_FILE) -> DataFrame:
     """``encode_texts`` and then ``decode_ids``, in one visit to Python."""
     result_type = "struct<ids: array<int>, decoded: binary>"
-    both = by_codec(docs, ranks_file, TreeCodec.round_trip, text_bytes(), result_type)
+    both = _by_codec(docs, ranks_file, TreeCodec.round_trip, text_bytes(), result_type)
     fields = {"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")}
     return docs.withColumn("ids", both).withColumns(fields)

@@ -4,23 +4,26 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from epochlab.operators.groups import spread
 
-_SLICE_BYTES = 2 << 20
+T = TypeVar("T")
+
+_SLICE_BYTES = 4 << 20
 
 
 def small_slices(rows: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
-    """Cut a batch into slices of about two megabytes, or of one row where that is larger."""
+    """Cut a batch into slices of up to four megabytes, or of one row where that is larger."""
     if len(rows) > 1 and rows.nbytes > _SLICE_BYTES:
         yield from small_slices(rows[: len(rows) // 2])
         yield from small_slices(rows[len(rows) // 2 :])
@@ -28,14 +31,27 @@ def small_slices(rows: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.Reco
         yield rows
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[Any], T], data: Any) -> Callable[[], T]:
+    """Broadcast ``data``. The result gives tasks ``build(data)``, which their process keeps."""
+    shared = spark.sparkContext.broadcast({"data": data})
+
+    def built() -> T:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["data"])
+        return shared.value["built"]
+
+    return built
+
+
 def map_column(
     values: Column, start: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str
 ) -> Column:
     """Apply to small slices of a column the function that ``start`` makes once in each task."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        work = start()
+        work = None
         for batch in batches:
+            work = work or start()
             yield from map(work, small_slices(batch))
 
     # Otherwise the optimizer would run the function again for every filter on its result.

@@ -6,26 +6,29 @@ its leaves by the characters, has only those encoded again, and corrects the sum
 """
 
 import re
-from collections.abc import Callable, Sequence
-from functools import partial
+from array import array
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epochlab.llm.bpe import TreeCodec, by_codec
+from epochlab.llm.bpe import TreeCodec
 from epochlab.llm.corpus import text_bytes, whole_text
-from epochlab.llm.tasks import offsets_of
+from epochlab.llm.tasks import map_column, offsets_of, once_per_worker
+from epochlab.llm.vocabulary import ID_TYPE, SPLIT_PATTERN, WordCache, read_ranks
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 EDITS_TYPE = "array<struct<start: bigint, length: bigint, text: string>>"
 
 _LEAF_WORDS = 16
+_LONG_WORD_BYTES = 4096
 
 # An edited leaf may grow to twice its size before it is split.
 _WORD = r".+?(?:(?<=\S)(?=[ \n])|\Z)"
-_WORDS = re.compile(_WORD, re.DOTALL)
 _GROWN_LEAVES = re.compile(rf"(?:{_WORD}){{1,{2 * _LEAF_WORDS}}}", re.DOTALL)
 
 _TREE_TYPE = "struct<chars: array<int>, tokens: array<int>>"
@@ -89,8 +92,33 @@ class CountedText:
         return sums
 
 
-def _plant(codec: TreeCodec, texts: pa.Array) -> pa.Array:
-    words = codec.words.encode(texts)
+class _Encoder:
+    """Uses tiktoken, except on very long words, which can exhaust the stack of its matcher."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._ranks, self.words = ranks, WordCache()
+        self._library = tiktoken.Encoding(
+            "counts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+
+    @cached_property
+    def _codec(self) -> TreeCodec:
+        return TreeCodec(self._ranks)
+
+    def _encode(self, text: bytes) -> bytes:
+        if len(text) > _LONG_WORD_BYTES:
+            return next(self._codec.encode_words([text]))
+        return array("i", self._library.encode_ordinary(text.decode())).tobytes()
+
+    def encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        return map(self._encode, words)
+
+    def count(self, text: str) -> int:
+        return len(self._encode(text.encode())) // ID_TYPE.itemsize
+
+
+def _plant(encoder: _Encoder, texts: pa.Array) -> pa.Array:
+    words = encoder.words.encode(texts, encoder.encode_words)
     starts_a_character = (words.data & 0xC0) != 0x80
     char_offsets = offsets_of(starts_a_character)[words.word_offsets]
     trees = []
@@ -101,12 +129,8 @@ def _plant(codec: TreeCodec, texts: pa.Array) -> pa.Array:
     return pa.array(trees, _TREE)
 
 
-def _count_tokens(codec: TreeCodec, text: str) -> int:
-    return codec.words.count(list(map(str.encode, _WORDS.findall(text))))
-
-
-def _edit(codec: TreeCodec, rows: pa.StructArray) -> pa.Array:
-    edited, count = [], partial(_count_tokens, codec)
+def _edit(encoder: _Encoder, rows: pa.StructArray) -> pa.Array:
+    edited, count = [], encoder.count
     texts, chars, tokens, edit_lists = rows.flatten()
     trees = zip(chars.to_numpy(zero_copy_only=False), tokens.to_numpy(zero_copy_only=False))
     for text, (chars, tokens), edits in zip(texts.to_pylist(), trees, edit_lists.to_pylist()):
@@ -124,6 +148,13 @@ def _edit(codec: TreeCodec, rows: pa.StructArray) -> pa.Array:
     return pa.array(edited, _EDITED)
 
 
+def _by_encoder(
+    rows: DataFrame, ranks_file: str, work: Callable, values: Column, result_type: str
+) -> Column:
+    encoder = once_per_worker(rows.sparkSession, _Encoder, read_ranks(ranks_file))
+    return map_column(values, lambda: partial(work, encoder()), result_type)
+
+
 def _total(tree: Column) -> Column:
     return tree.tokens[1].cast("long")
 
@@ -135,7 +166,7 @@ def count_tokens(docs: DataFrame, ranks_file: str = RANKS_FILE) -> DataFrame:
     on its own and without a shuffle, so repeated rows stay repeated, other columns pass through
     with their nulls, and no rows give no rows.
     """
-    tree = by_codec(docs, ranks_file, _plant, text_bytes(), _TREE_TYPE)
+    tree = _by_encoder(docs, ranks_file, _plant, text_bytes(), _TREE_TYPE)
     return docs.withColumn("tree", tree).withColumn("n_tokens", _total(F.col("tree")))
 
 
@@ -151,6 +182,7 @@ def apply_edits(counted: DataFrame, ranks_file: str = RANKS_FILE) -> DataFrame:
     edits = F.col("edits").cast(EDITS_TYPE).alias("edits")
     rows = F.struct(whole_text().alias("text"), "tree.chars", "tree.tokens", edits)
     result_type = f"struct<text: string, tree: {_TREE_TYPE}, reencoded_chars: bigint>"
-    edited = counted.withColumn("edits", by_codec(counted, ranks_file, _edit, rows, result_type))
+    outcome = _by_encoder(counted, ranks_file, _edit, rows, result_type)
+    edited = counted.withColumn("edits", outcome)
     updated = {name: F.col("edits")[name] for name in _EDITED.names}
     return edited.withColumns({**updated, "n_tokens": _total(updated["tree"])}).drop("edits")

@@ -9,19 +9,18 @@ import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from epochlab import storage
 from epochlab.llm.corpus import text_bytes
-from epochlab.llm.tasks import offsets_of, open_folder, small_slices
-from epochlab.llm.vocabulary import ID_TYPE, WordCache, read_vocabulary
+from epochlab.llm.tasks import offsets_of, once_per_worker, open_folder, small_slices
+from epochlab.llm.vocabulary import ID_TYPE, EncodedWords, WordCache, cut_ids, read_vocabulary
 from epochlab.llm.wavelet import WaveletMatrix, write_wavelet_matrix
 from epochlab.operators.groups import running_sum, spread
 from epochlab.sinks.tables import write_table
@@ -42,7 +41,7 @@ def _check_word_by_word(definition: str) -> None:
         raise ValueError("The tokenizer must be a plain byte-level one, which leaves text as it is")
 
 
-class _WordEncoder:
+class _Encoder:
     """Encodes many words in one call of the library, and parts their ids by the tokens' lengths."""
 
     def __init__(self, definition: str):
@@ -54,8 +53,12 @@ class _WordEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._words = WordCache()
 
-    def __call__(self, words: list[bytes]) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array) -> EncodedWords:
+        return self._words.encode(texts, self._encode_words)
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
             (encoding,) = self._tokenizer.encode_batch_fast(
@@ -63,17 +66,16 @@ class _WordEncoder:
             )
             ids = np.array(encoding.ids, ID_TYPE)
             cuts = np.searchsorted(offsets_of(self._lengths[ids]), offsets_of(list(map(len, some))))
-            packed, cuts = ids.tobytes(), (cuts * ID_TYPE.itemsize).tolist()
-            yield from (packed[start:end] for start, end in zip(cuts, cuts[1:]))
+            yield from cut_ids(ids, cuts)
 
 
 def _shard_contents(
-    words: WordCache, end_id: int, shard_tokens: int, batches: Iterable[pa.RecordBatch]
+    encoder: Callable, end_id: int, shard_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[list[tuple]]:
     """The pieces of each shard: document ids, their numbers of tokens, and the tokens."""
     pieces, tokens = [], 0
     for docs in (docs for batch in batches for docs in small_slices(batch)):
-        encoded = words.encode(docs["text"])
+        encoded = encoder().encode(docs["text"])
         offsets = encoded.text_offsets()
         ids = np.insert(encoded.ids, offsets[1:], end_id)
         pieces.append((pa.concat_arrays([docs["doc_id"]]), np.diff(offsets) + 1, ids))
@@ -86,15 +88,10 @@ def _shard_contents(
 
 
 def _write_shards(
-    uri: str, tokenizer: Broadcast, end_id: int, shard_tokens: int, batches: Iterable[pa.RecordBatch]
+    uri: str, contents: Callable, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    first = next(iter(batches), None)
-    if first is None:
-        return
     folder, task = open_folder(uri), TaskContext.get().partitionId()
-    words = WordCache(_WordEncoder(tokenizer.value))
-    contents = _shard_contents(words, end_id, shard_tokens, chain([first], batches))
-    for number, pieces in enumerate(contents):
+    for number, pieces in enumerate(contents(batches)):
         doc_ids = pa.concat_arrays([piece[0] for piece in pieces])
         lengths, ids = (np.concatenate([piece[part] for piece in pieces]) for part in (1, 2))
         pieces.clear()
@@ -205,8 +202,9 @@ def write_token_shards(
     if storage.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token shards")
     storage.make_folder(spark, f"{folder}/shards")
-    uri = storage.qualified_uri(spark, f"{folder}/shards")
-    write = partial(_write_shards, uri, spark.sparkContext.broadcast(definition), end_id, shard_tokens)
+    encoder = once_per_worker(spark, _Encoder, definition)
+    contents = partial(_shard_contents, encoder, end_id, shard_tokens)
+    write = partial(_write_shards, storage.qualified_uri(spark, f"{folder}/shards"), contents)
     shards = storage.materialize(
         docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
         .withColumn("tie", F.xxhash64("text"))

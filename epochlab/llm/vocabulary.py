@@ -2,12 +2,13 @@
 
 import base64
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from epochlab.llm.tasks import joined_bytes
 
@@ -16,7 +17,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 ID_TYPE = np.dtype("<i4")
 
-_REMEMBERED_WORDS = 600_000
+# Takes words and gives the ids of each as bytes of ID_TYPE.
+WordEncoder = Callable[[list[bytes]], Iterable[bytes]]
+
+_REMEMBERED_BYTES = 64 << 20
+_KNOWN_WORDS = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 
 # The next to last byte, in UTF-8, of each white space character outside ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
@@ -61,17 +66,19 @@ class EncodedWords(NamedTuple):
         return self.id_offsets[self.first_words]
 
 
-class WordCache:
-    """Encodes batches of texts, asking ``encode`` only for words that it does not remember.
+def cut_ids(ids: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
+    """The ids between each two offsets, as bytes of ``ID_TYPE``."""
+    packed, cuts = ids.astype(ID_TYPE).tobytes(), (offsets * ID_TYPE.itemsize).tolist()
+    return (packed[start:end] for start, end in zip(cuts, cuts[1:]))
 
-    ``encode`` takes a list of words and gives the ids of each as bytes of ``ID_TYPE``.
-    """
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]]):
-        self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+class WordCache:
+    """Encodes batches of texts, and remembers the ids of words within a bounded memory."""
+
+    def __init__(self):
+        self._known: list[pa.RecordBatch] = []
 
-    def encode(self, texts: pa.Array) -> EncodedWords:
+    def encode(self, texts: pa.Array, encode_words: WordEncoder) -> EncodedWords:
         data, text_offsets = joined_bytes(texts)
         starts = np.append(word_starts(data), True)
         starts[text_offsets] = True
@@ -79,19 +86,24 @@ class WordCache:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
         words = words.dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed, ends = joined_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
+        distinct = self._look_up(words.dictionary, encode_words)
+        packed, ends = joined_bytes(distinct.take(words.indices))
         first_words = np.searchsorted(offsets, text_offsets)
         ids, id_offsets = packed.view(ID_TYPE), ends // ID_TYPE.itemsize
         return EncodedWords(data, ids, offsets, id_offsets, first_words)
 
-    def count(self, words: list[bytes]) -> int:
-        return sum(map(len, self._look_up(words))) // ID_TYPE.itemsize
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        known = self._known
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        new = [word for word in words if word not in known]
-        known.update(zip(new, self._encode(new)))
-        return [known[word] for word in words]
+    def _look_up(self, distinct: pa.Array, encode_words: WordEncoder) -> pa.Array:
+        """The earliest batches hold the most common words, so the latest make room for new ones."""
+        while sum(known.nbytes for known in self._known) > _REMEMBERED_BYTES:
+            del self._known[len(self._known) // 2 :]
+        known = pa.Table.from_batches(self._known, _KNOWN_WORDS)
+        places = pc.index_in(known["word"], distinct)
+        found, places = known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new_places = np.flatnonzero(np.bincount(places, minlength=len(distinct)) == 0)
+        new = distinct.take(new_places)
+        ids = pa.array(encode_words(new.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        if len(new):
+            self._known.append(pa.record_batch([new, ids], _KNOWN_WORDS))
+        order = np.empty(len(distinct), np.int64)
+        order[np.concatenate([places, new_places])] = np.arange(len(distinct))
+        return pa.concat_arrays([*found.chunks, ids]).take(order)

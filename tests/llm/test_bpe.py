@@ -67,8 +67,8 @@ def test_the_window_grows_as_far_as_a_seam_reaches():
     pairs = [letters[at : at + 2] for at in range(len(letters) - 1)]
     vocabulary = [bytes([byte]) for byte in range(256)] + pairs[::-1]
     chained = TreeCodec({token: rank for rank, token in enumerate(vocabulary)})
-    assert chained.join(tuple(pairs[::2]), (b"q",)) == (b"a", *pairs[1::2])
-    assert chained.join((), (b"q",)) == chained.join((b"q",), ()) == (b"q",)
+    encoded = chained.encode(pa.array([letters[:-1], letters])).to_pylist()
+    assert [[vocabulary[n] for n in ids] for ids in encoded] == [pairs[::2], [b"a", *pairs[1::2]]]
 
 
 def test_odd_rows_pass_through_with_their_ids():
