@@ -118,8 +118,10 @@ def _link_within_blocks(suspects: DataFrame, similarity: Similarity) -> DataFram
     own = F.col("slice")
     is_envoy = (own > 0) & (F.pmod(F.xxhash64("origin"), _ENVOY_RATIO) == 0)
     visited = F.when(is_envoy, F.array(own, F.shiftright(own, 3))).otherwise(F.array(own))
-    met = suspects.withColumn("slice", F.explode(visited)).withColumns(
-        {"meeting": F.struct("area", "slice"), "component": F.col("node"), "checked_in": F.col("node")}
+    met = (
+        suspects.withColumn("slice", F.explode(visited))
+        .withColumn("meeting", F.struct("area", "slice"))
+        .withColumns({"component": F.col("node"), "checked_in": F.col("node")})
     )
     return find_roots(_links(met, similarity))
 
@@ -156,8 +158,9 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     sketches = materialize(sketches.select("origin", "origin.doc_id", "n_bytes", "sketch.*"))
     doc_id = F.col("doc_id")
+    linkable = sketches.where((F.col("n_shingles") > 0) & doc_id.isNotNull())
     nodes = materialize(
-        first_per_group(sketches.where("n_shingles > 0").dropna(subset="doc_id"), ["digest"], ["origin"])
+        first_per_group(linkable, ["digest"], ["origin"])
         .withColumn("node", F.monotonically_increasing_id())
         .withColumn("label", F.struct(doc_id.cast("long").alias("doc_id"), "node"))
     )

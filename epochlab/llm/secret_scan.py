@@ -46,7 +46,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -133,7 +134,9 @@ def scan_for_secrets(
     paths = F.struct(F.lit(0).alias("findings"), *versions.drop("text", "findings"))
     addressed = storage.materialize(versions.select(paths.alias("path"), _blob()))
     due = _due_texts(versions, addressed, read_ledger(spark, ledger_folder), list(by_version))
-    found = map_column(F.struct("text", "rules"), lambda: partial(_scan, by_version), _FINDINGS_TYPE)
+    found = map_column(
+        F.struct("text", "rules"), lambda: partial(_scan, by_version), _FINDINGS_TYPE
+    )
     due.select("blob", "rules", found.alias("findings")).write.parquet(ledger_folder, mode="append")
 
     kinds = F.lit([rule.kind for rule in by_version.values()])
@@ -148,4 +151,5 @@ def scan_for_secrets(
     )
     hits = _per_blob(read_ledger(spark, ledger_folder).where(F.size("findings") > 0), "findings")
     joined = join_groups(addressed, hits, ["blob"], "left")
-    return joined.select(F.col("path").withField("findings", findings).alias("path")).select("path.*")
+    path = F.col("path").withField("findings", findings)
+    return joined.select(path.alias("path")).select("path.*")

@@ -1,6 +1,5 @@
 """Helpers for the Python that runs inside tasks: bounded batches, sorted groups and files."""
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -16,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from epochlab.operators.groups import spread
+from epochlab.task_files import Folder
 
 T = TypeVar("T")
 
@@ -100,6 +100,6 @@ def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def open_folder(uri: str) -> fs.SubTreeFileSystem:
-    """The files below a qualified URI on a shared mount, HDFS, S3 or GCS."""
-    file_system, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    return fs.SubTreeFileSystem(root, file_system)
+    """The files below a qualified URI."""
+    folder = Folder(uri)
+    return fs.SubTreeFileSystem(folder.root, folder.files)

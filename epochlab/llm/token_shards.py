@@ -152,7 +152,9 @@ class TokenShards:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._uri = storage.qualified_uri(spark, f"{folder}/shards")
-        self.manifest = spark.read.schema(f"{_MANIFEST}, start bigint").parquet(f"{folder}/manifest")
+        self.manifest = spark.read.schema(
+            f"{_MANIFEST}, start bigint"
+        ).parquet(f"{folder}/manifest")
 
     def documents(self, packed: bool = False) -> DataFrame:
         """``doc_id``, ``start``, ``n_tokens`` and ``ids``, if ``packed`` as little-endian bytes."""
@@ -213,5 +215,7 @@ def write_token_shards(
         .mapInArrow(write, _MANIFEST)
     )
     placed = running_sum(shards, "start", F.col("n_tokens"), [], "task", "number")
-    write_table(placed.withColumn("start", F.col("start") - F.col("n_tokens")), f"{folder}/manifest")
+    write_table(
+        placed.withColumn("start", F.col("start") - F.col("n_tokens")), f"{folder}/manifest"
+    )
     return TokenShards(spark, folder)

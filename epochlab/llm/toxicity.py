@@ -13,7 +13,7 @@ classes would drown the few words that matter, and inflected forms would share n
 import math
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache, partial
 
@@ -101,17 +101,19 @@ class ToxicityModel:
         return F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
 
 
-def _start_weighing(cues: Sequence[str], log_ratios: np.ndarray):
+def _start_weighing(cues: Sequence[str], log_ratios: np.ndarray) -> Callable:
     speller = _Speller(cues)
 
     def weigh(texts: pa.Array) -> pa.Array:
         spelled = map(speller.bigrams, texts.to_pylist())
-        return pa.array([log_ratios[cells].mean() if len(cells) else None for cells in spelled], "f8")
+        return pa.array(
+            [log_ratios[cells].mean() if len(cells) else None for cells in spelled], "f8"
+        )
 
     return weigh
 
 
-def _start_counting(cues: Sequence[str]):
+def _start_counting(cues: Sequence[str]) -> Callable:
     speller = _Speller(cues)
 
     def count(texts: pa.Array) -> pa.Array:
@@ -122,7 +124,9 @@ def _start_counting(cues: Sequence[str]):
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
-    return pa.array([sorted(set(_words(text))) for text in texts.to_pylist()], pa.list_(pa.string()))
+    return pa.array(
+        [sorted(set(_words(text))) for text in texts.to_pylist()], pa.list_(pa.string())
+    )
 
 
 def _learn_cues(examples: DataFrame) -> list[str]:

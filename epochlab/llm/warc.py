@@ -51,7 +51,9 @@ def _transaction(page: dict, date: str) -> bytes:
 
     def record(kind: str, content_type: str, fields: dict[str, str], block: bytes) -> bytes:
         known = {"WARC-Type": kind, "WARC-Date": date, "WARC-Target-URI": uri}
-        return gzip_record({**known, **fields, "Content-Type": f"application/{content_type}"}, block)
+        return gzip_record(
+            {**known, **fields, "Content-Type": f"application/{content_type}"}, block
+        )
 
     def companion(kind: str, content_type: str, text: str) -> bytes:
         fields = {"WARC-Record-ID": _record_id(), "WARC-Concurrent-To": own_id}
@@ -161,7 +163,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """
     kind = F.col("record_type")
     records = storage.materialize(records.where(~kind.eqNullSafe("warcinfo")))
-    ties = records.select(F.col("record_id").alias("node"), F.explode("concurrent_to").alias("root"))
+    ties = records.select(
+        F.col("record_id").alias("node"), F.explode("concurrent_to").alias("root")
+    )
     places = with_totals(find_roots(ties), ["root"], size=F.count("*")).select(
         F.col("node").alias("record_id"),
         "root",

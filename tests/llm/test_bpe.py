@@ -57,7 +57,9 @@ def test_any_texts_encode_as_the_library_does_and_decode_to_themselves(texts):
 def test_joins_are_exact_for_any_vocabulary(tokens, text):
     vocabulary = [bytes([byte]) for byte in range(256)] + [token.encode() for token in tokens]
     ranks = {token: rank for rank, token in enumerate(vocabulary)}
-    plain = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    plain = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     assert TreeCodec(ranks).encode(pa.array([text.encode()]))[0].as_py() == plain.encode(text)
 
 

@@ -41,7 +41,9 @@ def test_measures_are_exact_and_verdicts_agree_with_labels_that_were_never_seen(
     assert {doc_id: tuple(row[name] for name in BASE) for doc_id, row in scored.items()} == {
         doc["doc_id"]: base_measures(doc["text"]) for doc in stored_rows(small_study)
     }
-    labelled = [(scored[row["doc_id"]], row["quality"]) for row in stored_rows(small_study, "labels")]
+    labelled = [
+        (scored[row["doc_id"]], row["quality"]) for row in stored_rows(small_study, "labels")
+    ]
     for label in (0, 1):
         kept = [row.kept for row, quality in labelled if quality == label and not row.base_failed]
         assert sum(kept) / len(kept) == pytest.approx(label, abs=0.02)

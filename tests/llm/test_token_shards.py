@@ -28,7 +28,8 @@ def tokenizer() -> Tokenizer:
 def laid_out(rows: list[tuple]) -> list[tuple]:
     """Id, start and token ids of rows that are in order."""
     texts, placed, start = [text or "" for _, text in rows], [], 0
-    for (doc_id, _), encoded in zip(rows, tokenizer().encode_batch(texts, add_special_tokens=False)):
+    encodings = tokenizer().encode_batch(texts, add_special_tokens=False)
+    for (doc_id, _), encoded in zip(rows, encodings):
         placed.append((doc_id, start, [*encoded.ids, END]))
         start += len(encoded) + 1
     return placed
@@ -43,7 +44,9 @@ def test_the_job_reads_back_what_the_library_encodes(spark, small_study):
 
 
 @pytest.mark.parametrize(
-    "length, alphabet", [(0, 5), (1, 1), (999, 2), (1 << 16, 256), (200_001, 300), (400_000, 90_000)]
+    "length, alphabet", [
+        (0, 5), (1, 1), (999, 2), (1 << 16, 256), (200_001, 300), (400_000, 90_000)
+    ]
 )
 def test_a_matrix_answers_like_the_plain_array(length, alphabet):
     random = np.random.default_rng(length)
@@ -79,7 +82,8 @@ def test_odd_rows_are_stored_in_order_and_can_be_searched(spark, tmp_path, confi
     shards, expected = TokenShards(spark, str(tmp_path)), laid_out(rows)
     stored = shards.documents().orderBy("start").select("doc_id", "start", "ids")
     assert list(map(tuple, stored.collect())) == expected and shards.manifest.count() > 8
-    stream, the = [token for _, _, ids in expected for token in ids], tokenizer().encode(" the").ids[0]
+    stream = [token for _, _, ids in expected for token in ids]
+    (the,) = tokenizer().encode(" the").ids
     assert dict(shards.count([the, 50_256]).collect()) == {the: stream.count(the), 50_256: 0}
     assert sorted(shards.tokens_between(3, 5000).collect()) == list(enumerate(stream))[3:5000]
     assert rows_of(shards.occurrences(the)) == Counter(

@@ -26,7 +26,9 @@ def record(name: str, kind: str, concurrent_to: str | None = None) -> bytes:
 
 
 def test_the_job_reads_back_every_page(spark, small_study):
-    pages = sorted((row["page_id"], row["html"].encode()) for row in stored_rows(small_study, "pages"))
+    pages = sorted(
+        (row["page_id"], row["html"].encode()) for row in stored_rows(small_study, "pages")
+    )
     holder = {payload: page_id for page_id, payload in pages}
     assert rows_of(queries.archived_pages(spark, small_study)) == Counter(
         (page_id, len(payload), digest(payload))
