@@ -1,23 +1,29 @@
 """Kinds of looking behaviour: k-means over each epoch's shares of the glance labels.
 
-A single k-means run can settle far from the best clustering, and restarts over all epochs are
-costly. So the restarts only pick the starting centers, from a weighted sample of fixed size, and
-Spark then runs Lloyd's algorithm from there over every epoch.
+A single k-means run can settle far from the best clustering, so many run side by side. They are
+seeded by k-means++ and refined by Lloyd's algorithm, both over every distinct profile, and each
+pass over the profiles serves all runs. Only the centers reach the driver.
 """
 
+import json
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from epochlab import storage, study
 
-_SAMPLE_SIZE = 2048
-_MAX_ITERATIONS = 100
+_RUNS = 32
+_AXES = range(len(study.GLANCE_LABELS))
 
-# The clustering is final once no more than this share of the epochs would change cluster.
+# A run is final once no more than this share of the epochs lies nearer to another cluster's mean.
 _SETTLED = 0.01
 
+Centers = list[list[float]]
+
 
 def glance_profiles(labels: DataFrame) -> DataFrame:
     """``(file, n_rows, profile)``, the profile being the shares of the six glance labels."""
@@ -30,63 +36,84 @@ def glance_profiles(labels: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_sample(profiles: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct profiles with unbiased weights, by priority sampling (Duffield et al., 2007)."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "profile"), 11) + 1) / 2.0**53
-    rows = (
-        profiles.groupBy("profile")
-        .agg(F.count("*").alias("epochs"))
-        .withColumn("priority", F.col("epochs") / uniform)
-        .orderBy(F.desc("priority"), "profile")
-        .take(_SAMPLE_SIZE + 1)
+def _literal(value: Sequence, data_type: str = "array<array<double>>") -> Column:
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def _distances(centers: str) -> Column:
+    """The squared distance from the profile to each center in a column."""
+    gaps = [f"(profile[{axis}] - center[{axis}])" for axis in _AXES]
+    return F.expr(f"transform({centers}, center -> {' + '.join(f'{g} * {g}' for g in gaps)})")
+
+
+def _nearest(distances: str) -> Column:
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _for_each_run(points: DataFrame, **centers: Mapping[int, Centers]) -> DataFrame:
+    """Every point once for each ``run``, with its distances to that run's sets of centers."""
+    runs = [
+        {"run": run, **{name: sets[run] for name, sets in centers.items()}}
+        for run in next(iter(centers.values()))
+    ]
+    fields = ", ".join(f"{name}: array<array<double>>" for name in centers)
+    repeated = points.select("*", F.inline(_literal(runs, f"array<struct<run: int, {fields}>>")))
+    return repeated.withColumns({name: _distances(name) for name in centers})
+
+
+def _seed_centers(points: DataFrame, k: int, seed: int) -> dict[int, Centers]:
+    """k-means++. The earliest of exponential waiting times is a draw in proportion to rates."""
+    centers = {run: [] for run in range(_RUNS)}
+    for step in range(k):
+        draw = F.xxhash64(F.lit(seed), F.lit(step), "run", "profile")
+        uniform = (F.shiftrightunsigned(draw, 11) + 1) / 2.0**53
+        rate = F.col("epochs") * F.coalesce(F.array_min("distances"), F.lit(1.0))
+        earliest = F.min_by("profile", F.try_divide(-F.ln(uniform), rate)).alias("profile")
+        drawn = _for_each_run(points, distances=centers).groupBy("run").agg(earliest)
+        for run, profile in drawn.dropna().collect():
+            centers[run].append(profile)
+    return centers
+
+
+def _assign(
+    points: DataFrame, centers: Mapping[int, Centers], earlier: Mapping[int, Centers]
+) -> dict[int, list[Row]]:
+    """Each run's clusters: their size, mean and cost, and the epochs that ``moved`` into them."""
+    epochs = F.col("epochs")
+    mean = [F.sum(epochs * F.col("profile")[axis]) / F.sum(epochs) for axis in _AXES]
+    summary = (
+        _for_each_run(points, now=centers, before=earlier)
+        .groupBy("run", _nearest("now").alias("cluster_id"))
+        .agg(
+            F.sum(epochs).alias("epochs"),
+            F.sum(
+                F.when(_nearest("now") != _nearest("before"), epochs).otherwise(0)
+            ).alias("moved"),
+            F.sum(epochs * F.array_min("now")).alias("cost"),
+            F.array(*mean).alias("mean"),
+        )
     )
-    threshold = rows.pop().priority if len(rows) > _SAMPLE_SIZE else 0.0
-    weights = [max(row.epochs, threshold) for row in rows]
-    return np.array([row.profile for row in rows]), np.array(weights, dtype=float)
-
-
-def _starting_centers(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ runs on the sample. Each center is nearest to some point."""
-    if len(points) <= k:
-        return points
-    random = np.random.default_rng(seed)
-
-    def squared_distances(centers: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centers[None]) ** 2).sum(axis=2)
-
-    # Few points have the most local optima, and are the cheapest to try again.
-    restarts = 12 * _SAMPLE_SIZE // max(len(points), _SAMPLE_SIZE // 16)
-    best_cost, best = np.inf, None
-    for _ in range(restarts):
-        centers = points[[random.choice(len(points), p=weights / weights.sum())]]
-        while len(centers) < k:
-            pull = weights * squared_distances(centers).min(axis=1)
-            centers = np.vstack([centers, points[random.choice(len(points), p=pull / pull.sum())]])
-        previous = np.inf
-        while True:
-            distances = squared_distances(centers)
-            members = np.eye(k)[distances.argmin(axis=1)].T * weights
-            cost = weights @ distances.min(axis=1)
-            if not members.any(axis=1).all() or cost >= previous * 0.999:
-                break
-            if cost < best_cost:
-                best_cost, best = cost, centers
-            previous, centers = cost, members @ points / members.sum(axis=1, keepdims=True)
-    return best
-
-
-def _squared_distance(center: Column) -> Column:
-    gaps = F.zip_with("profile", center, lambda share, mean: share - mean)
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-
-
-def _nearest(centers: list[list[float]]) -> Column:
-    distances = F.transform(_literal(centers), _squared_distance)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int").alias("cluster_id")
-
-
-def _literal(centers: list[list[float]]) -> Column:
-    return F.lit(centers).cast("array<array<double>>")
+    clusters = defaultdict(list)
+    for cluster in sorted(summary.collect()):
+        clusters[cluster.run].append(cluster)
+    return clusters
+
+
+def _best_run(points: DataFrame, centers: dict[int, Centers]) -> tuple[Centers, list[Row]]:
+    """Refine all runs until each has settled, or would lose a cluster, and take the cheapest."""
+    clusters, finished = _assign(points, centers, centers), []
+    while clusters:
+        means = {run: [cluster.mean for cluster in own] for run, own in clusters.items()}
+        unsettled = {}
+        for run, moved in _assign(points, means, centers).items():
+            lost_one = len(moved) < len(clusters[run])
+            if lost_one or sum(row.moved - _SETTLED * row.epochs for row in moved) <= 0:
+                cost = sum(row.cost for row in clusters[run])
+                finished.append((lost_one, cost, run, centers[run], clusters[run]))
+            else:
+                unsettled[run] = moved
+        centers, clusters = means, unsettled
+    return min(finished, default=([], []))[-2:]
 
 
 def cluster_profiles(
@@ -98,34 +125,20 @@ def cluster_profiles(
     with the size and the mean profile of each cluster.
     """
     profiles = storage.materialize(profiles)
-    axes = range(len(study.GLANCE_LABELS))
-
-    def assign(centers: list, previous: list) -> list:
-        placed = profiles.select("profile", _nearest(centers), _nearest(previous).alias("before"))
-        summary = placed.groupBy("cluster_id").agg(
-            F.count("*").alias("epochs"),
-            F.count_if(F.col("cluster_id") != F.col("before")).alias("moved"),
-            F.array(*(F.avg(F.col("profile")[axis]) for axis in axes)).alias("mean"),
-        )
-        return sorted(summary.collect())
-
-    centers = _starting_centers(*_weighted_sample(profiles, seed), k, seed).tolist()
-    clusters = assign(centers, centers)
-    epochs = sum(cluster.epochs for cluster in clusters)
-    for _ in range(_MAX_ITERATIONS):
-        means = [cluster.mean for cluster in clusters]
-        moved = assign(means, centers)
-        if len(moved) < len(clusters) or sum(row.moved for row in moved) <= _SETTLED * epochs:
-            break
-        centers, clusters = means, moved
+    points = storage.materialize(profiles.groupBy("profile").agg(F.count("*").alias("epochs")))
+    centers, clusters = _best_run(points, _seed_centers(points, k, seed))
 
     means = [cluster.mean for cluster in clusters]
-    assigned = profiles.select("*", _nearest(centers)).withColumn(
-        "distance", F.sqrt(_squared_distance(F.get(_literal(means), "cluster_id")))
+    assigned = (
+        profiles.withColumns({"_centers": _literal(centers), "_means": _literal(means)})
+        .withColumn("_centers", _distances("_centers"))
+        .withColumn("cluster_id", _nearest("_centers"))
+        .withColumn("distance", F.sqrt(F.get(_distances("_means"), "cluster_id")))
+        .drop("_centers", "_means")
     )
     columns = {
         "cluster_id": pa.array([cluster.cluster_id for cluster in clusters], pa.int32()),
         "epochs": pa.array([cluster.epochs for cluster in clusters], pa.int64()),
-        **dict(zip(study.GLANCE_LABELS, np.reshape(means, (-1, len(axes))).T)),
+        **dict(zip(study.GLANCE_LABELS, np.reshape(means, (-1, len(_AXES))).T)),
     }
     return assigned, profiles.sparkSession.createDataFrame(pa.table(columns))

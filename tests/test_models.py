@@ -138,6 +138,19 @@ def test_clusters_are_close_to_the_best_possible():
     assert sum(row.distance**2 for row in assigned) <= 1.3 * best
 
 
+def test_a_small_distant_cluster_is_found_among_many_distinct_profiles():
+    random = np.random.default_rng(7)
+    kinds = [
+        random.dirichlet(1 + 9000 * np.eye(6)[n], size) for n, size in enumerate([4000] * 3 + [1])
+    ]
+    best = sum(((kind - kind.mean(axis=0)) ** 2).sum() for kind in kinds)
+    assigned, means = clustered(np.vstack(kinds))
+    assert sum(row.distance**2 for row in assigned) <= 1.3 * best
+    centers = np.array([row[2:] for row in means])
+    nearest = [np.linalg.norm(row.profile - centers, axis=1).argmin() for row in assigned]
+    assert np.mean(np.equal(nearest, [row.cluster_id for row in assigned])) >= 0.98
+
+
 def test_equal_profiles_share_a_cluster():
     assigned, means = clustered([np.eye(6)[0]] * 5 + [np.eye(6)[1]] * 2)
     assert sorted(Counter(row.cluster_id for row in assigned).values()) == [2, 5]
