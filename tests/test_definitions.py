@@ -4,6 +4,7 @@ import re
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from epochlab.definitions import definition, has_definition
 from epochlab.jobs import JOBS
@@ -14,8 +15,26 @@ DEFINED = [name for name in JOBS if has_definition(name)]
 OPEN_ENDED = [name for name in JOBS if not has_definition(name)]
 
 
+def assert_sound_plan(rows) -> None:
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Most jobs return a scan of what they stored, so the plan of every write is checked too."""
+    start_writer = DataFrameWriter.__init__
+
+    def start_checked(writer, rows):
+        assert_sound_plan(rows)
+        start_writer(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", start_checked)
+        yield
+
+
 @pytest.fixture(scope="module")
-def results(request, spark) -> dict[tuple[str, str], Future]:
+def results(request, spark, checked_writes) -> dict[tuple[str, str], Future]:
     """Start the jobs of all selected cases ahead of time, as one small job leaves cores idle."""
     cases = [
         (item.callspec.params["job"], item.callspec.params["study"])
