@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from epochlab.jobs import JOBS
 from epochlab.session import build_session
@@ -33,24 +33,24 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="epochlab")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("data_dir", help="the folder of the study tables")
+        command.add_argument("data_dir", help="the folder of the tables")
         command.add_argument("--save", metavar="PATH", help="store the result as a Parquet table")
         _add_options(command, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(argv))
     name, save_to = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("epochlab").setLevel(logging.INFO)
-    result = JOBS[name](build_session(f"epochlab {name}"), **options)
+    result = jobs[name](build_session(f"epochlab {name}"), **options)
     if save_to:
         result = write_table(result, save_to)
     result.show(truncate=60)
