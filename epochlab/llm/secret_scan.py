@@ -131,7 +131,7 @@ def scan_for_secrets(
     interrupted run the next one scans what is still missing.
     """
     spark, by_version = versions.sparkSession, {rule.version: rule for rule in rules}
-    paths = F.struct(F.lit(0).alias("findings"), *versions.drop("text", "findings"))
+    paths = F.struct("*").withField("findings", F.lit(0)).dropFields("text")
     addressed = storage.materialize(versions.select(paths.alias("path"), _blob()))
     due = _due_texts(versions, addressed, read_ledger(spark, ledger_folder), list(by_version))
     found = map_column(
