@@ -38,7 +38,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``ids``, ``n_tokens``, and ``lossless``: whether decoding gives the text back."""
+    """Add ``ids``, ``n_tokens``, and ``lossless``: whether decoding gives the text back.
+
+    Columns of those names are replaced, and one named ``decoded`` is dropped.
+    """
     report = {"n_tokens": F.size("ids").cast("long"), "lossless": F.col("decoded") == text_bytes()}
     return bpe.encode_and_decode(docs).withColumns(report).drop("decoded")
 
