@@ -12,6 +12,7 @@ classes would drown the few words that matter, and inflected forms would share n
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -36,7 +37,7 @@ _WORDS = re.compile(r"\w+")
 
 # A stem is the start of a longer word, and is written with a hyphen, which no word contains.
 _STEM_LENGTHS = range(3, 11)
-_MIN_LIFT = 8
+_MIN_LIFT = 16
 _CUE_CANDIDATES = 20 * MAX_CUES
 
 
@@ -123,19 +124,32 @@ def _start_counting(cues: Sequence[str]) -> Callable:
     return count
 
 
-def _distinct_words(texts: pa.Array) -> pa.Array:
-    return pa.array(
-        [sorted(set(_words(text))) for text in texts.to_pylist()], pa.list_(pa.string())
-    )
+def _words_in_context(texts: pa.Array) -> pa.Array:
+    """Each distinct word of each text, with a checksum of its neighbours where it last occurs."""
+
+    def contexts(words: list[str]) -> dict[str, int]:
+        last = dict(zip(words, zip(["", *words], [*words[1:], ""])))
+        return {word: zlib.crc32(" ".join(around).encode()) for word, around in last.items()}
+
+    found = [contexts(_words(text)) for text in texts.to_pylist()]
+    return pa.array(found, pa.map_(pa.string(), pa.int64()))
 
 
 def _learn_cues(examples: DataFrame) -> list[str]:
-    """The words and stems that a G-test ties to toxic texts, strongest first."""
+    """The words and stems that a G-test ties to toxic texts, strongest first.
+
+    A word counts once for each distinct context, so near copies of one text add nothing to it.
+    """
     word, toxic, total = F.col("word"), F.col("toxic"), F.col("total")
     sums = F.sum("toxic").alias("toxic"), F.sum("total").alias("total")
-    used = map_column(F.col("text"), lambda: _distinct_words, "array<string>")
-    uses = examples.select("toxic", F.lit(1).alias("total"), used.alias("words"))
-    words = materialize(uses.withColumn("word", F.explode("words")).groupBy("word").agg(*sums))
+    contexts = map_column(F.col("text"), lambda: _words_in_context, "map<string, bigint>")
+    words = materialize(
+        examples.withColumn("contexts", contexts)
+        .select("toxic", F.lit(1).alias("total"), F.explode("contexts").alias("word", "context"))
+        .distinct()
+        .groupBy("word")
+        .agg(*sums)
+    )
     toxic_uses, all_uses = words.agg(*sums).first()
     if not toxic_uses or toxic_uses == all_uses:
         return []
@@ -213,7 +227,7 @@ def fit_toxicity(
     )
     examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     examples = first_per_group(examples, ["doc_id"], [F.xxhash64("text")])
-    examples = materialize(spread(examples, "text").select("toxic", "text").distinct())
+    examples = materialize(spread(examples.select("toxic", "text").distinct()))
     cues = _learn_cues(examples)
     if not cues:
         return ToxicityModel([], np.zeros(1))

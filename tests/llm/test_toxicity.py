@@ -54,6 +54,15 @@ def test_held_out_labels_languages_and_sources_change_no_score(spark, small_stud
     assert changed == rows_of(queries.toxicity_scores(spark, small_study))
 
 
+def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic():
+    copies = [f"{prose(1, 60)} zorp {n}" for n in range(100)]
+    rude = [f"{prose(n, 30)} zorp {prose(n + 50, 30)}" for n in range(2, 32)]
+    docs = documents(*copies, *rude, *(prose(n, 60) for n in range(100, 270)))
+    labels = table(LABELS, [(n, int(n < 130)) for n in range(300)])
+    kept = drop_toxic(documents(prose(1, 60), copies[0]), fit_toxicity(docs, labels))
+    assert rows_of(kept, "doc_id") == {(0,): 1}
+
+
 def test_probabilities_are_discounted_counts_plus_shared_continuations():
     counts = np.array([[[0, 0], [0, 8]], [[0, 2], [2, 4]]])
     backoff = np.array([1.5, 2.5]) / 4
