@@ -79,14 +79,6 @@ class CrossFit:
         predictions = self.held_out.select(*keys, "prediction").distinct()
         return rows.join(F.broadcast(predictions), keys, "left")
 
-    def save(self, out_dir: str, evaluation: DataFrame) -> None:
-        """Store the tree as ``model``, and the table ``evaluation`` beside it."""
-        run_together(
-            evaluation.sparkSession,
-            lambda: self.tree.save(f"{out_dir}/model"),
-            lambda: evaluation.write.parquet(f"{out_dir}/evaluation"),
-        )
-
 
 def cross_fit(
     learner: type[DecisionTreeClassifier | DecisionTreeRegressor],

@@ -136,6 +136,7 @@ def upsert_decisions(
     current = _current_decisions(spark, f"{out_dir}/decisions")
     for batch in split_into_batches(saves, batches):
         current.merge(batch)
+    current.clear_superseded()
     return current.read()
 
 

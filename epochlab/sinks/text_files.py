@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from epochlab import storage
 from epochlab.operators.groups import spread
@@ -35,6 +36,10 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]
             yield name, text.as_buffer()
 
 
+def _is_due(folder: Folder, name: str, replace: bool) -> bool:
+    return replace or not folder.size(f"/{escape_name(name)}")
+
+
 def _write_sorted(
     uri: str, header: bytes, replace: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -44,7 +49,7 @@ def _write_sorted(
         if len(pieces) == 2:
             whole = pieces.pop()
             folder.publish(whole["draft"], [whole["name"]])
-        if replace or not folder.size(f"/{escape_name(name)}"):
+        if _is_due(folder, name, replace):
             draft = folder.write_draft(chain([header], map(itemgetter(1), chunks)))
             pieces.append({"name": name, "task": TaskContext.get().partitionId(), "draft": draft})
     if pieces:
@@ -59,13 +64,12 @@ def _bodies(folder: Folder, drafts: list[str], header: bytes) -> Iterator[bytes]
 
 
 def _join_pieces(
-    uri: str, header: bytes, batches: Iterable[pa.RecordBatch]
+    uri: str, header: bytes, replace: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Drafts go only once their file is published, so a missing one shows that it was."""
-    folder, rows = Folder(uri), (row for batch in batches for row in batch.to_pylist())
-    for name, pieces in groupby(rows, key=itemgetter("name")):
-        drafts = [piece["draft"] for piece in pieces]
-        if all(folder.size(draft) is not None for draft in drafts):
+    folder = Folder(uri)
+    for name, drafts in (row.values() for batch in batches for row in batch.to_pylist()):
+        if _is_due(folder, name, replace) and None not in map(folder.size, drafts):
             joined = chain([header], _bodies(folder, drafts, header))
             folder.publish(folder.write_draft(joined) if drafts[1:] else drafts[0], [name])
         for draft in drafts:
@@ -94,8 +98,9 @@ def write_sorted_lines(
     uri = _prepared(lines, root)
     write = partial(_write_sorted, uri, header.encode(), replace)
     pieces = lines.select("name", "text").mapInArrow(write, "name string, task long, draft string")
-    in_order = spread(pieces, "name").sortWithinPartitions("name", "task")
-    _run(in_order.mapInArrow(partial(_join_pieces, uri, header.encode()), "name string"))
+    drafts = F.sort_array(F.collect_list(F.struct("task", "draft")))["draft"]
+    files = spread(pieces, "name").groupBy("name").agg(drafts.alias("drafts"))
+    _run(files.mapInArrow(partial(_join_pieces, uri, header.encode(), replace), "name string"))
 
 
 def _write_whole(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,5 +113,7 @@ def _write_whole(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
 
 def write_file_tree(files: DataFrame, root: str) -> None:
     """Write each row's ``text`` to its ``path`` below ``root``, dated ``modified_at``."""
-    rows = files.selectExpr("path", "text", "unix_micros(modified_at) AS modified_us")
+    rows = files.selectExpr(
+        "path", "coalesce(text, '') AS text", "unix_micros(modified_at) AS modified_us"
+    )
     _run(rows.mapInArrow(partial(_write_whole, _prepared(files, root)), "name string"))

@@ -3,11 +3,12 @@ import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from epochlab import storage
-from epochlab.sinks import csv_files
+from epochlab.sinks import csv_files, text_files
 from epochlab.sinks.csv_files import write_epochs, write_label_files
 from epochlab.sinks.tables import BatchTable, GroupedTable, KeyedTable
 from epochlab.sinks.text_files import write_sorted_lines
@@ -112,6 +113,14 @@ def test_a_task_that_dies_leaves_no_partial_file_and_can_run_again(spark, tmp_pa
     assert sizes() == dict.fromkeys("012", 30_000)
 
 
+def test_a_piece_left_over_from_a_lost_attempt_never_replaces_the_whole_file(tmp_path):
+    (tmp_path / "e.csv").write_text("header\nfirst\nsecond\n")
+    (tmp_path / ".draft-2").write_text("header\nsecond\n")
+    retried = pa.record_batch({"name": ["e.csv"], "drafts": [["/.draft-2"]]})
+    text_files._join_pieces(tmp_path.as_uri(), b"header\n", False, [retried])
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["header\nfirst\nsecond\n"]
+
+
 def test_small_batches_cost_only_their_own_rows_and_are_compacted_among_themselves(spark, tmp_path):
     first_run = KeyedTable(spark, str(tmp_path), COUNTS, add_up)
     first_run.merge(spark.range(100_000).selectExpr("id AS key", "1L AS n"), batch_id=0)
