@@ -2,9 +2,9 @@
 
 A key hashes to one 64-bit slot of fifteen 4-bit counters and raises three of them, so adding
 keys is a sum that tasks combine before they shuffle it. For probing, every counter shrinks to one
-bit and four slots share a word. That table is folded to at most ``MAX_WORDS`` rows, which bounds
-the broadcast. Past some thirty million keys it flags more and more rows needlessly, but it never
-misses one.
+bit and four slots share a word. That table is folded to at most ``spark.epochlab.bloom.maxWords``
+rows, which bounds the broadcast at some 40 bytes each. Past about ten keys a word the filter flags
+more and more rows needlessly, until all are shuffled as without it, but it never misses one.
 """
 
 from dataclasses import dataclass
@@ -17,6 +17,7 @@ from epochlab.storage import materialize
 
 MAX_WORDS = 1 << 21
 
+_MAX_WORDS_SETTING = "spark.epochlab.bloom.maxWords"
 _PROBES = 3
 _COUNTERS_PER_PROBE = 5
 _COUNTER_BITS = 4
@@ -41,8 +42,8 @@ def _pattern(hashed: Column) -> Column:
     return pattern
 
 
-def _word(slot: Column) -> Column:
-    return F.shiftright(slot, 2) % MAX_WORDS
+def _word(slot: Column, max_words: int) -> Column:
+    return F.shiftright(slot, 2) % max_words
 
 
 def _in_word(pattern: Column, slot: Column) -> Column:
@@ -60,6 +61,7 @@ def _entries(rows: DataFrame, key: Column | str, slots: int) -> DataFrame:
 class BloomFilter:
     words: DataFrame
     slots: int
+    max_words: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: Column | str) -> "BloomFilter":
@@ -84,14 +86,16 @@ class BloomFilter:
     def _folded(cls, entries: DataFrame, slots: int) -> "BloomFilter":
         slot = F.col("slot")
         bits = F.bit_or(_in_word(F.col("pattern"), slot)).alias("bits")
-        return cls(materialize(entries.groupBy(_word(slot).alias("word")).agg(bits)), slots)
+        max_words = int(entries.sparkSession.conf.get(_MAX_WORDS_SETTING, str(MAX_WORDS)))
+        words = entries.groupBy(_word(slot, max_words).alias("word")).agg(bits)
+        return cls(materialize(words), slots, max_words)
 
     def split(self, rows: DataFrame, key: Column | str) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key is not. Nothing shuffles."""
         slot = _slot(F.col("hashed"), self.slots)
         mask = _in_word(_pattern(F.col("hashed")), slot)
         probed = pack(rows, hashed=F.xxhash64(key)).join(
-            F.broadcast(self.words), _word(slot) == F.col("word"), "left"
+            F.broadcast(self.words), _word(slot, self.max_words) == F.col("word"), "left"
         )
         hit = F.coalesce("bits", F.lit(0)).bitwiseAND(mask) == mask
         return unpack(probed.where(hit)), unpack(probed.where(~hit))

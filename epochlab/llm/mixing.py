@@ -23,7 +23,8 @@ from epochlab.operators.groups import (
 from epochlab.storage import materialize
 
 # Decimal sums are exact, so the draw does not depend on how the rows were partitioned.
-_EXACT = "decimal(24, 15)"
+# With more digits, Spark would round the sums of sums.
+_EXACT = "decimal(15, 12)"
 
 
 @dataclass(frozen=True)

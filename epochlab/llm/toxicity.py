@@ -12,6 +12,7 @@ classes would drown the few words that matter, and inflected forms would share n
 
 import math
 import re
+import warnings
 import zlib
 from collections import Counter
 from collections.abc import Callable, Sequence
@@ -33,6 +34,7 @@ EXAMPLES_PER_CLASS = 10_000
 MAX_CUES = 500
 
 _DISCOUNT = 0.75
+_NEWTON_STEPS = 2000
 _WORDS = re.compile(r"\w+")
 
 # A stem is the start of a longer word, and is written with a hyphen, which no word contains.
@@ -188,7 +190,7 @@ def _fit_curve(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> n
     """Slope and intercept of a logistic regression, kept finite by a slight ridge penalty."""
     design, ridge = np.column_stack([values, np.ones(len(values))]), 0.01
     curve = np.zeros(2)
-    while True:
+    for _ in range(_NEWTON_STEPS):
         likely = (1 + np.tanh(design @ curve / 2)) / 2
         gradient = design.T @ (weights * (labels - likely)) - ridge * curve
         curvature = design.T * (weights * likely * (1 - likely)) @ design + ridge * np.eye(2)
@@ -196,6 +198,8 @@ def _fit_curve(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> n
         curve += step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-9:
             return curve
+    warnings.warn("The calibration of the toxicity scores has not converged", stacklevel=2)
+    return curve
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame, labelled: dict) -> ToxicityModel:
