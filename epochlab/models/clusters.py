@@ -2,7 +2,7 @@
 
 A single k-means run can settle far from the best clustering, so many run side by side. They are
 seeded by k-means++ and refined by Lloyd's algorithm, both over every distinct profile, and each
-pass over the profiles serves all runs. Only the centers reach the driver.
+pass over the profiles serves all runs. Only the centers are collected.
 """
 
 import json
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from epochlab import storage, study
+from epochlab.operators.groups import spread
 
 _RUNS = 32
 _AXES = range(len(study.GLANCE_LABELS))
@@ -40,10 +41,13 @@ def _literal(value: Sequence, data_type: str = "array<array<double>>") -> Column
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def _distances(centers: str) -> Column:
-    """The squared distance from the profile to each center in a column."""
-    gaps = [f"(profile[{axis}] - center[{axis}])" for axis in _AXES]
-    return F.expr(f"transform({centers}, center -> {' + '.join(f'{g} * {g}' for g in gaps)})")
+def _distances(centers: str, count: int) -> Column:
+    """The squared distance from the profile to each of the ``count`` centers in a column."""
+    sums = (
+        " + ".join(f"pow(profile[{axis}] - {centers}[{n}][{axis}], 2)" for axis in _AXES)
+        for n in range(count)
+    )
+    return F.expr(f"array({', '.join(sums)})").cast("array<double>")
 
 
 def _nearest(distances: str) -> Column:
@@ -58,7 +62,7 @@ def _for_each_run(points: DataFrame, **centers: Mapping[int, Centers]) -> DataFr
     ]
     fields = ", ".join(f"{name}: array<array<double>>" for name in centers)
     repeated = points.select("*", F.inline(_literal(runs, f"array<struct<run: int, {fields}>>")))
-    return repeated.withColumns({name: _distances(name) for name in centers})
+    return repeated.withColumns({name: _distances(name, len(runs[0][name])) for name in centers})
 
 
 def _seed_centers(points: DataFrame, k: int, seed: int) -> dict[int, Centers]:
@@ -125,15 +129,16 @@ def cluster_profiles(
     with the size and the mean profile of each cluster.
     """
     profiles = storage.materialize(profiles)
-    points = storage.materialize(profiles.groupBy("profile").agg(F.count("*").alias("epochs")))
+    points = profiles.groupBy("profile").agg(F.count("*").alias("epochs"))
+    points = storage.materialize(spread(points))
     centers, clusters = _best_run(points, _seed_centers(points, k, seed))
 
     means = [cluster.mean for cluster in clusters]
     assigned = (
         profiles.withColumns({"_centers": _literal(centers), "_means": _literal(means)})
-        .withColumn("_centers", _distances("_centers"))
+        .withColumn("_centers", _distances("_centers", len(centers)))
         .withColumn("cluster_id", _nearest("_centers"))
-        .withColumn("distance", F.sqrt(F.get(_distances("_means"), "cluster_id")))
+        .withColumn("distance", F.sqrt(F.get(_distances("_means", len(means)), "cluster_id")))
         .drop("_centers", "_means")
     )
     columns = {
