@@ -1,35 +1,39 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+"""Connected components by hooking and shortcutting, after Liu and Tarjan (2019).
 
-Each step is an aggregate and a join, so a node with very many neighbours is never gathered in one
-task. The edges are stored after every pair of steps.
+In each step a node keeps only the edge to its smallest neighbour, moved on to that one's smallest,
+and hands its other edges to that neighbour. A step is one aggregate and two joins, so a node with
+very many neighbours is never gathered in one task. The edges are stored after every step.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epochlab.operators.groups import join_groups, with_totals
 from epochlab.storage import materialize
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node has two roots, and no root has a root of its own."""
-    ends = F.array(
-        *(F.struct(F.col(end).alias("id"), F.lit(end).alias("end")) for end in ("node", "root"))
-    )
-    roles = F.count_if(F.col("end") == "node") + F.max((F.col("end") == "root").cast("int"))
-    return edges.select(F.inline(ends)).groupBy("id").agg(roles.alias("n")).where("n > 1").isEmpty()
+def _roles(edges: DataFrame) -> DataFrame:
+    """Each ``id`` with the ``least`` node it points to; ``settled`` if it has just one role."""
+    ends = edges.selectExpr("stack(2, node, root, root, NULL) AS (id, target)")
+    roles = F.count("target") + F.max(F.isnull("target").cast("int"))
+    least = F.coalesce(F.min("target"), "id").alias("least")
+    return ends.groupBy("id").agg(least, (roles == 1).alias("settled"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    joined = join_groups(edges, least, ["root"], "left")
-    return joined.select("node", F.coalesce("least", "root").alias("root"))
+def _downward(edges: DataFrame) -> DataFrame:
+    ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
+    return edges.select(*ends)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = with_totals(edges, ["node"], least=F.min("root"))
-    return joined.select(moved.alias("node"), F.col("least").alias("root"))
+def _stored(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
+    return edges, materialize(_roles(edges))
+
+
+def _step(edges: DataFrame, roles: DataFrame) -> DataFrame:
+    for end in ("node", "root"):
+        edges = edges.join(roles.selectExpr(f"id AS {end}", f"least AS least_of_{end}"), end)
+    moved = "if(root = least_of_node, node, least_of_node) AS node", "least_of_root AS root"
+    return _downward(edges.selectExpr(*moved))
 
 
 def find_roots(edges: DataFrame) -> DataFrame:
@@ -37,10 +41,9 @@ def find_roots(edges: DataFrame) -> DataFrame:
 
     If all edges point from a larger node to a smaller one, each root is its component's smallest.
     """
-    edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
-    while not _are_stars(edges):
-        downward = edges.select(
-            F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
-        )
-        edges = materialize(_small_star(_large_star(downward)).distinct())
-    return edges
+    edges, roles = _stored(edges)
+    while True:
+        unsettled, upward = roles.selectExpr("any(NOT settled)", "any(least > id)").first()
+        if not unsettled:
+            return edges
+        edges, roles = _stored(_downward(edges) if upward else _step(edges, roles))

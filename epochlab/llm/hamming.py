@@ -62,7 +62,8 @@ def open_distances(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
     It is settled if the two have the same ``component``, or the same ``checked_in`` block.
     """
     others = _symbols(right)
-    distances = np.array([np.count_nonzero(others != row, axis=1) for row in _symbols(left)])
+    differing = ((others != row).view(np.uint64) for row in _symbols(left))
+    distances = np.array([np.bitwise_count(flags).sum(1, np.uint8) for flags in differing])
     for name in ("component", "checked_in"):
         distances[left[name].to_numpy()[:, None] == right[name].to_numpy()] = SYMBOLS + 1
     return distances

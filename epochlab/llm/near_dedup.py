@@ -60,9 +60,15 @@ class Similarity:
     def max_distance(self) -> int:
         return max(plausible_distance(self.percent / 100), GUARANTEED_DISTANCE)
 
-    def holds(self, one: set, other: set) -> bool:
-        common = len(one & other)
-        return 100 * common >= self.percent * (len(one) + len(other) - common)
+    def holds(self, one: int, other: int) -> bool:
+        """Whether two sets, given as bits, are similar enough."""
+        return 100 * (one & other).bit_count() >= self.percent * (one | other).bit_count()
+
+
+def _as_bits(items: set[bytes], places: dict[bytes, int]) -> int:
+    """A set as one bit for each item. ``places`` gives every item its bit, and gains new ones."""
+    own = [places.setdefault(item, len(places)) for item in items]
+    return int.from_bytes(np.packbits(np.bincount(own), bitorder="little"), "little")
 
 
 def _confirm(similarity: Similarity, max_distance: int, met: pa.RecordBatch) -> Iterator[tuple]:
@@ -70,8 +76,11 @@ def _confirm(similarity: Similarity, max_distance: int, met: pa.RecordBatch) ->
     distances = open_distances(met, met)
     pairs = np.argwhere(np.triu(distances <= max_distance, 1))
     labels = [(label["doc_id"], label["node"]) for label in met["label"].to_pylist()]
-    set_of = cache(lambda at: shingles(met["text"][at].as_py(), similarity.shingle_words))
-    parents = {label: label for label in labels}
+    parents, places = {label: label for label in labels}, {}
+
+    @cache
+    def set_of(at: int) -> int:
+        return _as_bits(shingles(met["text"][at].as_py(), similarity.shingle_words), places)
 
     def root_of(label: tuple) -> tuple:
         while parents[label] != label:
@@ -92,6 +101,12 @@ def _links(met: DataFrame, similarity: Similarity) -> DataFrame:
     return map_groups(met, "meeting", confirm, f"node {_LABEL}, root {_LABEL}")
 
 
+def _relabelled(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Move each node's ``label``, the smallest document it is known to reach, on to its root."""
+    joined = nodes.join(roots.withColumnRenamed("node", "label"), "label", "left")
+    return joined.withColumn("label", F.coalesce("root", "label")).drop("root")
+
+
 def _in_slices(nodes: DataFrame, area: Column) -> DataFrame:
     """Add ``area`` and ``slice``, which cuts every area into blocks of bounded size."""
     load = F.sum(1 + F.floor(F.col("n_bytes") / _DOCUMENT_BYTES))
@@ -123,23 +138,22 @@ def _link_within_blocks(suspects: DataFrame, similarity: Similarity) -> DataFram
         .withColumn("meeting", F.struct("area", "slice"))
         .withColumns({"component": F.col("node"), "checked_in": F.col("node")})
     )
-    return find_roots(_links(met, similarity))
+    labelled = _relabelled(suspects, find_roots(_links(met, similarity)))
+    return materialize(
+        labelled.select(
+            *("node", "signature", "n_bytes", "home", "label"),
+            F.col("label.node").alias("component"),
+            F.xxhash64("area", "slice").alias("checked_in"),
+        )
+    )
 
 
 def _link_across_blocks(
-    suspects: DataFrame, members: DataFrame, roots: DataFrame, similarity: Similarity
+    suspects: DataFrame, members: DataFrame, nodes: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    label = F.coalesce("root", "label")
-    nodes = suspects.join(roots.withColumnRenamed("node", "label"), "label", "left").select(
-        *("node", "signature", "n_bytes", "home"),
-        label.alias("label"),
-        label.node.alias("component"),
-        F.xxhash64("area", "slice").alias("checked_in"),
-    )
-    nodes = materialize(nodes)
     buckets = materialize(open_buckets(members, nodes))
     if buckets.isEmpty():
-        return roots
+        return nodes
     # A large component gets blocks of its own, so that few blocks hold all that it has to meet.
     is_large = F.col("component_size") > _BLOCK_DOCUMENTS
     area = F.when(is_large, F.bitwise_not("component")).otherwise(F.col("home"))
@@ -147,7 +161,7 @@ def _link_across_blocks(
     nodes = materialize(nodes.withColumn("block", F.xxhash64("area", "slice")))
     met = meetings(members, buckets, nodes, similarity.max_distance())
     met = met.join(nodes, "node").join(suspects.select("node", "text"), "node")
-    return find_roots(roots.unionByName(_links(met, similarity)))
+    return _relabelled(nodes, find_roots(_links(met, similarity)))
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -166,9 +180,10 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     members = shared_buckets(nodes)
     suspects = _suspects(docs, nodes, members)
-    roots = _link_within_blocks(suspects, similarity)
-    roots = _link_across_blocks(suspects, members, roots, similarity)
-    components = nodes.join(roots.withColumnRenamed("node", "label"), "label", "left").select(
+    linked = _link_within_blocks(suspects, similarity)
+    linked = _link_across_blocks(suspects, members, linked, similarity)
+    components = nodes.join(linked.select("node", F.col("label").alias("root")), "node", "left")
+    components = components.select(
         "digest", F.coalesce("root.doc_id", "doc_id").alias("component_id")
     )
     component_id = F.when(doc_id.isNotNull(), F.coalesce("component_id", "doc_id"))
