@@ -18,19 +18,30 @@ from epochlab.operators.groups import spread
 from epochlab.task_files import Folder
 
 T = TypeVar("T")
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def small_slices(rows: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
-    """Cut a batch into slices of up to four megabytes, or of one row where that is larger."""
-    if len(rows) > 1 and rows.nbytes > _SLICE_BYTES:
-        yield from small_slices(rows[: len(rows) // 2])
-        yield from small_slices(rows[len(rows) // 2 :])
+def _halved(rows: Rows, most_bytes: int) -> Iterator[Rows]:
+    if len(rows) > 1 and rows.nbytes > most_bytes:
+        yield from _halved(rows[: len(rows) // 2], most_bytes)
+        yield from _halved(rows[len(rows) // 2 :], most_bytes)
     elif len(rows):
         yield rows
 
 
+def small_slices(rows: Rows, most_bytes: int = _SLICE_BYTES) -> Iterator[Rows]:
+    """Cut a batch into slices of at most so many bytes, or of one row where that is larger.
+
+    A worker process outlives its tasks, so freed memory is handed back after every batch.
+    """
+    yield from _halved(rows, most_bytes)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def once_per_worker(spark: SparkSession, build: Callable[[Any], T], data: Any) -> Callable[[], T]:
     """Broadcast ``data``. The result gives tasks ``build(data)``, which their process keeps."""
     shared = spark.sparkContext.broadcast({"data": data})
@@ -43,10 +54,21 @@ def once_per_worker(spark: SparkSession, build: Callable[[Any], T], data: Any) -
     return built
 
 
+def _prefer_small_batches() -> None:
+    """Spark's usual batches take hundreds of megabytes beside the heap when rows are documents."""
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, "4m")
+
+
 def map_column(
     values: Column, start: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str
 ) -> Column:
-    """Apply to small slices of a column the function that ``start`` makes once in each task."""
+    """Apply to small slices of a column the function that ``start`` makes once in each task.
+
+    If the session has no limit of its own on the bytes of an Arrow batch, it is given a low one.
+    """
+    _prefer_small_batches()
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = None

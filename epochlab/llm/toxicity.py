@@ -57,7 +57,7 @@ class _Speller:
     def __init__(self, cues: Sequence[str]):
         self._numbers = {cue: number for number, cue in enumerate(cues)}
         self._openings = {cue[: _STEM_LENGTHS[0]] for cue in cues}
-        self._symbol = lru_cache(1 << 18)(self._find_symbol)
+        self._symbol = lru_cache(1 << 15)(self._find_symbol)
 
     def _find_symbol(self, word: str) -> int:
         other = len(self._numbers)

@@ -20,7 +20,6 @@ ID_TYPE = np.dtype("<i4")
 # Takes words and gives the ids of each as bytes of ID_TYPE.
 WordEncoder = Callable[[list[bytes]], Iterable[bytes]]
 
-_REMEMBERED_BYTES = 64 << 20
 _KNOWN_WORDS = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 
 # The next to last byte, in UTF-8, of each white space character outside ASCII.
@@ -75,7 +74,8 @@ def cut_ids(ids: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
 class WordCache:
     """Encodes batches of texts, and remembers the ids of words within a bounded memory."""
 
-    def __init__(self):
+    def __init__(self, most_bytes: int = 24 << 20):
+        self._most_bytes = most_bytes
         self._known: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array, encode_words: WordEncoder) -> EncodedWords:
@@ -94,7 +94,7 @@ class WordCache:
 
     def _look_up(self, distinct: pa.Array, encode_words: WordEncoder) -> pa.Array:
         """The earliest batches hold the most common words, so the latest make room for new ones."""
-        while sum(known.nbytes for known in self._known) > _REMEMBERED_BYTES:
+        while sum(known.nbytes for known in self._known) > self._most_bytes:
             del self._known[len(self._known) // 2 :]
         known = pa.Table.from_batches(self._known, _KNOWN_WORDS)
         places = pc.index_in(known["word"], distinct)
