@@ -5,6 +5,7 @@ and the leftmost among equals. A token's rank is also its id.
 """
 
 from collections.abc import Mapping
+from functools import cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -44,8 +45,10 @@ class Merges:
         """Encode each range of ``data`` on its own, and put each id where its token starts."""
         short = ends - starts <= _SHORT_BYTES
         self._merge_in_step(data, starts[short], ends[short], tokens)
+        # Long ranges come from runs of a repeated pattern, in which many of them are equal.
+        merge_long = cache(self._merge_by_heap)
         for start, end in zip(starts[~short], ends[~short]):
-            tokens[start:end] = self._merge_by_heap(data[start:end].tobytes())
+            tokens[start:end] = merge_long(data[start:end].tobytes())
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._merged[self._pairs.get_indexer(left << 32 | right)]
