@@ -9,6 +9,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,14 @@ from tokenizers import Tokenizer
 from epochlab import storage
 from epochlab.llm.corpus import text_bytes
 from epochlab.llm.tasks import offsets_of, once_per_worker, open_folder, small_slices
-from epochlab.llm.vocabulary import ID_TYPE, EncodedWords, WordCache, cut_ids, read_vocabulary
+from epochlab.llm.vocabulary import (
+    ID_TYPE,
+    EncodedWords,
+    WordCache,
+    cut_ids,
+    read_vocabulary,
+    word_starts,
+)
 from epochlab.llm.wavelet import WaveletMatrix, write_wavelet_matrix
 from epochlab.operators.groups import running_sum, spread
 from epochlab.sinks.tables import write_table
@@ -30,6 +38,11 @@ SHARD_TOKENS = 1 << 23
 
 _MANIFEST = "task int, number int, file string, n_documents bigint, n_tokens bigint"
 _WORDS_PER_CALL = 2048
+_WORDS_PER_RUN = 64
+
+# A new word costs the library much, which pays for a large cache and large slices to look up in it.
+_CACHE_BYTES = 64 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def _check_word_by_word(definition: str) -> None:
@@ -42,7 +55,7 @@ def _check_word_by_word(definition: str) -> None:
 
 
 class _Encoder:
-    """Encodes many words in one call of the library, and parts their ids by the tokens' lengths."""
+    """Hands the library runs of words that cannot affect each other, and parts the ids again."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -53,7 +66,7 @@ class _Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._lengths[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._words = WordCache()
+        self._words = WordCache(_CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> EncodedWords:
         return self._words.encode(texts, self._encode_words)
@@ -61,12 +74,13 @@ class _Encoder:
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
-            (encoding,) = self._tokenizer.encode_batch_fast(
-                [list(map(bytes.decode, some))], is_pretokenized=True, add_special_tokens=False
-            )
-            ids = np.array(encoding.ids, ID_TYPE)
-            cuts = np.searchsorted(offsets_of(self._lengths[ids]), offsets_of(list(map(len, some))))
-            yield from cut_ids(ids, cuts)
+            data, offsets = b"".join(some), offsets_of(list(map(len, some)))
+            joinable = np.append(word_starts(np.frombuffer(data, np.uint8)), False)[offsets]
+            joinable[::_WORDS_PER_RUN] = False
+            runs = [data[start:end].decode() for start, end in pairwise(offsets[~joinable])]
+            encodings = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(run.ids for run in encodings), ID_TYPE)
+            yield from cut_ids(ids, np.searchsorted(offsets_of(self._lengths[ids]), offsets))
 
 
 def _shard_contents(
@@ -74,7 +88,7 @@ def _shard_contents(
 ) -> Iterator[list[tuple]]:
     """The pieces of each shard: document ids, their numbers of tokens, and the tokens."""
     pieces, tokens = [], 0
-    for docs in (docs for batch in batches for docs in small_slices(batch)):
+    for docs in (docs for batch in batches for docs in small_slices(batch, _SLICE_BYTES)):
         encoded = encoder().encode(docs["text"])
         offsets = encoded.text_offsets()
         ids = np.insert(encoded.ids, offsets[1:], end_id)
