@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from epochlab.jobs import JOBS
@@ -84,6 +84,39 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_study, configure, job, e
     assert expected in plan_of(JOBS[job](spark, tiny_study))
 
 
+@pytest.fixture
+def plans_of(spark, tiny_study, configure, monkeypatch):
+    """The plans of everything that a job writes and of its result, as one text."""
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def start_noted(writer, rows):
+        plans.append(plan_of(rows))
+        start_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", start_noted)
+    return lambda job: "\n".join([plan_of(JOBS[job](spark, tiny_study)), *plans])
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        ("resume_clip_export", "telemetry"),
+        ("approx_signal_quantiles", "telemetry"),
+        ("extract_previous_labels", "annotation_docs"),
+        ("agreement_summary", "telemetry_clips"),
+    ],
+)
+def test_a_large_table_is_scanned_once_and_split_by_split(plans_of, job, table):
+    plans = plans_of(job)
+    assert plans.count(f"/{table}.parquet") == 1 and "Coalesce " not in plans
+
+
+def test_the_manifest_scans_only_folders_of_the_listing(plans_of):
+    scans = re.findall(r"/file_listing\.parquet.*", plans_of("build_delivery_manifest"))
+    assert scans and all("StringStartsWith(in_path" in scan for scan in scans)
+
+
 @pytest.mark.parametrize("job", ["parse_epoch_ids", "export_span_audit"])
 def test_row_by_row_jobs_do_not_shuffle(spark, tiny_study, job):
     assert "Exchange" not in plan_of(JOBS[job](spark, tiny_study))
