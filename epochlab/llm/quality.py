@@ -10,7 +10,8 @@ documents per pattern of votes, of which there are at most three to the power of
 """
 
 import math
-from collections.abc import Mapping, Sequence
+import warnings
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,32 +56,56 @@ RULES = (
 )
 
 # Short plain words stand in for function words, so that no list is needed for each language.
-_SHORT_WORD = r"(?<!\S)\p{L}{1,4}+[.,;:]?(?!\S)"
-_LETTERLESS_WORD = r"(?<!\S)[^\s\p{L}]++(?!\S)"
+_SHORT_WORD = r"\s\p{L}{1,4}+[.,;:]?(?!\S)"
+_LETTERLESS_WORD = r"\s[^\s\p{L}]++(?!\S)"
 
+_POSITION_BITS = 31
 
-def _sorted_windows(words: Column) -> Column:
-    """Every three words in a row with their position, equal ones next to each other."""
 
-    def window(word: Column, at: Column) -> Column:
-        phrase = F.concat_ws(" ", word, words[at + 1], words[at + 2])
-        return F.struct(phrase.alias("phrase"), at.alias("at"))
+def _window(words: Column, at: Column) -> list[Column]:
+    return [F.get(words, at), F.get(words, at + 1), F.get(words, at + 2)]
+
+
+def _with_twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The items of a sorted list whose key equals that of a neighbour."""
+
+    def has_twin(item: Column, index: Column) -> Column:
+        before, after = (key(F.get(ordered, index + step)) for step in (-1, 1))
+        return (key(item) == before) | (key(item) == after)
+
+    return F.filter(ordered, has_twin)
+
+
+def _hashed_windows(words: Column) -> Column:
+    """Every three words in a row as one number, a hash above their position, sorted."""
+
+    def hashed(_word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window(words, at)), _POSITION_BITS).bitwiseOR(at)
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.sort_array(F.transform(firsts, window))
+    return F.sort_array(F.transform(firsts, hashed))
+
+
+def _spelled_windows(words: Column, hashed: Column) -> Column:
+    """The few windows whose hash repeats, spelled out so that no collision can count, sorted."""
 
+    def spelled(window: Column) -> Column:
+        at = window.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_window(words, at)).alias("phrase"), at.alias("at"))
 
-def _words_in_repeats(windows: Column) -> Column:
-    def has_twin(window: Column, index: Column) -> Column:
-        return window.phrase.isin(*(F.get(windows, index + step).phrase for step in (-1, 1)))
+    suspects = _with_twins(hashed, lambda window: F.shiftright(window, _POSITION_BITS))
+    return F.sort_array(F.transform(suspects, spelled))
 
-    covered = F.transform(F.filter(windows, has_twin).at, lambda at: F.array(at, at + 1, at + 2))
+
+def _words_in_repeats(spelled: Column) -> Column:
+    starts = _with_twins(spelled, lambda window: window.phrase).at
+    covered = F.transform(starts, lambda at: F.array(at, at + 1, at + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the counts that rules vote by, taken over each whole text."""
-    words, lines = F.col("words"), F.col("lines")
+    words, lines, spaced = F.col("words"), F.col("lines"), F.concat(F.lit(" "), "text")
     measures = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
@@ -91,14 +116,15 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_capitals": count_matches("text", r"\p{Lu}"),
         "n_non_letters": count_matches("text", r"[^\p{L}\s\p{M}]"),
-        "n_letterless_words": count_matches("text", _LETTERLESS_WORD),
-        "n_short_words": count_matches("text", _SHORT_WORD),
+        "n_letterless_words": count_matches(spaced, _LETTERLESS_WORD),
+        "n_short_words": count_matches(spaced, _SHORT_WORD),
     }
     return (
         docs.select("doc_id", whole_text().alias("text"))
         .withColumn("words", words_of(F.col("text")))
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
-        .withColumn("windows", _sorted_windows(words))
+        .withColumn("hashed", _hashed_windows(words))
+        .withColumn("windows", _spelled_windows(words, F.col("hashed")))
         .select("doc_id", *(value.cast("long").alias(name) for name, value in measures.items()))
     )
 
@@ -133,10 +159,14 @@ class LabelModel:
 # votes. That keeps it sound on a small corpus, or on one without any bad documents.
 _ASSUMED_ACCURACY = 0.8
 _ASSUMED_VOTES = 5
+
 _TOLERANCE = 1e-7
+_EM_STEPS = 5000
 
 
-def _reestimate(patterns: Mapping[tuple, int], good: Mapping[tuple, float], rules: int) -> LabelModel:
+def _reestimate(
+    patterns: Mapping[tuple, int], good: Mapping[tuple, float], rules: int
+) -> LabelModel:
     """The likeliest model, given the expected number of good documents of each pattern."""
     bad = {votes: count - good[votes] for votes, count in patterns.items()}
 
@@ -154,7 +184,7 @@ def _reestimate(patterns: Mapping[tuple, int], good: Mapping[tuple, float], rule
 def fit_label_model(patterns: Mapping[tuple, int], rules: int) -> LabelModel:
     """Expectation-maximisation over the number of documents with each tuple of votes."""
     good = {votes: count / 2 ** votes.count(-1) for votes, count in patterns.items()}
-    while True:
+    for _ in range(_EM_STEPS):
         model = _reestimate(patterns, good, rules)
         weights, before = model.vote_weights(), dict(good)
         for votes, count in patterns.items():
@@ -163,6 +193,8 @@ def fit_label_model(patterns: Mapping[tuple, int], rules: int) -> LabelModel:
         moved = sum(abs(good[votes] - before[votes]) for votes in patterns)
         if moved <= _TOLERANCE * sum(patterns.values()):
             return model
+    warnings.warn("The accuracies of the quality rules have not converged", stacklevel=2)
+    return model
 
 
 def score_quality(
