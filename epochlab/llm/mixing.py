@@ -121,7 +121,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Every row of ``docs`` as often as ``plan_mix`` says, with all its columns.
 
-    Texts are shuffled once, before they are repeated. Rows with the same id, source and text are
+    Texts are shuffled only before they are repeated. Rows with the same id, source and text are
     one document, and one of them stands for the copies of all.
     """
     drawn = _draw(docs, recipe).where(F.col("copies") > 0)
