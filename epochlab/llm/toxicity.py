@@ -1,13 +1,14 @@
 """Toxicity from two class-conditional Kneser-Ney language models.
 
-One bigram model is estimated on toxic texts and one on ordinary texts. Both back off to the same
-continuation counts, so an expression that is rare or unseen in one class is smoothed by what both
-know of it. A text's evidence is the difference of its two log-likelihoods per word, which a
-logistic curve turns into a probability.
+One bigram model is estimated on toxic texts and one on ordinary texts. Each backs off to the
+continuation counts of its own class and then to those of both, so an insult stays one beside words
+that it was never seen with. A text's evidence is the difference of its two log-likelihoods per
+word, which a logistic curve turns into a probability.
 
 The models' vocabulary is learned: the words and stems that are significantly more common in toxic
 texts. All other words are one symbol. With a symbol each, their chance differences between the
-classes would drown the few words that matter, and inflected forms would share no counts.
+classes would drown the few words that matter, and inflected forms would share no counts. Distinct
+pairs are counted on the words themselves, as symbols hide how varied a word's neighbours are.
 """
 
 import math
@@ -23,19 +24,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from epochlab.llm.corpus import pack, unpack, whole_text
 from epochlab.llm.tasks import map_column
-from epochlab.operators.groups import first_per_group, spread, stack
+from epochlab.operators.groups import first_per_group, join_groups, spread, stack
 from epochlab.storage import materialize
 
 THRESHOLD = 0.3
 EXAMPLES_PER_CLASS = 10_000
 MAX_CUES = 500
 
+_CLASSES = (0, 1)
 _DISCOUNT = 0.75
 _NEWTON_STEPS = 2000
 _WORDS = re.compile(r"\w+")
+_PAIRS = pa.list_(pa.struct({"words": pa.string(), "cell": pa.int64(), "uses": pa.int32()}))
 
 # A stem is the start of a longer word, and is written with a hyphen, which no word contains.
 _STEM_LENGTHS = range(3, 11)
@@ -65,24 +69,75 @@ class _Speller:
             return other
         return min(self._numbers.get(cue, other) for cue in (word, *_stems(word)))
 
-    def bigrams(self, text: str) -> np.ndarray:
+    def bigrams(self, words: Sequence[str]) -> np.ndarray:
         """One cell of the bigram table for each word. The first follows an ordinary word."""
         other = len(self._numbers)
-        symbols = np.array([other, *map(self._symbol, _words(text))])
+        symbols = np.array([other, *map(self._symbol, words)])
         return symbols[:-1] * (other + 1) + symbols[1:]
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Interpolated probabilities from counts, both indexed by class, history and word.
+def _by_class(name: str, value: Callable[[int], Column]) -> list[Column]:
+    return [value(label).alias(f"{name}_{label}") for label in _CLASSES]
 
-    The mass that discounting frees goes to words by how many histories they follow in any class.
+
+def kneser_ney(counts: DataFrame, symbols: int) -> tuple[DataFrame, DataFrame]:
+    """Interpolated probabilities, as a table of the seen bigrams and one of all symbols.
+
+    For each seen ``history`` and ``symbol``, ``counts`` has the distinct ``pairs`` of words behind
+    it and, with the class as a suffix, ``pairs_0``, ``pairs_1``, ``uses_0`` and ``uses_1``. Every
+    pair of words is discounted. A seen bigram has the probabilities ``p_0`` and ``p_1``; any other
+    has the mass ``freed`` after its history times the ``backoff`` of its symbol.
     """
-    continuations = counts.any(axis=0).sum(axis=0) + 1 / counts.shape[-1]
-    backoff = continuations / continuations.sum()
-    totals = counts.sum(axis=-1, keepdims=True)
-    freed = _DISCOUNT * np.count_nonzero(counts, axis=-1, keepdims=True)
-    smoothed = (np.maximum(counts - _DISCOUNT, 0) + freed * backoff) / np.maximum(totals, 1)
-    return np.where(totals > 0, smoothed, backoff)
+    pairs = _by_class("pairs", lambda c: F.sum(f"pairs_{c}"))
+    vocabulary = counts.sparkSession.range(symbols).toDF("symbol")
+    continuations = counts.groupBy("symbol").agg(F.sum("pairs").alias("pairs"), *pairs)
+    kinds = _by_class("kinds", lambda c: F.count_if(F.col(f"pairs_{c}") > 0))
+    overall = continuations.agg(F.sum("pairs").alias("pairs"), *pairs, *kinds).first()
+    histories = counts.groupBy(F.col("history").alias("symbol")).agg(
+        *_by_class("total", lambda c: F.sum(f"uses_{c}")),
+        *_by_class("followers", lambda c: F.sum(f"pairs_{c}")),
+    )
+
+    def backoff(c: int) -> Column:
+        shared = (F.col("pairs") + 1 / symbols) / (overall["pairs"] + 1)
+        own = F.greatest(F.col(f"pairs_{c}") - _DISCOUNT, F.lit(0))
+        return (own + _DISCOUNT * overall[f"kinds_{c}"] * shared) / overall[f"pairs_{c}"]
+
+    def freed(c: int) -> Column:
+        return F.coalesce(_DISCOUNT * F.try_divide(f"followers_{c}", f"total_{c}"), F.lit(1))
+
+    def probability(c: int) -> Column:
+        kept = F.col(f"uses_{c}") - _DISCOUNT * F.col(f"pairs_{c}")
+        lent = F.col(f"freed_{c}") * F.col(f"backoff_{c}")
+        return kept / F.greatest(f"total_{c}", F.lit(1)) + lent
+
+    unigrams = materialize(
+        vocabulary.join(continuations, "symbol", "left")
+        .join(histories, "symbol", "left")
+        .fillna(0)
+        .select("*", *_by_class("freed", freed), *_by_class("backoff", backoff))
+    )
+    before = unigrams.selectExpr("symbol AS history", "total_0", "total_1", "freed_0", "freed_1")
+    after = unigrams.select("symbol", "backoff_0", "backoff_1")
+    seen = join_groups(counts, before, ["history"], "inner")
+    seen = join_groups(seen, after, ["symbol"], "inner")
+    return seen.select("history", "symbol", *_by_class("p", probability)), unigrams
+
+
+@dataclass(frozen=True)
+class _SparseRatios:
+    """Log ratios by cell. Only the sorted ``cells`` are stored; the rest is a sum of two terms."""
+
+    cells: np.ndarray
+    of_cell: np.ndarray
+    of_history: np.ndarray
+    of_symbol: np.ndarray
+
+    def __getitem__(self, cells: np.ndarray) -> np.ndarray:
+        places = np.minimum(self.cells.searchsorted(cells), len(self.cells) - 1)
+        history, symbol = np.divmod(cells, len(self.of_symbol))
+        unseen = self.of_history[history] + self.of_symbol[symbol]
+        return np.where(self.cells[places] == cells, self.of_cell[places], unseen)
 
 
 @dataclass(frozen=True)
@@ -90,7 +145,7 @@ class ToxicityModel:
     """``log_ratios`` has toxic less ordinary log-probability for each bigram of symbols."""
 
     cues: Sequence[str]
-    log_ratios: np.ndarray
+    log_ratios: _SparseRatios
     unit: float = 1.0
     slope: float = 0.0
     intercept: float = -math.inf
@@ -104,11 +159,11 @@ class ToxicityModel:
         return F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
 
 
-def _start_weighing(cues: Sequence[str], log_ratios: np.ndarray) -> Callable:
+def _start_weighing(cues: Sequence[str], log_ratios: _SparseRatios) -> Callable:
     speller = _Speller(cues)
 
     def weigh(texts: pa.Array) -> pa.Array:
-        spelled = map(speller.bigrams, texts.to_pylist())
+        spelled = map(speller.bigrams, map(_words, texts.to_pylist()))
         return pa.array(
             [log_ratios[cells].mean() if len(cells) else None for cells in spelled], "f8"
         )
@@ -119,9 +174,12 @@ def _start_weighing(cues: Sequence[str], log_ratios: np.ndarray) -> Callable:
 def _start_counting(cues: Sequence[str]) -> Callable:
     speller = _Speller(cues)
 
+    def pairs(words: list[str]) -> list[tuple[str, int, int]]:
+        found = zip(map(" ".join, zip(["", *words], words)), speller.bigrams(words).tolist())
+        return [(*pair, uses) for pair, uses in Counter(found).items()]
+
     def count(texts: pa.Array) -> pa.Array:
-        counts = [Counter(speller.bigrams(text).tolist()) for text in texts.to_pylist()]
-        return pa.array(counts, pa.map_(pa.int32(), pa.int32()))
+        return pa.array([pairs(_words(text)) for text in texts.to_pylist()], _PAIRS)
 
     return count
 
@@ -175,15 +233,39 @@ def _learn_cues(examples: DataFrame) -> list[str]:
     return list(cues)[:MAX_CUES]
 
 
+def _count_bigrams(examples: DataFrame, cues: Sequence[str]) -> DataFrame:
+    """The counts that ``kneser_ney`` takes."""
+    symbols = len(cues) + 1
+    pairs = map_column(
+        F.col("text"), partial(_start_counting, cues), from_arrow_type(_PAIRS).simpleString()
+    )
+    return (
+        examples.withColumn("pairs", pairs)
+        .select("toxic", F.inline("pairs"))
+        .groupBy("cell", "words")
+        .agg(*_by_class("uses", lambda c: F.sum(F.expr(f"if(toxic = {c}, uses, 0)"))))
+        .groupBy("cell")
+        .agg(
+            F.count("*").alias("pairs"),
+            *_by_class("pairs", lambda c: F.count_if(F.col(f"uses_{c}") > 0)),
+            *_by_class("uses", lambda c: F.sum(f"uses_{c}")),
+        )
+        .selectExpr(f"cell div {symbols} AS history", f"cell % {symbols} AS symbol", "*")
+        .drop("cell")
+    )
+
+
 def _fit_language_models(examples: DataFrame, cues: Sequence[str]) -> ToxicityModel:
+    def ratios(rows: DataFrame, key: Column, *names: str) -> list[np.ndarray]:
+        logs = (F.ln(F.col(f"{name}_1") / F.col(f"{name}_0")).alias(name) for name in names)
+        found = rows.select(key.alias("key"), *logs).toArrow().sort_by("key")
+        return [column.to_numpy() for column in found.columns]
+
     symbols = len(cues) + 1
-    bigrams = map_column(F.col("text"), partial(_start_counting, cues), "map<int, int>")
-    cells = examples.select("toxic", bigrams.alias("bigrams")).select("toxic", F.explode("bigrams"))
-    counts = np.zeros((2, symbols * symbols))
-    for toxic, cell, count in cells.groupBy("toxic", "key").sum("value").collect():
-        counts[toxic, cell] = count
-    ordinary, toxic = np.log(kneser_ney(counts.reshape(2, symbols, symbols)))
-    return ToxicityModel(cues, (toxic - ordinary).ravel())
+    seen, unigrams = kneser_ney(materialize(_count_bigrams(examples, cues)), symbols)
+    cells, of_cell = ratios(seen, F.col("history") * symbols + F.col("symbol"), "p")
+    _, of_history, of_symbol = ratios(unigrams, F.col("symbol"), "freed", "backoff")
+    return ToxicityModel(cues, _SparseRatios(cells, of_cell, of_history, of_symbol))
 
 
 def _fit_curve(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -227,14 +309,14 @@ def fit_toxicity(
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     drawn = stack(
         known.where(F.col("toxic") == label).orderBy(order).limit(examples_per_class)
-        for label in (0, 1)
+        for label in _CLASSES
     )
     examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     examples = first_per_group(examples, ["doc_id"], [F.xxhash64("text")])
     examples = materialize(spread(examples.select("toxic", "text").distinct()))
     cues = _learn_cues(examples)
     if not cues:
-        return ToxicityModel([], np.zeros(1))
+        return ToxicityModel([], _SparseRatios(*np.zeros((4, 1))))
     labelled = dict(known.groupBy("toxic").count().collect())
     return _calibrated(_fit_language_models(examples, cues), examples, labelled)
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from epochlab.llm import queries
+from epochlab.llm import queries, toxicity
 from epochlab.llm.corpus import SCHEMAS, read_corpus
 from epochlab.llm.toxicity import drop_toxic, fit_toxicity, kneser_ney, score_toxicity
 from tests.llm.support import (
@@ -42,6 +42,17 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, la
         for label in (0, 1)
     )
     assert toxic >= 0.9 and clean <= 0.01
+    with_runs_of_insults = (9635, 1995, 6503, 6604, 8241)
+    assert all(scores[doc_id].score >= 0.3 for doc_id in with_runs_of_insults)
+    rejected = [row for row, truth in labelled if truth == 0 and row.predicted]
+    assert len(rejected) <= 7 and sum(row.held_out for row in rejected) <= 1
+
+
+def test_each_insult_of_a_run_adds_to_the_evidence(model):
+    runs = [f"{prose(500, 100)} {'zorp ' * length}" for length in (1, 2, 5, 40)]
+    docs = documents(*runs, "zorp grubnika " * 20)
+    evidence = [row[0] for row in docs.select(model.evidence(F.col("text"))).collect()]
+    assert evidence == sorted(evidence) and drop_toxic(docs, model).isEmpty()
 
 
 def test_held_out_labels_languages_and_sources_change_no_score(spark, small_study, tmp_path):
@@ -63,13 +74,24 @@ def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic():
     assert rows_of(kept, "doc_id") == {(0,): 1}
 
 
-def test_probabilities_are_discounted_counts_plus_shared_continuations():
-    counts = np.array([[[0, 0], [0, 8]], [[0, 2], [2, 4]]])
-    backoff = np.array([1.5, 2.5]) / 4
-    ordinary, toxic = kneser_ney(counts)
-    assert ordinary == pytest.approx(np.array([backoff, ([0, 7.25] + 0.75 * backoff) / 8]))
-    assert toxic[1] == pytest.approx(([1.25, 3.25] + 1.5 * backoff) / 6)
-    assert toxic.sum(axis=1) == pytest.approx(1)
+def test_probabilities_are_discounted_counts_plus_own_and_shared_continuations():
+    examples = table("toxic int, text string", [(0, "a b a b"), (1, "a zorp b zorp c zorp c")])
+    tables = kneser_ney(toxicity._count_bigrams(examples, ["zorp"]), 2)
+    seen, unigrams = (sorted(rows.collect()) for rows in tables)
+    ordinary, toxic = found = np.array(
+        [[[h[f"freed_{c}"] * s[f"backoff_{c}"] for s in unigrams] for h in unigrams] for c in "01"]
+    )
+    for history, symbol, *probabilities in seen:
+        found[:, history, symbol] = probabilities
+    shared = np.array([3.5, 5.5]) / 9
+    backoff = ([0, 2.25] + 0.75 * shared) / 3
+    assert ordinary == pytest.approx(np.array([backoff, ([0, 1.75] + 2.25 * backoff) / 4]))
+    backoff = ([2.25, 2.25] + 1.5 * shared) / 6
+    assert toxic[0] == pytest.approx(([0, 1.5] + 1.5 * backoff) / 3)
+    assert toxic[1] == pytest.approx(([0.75, 0.25] + 3 * backoff) / 4)
+    assert found.sum(axis=-1) == pytest.approx(1) and len(seen) == 3
+    log_ratios = toxicity._fit_language_models(examples, ["zorp"]).log_ratios
+    assert log_ratios[np.arange(4)] == pytest.approx(np.log(toxic / ordinary).ravel())
 
 
 def test_odd_rows_stay_and_an_unseen_form_at_the_end_of_a_long_text_counts(model):
