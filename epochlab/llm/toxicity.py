@@ -33,7 +33,6 @@ from epochlab.storage import materialize
 
 THRESHOLD = 0.3
 EXAMPLES_PER_CLASS = 10_000
-MAX_CUES = 500
 
 _CLASSES = (0, 1)
 _DISCOUNT = 0.75
@@ -44,7 +43,6 @@ _PAIRS = pa.list_(pa.struct({"words": pa.string(), "cell": pa.int64(), "uses": p
 # A stem is the start of a longer word, and is written with a hyphen, which no word contains.
 _STEM_LENGTHS = range(3, 11)
 _MIN_LIFT = 16
-_CUE_CANDIDATES = 20 * MAX_CUES
 
 
 def _words(text: str) -> list[str]:
@@ -199,6 +197,7 @@ def _learn_cues(examples: DataFrame) -> list[str]:
     """The words and stems that a G-test ties to toxic texts, strongest first.
 
     A word counts once for each distinct context, so near copies of one text add nothing to it.
+    Only a cue that starts with a stronger stem is left out, as no word would be spelled with it.
     """
     word, toxic, total = F.col("word"), F.col("toxic"), F.col("total")
     sums = F.sum("toxic").alias("toxic"), F.sum("total").alias("total")
@@ -224,13 +223,13 @@ def _learn_cues(examples: DataFrame) -> list[str]:
         .where(toxic / share >= _MIN_LIFT * ordinary / (1 - share))
         .where(strength >= 1.5 * math.log(all_uses))
         .orderBy(strength.desc(), F.length("cue").desc(), "cue")
-        .limit(_CUE_CANDIDATES)
+        .select("cue")
     )
     cues = {}
-    for cue, *_ in candidates.collect():
+    for (cue,) in candidates.collect():
         if not any(stem in cues for stem in _stems(cue)):
             cues[cue] = True
-    return list(cues)[:MAX_CUES]
+    return list(cues)
 
 
 def _count_bigrams(examples: DataFrame, cues: Sequence[str]) -> DataFrame:

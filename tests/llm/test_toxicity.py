@@ -1,6 +1,7 @@
 """The rude words in the small tests are made up."""
 
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -74,6 +75,21 @@ def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic():
     assert rows_of(kept, "doc_id") == {(0,): 1}
 
 
+def test_every_insult_of_a_wide_vocabulary_is_learned():
+    # Each has seven stems of its own, so 11,200 cues pass the test.
+    insults = ["".join(start) + "zorpish" for start in product("chjpqwxyz0123", repeat=3)][:1400]
+    rude = [
+        " ".join(f"{prose(n * 1400 + k, 2)} {insults[k]}" for k in range(n % 100, 1400, 100))
+        for n in range(800)
+    ]
+    docs = documents(*rude, *(prose(-n, 100) for n in range(1, 1501)))
+    wide = fit_toxicity(docs, table(LABELS, [(n, int(n < 800)) for n in range(2300)]))
+    clean = prose(-5000, 4)
+    kept = drop_toxic(documents(clean, *(f"{clean} {insult}" for insult in insults)), wide)
+    assert rows_of(kept, "doc_id") == {(0,): 1} and len(wide.cues) >= 7 * len(insults)
+    assert len(wide.log_ratios.cells) < 3 * len(insults)
+
+
 def test_probabilities_are_discounted_counts_plus_own_and_shared_continuations():
     examples = table("toxic int, text string", [(0, "a b a b"), (1, "a zorp b zorp c zorp c")])
     tables = kneser_ney(toxicity._count_bigrams(examples, ["zorp"]), 2)
