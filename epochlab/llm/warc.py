@@ -191,19 +191,30 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
 
 
-def _page_id() -> Column:
-    fields = F.array_join("metadata.headers", "\n")
-    return F.regexp_extract(fields, r"(?m)^page-id: (-?\d+)", 1).try_cast("long")
+def _page_id_of(metadata: Column) -> Column:
+    """The id that a record states, if any, in a struct that sorts by the record's own id."""
+    digits = F.regexp_extract(metadata["headers"], r"(?m)^page-id: (-?\d+)", 1)
+    stated = F.struct(metadata["record_id"].alias("by"), digits.try_cast("long").alias("page_id"))
+    return F.when(digits != "", stated)
 
 
 def pages_of(captures: DataFrame) -> DataFrame:
-    """One row per response, with the ``page_id`` of its metadata.
+    """One row per response, with the first ``page_id`` in the metadata of its whole capture.
 
     A revisit gets the payload and the length of the response that it names, and ``refers_to``
     becomes that page's id. They are null if that response is not among the captures.
     """
-    responses = captures.select(_page_id().alias("page_id"), F.inline("responses"))
-    responses = storage.materialize(responses.drop("concurrent_to"))
+    in_part = F.array_min(F.transform("metadata", _page_id_of)).alias("in_part")
+    parts = storage.materialize(captures.select("capture_id", in_part, "responses"))
+    # Captures of one row need no lookup. Without them it is small, and spares payloads a shuffle.
+    divided = storage.materialize(
+        parts.groupBy("capture_id")
+        .agg(F.min("in_part").alias("in_capture"), F.count("*").alias("parts"))
+        .where(F.col("parts") > 1)
+    )
+    page_id = F.coalesce("in_capture", "in_part")["page_id"].alias("page_id")
+    responses = join_groups(parts, divided, ["capture_id"], "left")
+    responses = responses.select(page_id, F.inline("responses")).drop("concurrent_to")
     is_revisit = F.col("record_type") == "revisit"
     full = responses.where(~is_revisit)
     originals = full.select(

@@ -82,6 +82,29 @@ def test_records_are_joined_across_files_in_either_direction(tmp_path, monkeypat
     assert sum(hot) == 201 and max(hot) < 40
 
 
+@pytest.mark.parametrize("records_per_row", [3, 1000])
+def test_a_page_id_reaches_all_parts_of_its_capture(tmp_path, monkeypatch, records_per_row):
+    monkeypatch.setattr(warc, "RECORDS_PER_ROW", records_per_row)
+    about = {"WARC-Type": "metadata", "WARC-Concurrent-To": "<urn:q>"}
+    about["Content-Type"] = "application/warc-fields"
+    revisit = {"WARC-Type": "revisit"}
+    stored = [record("q", "request"), record("m0", "metadata", "q"), record("alone", "response")]
+    for n in range(1, 21):
+        stored += [
+            record(f"r{n}", "response", "q"),
+            gzip_record(about | {"WARC-Record-ID": f"<urn:m{n:02}>"}, b"page-id: %d\n" % (8 - n)),
+            gzip_record(
+                revisit | {"WARC-Record-ID": f"<urn:v{n}>", "WARC-Refers-To": f"<urn:r{n}>"}, b""
+            ),
+        ]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(stored))
+    records = warc.read_archives(table("file string", [("a.warc.gz",)]), str(tmp_path))
+    pages = warc.pages_of(warc.assemble_captures(records))
+    assert rows_of(pages, "record_type", "page_id", "refers_to") == {
+        ("response", 7, None): 20, ("response", None, None): 1, ("revisit", None, 7): 20
+    }
+
+
 def test_a_damaged_archive_is_an_error():
     whole = gzip.decompress(record("payload", "resource"))
     for damaged in (whole[:-7], b"<html>" + whole):
