@@ -1,6 +1,7 @@
 """The file readers. All file contents here, the broken ones included, are made up."""
 
 import json
+import random
 from collections import Counter
 from urllib.parse import urlsplit
 
@@ -11,7 +12,7 @@ from epochlab.operators.annotations import complete_frames
 from epochlab.plans import ingest
 from epochlab.sinks.tables import GroupedTable
 from epochlab.sources import csv_files, exports, text_files
-from epochlab.sources.listing import scan_catalog
+from epochlab.sources.listing import list_files, scan_catalog
 from tests.support import LABELS, at, rows_of, table, write_study
 
 
@@ -55,6 +56,37 @@ def test_frames_follow_line_order_over_many_splits(spark, tmp_path, monkeypatch)
     assert set(rows_of(in_place)) == {("long", 30_000, 30_000), ("swapped", 2, 2)}
 
 
+def quoted_lines(spark, root):
+    lines = {}
+    for row in sorted(text_files.read_lines(list_files(spark, root), quoted_breaks=True).collect()):
+        lines.setdefault(row.in_path, []).append(row.line)
+    return lines
+
+
+def test_quoted_breaks_and_stray_quotes_read_the_same_in_any_splits(spark, tmp_path, monkeypatch):
+    draw, pieces = random.Random(1), ['"', '"', '""', ',"', '",', "\n", "\n", "\r\n", " ", "é", ","]
+    files = {f"{n}.csv": "".join(draw.choices(pieces, k=n)) for n in range(150)}
+    known = ["a,b", '1,"x\n\n""y""\n","\n"', '2,"stray', '3,5" wide', '4,"never closed', "5,z"]
+    root = lay_out(tmp_path, {**files, "known.csv": "\ufeff" + "\r\n".join(known)})
+    whole = quoted_lines(spark, root)
+    assert whole[f"{root}/known.csv"] == known
+    for split_bytes in (2, 7, 31):
+        monkeypatch.setattr(text_files, "SPLIT_BYTES", split_bytes)
+        assert quoted_lines(spark, root) == whole
+
+
+def test_a_file_with_quoted_breaks_is_read_in_many_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "SPLIT_BYTES", 101)
+    text = "frame,label\n" + "".join(f'{n},"road,\n""left""\n"\n' for n in range(1, 501))
+    root = lay_out(tmp_path, {"e_1_glance.csv": text})
+    scan = csv_files.scan_csv(list_files(spark, root), quoted_breaks=True)
+    assert max(rows_of(scan.lines, "split").values()) <= 6
+    numbered = rows_of(scan.parse(csv_files.LABEL_FILE), "line_no", "frame")
+    assert numbered == {(n, n): 1 for n in range(1, 501)}
+    written = rows_of(csv_files.read_written_labels(spark, root), "frame", "label")
+    assert written == {(n, 'road,\n"left"\n'): 1 for n in range(1, 501)}
+
+
 def test_cells_are_unquoted_trimmed_and_typed(spark, tmp_path):
     remark = 'glare, "maybe" ' * 3000 + "."
     expected = {
