@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from epochlab import storage, study
 from epochlab.jobs import JOBS
-from epochlab.operators import groups, reconcile, sampling, telemetry
+from epochlab.operators import groups, reconcile, sampling, spans, telemetry
 from epochlab.operators.labels import label_spans
 from tests.support import plan_of
 
@@ -70,6 +71,16 @@ def test_a_hot_group_is_pruned_to_its_sample_before_the_shuffle(hot_frames):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(drawn))
 
 
+def test_frames_and_spans_are_not_broadcast_however_small_their_files(spark):
+    rows = spark.range(600).selectExpr("'t0_0' AS file", "id AS frame", "'road' AS label")
+    frames = storage.materialize(rows.withColumns(dict.fromkeys(study.CLIP_COLUMNS, F.lit(1.0))))
+    labels = frames.select("file", "frame", "label")
+    aligned = storage.materialize(reconcile.align_passes(frames, labels, labels))
+    assert "Broadcast" not in plan_of(reconcile.with_readings(aligned, frames))
+    for below in (aligned, frames):
+        assert "Broadcast" not in plan_of(spans.overlay_frames(below, labels, ["file"], "verdict"))
+
+
 @pytest.mark.parametrize(
     "job, expected",
     [
