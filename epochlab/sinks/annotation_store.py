@@ -50,7 +50,7 @@ class AnnotationStore:
 
     def inventory(self) -> DataFrame:
         """Per dataset and video: the export in force, how many were seen, and the frames stored."""
-        frames = self.frames.read().groupBy(_VIDEO).agg(F.count("*").alias("frames"))
+        frames = self.frames.group_sizes("frames")
         return (
             self.exports.read()
             .groupBy(_VIDEO)

@@ -178,6 +178,12 @@ class GroupedTable(_PartedTable):
     def read(self) -> DataFrame:
         return self._fold(self._scan()).where("NOT _marker").drop("_version", "_marker")
 
+    def group_sizes(self, name: str) -> DataFrame:
+        """How many rows ``read`` has of each key. They are counted where they lie, by version."""
+        by_version = self._scan().groupBy(*self._keys, "_version", "_marker")
+        current = self._fold(by_version.agg(F.count("*").alias("_rows"))).where("NOT _marker")
+        return current.groupBy(self._keys).agg(F.sum("_rows").alias(name))
+
     def replaced_keys(self) -> DataFrame:
         return self._scan().where("_marker").select(self._keys).distinct()
 
@@ -188,6 +194,7 @@ class GroupedTable(_PartedTable):
         self._add(marked.withColumn("_version", F.lit(self._state()["version"])))
 
     def _fold(self, rows: DataFrame) -> DataFrame:
+        """A task holds one marker for each of its keys, and the rows stream past unsorted."""
         latest = rows.where("_marker").groupBy(self._keys).agg(F.max("_version").alias("_latest"))
-        current = join_groups(rows, latest, self._keys, "inner").where("_version >= _latest")
-        return current.drop("_latest")
+        marked = join_groups(rows, latest.hint("shuffle_hash"), self._keys, "inner")
+        return marked.where("_version >= _latest").drop("_latest")

@@ -10,7 +10,8 @@ from epochlab import storage, study
 from epochlab.jobs import JOBS
 from epochlab.operators import groups, reconcile, sampling, spans, telemetry
 from epochlab.operators.labels import label_spans
-from tests.support import plan_of
+from epochlab.sinks.annotation_store import AnnotationStore
+from tests.support import at, plan_of, rows_of, table
 
 ROWS = 1_800_000
 PARTITIONS = 16
@@ -81,6 +82,19 @@ def test_frames_and_spans_are_not_broadcast_however_small_their_files(spark):
         assert "Broadcast" not in plan_of(spans.overlay_frames(below, labels, ["file"], "verdict"))
 
 
+def test_stored_frames_are_counted_before_any_shuffle_and_read_unsorted(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store = AnnotationStore(spark, str(tmp_path))
+    for minute, frames in enumerate([900, 600]):
+        export = f"/exports/{minute}/1_0.json", "glance", "1_0.mp4", at(minute)
+        store.load(table("annotation_docs", [(*export, [("road", 0, frames)])]))
+    assert rows_of(store.inventory(), "versions", "frames") == {(2, 600): 1}
+    stages = plan_of(store.inventory()).split("Exchange")
+    scanning = [stage for stage in stages if re.search(r"FileScan .*_marker", stage)]
+    assert scanning and all("HashAggregate" in stage for stage in scanning)
+    assert "Sort" not in plan_of(store.frames.read())
+
+
 @pytest.mark.parametrize(
     "job, expected",
     [
