@@ -13,9 +13,10 @@ from epochlab.sinks.csv_files import write_epochs, write_label_files
 from epochlab.sinks.tables import BatchTable, GroupedTable, KeyedTable
 from epochlab.sinks.text_files import write_sorted_lines
 from epochlab.sources.csv_files import read_written_labels
-from tests.support import LABELS, files_in, rows_of, rows_stored_in, table
+from tests.support import LABELS, files_in, plan_of, rows_of, rows_stored_in, table
 
 COUNTS = "key bigint, n bigint"
+SPANS = "file string, first_frame bigint, last_frame bigint, label string"
 
 
 def read_csv(path):
@@ -96,6 +97,55 @@ def test_spans_are_written_as_frames_with_or_without_a_key(tmp_path):
     assert part.read_text().split() == ["file", *"aaaabbbbb"]
 
 
+@pytest.fixture
+def written_lines(monkeypatch) -> list:
+    """The tables of lines that reach the file writer."""
+    noted = []
+
+    def write_and_note(lines, *options, **named):
+        noted.append(lines)
+        write_sorted_lines(lines, *options, **named)
+
+    monkeypatch.setattr(csv_files, "write_sorted_lines", write_and_note)
+    return noted
+
+
+def test_short_epochs_are_shuffled_once_as_spans_and_keep_their_odd_rows(tmp_path, written_lines):
+    overlapping = [("a", 2, 3, "x"), ("a", 2, 2, None), ("a", 1, 2, "y"), ("a", 2, 3, "x")]
+    odd = [("a", None, None, "z"), ("b",), (None, 1, 2, "x")]
+    write_label_files(table(SPANS, overlapping + odd), str(tmp_path / "out"))
+    assert {path.name: path.read_text().split()[1:] for path in (tmp_path / "out").iterdir()} == {
+        "a_glance.csv": ["1,y", "2,NA", "2,x", "2,x", "2,y", "3,x", "3,x", "NA,z"],
+        "b_glance.csv": ["NA,NA"],
+    }
+    (plan,) = map(plan_of, written_lines)
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange hash")
+
+    write_label_files(table(SPANS, []), str(tmp_path / "empty"))
+    assert not list((tmp_path / "empty").iterdir())
+
+
+def test_only_long_epochs_are_shared_among_tasks(spark, tmp_path, monkeypatch, written_lines):
+    monkeypatch.setattr(csv_files, "task_count", lambda _: 8)
+    repeated = spark.range(3000).selectExpr("'repeated'", "0L", "39L", "'x'")
+    spans = table(SPANS, [("long", 0, 99_999, "x"), ("short", 1, 2, "x")]).union(repeated)
+    write_epochs(spans, str(tmp_path / "out"), "file", ["frame"])
+    found = {path.stem: [*map(int, path.read_text().split()[1:])] for path in tmp_path.glob("*/*")}
+    assert found == {
+        "long": [*range(100_000)], "repeated": sorted([*range(40)] * 3000), "short": [1, 2]
+    }
+    _, shared = written_lines
+    shares = [row["count"] for row in shared.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 220_000 and max(shares) < 1.5 * sum(shares) / 8
+
+
+def test_frames_of_a_known_length_need_no_ranges_and_are_never_cut(tmp_path, written_lines):
+    frames = table(LABELS, [("a", 2), ("a", None), ("a", 1), ("a", 2), (None, 1)])
+    write_epochs(frames, str(tmp_path / "out"), "file", ["frame"], most_rows=2)
+    assert [path.read_text() for path in tmp_path.glob("out/*")] == ["frame\n1\n2\n2\nNA\n"]
+    assert "rangepartitioning" not in plan_of(*written_lines)
+
+
 def test_a_task_that_dies_leaves_no_partial_file_and_can_run_again(spark, tmp_path, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
     lines = spark.range(90_000, numPartitions=1).selectExpr(
