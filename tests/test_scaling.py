@@ -11,7 +11,7 @@ from epochlab.jobs import JOBS
 from epochlab.operators import groups, reconcile, sampling, spans, telemetry
 from epochlab.operators.labels import label_spans
 from epochlab.sinks.annotation_store import AnnotationStore
-from tests.support import at, plan_of, rows_of, table
+from tests.support import LABELS, at, plan_of, rows_of, table
 
 ROWS = 1_800_000
 PARTITIONS = 16
@@ -110,8 +110,8 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_study, configure, job, e
 
 
 @pytest.fixture
-def plans_of(spark, tiny_study, configure, monkeypatch):
-    """The plans of everything that a job writes and of its result, as one text."""
+def written_plans(configure, monkeypatch) -> list[str]:
+    """The plans of everything that the test writes."""
     configure("spark.sql.maxMetadataStringLength", "1000")
     plans, start_writer = [], DataFrameWriter.__init__
 
@@ -120,7 +120,13 @@ def plans_of(spark, tiny_study, configure, monkeypatch):
         start_writer(writer, rows)
 
     monkeypatch.setattr(DataFrameWriter, "__init__", start_noted)
-    return lambda job: "\n".join([plan_of(JOBS[job](spark, tiny_study)), *plans])
+    return plans
+
+
+@pytest.fixture
+def plans_of(spark, tiny_study, written_plans):
+    """The plans of everything that a job writes and of its result, as one text."""
+    return lambda job: "\n".join([plan_of(JOBS[job](spark, tiny_study)), *written_plans])
 
 
 @pytest.mark.parametrize(
@@ -137,6 +143,18 @@ def test_a_large_table_is_scanned_once_and_split_by_split(plans_of, job, table):
     assert plans.count(f"/{table}.parquet") == 1 and "Coalesce " not in plans
 
 
+def test_clips_are_scanned_once_for_both_their_frames_and_epochs(spark, tmp_path, written_plans):
+    rows = [("a", 1), ("a", 1), ("a", None), ("frameless", None), (None, 0)]
+    table(LABELS, rows).write.parquet(str(tmp_path / "clips.parquet"))
+    clips = spark.read.parquet(str(tmp_path / "clips.parquet"))
+    old = table(LABELS, [(file, 0, "road") for file in ("a", "frameless", "unlogged", None)])
+    aligned = spans.to_frames(reconcile.align_passes(clips, old, table(LABELS, [])))
+    assert "\n".join([plan_of(aligned), *written_plans]).count("/clips.parquet") == 1
+    assert rows_of(aligned, "file", "frame", "old_label", "source_rank") == {
+        ("a", 0, "road", 2): 1, ("a", 1, None, 1): 1, ("frameless", 0, "road", 2): 1
+    }
+
+
 def test_the_manifest_scans_only_folders_of_the_listing(plans_of):
     scans = re.findall(r"/file_listing\.parquet.*", plans_of("build_delivery_manifest"))
     assert scans and all("StringStartsWith(in_path" in scan for scan in scans)
