Reduce each telemetry batch to its seconds once

Symptom: stream_telemetry_health read 43.7 million rows for 10.0 million rows of telemetry.
Evidence: The windows and the readings each grouped the batch and joined it to the known times, and each scanned it once more for the lookup keys: up to five scans a batch.
Fix: The batch's seconds are written as the next part of readings, the windows are counted from that part, and only then is it committed. Repeated times are dropped when parts fold. One further scan still sets the untimed rows aside.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 991 -> 724 s, shuffle 2.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 3.23 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 3518 -> 2188 s, shuffle 17.69 -> 11.65 GB, spill 0.00 -> 0.00 GB, read 33.37 -> 19.42 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 892 -> 748 s, shuffle 2.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 3.23 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -170,6 +170,24 @@ class KeyedTable(_PartedTable):
         """With a rising ``batch_id`` a repeated batch is skipped, so ``combine`` may add up."""
         self._add(self._fold(changes), batch_id)
 
+    def merge_after(
+        self, use: Callable[[DataFrame], None], changes: DataFrame, batch_id: int
+    ) -> None:
+        """``merge`` changes that have one row per key and that ``use`` needs too.
+
+        They are computed once: ``use`` gets a scan of the new part while the table still reads as
+        before, and the part counts only if ``use`` succeeds. A repeated batch skips both.
+        """
+        state = self._state()
+        if batch_id <= state["batch_id"]:
+            return
+        parts = [*state["parts"], self._write(changes)]
+        use(self._scan(parts[-1:]))
+        first = _due_for_compaction([part["bytes"] for part in parts])
+        if parts[first:]:
+            parts[first:] = [self._write(self._fold(self._scan(parts[first:])))]
+        self._commit({**state, "batch_id": batch_id}, parts)
+
     def replace_all(self, rows: DataFrame) -> None:
         self._commit(self._state(), [self._write(rows)])
 

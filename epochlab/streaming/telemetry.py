@@ -14,7 +14,7 @@ WINDOW_SECONDS = 20
 
 _TRIP = "trip_label_share"
 _SECOND = [_TRIP, "second"]
-_READINGS = f"{_TRIP} string, second bigint, times array<double>"
+_READINGS = f"{_TRIP} string, second bigint, times array<double>, n_rows bigint, incomplete bigint"
 _WINDOWS = (
     f"{_TRIP} string, window_start_s bigint, n_rows bigint, readings bigint, incomplete bigint"
 )
@@ -44,7 +44,7 @@ def _by_second(lines: DataFrame) -> DataFrame:
         lines.where(signals.usable_time())
         .groupBy(_TRIP, second.alias("second"))
         .agg(
-            F.collect_set(F.abs("ts_micro")).alias("arrived"),
+            F.collect_set(F.abs("ts_micro")).alias("times"),
             F.count("*").alias("n_rows"),
             F.count_if(~complete).alias("incomplete"),
         )
@@ -52,7 +52,9 @@ def _by_second(lines: DataFrame) -> DataFrame:
 
 
 def _add_readings(seconds: DataFrame) -> DataFrame:
-    return seconds.groupBy(_SECOND).agg(F.flatten(F.collect_list("times")).alias("times"))
+    times = F.array_distinct(F.flatten(F.collect_list("times"))).alias("times")
+    sums = (F.sum(name).alias(name) for name in ("n_rows", "incomplete"))
+    return seconds.groupBy(_SECOND).agg(times, *sums)
 
 
 def _add_counts(windows: DataFrame) -> DataFrame:
@@ -64,26 +66,29 @@ def telemetry_health(lines: DataFrame, target: Target) -> LiveTable:
     """Keep the table ``windows``, with the rows, readings and incomplete rows of every 20 seconds.
 
     A late row may repeat an earlier reading, so the table ``readings`` lists the times seen in
-    each second. A batch adds its counts to the windows that it touches, and only then its new
-    times to that list. Rows without a usable time go to ``untimed``.
+    each second. A batch is reduced to its seconds once. From those it adds its counts to the
+    windows that it touches, and only then its times to that list. Rows without a usable time go to
+    ``untimed``.
     """
     readings = target.keyed_table("readings", _READINGS, _add_readings)
     windows = target.keyed_table("windows", _WINDOWS, _add_counts)
     untimed = target.batch_table("untimed", lines.schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        seconds = _by_second(batch)
-        unseen = F.array_except("arrived", F.coalesce("times", F.array()))
-        known = readings.read(seconds.select(_SECOND))
-        seconds = seconds.join(known, _SECOND, "left").withColumn("times", unseen)
-        window = whole_div(F.col("second"), WINDOW_SECONDS) * WINDOW_SECONDS
-        counts = seconds.withColumns({"window_start_s": window, "readings": F.size("times")})
+        def count(seconds: DataFrame) -> None:
+            known = readings.read(seconds.select(_SECOND)).selectExpr(*_SECOND, "times AS known")
+            unseen = F.array_except("times", F.coalesce("known", F.array()))
+            window = whole_div(F.col("second"), WINDOW_SECONDS) * WINDOW_SECONDS
+            counts = seconds.join(known, _SECOND, "left").withColumns(
+                {"window_start_s": window, "readings": F.size(unseen)}
+            )
+            windows.merge(counts, batch_id)
+
         run_together(
             target.spark,
             lambda: untimed.append(batch.where(~signals.usable_time()), batch_id),
-            lambda: windows.merge(counts, batch_id),
+            lambda: readings.merge_after(count, _by_second(batch), batch_id),
         )
-        readings.merge(seconds, batch_id)
 
     return LiveTable(target.start(lines.writeStream.foreachBatch(update)), windows.read)
 

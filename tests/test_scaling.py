@@ -155,6 +155,10 @@ def test_clips_are_scanned_once_for_both_their_frames_and_epochs(spark, tmp_path
     }
 
 
+def test_each_of_three_telemetry_batches_is_reduced_to_seconds_once(plans_of):
+    assert plans_of("stream_telemetry_health").count("partial_collect_set") == 3
+
+
 def test_the_manifest_scans_only_folders_of_the_listing(plans_of):
     scans = re.findall(r"/file_listing\.parquet.*", plans_of("build_delivery_manifest"))
     assert scans and all("StringStartsWith(in_path" in scan for scan in scans)

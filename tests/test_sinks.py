@@ -171,6 +171,24 @@ def test_a_piece_left_over_from_a_lost_attempt_never_replaces_the_whole_file(tmp
     assert [path.read_text() for path in tmp_path.iterdir()] == ["header\nfirst\nsecond\n"]
 
 
+def test_changes_count_only_after_their_use_and_are_compacted_like_others(spark, tmp_path):
+    counts, seen = KeyedTable(spark, str(tmp_path), COUNTS, add_up), []
+    change = table(COUNTS, [(None, 1)])
+
+    def look_and_stop(stored):
+        seen.append((rows_of(stored), rows_of(counts.read())))
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        counts.merge_after(look_and_stop, change, 0)
+    for batch_id in range(8):
+        counts.merge_after(lambda _: None, change, batch_id)
+    counts.merge_after(look_and_stop, change, 7)
+    assert seen == [({(None, 1): 1}, {})]
+    assert rows_of(counts.read()) == {(None, 8): 1}
+    assert len({Path(name).parent for name in counts.read().inputFiles()}) == 1
+
+
 def test_small_batches_cost_only_their_own_rows_and_are_compacted_among_themselves(spark, tmp_path):
     first_run = KeyedTable(spark, str(tmp_path), COUNTS, add_up)
     first_run.merge(spark.range(100_000).selectExpr("id AS key", "1L AS n"), batch_id=0)
