@@ -159,6 +159,13 @@ def test_each_of_three_telemetry_batches_is_reduced_to_seconds_once(plans_of):
     assert plans_of("stream_telemetry_health").count("partial_collect_set") == 3
 
 
+def test_the_paths_of_exports_are_not_copied_into_a_row_for_each_frame(plans_of):
+    expansions = re.findall(
+        r"Generate explode\(sequence\(first_frame.*", plans_of("extract_delivered_tool_labels")
+    )
+    assert expansions and not any("in_path" in expansion for expansion in expansions)
+
+
 def test_the_manifest_scans_only_folders_of_the_listing(plans_of):
     scans = re.findall(r"/file_listing\.parquet.*", plans_of("build_delivery_manifest"))
     assert scans and all("StringStartsWith(in_path" in scan for scan in scans)

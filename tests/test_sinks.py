@@ -4,12 +4,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from epochlab import storage
+from epochlab.operators.spans import to_frames
 from epochlab.sinks import csv_files, text_files
 from epochlab.sinks.csv_files import write_epochs, write_label_files
+from epochlab.sinks.frame_tables import write_frame_table
 from epochlab.sinks.tables import BatchTable, GroupedTable, KeyedTable
 from epochlab.sinks.text_files import write_sorted_lines
 from epochlab.sources.csv_files import read_written_labels
@@ -171,6 +174,43 @@ def test_a_piece_left_over_from_a_lost_attempt_never_replaces_the_whole_file(tmp
     assert [path.read_text() for path in tmp_path.iterdir()] == ["header\nfirst\nsecond\n"]
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [],
+        [(None, 0, 1, None)],
+        [("a", -70, 130, "mirrór →"), ("a", 5, 5, ""), ("a", 5, 5, ""), ("b", None, None, "x")],
+        [("a", 2**63 - 3, 2**63 - 1, "x"), (None, -(2**63), 1 - 2**63, None)],
+    ],
+)
+def test_a_frame_table_holds_exactly_the_frames_of_its_spans(spark, tmp_path, rows):
+    spans, path = table(SPANS, rows), str(tmp_path / "all frames")
+    write_frame_table(spans, path)
+    stored, frames = spark.read.parquet(path), to_frames(spans)
+    assert stored.dtypes == frames.dtypes and rows_of(stored) == rows_of(frames)
+    assert pq.read_table(path).schema.types == [pa.string(), pa.string(), pa.int64()]
+    with pytest.raises(FileExistsError):
+        write_frame_table(spans, path)
+
+
+def test_a_huge_span_is_written_by_many_tasks_in_bounded_row_groups(spark, tmp_path):
+    write_frame_table(table(SPANS, [("a", 1, 8_000_000, "x")]), str(tmp_path / "frames"))
+    parts = [pq.read_metadata(path) for path in tmp_path.glob("frames/part-*")]
+    groups = [part.row_group(n).num_rows for part in parts for n in range(part.num_row_groups)]
+    assert sum(groups) == 8_000_000 and max(groups) <= 128_000
+    assert max(part.num_rows for part in parts) < 12e6 / spark.sparkContext.defaultParallelism
+    total = spark.read.parquet(str(tmp_path / "frames")).agg(F.sum("frame"))
+    assert total.first()[0] == 4_000_000 * 8_000_001
+
+
+def test_a_failed_frame_table_shows_no_parts(spark, tmp_path):
+    spans = spark.range(9).selectExpr("id AS first_frame", "id AS last_frame")
+    dying = spans.withColumn("label", F.expr("if(first_frame = 8, raise_error('lost'), 'x')"))
+    with pytest.raises(Exception, match="lost"):
+        write_frame_table(dying, str(tmp_path / "frames"))
+    assert not list(tmp_path.glob("frames/[!.]*"))
+
+
 def test_changes_count_only_after_their_use_and_are_compacted_like_others(spark, tmp_path):
     counts, seen = KeyedTable(spark, str(tmp_path), COUNTS, add_up), []
     change = table(COUNTS, [(None, 1)])

@@ -132,3 +132,6 @@ def test_each_gate_is_a_switch_and_failures_are_reported(spark, tmp_path, gate,
     assert [path.name for path in (out / "csv").iterdir()] == [f"v_{passing}_glance.csv"]
     assert rows_of(spark.read.parquet(str(out / "failed_gates"))) == {(failing, gate): 1}
     assert rows_of(spark.read.parquet(str(out / "unreadable")), "status") == {("malformed",): 1}
+    frames = spark.read.parquet(str(out / "frames"))
+    assert frames.columns == ["in_path", "dataset", "filename", "label", "frame"]
+    assert rows_of(frames, "frame") == {(0,): 3, (1,): 3, (2,): 1, (9,): 3, (10,): 3}
